@@ -1,0 +1,167 @@
+"""Models learnt from the collection and the creatures. Equal input gives equal output, however it is split."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tomegraph.operators.catalogue import description_words
+from tomegraph.operators.grouping import top_per_group
+from tomegraph.operators.ordering import number_rows
+from tomegraph.operators.projections import Repertoires, distinct_holdings, frequent_pairs
+from tomegraph.operators.skew import skew_join
+from tomegraph.scratch import checkpoint, save
+
+# Scores are summed as whole multiples of this unit, because a sum of doubles depends on its order.
+_UNIT = "1e-9"
+
+_PRIOR_OCCURRENCES = 8
+_SIGNIFICANT_DEVIATIONS = 3
+_PRIOR_HOLDERS = 5
+_MOST_SCHOOLS = 10_000
+_PROFILES_PER_PARTITION = 500_000
+
+
+class SchoolModel(NamedTuple):
+    """Naive Bayes in sparse form: ``weights`` has ``word``, ``label``, ``weight`` and the label's ``prior``."""
+
+    weights: DataFrame
+    commonest: str | None
+
+
+def train_school_model(labelled: DataFrame) -> SchoolModel:
+    """Learn from ``description`` and ``school`` which words speak for which school.
+
+    A word is kept if a chi-squared test finds it unevenly spread over the schools. Its weight for a school
+    is the log of how much likelier it is there than if that school had never used it.
+    """
+    uses = description_words(labelled.selectExpr("school AS label", "description"))
+    counts = save(uses.groupBy("word", "label").count(), n_uses=F.expr("nvl(sum(count), 1)"))
+    sizes = labelled.groupBy(F.col("school").alias("label")).agg(F.count("*").alias("n_docs"))
+    shares = counts.rows.groupBy("label").agg((F.sum("count") / counts.totals["n_uses"]).alias("share"))
+    labels = save(
+        sizes.join(shares, "label", "left"),
+        commonest=F.expr("min(struct(-n_docs, label)).label"),
+        most_docs=F.expr("nvl(max(n_docs), 1)"),
+    )
+    freedom = max(labels.n_rows - 1, 0)
+    weighed = skew_join(counts.rows, labels, "label").selectExpr(
+        "word",
+        "label",
+        f"bigint(log1p(count / ({_PRIOR_OCCURRENCES} * share)) / {_UNIT}) AS weight",
+        f"bigint(ln(n_docs / {labels.totals['most_docs']}) / {_UNIT}) AS prior",
+        "sum(count) OVER (PARTITION BY word) AS total",
+        "sum(rint(pow(count, 2) / share)) OVER (PARTITION BY word) AS squares",
+    )
+    threshold = freedom + _SIGNIFICANT_DEVIATIONS * (2 * freedom) ** 0.5
+    informative = weighed.where(f"squares / total - total > {threshold}D").drop("total", "squares")
+    return SchoolModel(informative, labels.totals["commonest"])
+
+
+def predict_schools(spells: DataFrame, model: SchoolModel) -> DataFrame:
+    """Add ``predicted`` to each ``doc_id``: the commonest school, unless the words outweigh it."""
+    evidence = skew_join(description_words(spells.select("doc_id", "description")), model.weights, "word")
+    scores = evidence.groupBy("doc_id", "label").agg(F.expr("sum(weight) + max(prior) AS score"))
+    best = scores.where("score > 0").groupBy("doc_id").agg(F.expr("min(struct(-score, label)).label AS predicted"))
+    return spells.join(best, "doc_id", "left").withColumn("predicted", F.coalesce("predicted", F.lit(model.commonest)))
+
+
+def hold_out_spells(creatures: DataFrame, min_spells: int = 4) -> DataFrame:
+    """The distinct ``link`` and ``spell``, with one spell ``is_hidden`` for each creature that has enough.
+
+    It is the one at the creature's greatest ``record_id`` modulo its number of spells, in sorted order.
+    Rows are numbered by a global sort, since a window per creature would put a huge one in one task.
+    """
+    ordered = number_rows(distinct_holdings(creatures).orderBy("link", "spell")).rows.select("link", "spell", "position")
+    spans = ordered.groupBy("link").agg(F.min("position").alias("start"), F.count("*").alias("size"))
+    newest_records = creatures.groupBy("link").agg(F.max("record_id").alias("record_id"))
+    hidden = spans.where(f"size >= {min_spells}").join(newest_records, "link").selectExpr(
+        "start + pmod(record_id, size) AS position", "true AS is_hidden"
+    )
+    return ordered.join(hidden, "position", "left").fillna({"is_hidden": False}).drop("position")
+
+
+def suggest_spells(known: Repertoires, n: int = 10, min_confidence: float = 0.1) -> DataFrame:
+    """``link``, ``position`` and ``spell``: the ``n`` best spells that each creature lacks.
+
+    The model is the set of rules "who has this spell also has that one" that hold for two creatures or more
+    and with at least ``min_confidence``. A candidate scores the summed confidence of the rules that point
+    to it. Where they give too few candidates, the most popular spells fill the list.
+    """
+    holdings = known.holdings.rows.select("link", "token")
+    pairs = save(frequent_pairs(known, 2)).rows.selectExpr("stack(2, a, b, b, a) AS (token, candidate)", "n_both")
+    confidence = f"n_both / (n_holders + {_PRIOR_HOLDERS})"
+    rules = skew_join(pairs, known.spells, "token").where(f"{confidence} >= {min_confidence}D")
+    votes = skew_join(holdings, rules.selectExpr("token", "candidate", f"bigint({confidence} / {_UNIT}) AS score"), "token")
+    by_rules = save(_best_missing(votes.selectExpr("link", "candidate AS token", "score"), holdings, n)).rows
+
+    served = by_rules.where(f"position = {n}").select("link")
+    short = save(known.sizes.rows.join(served, "link", "left_anti"))
+    ranking = number_rows(known.spells.rows.select("token").orderBy(F.desc("token"))).rows.select("position", "token")
+    ranking = ranking.where(f"position < {known.sizes.totals['largest'] + n}")
+    # Of the (size + n) most popular spells, at least n are not the creature's own.
+    places = short.rows.selectExpr("link", f"explode(sequence(0L, size + {n - 1})) AS position")
+    popular = skew_join(places, ranking, "position").selectExpr("link", "token", "0L AS score")
+    own = skew_join(holdings, short, "link", "left_semi")
+    best = save(_best_missing(by_rules.select("link", "token", "score").union(popular), own, n)).rows
+    return skew_join(best, known.spells, "token").select("link", "position", "spell")
+
+
+def _best_missing(votes: DataFrame, holdings: DataFrame, n: int) -> DataFrame:
+    """Each link's ``n`` tokens with the highest summed ``score``, leaving out those that it holds."""
+    ballots = votes.union(holdings.selectExpr("link", "token", "NULL"))
+    totals = ballots.groupBy("link", "token").agg(F.sum("score").alias("score"), F.expr("any(score IS NULL) AS is_own"))
+    return top_per_group(totals.where("NOT is_own").drop("is_own"), ["link"], [F.desc("score"), F.desc("token")], n)
+
+
+class Archetypes(NamedTuple):
+    """``members``: link, n_spells, cluster, distance. ``clusters``: cluster, size, mean share by school."""
+
+    members: DataFrame
+    clusters: DataFrame
+
+
+def cluster_profiles(profiles: DataFrame, k: int = 8) -> Archetypes:
+    """Cluster creatures by k-means on their share of each school.
+
+    Many creatures have the same profile, so the distinct profiles are clustered, weighted by their number.
+    """
+    profiles = save(profiles).rows
+    schools = sorted(row.school for row in profiles.select("school").distinct().take(_MOST_SCHOOLS + 1))
+    if len(schools) > _MOST_SCHOOLS:
+        raise ValueError(f"Profiles over more than {_MOST_SCHOOLS} schools are too wide to cluster.")
+    by_link = profiles.groupBy("link").agg(
+        F.sum("n_spells").alias("n_spells"), F.expr("map_from_entries(collect_list(struct(school, share))) AS shares")
+    )
+    school_names = F.lit(schools).cast("array<string>")
+    dense = F.transform(school_names, lambda school: F.coalesce(F.try_element_at("shares", school), F.lit(0.0)))
+    creatures = save(by_link.select("link", "n_spells", dense.alias("profile"))).rows
+    assigned = save(_assign_clusters(creatures.groupBy("profile").count(), k)).rows
+
+    mean = (f"double(sum(cast(profile[{i}] AS decimal(16, 15)) * count)) / sum(count)" for i in range(len(schools)))
+    means = save(
+        assigned.groupBy("cluster").agg(
+            F.sum("count").alias("size"), F.expr(f"cast(array({', '.join(mean)}) AS array<double>) AS mean")
+        )
+    )
+    distance = "sqrt(aggregate(zip_with(profile, mean, (x, m) -> (x - m) * (x - m)), 0D, (total, d) -> total + d))"
+    placed = skew_join(assigned, means, "cluster").selectExpr("profile", "cluster", f"{distance} AS distance")
+    return Archetypes(
+        skew_join(creatures, placed, "profile").select("link", "n_spells", "cluster", "distance"),
+        means.rows.select("cluster", "size", F.map_from_arrays(school_names, "mean").alias("mean_profile")),
+    )
+
+
+def _assign_clusters(weighted: DataFrame, k: int) -> DataFrame:
+    saved = save(weighted)
+    if saved.n_rows <= 1:
+        return saved.rows.selectExpr("*", "0 AS cluster")
+    # The seeded start depends on how rows lie in partitions, so that is made a function of the data alone.
+    arranged = saved.rows.repartition(-(-saved.n_rows // _PROFILES_PER_PARTITION), "profile")
+    points = checkpoint(arranged.sortWithinPartitions("profile")).withColumn("features", array_to_vector("profile"))
+    model = KMeans(k=k, seed=1, initSteps=4, maxIter=50, weightCol="count", predictionCol="cluster").fit(points)
+    return model.transform(points).drop("features")

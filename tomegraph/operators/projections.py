@@ -1,0 +1,234 @@
+"""One-sided views of the spell-creature graph: spells that go together, and creatures that are alike.
+
+A creature here is a ``link`` with the distinct spells of all its records, its repertoire. All results
+are exact. Pairs that provably cannot qualify are never formed, and the rest are spread over the tasks.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tomegraph.operators.skew import skew_join
+from tomegraph.scratch import Saved, save
+from tomegraph.session import partitions_for
+
+_TILE_SIDE = 512
+_MASK_BITS = 62
+_LONGEST_LIST = 20_000
+_CREATURES_PER_SLICE = 1_000
+_PAIRS_PER_ROW = 8
+
+
+@dataclass(frozen=True)
+class Repertoires:
+    """Who has which spell, with spells as numbers that rise with their popularity.
+
+    ``holdings`` has ``link``, ``token`` and the spell's ``n_holders``; ``spells`` has ``token``, ``spell`` and
+    ``n_holders``; ``sizes`` has ``link`` and its ``size``, with the total ``largest``.
+    """
+
+    holdings: Saved
+    spells: Saved
+    sizes: Saved
+
+
+def distinct_holdings(creatures: DataFrame) -> DataFrame:
+    """The distinct ``link`` and non-empty ``spell`` over all records."""
+    return creatures.selectExpr("link", "explode(spells) AS spell").where("spell != ''").distinct()
+
+
+def repertoires(holdings: DataFrame) -> Repertoires:
+    """Number and count the distinct (``link``, ``spell``) rows of ``holdings``."""
+    rows = save(holdings).rows
+    counts = rows.groupBy("spell").agg(F.count("*").alias("n_holders")).orderBy("n_holders", F.desc("spell"))
+    spells = save(counts.selectExpr("monotonically_increasing_id() AS token", "spell", "n_holders"))
+    sizes = save(rows.groupBy("link").agg(F.count("*").alias("size")), largest=F.expr("nvl(max(size), 0)"))
+    return Repertoires(save(skew_join(rows, spells, "spell").select("link", "token", "n_holders")), spells, sizes)
+
+
+def frequent_pairs(known: Repertoires, min_support: int, tile_side: int = _TILE_SIDE) -> DataFrame:
+    """Tokens ``a`` < ``b`` that at least ``min_support`` creatures both have, and their number ``n_both``.
+
+    Spells with too few holders are dropped first. The longest repertoires are not paired up either: each
+    spell carries a bit mask of those that hold it, and their part of a count is the overlap of two masks.
+    They only put forward the spells that enough of them share to qualify without any other creature.
+    """
+    holdings = known.holdings.rows.where(f"n_holders >= {min_support}")
+    long = known.sizes.rows.where(f"size > {tile_side}")
+    if known.sizes.totals["largest"] <= tile_side:
+        items = holdings.selectExpr("link", "1 AS n_chunks", "1 AS weight", "token", "0L AS mask")
+    else:
+        longest = [row.link for row in long.orderBy(F.desc("size"), "link").take(_MASK_BITS)]
+        traits = long.select(
+            "link",
+            F.expr(f"int(ceil(size / {tile_side})) AS n_chunks"),
+            F.array_position(F.lit(longest), F.col("link")).cast("int").alias("bit"),
+        )
+        marked = save(skew_join(holdings, traits, "link", "left").fillna({"n_chunks": 1, "bit": 0})).rows
+        masks = marked.where("bit > 0").groupBy("token").agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask"))
+        items = (
+            skew_join(marked, masks, "token", "left")
+            .where(f"bit = 0 OR bit_count(shiftright(mask, bit)) >= {min_support}")
+            .selectExpr("link", "n_chunks", "int(bit = 0) AS weight", "token", "nvl(mask, 0L) AS mask")
+        )
+    partitions = partitions_for(items.sparkSession, known.holdings.n_rows * _PAIRS_PER_ROW)
+    pairs = _pairs_by_tile(items, partitions, is_chunked=known.sizes.totals["largest"] > tile_side)
+    counted = pairs.groupBy("a", "b").agg(F.expr("sum(weight) + max(n_masked) AS n_both"))
+    return counted.where(f"n_both >= {min_support}")
+
+
+def spell_cooccurrence(known: Repertoires, min_support: int = 3) -> DataFrame:
+    """Spells that at least ``min_support`` creatures both have, with their counts and Jaccard similarity."""
+    pairs = _with_spells(frequent_pairs(known, min_support), known, "a", "b")
+    ordered = pairs.selectExpr(
+        "least(spell_a, spell_b) AS spell_a",
+        "greatest(spell_a, spell_b) AS spell_b",
+        "n_both",
+        "if(spell_a < spell_b, n_a, n_b) AS n_a",
+        "if(spell_a < spell_b, n_b, n_a) AS n_b",
+    )
+    return ordered.selectExpr("*", "n_both / (n_a + n_b - n_both) AS jaccard")
+
+
+def association_rules(
+    known: Repertoires, min_count: int = 5, min_share: Fraction = Fraction(1, 500), min_confidence: float = 0.5
+) -> DataFrame:
+    """Rules from one or two spells to a third, with their support, confidence and lift.
+
+    Itemsets grow level by level and stop at three, so a repertoire that many creatures copy does not
+    unfold into all its subsets as it would under FP-growth.
+    """
+    n_creatures = known.sizes.n_rows
+    min_support = max(min_count, math.ceil(n_creatures * min_share))
+    pairs = save(frequent_pairs(known, min_support))
+    from_one = pairs.rows.selectExpr("stack(2, a, b, b, a) AS (a, c)", "n_both AS n_creatures")
+    from_one = _with_spells(from_one, known, "a", "c").selectExpr("*", "array(spell_a) AS antecedent", "n_a AS n_base")
+    from_two = _frequent_triples(known, pairs, min_support).selectExpr(
+        "stack(3, a, b, c, a, c, b, b, c, a) AS (a, b, c)", "n_creatures"
+    )
+    from_two = skew_join(from_two, pairs.renamed("a", "b", "n_base"), ["a", "b"])
+    from_two = _with_spells(from_two, known, "a", "b", "c").selectExpr(
+        "*", "sort_array(array(spell_a, spell_b)) AS antecedent"
+    )
+    rules = from_one.unionByName(from_two, allowMissingColumns=True).selectExpr(
+        "antecedent",
+        "spell_c AS consequent",
+        "n_creatures",
+        "n_creatures / n_base AS confidence",
+        f"n_creatures / n_base * {n_creatures} / n_c AS lift",
+    )
+    return rules.where(F.col("confidence") >= min_confidence)
+
+
+def similar_creatures(
+    known: Repertoires, min_shared: int = 5, min_jaccard: Fraction = Fraction(7, 10), longest_list: int = _LONGEST_LIST
+) -> DataFrame:
+    """Creatures that share at least ``min_shared`` spells and ``min_jaccard`` of what either has.
+
+    Two such repertoires must meet in one of the rarest few spells of each (Xiao et al., "Efficient
+    similarity joins for near duplicate detection", 2008), so popular spells seldom bring creatures together.
+    Repertoires above ``longest_list`` are never gathered into a list, and are compared row by row.
+    """
+    holdings = known.holdings.rows.select("link", "token")
+    if known.sizes.totals["largest"] <= longest_list:
+        overlaps = _overlaps_of_lists(holdings, known.holdings.n_rows, min_shared, min_jaccard)
+    else:
+        sized = save(skew_join(holdings, known.sizes, "link")).rows
+        listed = _overlaps_of_lists(sized.where(f"size <= {longest_list}"), known.holdings.n_rows, min_shared, min_jaccard)
+        overlaps = listed.unionByName(_overlaps_of_rows(sized, longest_list, min_jaccard))
+    scored = overlaps.selectExpr(
+        "least(link_a, link_b) AS link_a",
+        "greatest(link_a, link_b) AS link_b",
+        "bigint(n_shared) AS n_shared",
+        "bigint(size_a + size_b - n_shared) AS n_either",
+    )
+    is_close = f"{min_jaccard.denominator} * n_shared >= {min_jaccard.numerator} * n_either"
+    return scored.where(f"n_shared >= {min_shared} AND {is_close}").selectExpr("*", "n_shared / n_either AS jaccard")
+
+
+def _with_spells(rows: DataFrame, known: Repertoires, *tokens: str) -> DataFrame:
+    """Add ``spell_x`` and ``n_x`` for each token column ``x``."""
+    for token in tokens:
+        rows = skew_join(rows, known.spells.renamed(token, f"spell_{token}", f"n_{token}"), token)
+    return rows
+
+
+def _pairs_by_tile(items: DataFrame, partitions: int, is_chunked: bool) -> DataFrame:
+    """Pair up each creature's items. A long list is cut into chunks, and each two chunks are their own row."""
+    chunked = items.selectExpr("*", "pmod(hash(token), n_chunks) AS chunk").repartition(partitions, "link", "chunk")
+    chunks = chunked.groupBy("link", "chunk", "n_chunks", "weight").agg(
+        F.expr("collect_list(struct(token, mask)) AS items")
+    )
+    tiles = chunks.selectExpr("weight", "items AS firsts", "items AS seconds")
+    if is_chunked:
+        others = chunks.where("n_chunks > 1").selectExpr(
+            "*", "explode(array_remove(sequence(0, n_chunks - 1), chunk)) AS other"
+        )
+        firsts = others.selectExpr("link", "chunk AS i", "other AS j", "weight", "items AS firsts")
+        seconds = others.selectExpr("link", "other AS i", "chunk AS j", "items AS seconds")
+        tiles = tiles.union(firsts.join(seconds.hint("merge"), ["link", "i", "j"]).select("weight", "firsts", "seconds"))
+    return (
+        tiles.selectExpr("weight", "explode(firsts) AS x", "seconds")
+        .selectExpr("weight", "x", "explode(seconds) AS y")
+        .where("x.token < y.token")
+        .selectExpr("x.token AS a", "y.token AS b", "weight", "bit_count(x.mask & y.mask) AS n_masked")
+    )
+
+
+def _frequent_triples(known: Repertoires, pairs: Saved, min_support: int) -> DataFrame:
+    """Tokens ``a`` < ``b`` < ``c`` and ``n_creatures``. Only triples of three frequent pairs are ever formed.
+
+    The lists hold frequent spells only, of which there are at most (holdings / ``min_support``).
+    """
+    partners = save(pairs.rows.groupBy("a").agg(F.collect_list("b")))
+    lists = known.holdings.rows.where(f"n_holders >= {min_support}").groupBy("link").agg(
+        F.expr("sort_array(collect_list(token)) AS rest")
+    )
+    rows = lists.where("size(rest) >= 3").groupBy("rest").count()
+    for token in "ab":
+        rows = skew_join(rows.withColumn(token, F.explode("rest")), partners.renamed(token, "partners"), token)
+        rows = rows.withColumn("rest", F.array_intersect("partners", "rest")).drop("partners")
+    counted = rows.withColumn("c", F.explode("rest")).groupBy("a", "b", "c").agg(F.sum("count").alias("n_creatures"))
+    return save(counted.where(f"n_creatures >= {min_support}")).rows
+
+
+def _overlaps_of_lists(holdings: DataFrame, n_rows: int, min_shared: int, min_jaccard: Fraction) -> DataFrame:
+    """Candidate couples with their sizes and ``n_shared``, the larger repertoire being side ``a``."""
+    top, bottom = min_jaccard.as_integer_ratio()
+    gathered = holdings.groupBy("link").agg(F.expr("sort_array(collect_list(token)) AS tokens"), F.count("*").alias("size"))
+    lists = save(gathered.where(f"size >= {min_shared}")).rows
+
+    def prefixes(side: str, least_overlap: str) -> DataFrame:
+        length = f"int(size - greatest({least_overlap}, {min_shared}) + 1)"
+        renamed = (f"{name} AS {name}_{side}" for name in ("link", "size", "tokens"))
+        return lists.selectExpr(*renamed, f"posexplode(slice(tokens, 1, {length})) AS (place_{side}, token)")
+
+    larger = prefixes("a", f"({top} * size + {bottom - 1}) DIV {bottom}")
+    smaller = prefixes("b", f"({2 * top} * size + {top + bottom - 1}) DIV {top + bottom}")
+    spread = larger.repartition(partitions_for(lists.sparkSession, n_rows * _PAIRS_PER_ROW), "link_a")
+    meetings = skew_join(spread, smaller, "token", rows_per_slice=_CREATURES_PER_SLICE).where(
+        f"""(size_a > size_b OR size_a = size_b AND link_a < link_b)
+            AND {top + bottom} * least(size_a - place_a, size_b - place_b) >= {top} * (size_a + size_b)"""
+    )
+    # A couple is kept only where it meets in its rarest common spell, which makes a distinct unnecessary.
+    return (
+        meetings.selectExpr("*", "explode(array(array_intersect(tokens_a, tokens_b))) AS shared")
+        .where("shared[0] = token")
+        .selectExpr("link_a", "link_b", "size_a", "size_b", "size(shared) AS n_shared")
+    )
+
+
+def _overlaps_of_rows(sized: DataFrame, longest_list: int, min_jaccard: Fraction) -> DataFrame:
+    """The same for couples whose larger side is above ``longest_list``; the other side is then huge too."""
+    top, bottom = min_jaccard.as_integer_ratio()
+    larger = sized.where(f"size > {longest_list}").selectExpr("token", "link AS link_a", "size AS size_a")
+    smaller = sized.where(f"{bottom} * size > {top * longest_list}").selectExpr("token", "link AS link_b", "size AS size_b")
+    meetings = skew_join(larger, smaller, "token", rows_per_slice=_CREATURES_PER_SLICE).where(
+        f"(size_a > size_b OR size_a = size_b AND link_a < link_b) AND {bottom} * size_b >= {top} * size_a"
+    )
+    return meetings.groupBy("link_a", "link_b", "size_a", "size_b").agg(F.count("*").alias("n_shared"))
