@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 from tomegraph.functions.columns import let
 
 _END = r"(?!.)"
-_VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
+_SPACE = r"\t\n\f\r "
+_VALUE = rf"""[{_SPACE}]*+(?:"[^"]*+"?+|'[^']*+'?+|[^{_SPACE}>]*+)"""
+_NAME_ENDS = rf"(?=[{_SPACE}/>])"
 
-ATTRIBUTES = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
+ATTRIBUTES = rf"(?:[^>=]++|={_VALUE})*+"
 COMMENT = rf"!--(?:-?>|.*?(?:--!?>|{_END}))|(?:[!?]|/(?![a-z]))[^>]*+>?"
 RAW_TEXT_ELEMENT = (
-    rf"(script|style|title|textarea|xmp|iframe|noembed|noframes)(?=[\s/>]){ATTRIBUTES}>"
-    rf"(.*?)(?:</\1(?=[\s/>])[^>]*+>?|{_END})"
+    rf"(script|style|title|textarea|xmp|iframe|noembed|noframes){_NAME_ENDS}{ATTRIBUTES}>"
+    rf"(.*?)(?:</\1{_NAME_ENDS}[^>]*+>?|{_END})"
 )
 
-_NOT_AN_ANCHOR = rf"[^<]++|<(?!a[\s/>])(?:{COMMENT}|{RAW_TEXT_ELEMENT}|/?[a-z]{ATTRIBUTES}>?)?"
+_NOT_AN_ANCHOR = rf"[^<]++|<(?!a{_NAME_ENDS})(?:{COMMENT}|{RAW_TEXT_ELEMENT}|/?[a-z]{ATTRIBUTES}>?)?"
 _NEXT_ANCHOR = rf"(?is)\G(?:{_NOT_AN_ANCHOR})*+(<a{ATTRIBUTES}>)"
 _ANCHOR_GROUP = 3
 
@@ -38,9 +40,9 @@ _WINDOWS_1252 = "".join(unescape(f"&#{code};") for code in range(0x80, 0xA0))
 
 def attribute_pattern(name: str) -> str:
     """A pattern over a start tag whose group 1 is the raw value of its first attribute called ``name``."""
-    other = rf"(?!{name}[\s/=>])[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
-    value = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    return rf"(?i)\A<[^\s/>]++(?:[\s/]++|{other})*+{name}\s*+(?:=\s*+{value})?"
+    other = rf"(?!{name}[{_SPACE}/=>])[^{_SPACE}/>][^{_SPACE}/>=]*+(?:[{_SPACE}]*+={_VALUE})?+"
+    value = rf"""[{_SPACE}]*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^{_SPACE}>]*+)"""
+    return rf"(?i)\A<[^{_SPACE}/>]++(?:[{_SPACE}/]++|{other})*+{name}[{_SPACE}]*+(?:={value})?"
 
 
 def anchor_tags(html: Column | str) -> Column:

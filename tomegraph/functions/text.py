@@ -9,8 +9,8 @@ WHITE_SPACE = r"\p{IsWhite_Space}"
 
 _OUTER_WHITE_SPACE = rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"
 _CASED_RUN = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]+"
-_TAG_OR_ENTITY = r"<[^>]*+>|&[A-Za-z0-9#]++;"
-_BETWEEN_WORDS = rf"{_TAG_OR_ENTITY}|[^ \p{{L}}\p{{Nd}}]"
+_TAG_OR_ENTITY = r"<[^>]*+>|&(?:\p{Alnum}|#)++;"
+_BETWEEN_WORDS = _TAG_OR_ENTITY + r"|[^\p{javaLetterOrDigit} ]"
 
 
 def strip(text: Column | str) -> Column:
@@ -30,7 +30,8 @@ def slug_title(url: Column | str) -> Column:
 
 def match_key(text: Column | str) -> Column:
     """The ASCII letters and digits of a name in lower case, which its different spellings share."""
-    return F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
+    # On Java 17 the same class written as three ranges is many times slower once several tasks share a JVM.
+    return F.lower(F.regexp_replace(text, r"\P{Alnum}", ""))
 
 
 def words(paragraph: Column | str) -> Column:

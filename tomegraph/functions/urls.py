@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tomegraph.functions.columns import let
 
-_SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*+:"
+_SCHEME = r"\p{Alpha}(?:\p{Alnum}++|[+.\-])*+:"
 _PARTS = rf"\A(({_SCHEME})?(?://[^/?#]*+)?)([^?#]*+)([^#]*+)"
 _ORIGIN_GROUP, _SCHEME_GROUP, _PATH_GROUP, _QUERY_GROUP = 1, 2, 3, 4
 _DOT_SEGMENT = r"(?:\A|[/:])\.\.?(?:[/?]|\z)"

@@ -8,7 +8,7 @@ from tomegraph.jobs.index import line_quarantine
 from tomegraph.jobs.outcome import Outcome, finished
 from tomegraph.operators import link_stats
 from tomegraph.operators.graph import number_graph
-from tomegraph.operators.pagerank import DAMPING, ITERATIONS, named, pagerank, rank_flow
+from tomegraph.operators.pagerank import DAMPING, ITERATIONS, converged_pagerank, named, pagerank, rank_flow
 from tomegraph.scratch import save
 from tomegraph.sources import filesystem
 from tomegraph.sources.edge_lists import parse_edges, scan_edge_lines, tokenize_lines, write_rank_lines
@@ -29,6 +29,13 @@ def rank_edge_list(
     return finished("rank_edge_list", ranks.rows, n_ranked=ranks.n_rows, n_edges=graph.edges.n_rows, output=output)
 
 
+def settle_ranks(spark: SparkSession, edge_list: str, tolerance: float = 1e-3, damping: float = DAMPING) -> Outcome:
+    """Rank the sources of an edge list until each is within a relative tolerance of its limit."""
+    graph = number_graph(parse_edges(scan_edge_lines(spark, edge_list)))
+    ranks, iterations, change, error = converged_pagerank(graph, tolerance, damping)
+    return finished("settle_ranks", ranks, iterations=iterations, remaining_change=change, error_bound=error)
+
+
 def edges_table(spark: SparkSession, path: str) -> StoredTable:
     """Distinct edges."""
     return StoredTable(spark, path, "src string, dst string")

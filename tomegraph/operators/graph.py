@@ -17,11 +17,13 @@ STEPS_PER_CHECKPOINT = 5
 
 _COLLISION_BITS = 4
 
-# A loop repeats one known plan. Fixed partitioning lets every step reuse the last one's shuffle, and
-# unnumbered class names let it reuse the compiled code; replanning each step would only cost time.
 _LOOP_SETTINGS = {
+    # With fixed partitions, one step's shuffle leaves the state just where the next step's join needs it.
     "spark.sql.adaptive.enabled": "false",
+    # All steps generate the same code, which is then compiled once.
     "spark.sql.codegen.useIdInClassName": "false",
+    # Nearly every message has a key of its own and a partner, so a key cache and inferred filters only cost.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
 }

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomegraph.jobs import links
-from tomegraph.jobs.outcome import finished
 from tomegraph.operators import connectivity, link_stats, pagerank
 from tomegraph.operators.graph import Graph, number_graph
 from tomegraph.operators.ordering import take_first
@@ -104,8 +103,7 @@ def pagerank_from_main_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's rank within 0.1% of its limit, however many iterations that takes."""
-    report = pagerank.converged_pagerank(_graph(spark, data_dir))._asdict()
-    return finished("converged_pagerank", report.pop("ranks"), **report).rows
+    return links.settle_ranks(spark, table_path(data_dir, "edge_lines")).rows
 
 
 def pagerank_refresh(spark: SparkSession, data_dir: str, cutoff: str = inputs.REFRESH_CUTOFF) -> DataFrame:
