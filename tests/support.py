@@ -58,16 +58,16 @@ def parts(folder):
 
 def assert_same_rows(frame, expected):
     """The frame holds exactly the expected rows, in any order; floats may differ in their last digits."""
-    actual_rows, expected_rows = (sorted(map(_plain, rows), key=_sort_key) for rows in (frame.collect(), expected))
+    actual_rows, expected_rows = (sorted(map(plain_value, rows), key=_sort_key) for rows in (frame.collect(), expected))
     for actual_row, expected_row in zip(actual_rows, expected_rows):
         assert _close(actual_row, expected_row), f"got {actual_row}, expected {expected_row}"
     assert len(actual_rows) == len(expected_rows)
 
 
-def _plain(value):
+def plain_value(value):
     if isinstance(value, dict):
         value = list(value.values())
-    return tuple(map(_plain, value)) if isinstance(value, (list, tuple)) else value
+    return tuple(map(plain_value, value)) if isinstance(value, (list, tuple)) else value
 
 
 def _sort_key(row):

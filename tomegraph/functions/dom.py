@@ -35,6 +35,7 @@ _BLOCKS = _HEADINGS | frozenset(
     "footer form header hgroup hr li main menu nav ol p pre search section summary table ul".split()
 )
 _STRUCTURE = _BLOCKS | _SCOPES
+_INLINE_WALLS = _STRUCTURE - {"p"}
 _ITEM_WALLS = _STRUCTURE - {"address", "div", "p"}
 
 # A rule is (what the tag closes, the open elements that it cannot reach past).
@@ -105,7 +106,7 @@ def _elements_by_tag(html: str) -> dict[str, list[_Element]]:
         if is_end_tag and tag == current.tag:
             current.end, current = start, current.parent
         elif is_end_tag:
-            close(*_CLOSED_BY_END_TAG.get(tag, ({tag}, _STRUCTURE)), start)
+            close(*_CLOSED_BY_END_TAG.get(tag, ({tag}, _INLINE_WALLS)), start)
         else:
             if tag in _BLOCKS and found["p"] and found["p"][-1].end is None:
                 close({"p"}, _SCOPES, start)

@@ -47,23 +47,19 @@ def refresh_collection(fetches: DataFrame, collection: str, extracts: str) -> Ou
     spark = fetches.sparkSession
     schema = f"url string, fetched_at timestamp_ntz, fetch_id bigint, targets array<string>, {SPELL_SCHEMA}"
     extracted = StoredTable(spark, extracts, schema, partial(newest, keys=["url"], order=["fetched_at", "fetch_id"]))
-    listing_html = F.when(F.col("url").endswith(spells.LISTING_SUFFIX), F.col("html"))
-    pages = fetches.where("html IS NOT NULL").withColumn("targets", spells.listed_targets(listing_html))
-    arrivals = spells.with_spell_fields(spells.with_paragraphs(pages))
-    extracted.upsert(arrivals.select("url", "fetched_at", "fetch_id", "targets", *SPELL_FIELDS), extracted.next_batch_id())
-
-    known = extracted.read()
-    listed = known.where(F.col("url").endswith(spells.LISTING_SUFFIX)).selectExpr("explode(targets) AS url").distinct()
-    wanted = known.join(listed.hint("merge"), "url")
-    changes = save(spells.compare_collections(read_collection(spark, collection), wanted), **{
-        f"n_{change}": F.expr(f"count_if(change = '{change}')") for change in ("inserted", "updated", "deleted")
-    })
+    pages = spells.with_paragraphs(spells.with_listed_targets(fetches.where("html IS NOT NULL")))
+    arrivals = spells.with_spell_fields(pages).select("url", "fetched_at", "fetch_id", "targets", *SPELL_FIELDS)
+    extracted.upsert(arrivals, extracted.next_batch_id())
+
+    compared = spells.compare_collections(read_collection(spark, collection), spells.listed_pages(extracted.read()))
+    counts = {f"n_{change}": F.expr(f"count_if(change = '{change}')") for change in ("inserted", "updated", "deleted")}
+    changes = save(compared, **counts)
     table = collection_table(spark, collection)
     revision = table.next_batch_id()
-    changed = changes.rows.where("change != 'unchanged'")
-    table.upsert(
-        changed.selectExpr("url", *SPELL_FIELDS, f"{revision}L AS revision", "change = 'deleted' AS is_deleted"), revision
+    changed = changes.rows.where("change != 'unchanged'").selectExpr(
+        "url", *SPELL_FIELDS, f"{revision}L AS revision", "change = 'deleted' AS is_deleted"
     )
+    table.upsert(changed, revision)
     return finished("refresh_collection", changes.rows.select("url", "change", "title"), **changes.totals)
 
 

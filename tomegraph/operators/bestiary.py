@@ -70,11 +70,11 @@ def is_below_index(url: Column) -> Column:
     return url.contains(SECTION) & ~url.endswith(SECTION)
 
 
-def crawl_frontier(pages: DataFrame) -> DataFrame:
+def crawl_frontier(pages: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Every ``url`` that the crawl reaches, its least ``depth``, and its ``kind``: hub, creature or missing."""
-    site = _site_map(pages)
+    site, reached = _crawl(_with_navigation(pages), max_depth=max_depth)
     kind = "CASE WHEN is_hub THEN 'hub' WHEN NOT is_hub THEN 'creature' ELSE 'missing' END AS kind"
-    return _reached(site).join(site, "url", "left").selectExpr("url", "depth", kind)
+    return reached.join(site, "url", "left").selectExpr("url", "depth", kind)
 
 
 def build_creatures(pages: DataFrame) -> DataFrame:
@@ -82,19 +82,18 @@ def build_creatures(pages: DataFrame) -> DataFrame:
 
     Pages are parsed once; the walk itself only handles links.
     """
-    described = _with_index_links(with_creature_fields(pages))
-    site = save(current(described, "is_hub", "children", "index_links", "name", "spells")).rows
-    return site.where("NOT is_hub").join(_reached(site), "url").selectExpr("name", "spells", "url AS link")
+    site, reached = _crawl(_with_index_links(with_creature_fields(pages)), "name", "spells")
+    return site.where("NOT is_hub").join(reached, "url").selectExpr("name", "spells", "url AS link")
 
 
 def unreached_pages(pages: DataFrame) -> DataFrame:
     """Stored bestiary pages that the crawl misses, with the reason: filtered, behind_hub or unlinked."""
-    site = _site_map(pages)
+    site, reached = _crawl(_with_navigation(pages))
     from_index = site.selectExpr("explode(index_links) AS url", "true AS on_index")
     from_hubs = site.selectExpr("explode(children) AS url", "false AS on_index")
     mentions = from_index.union(from_hubs).groupBy("url").agg(F.bool_or("on_index").alias("on_index"))
     reason = "CASE WHEN on_index THEN 'filtered' WHEN NOT on_index THEN 'behind_hub' ELSE 'unlinked' END AS reason"
-    missed = site.where(is_below_index(F.col("url"))).join(_reached(site), "url", "left_anti")
+    missed = site.where(is_below_index(F.col("url"))).join(reached, "url", "left_anti")
     return missed.join(mentions, "url", "left").selectExpr("url", "is_hub", reason)
 
 
@@ -104,19 +103,19 @@ def hub_cycles(pages: DataFrame) -> DataFrame:
     return connectivity.cyclic_groups(_child_edges(hubs)).toDF("url", "group_id", "group_size")
 
 
-def _site_map(pages: DataFrame) -> DataFrame:
-    return save(current(_with_navigation(pages), "is_hub", "children", "index_links")).rows
+def _crawl(described: DataFrame, *keep: str, max_depth: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The current pages with their links and the ``keep`` columns, and the ``url`` and ``depth`` reached."""
+    pages = current(described, "is_hub", "children", "index_links", *keep)
+    site = save(pages, n_children=F.expr("nvl(sum(size(children)), 0)"))
+    seeds = site.rows.selectExpr("explode(index_links) AS vertex").where(seed_verdict(F.col("vertex")) == "seed")
+    reached = connectivity.breadth_first(_child_edges(site.rows), site.totals["n_children"], seeds, max_depth)
+    return site.rows, reached.toDF("url", "depth")
 
 
 def _with_navigation(pages: DataFrame) -> DataFrame:
     return _with_index_links(_with_hub_fields(_with_parts(pages, _html_if_maybe_hub())))
 
 
-def _reached(site: DataFrame) -> DataFrame:
-    seeds = site.selectExpr("explode(index_links) AS vertex").where(seed_verdict(F.col("vertex")) == "seed")
-    return connectivity.breadth_first(_child_edges(site), seeds).toDF("url", "depth")
-
-
 def _child_edges(site: DataFrame) -> DataFrame:
     return site.selectExpr("url AS src", "explode(array_distinct(children)) AS dst")
 

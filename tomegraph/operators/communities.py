@@ -86,12 +86,12 @@ def _propagate_labels(graph: Graph, sweeps: int) -> DataFrame:
     )
     ends = skew_join(graph.edges.rows, degrees.renamed("src", "src_degree"), "src")
     ends = skew_join(ends, vertices.renamed("dst", "dst_degree", "dst_is_source"), "dst")
-    chance = f"double(src_degree) * dst_degree / {degrees.totals['n_edges'] or 1}"
+    chance = f"double(src_degree) * dst_degree / {graph.edges.n_rows or 1}"
     ballots = ends.selectExpr("src", "dst", "dst_is_source", f"int(ceil({_FULL_VOTE} * greatest(1 - {chance}, 0))) AS vote")
     own_ballots = vertices.rows.selectExpr("vertex", "vertex", "is_source", "0")
     tally = F.sum("vote").alias("votes")
     winner = F.expr("max_by(label, struct(votes, label)) AS label")
-    with partitioned_links(ballots.union(own_ballots), degrees) as links:
+    with partitioned_links(ballots.union(own_ballots), graph.edges.n_rows, degrees) as links:
         labels = vertices.rows.selectExpr("vertex", "vertex AS label")
         for _ in range(sweeps):
             for has_turn in ("NOT dst_is_source", "dst_is_source"):

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import count
+from itertools import batched, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomegraph.operators.graph import (
     STEPS_PER_CHECKPOINT,
+    Links,
     gather,
     number_graph,
     out_degrees,
@@ -18,24 +19,29 @@ from tomegraph.operators.graph import (
 from tomegraph.operators.skew import skew_join
 from tomegraph.scratch import Saved, checkpoint, checkpoint_with_totals, save
 
-# Most graphs settle within this many steps; only longer paths are worth the cost of shortcuts.
-_STEPS_BEFORE_SHORTCUTS = 15
+# Most graphs settle within this many blocks of steps; only longer paths are worth the cost of shortcuts.
+_BLOCKS_BEFORE_SHORTCUTS = 3
 
 
-def breadth_first(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Every ``vertex`` that ``edges`` (``src``, ``dst``) lead to from ``seeds``, with its least ``depth``."""
-    degrees = out_degrees(edges)
+def breadth_first(edges: DataFrame, n_edges: int, seeds: DataFrame, max_depth: int | None = None) -> DataFrame:
+    """Every ``vertex`` that ``edges`` (``src``, ``dst``) lead to from ``seeds``, with its least ``depth``.
+
+    ``n_edges`` sizes the partitions. Only newly visited vertices send messages, and cycles add nothing.
+    """
     start = seeds.selectExpr("vertex", "0 AS depth")
     depth = F.expr("min(depth + int(vertex != dst)) AS depth")
     is_new = F.expr("bool_and(vertex != dst) AS is_new")
-    with partitioned_links(with_self_links(edges, degrees.rows.selectExpr("src AS vertex")), degrees) as links:
-        visited, totals = start.distinct().selectExpr("*", "true AS is_new"), {"n_new": 1}
-        while totals["n_new"]:
-            for _ in range(STEPS_PER_CHECKPOINT):
+    levels = count(1) if max_depth is None else range(1, max_depth)
+    with partitioned_links(with_self_links(edges, _sources(edges)), n_edges) as links:
+        visited = start.distinct().selectExpr("*", "true AS is_new")
+        for block in batched(levels, STEPS_PER_CHECKPOINT):
+            for _ in block:
                 visited = gather(links.send(visited).where("is_new OR vertex = dst"), depth, is_new)
             visited, totals = checkpoint_with_totals(visited, n_new=F.count_if("is_new"))
-        # Dead ends were not carried along; one step from every visited vertex brings them back.
-        reached = gather(links.send(visited), depth).union(start)
+            if not totals["n_new"]:
+                break
+        # Dead ends were not carried along; one last step from every visited vertex brings them back.
+        reached = start if max_depth == 0 else gather(links.send(visited), depth).union(start)
         return checkpoint(reached.groupBy("vertex").agg(F.min("depth").alias("depth")))
 
 
@@ -45,7 +51,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``size``, ``n_sources`` and ``n_targets`` count the component's vertices.
     """
     graph = number_graph(edges, undirected=True)
-    labels = _least_upstream_label(graph.edges.rows, graph.vertices.rows.selectExpr("vertex", "vertex AS label"))
+    labels = _component_labels(graph.edges, graph.vertices.rows)
     counts = F.count_if("is_source").alias("n_sources"), F.count_if("is_target").alias("n_targets")
     groups = name_groups(graph.vertices.rows.join(labels, "vertex"), *counts)
     return groups.selectExpr("id", "group AS component", "size", "n_sources", "n_targets")
@@ -54,21 +60,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def cyclic_groups(edges: DataFrame) -> DataFrame:
     """``id``, ``group`` and ``size`` for the vertices on a cycle; a group's members all reach each other."""
     graph = number_graph(edges)
-    members = graph.vertices.rows.join(_strong_components(graph.edges), "vertex")
+    members = graph.vertices.rows.join(_strong_components(graph.edges.rows, graph.edges.n_rows), "vertex")
     return name_groups(members).select("id", "group", "size")
 
 
 def closed_groups(edges: DataFrame) -> DataFrame:
-    """``id``, ``group`` and ``size`` for the cyclic groups that no edge leaves."""
+    """``id``, ``group`` and ``size`` for the cyclic groups that no edge leaves.
+
+    Call the least vertex that a vertex can reach its root. A closed group's members all have one root, which
+    reaches them all in turn, and none of them links to a vertex with another root.
+    """
     graph = number_graph(edges)
-    # Whatever reaches a dead end is in no closed group, which rules out nearly all of a web graph.
-    backwards = graph.edges.rows.selectExpr("dst AS src", "src AS dst")
-    draining = breadth_first(backwards, graph.vertices.rows.where("NOT is_source")).selectExpr("vertex AS src")
-    remaining = save(skew_join(graph.edges.rows, draining, "src", "left_anti"))
-    labels = _strong_components(remaining)
-    leaving = _label_ends(remaining.rows, labels).where("src_label IS NOT NULL AND NOT src_label <=> dst_label")
-    closed = skew_join(labels, leaving.selectExpr("src_label AS label").distinct(), "label", "left_anti")
-    return name_groups(graph.vertices.rows.join(closed, "vertex")).select("id", "group", "size")
+    # Whatever reaches a dead end is in no closed group. A few steps back from those rule out most of a web graph.
+    dead_ends = graph.vertices.rows.where("NOT is_source")
+    draining = breadth_first(_reversed(graph.edges.rows), graph.edges.n_rows, dead_ends, STEPS_PER_CHECKPOINT + 1)
+    remaining = save(skew_join(graph.edges.rows, draining.selectExpr("vertex AS src"), "src", "left_anti"))
+
+    roots = _least_upstream(_reversed(remaining.rows), remaining.n_rows)
+    rooted = save(_label_ends(remaining.rows, roots)).rows
+    reachers = _least_upstream(rooted.where("src_label = dst_label"), remaining.n_rows)
+    exits = rooted.groupBy("src", "src_label").agg(F.expr("bool_or(src_label != dst_label)"))
+    members = exits.toDF("vertex", "label", "has_exit").join(reachers, ["vertex", "label"])
+    groups = name_groups(members.join(graph.vertices.rows, "vertex"), F.bool_or("has_exit").alias("is_open"))
+    return groups.where("NOT is_open").select("id", "group", "size")
 
 
 def k_core(edges: DataFrame, k: int) -> DataFrame:
@@ -79,7 +93,7 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
     graph = number_graph(edges.where("src != dst"), undirected=True)
     degrees = out_degrees(graph.edges.rows)
     core_degree = F.count("*").alias("core_degree")
-    with partitioned_links(graph.edges.rows, degrees) as links:
+    with partitioned_links(graph.edges.rows, graph.edges.n_rows, degrees) as links:
 
         def peel(core: DataFrame) -> DataFrame:
             return gather(links.send(core.select("vertex")), core_degree).where(f"core_degree >= {k}")
@@ -102,55 +116,86 @@ def name_groups(members: DataFrame, *totals: Column) -> DataFrame:
     return skew_join(members, groups, "label")
 
 
-def _least_upstream_label(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Give each ``vertex`` the least ``label`` among itself and the vertices that can reach it.
-
-    A label must be the number of the vertex that it starts at. On long paths a vertex also adopts its
-    label's label; as numbers are in random order, a path of n vertices then settles in O(log n) steps.
-    """
+def _spread_least(links: Links, state: DataFrame) -> tuple[DataFrame, bool]:
+    """Pass the least ``label`` along the links for one block of steps; also tell whether it has settled."""
     least = F.expr("min(label) AS label")
     changed = F.expr("min(label) < max(if(vertex = dst, label, NULL)) AS changed")
-    with partitioned_links(with_self_links(edges, labels)) as links:
-        state = labels.selectExpr("vertex", "label", "true AS changed")
-        for steps in count(STEPS_PER_CHECKPOINT, STEPS_PER_CHECKPOINT):
-            for _ in range(STEPS_PER_CHECKPOINT):
-                state = gather(links.send(state).where("changed OR vertex = dst"), least, changed)
-            state, totals = checkpoint_with_totals(state, n_changed=F.count_if("changed"))
-            if not totals["n_changed"]:
+    for _ in range(STEPS_PER_CHECKPOINT):
+        state = gather(links.send(state).where("changed OR vertex = dst"), least, changed)
+    state, totals = checkpoint_with_totals(state, n_changed=F.count_if("changed"))
+    return state, not totals["n_changed"]
+
+
+def _own_labels(links: Links) -> DataFrame:
+    return links.rows.where("vertex = dst").selectExpr("vertex", "vertex AS label", "true AS changed")
+
+
+def _component_labels(edges: Saved, vertices: DataFrame) -> DataFrame:
+    """``vertex`` and ``label`` of a graph that has each edge both ways, one label per component.
+
+    After a block of steps, vertices of equal label are fused and the far smaller graph that remains is
+    solved the same way. As numbers are in random order, even a bare path shrinks several times over.
+    """
+    with partitioned_links(with_self_links(edges.rows, vertices), edges.n_rows) as links:
+        labels, has_settled = _spread_least(links, _own_labels(links))
+    if has_settled:
+        return labels.drop("changed")
+    crossing = _label_ends(edges.rows.where("src < dst"), labels).where("src_label != dst_label")
+    fused = save(crossing.selectExpr("stack(2, src_label, dst_label, dst_label, src_label) AS (src, dst)").distinct())
+    roots = _component_labels(fused, _sources(fused.rows)).toDF("label", "root")
+    return skew_join(labels, roots, "label", "left").selectExpr("vertex", "nvl(root, label) AS label")
+
+
+def _least_upstream(edges: DataFrame, n_edges: int) -> DataFrame:
+    """Give each ``vertex`` as its ``label`` the least among itself and the vertices that can reach it.
+
+    On long paths a vertex also adopts its label's label. As numbers are in random order, a path of n
+    vertices then settles in O(log n) blocks of steps.
+    """
+    vertices = edges.selectExpr("explode(array(src, dst)) AS vertex").distinct()
+    with partitioned_links(with_self_links(edges, vertices), n_edges) as links:
+        state = _own_labels(links)
+        for block in count(1):
+            state, has_settled = _spread_least(links, state)
+            if has_settled:
                 return state.drop("changed")
-            if steps >= _STEPS_BEFORE_SHORTCUTS:
-                onward = skew_join(state, state.selectExpr("vertex AS label", "label AS onward"), "label")
-                state = save(onward.selectExpr("vertex", "onward AS label", "changed OR onward < label AS changed")).rows
+            if block >= _BLOCKS_BEFORE_SHORTCUTS:
+                jumps = skew_join(state, state.selectExpr("vertex AS label", "label AS next"), "label")
+                state = save(jumps.selectExpr("vertex", "next AS label", "changed OR next < label AS changed")).rows
 
 
-def _strong_components(edges: Saved) -> DataFrame:
+def _strong_components(edges: DataFrame, n_edges: int) -> DataFrame:
     """``vertex`` and ``label`` for each vertex on a cycle, equal labels meaning mutual reach.
 
     Each pass finds the least vertex upstream and the least downstream of every vertex. Where the two agree
     the component is known. Of the other edges, only those whose ends agree on both can lie on a cycle,
     and the next pass is limited to them.
     """
-    found = edges.rows.selectExpr("src AS vertex", "src AS label").limit(0)
+    found = edges.selectExpr("src AS vertex", "src AS label").limit(0)
     # Both directions share one loop: the reversed graph is shifted to the negative numbers, in the same order.
     shift = F.lit(-(2**63))
-    while edges.n_rows:
-        mirrored = edges.rows.select(F.col("dst") + shift, F.col("src") + shift)
-        both = edges.rows.select("src", "dst").union(mirrored)
-        vertices = both.selectExpr("explode(array(src, dst)) AS vertex").distinct()
-        least = _least_upstream_label(both, vertices.selectExpr("vertex", "vertex AS label"))
-        bounds = least.groupBy(F.expr(f"vertex & {2**63 - 1} AS vertex")).agg(
-            F.struct(F.max("label").alias("up"), (F.min("label") - shift).alias("down")).alias("label")
-        )
-        alike = _label_ends(edges.rows, bounds).where("src_label = dst_label")
+    while n_edges:
+        both = edges.union(edges.select(F.col("dst") + shift, F.col("src") + shift))
+        twins = _least_upstream(both, 2 * n_edges).groupBy(F.expr(f"vertex & {2**63 - 1} AS vertex"))
+        bounds = twins.agg(F.struct(F.max("label").alias("up"), (F.min("label") - shift).alias("down")).alias("label"))
+        alike = _label_ends(edges, bounds).where("src_label = dst_label")
         kept = save(
             alike.selectExpr("src", "dst", "src_label.up AS label", "src_label.up = src_label.down AS is_known"),
             n_open=F.expr("count_if(NOT is_known)"),
         )
         found = found.union(kept.rows.where("is_known").select("src", "label"))
-        edges = Saved(kept.rows.where("NOT is_known").select("src", "dst"), kept.totals["n_open"], kept.n_bytes, {})
+        edges, n_edges = kept.rows.where("NOT is_known").select("src", "dst"), kept.totals["n_open"]
     return found.distinct()
 
 
+def _sources(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("src AS vertex").distinct()
+
+
+def _reversed(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("dst AS src", "src AS dst")
+
+
 def _label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``src_label`` and ``dst_label``, null where ``labels`` lacks the vertex."""
     saved = save(labels.select("vertex", "label"))

@@ -79,8 +79,8 @@ def number_graph(edges: DataFrame, undirected: bool = False, hash_bits: int = 63
 
 
 def out_degrees(edges: DataFrame) -> Saved:
-    """``src`` and its ``count`` of edges, with the totals ``n_edges`` and ``largest``."""
-    return save(edges.groupBy("src").count(), n_edges=F.sum("count"), largest=F.max("count"))
+    """``src`` and its ``count`` of edges, with the total ``largest``."""
+    return save(edges.groupBy("src").count(), largest=F.expr("nvl(max(count), 0)"))
 
 
 def with_self_links(edges: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -103,21 +103,22 @@ class Links:
 
 
 @contextmanager
-def partitioned_links(edges: DataFrame, degrees: Saved | None = None) -> Iterator[Links]:
-    """Lay out ``edges`` once for a loop, so that a step shuffles only its pre-aggregated messages.
+def partitioned_links(edges: DataFrame, n_edges: int, degrees: Saved | None = None) -> Iterator[Links]:
+    """Lay out about ``n_edges`` edges once for a loop, so that a step shuffles only pre-aggregated messages.
 
-    A source with more edges than suits one task is spread over several. Cached partitions that are lost
-    are rebuilt from ``edges``, which should be cheap to read. Results must be checkpointed inside the block.
+    A source with more edges than suits one task is spread over several; pass ``out_degrees`` if they are at
+    hand. Cached partitions that are lost are rebuilt from ``edges``, which should be cheap to read. Results
+    must be checkpointed inside the block.
     """
     spark = edges.sparkSession
-    degrees = degrees or out_degrees(edges)
-    n_edges = degrees.totals["n_edges"] or 0
     partitions = partitions_for(spark, n_edges)
     rows_per_slice = max(hot_key_rows(spark), n_edges // partitions // 4)
     rows, keys, hubs = edges.withColumnRenamed("src", "vertex"), ["vertex"], None
-    if (degrees.totals["largest"] or 0) > rows_per_slice:
-        hubs = HotKeys.among(degrees.rows.withColumnRenamed("src", "vertex"), keys, rows_per_slice)
-        rows, keys = hubs.split(rows), ["vertex", SLICE]
+    if n_edges > rows_per_slice:
+        degrees = degrees or out_degrees(edges)
+        if degrees.totals["largest"] > rows_per_slice:
+            hubs = HotKeys.among(degrees.rows.toDF("vertex", "count"), keys, rows_per_slice)
+            rows, keys = hubs.split(rows), ["vertex", SLICE]
     with temporary_settings(spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
         cached = rows.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
         try:

@@ -113,7 +113,7 @@ def approximate_reach(graph: Graph, depth: int = 3, precision_bits: int = 9) ->
         raise ValueError("The depth must be at least 1.")
     edges = with_self_links(graph.edges.rows, graph.vertices.rows)
     union = F.hll_union_agg("sketch").alias("sketch")
-    with partitioned_links(edges.selectExpr("dst AS src", "src AS dst")) as links:
+    with partitioned_links(edges.selectExpr("dst AS src", "src AS dst"), graph.edges.n_rows) as links:
         sketches = gather(links.rows, F.hll_sketch_agg("vertex", precision_bits).alias("sketch"))
         for _ in range(depth - 1):
             sketches = gather(links.send(sketches), union)

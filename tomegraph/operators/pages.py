@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomegraph.functions import dom, markup, urls
@@ -29,8 +29,8 @@ def current(pages: DataFrame, *columns: str) -> DataFrame:
 
     Extract first and call this last: the shuffle then carries the extracted fields instead of the markup.
     """
-    versions = [name for name in _VERSION_COLUMNS if name in pages.columns]
-    fetched = pages.where("html IS NOT NULL").select(*dict.fromkeys(["url", *columns, *versions]))
+    versions = _versions(pages)
+    fetched = pages.where("url IS NOT NULL AND html IS NOT NULL").select("url", *columns, *versions)
     return (newest(fetched, ["url"], versions) if versions else fetched).select("url", *columns)
 
 
@@ -55,7 +55,7 @@ def fetch_history(fetches: DataFrame) -> DataFrame:
 
 def page_hrefs(pages: DataFrame) -> DataFrame:
     """``url`` and the decoded ``hrefs`` of all its anchors, in document order."""
-    return current(pages.withColumn("hrefs", markup.hrefs(markup.anchor_tags("html"))), "hrefs")
+    return current(pages.withColumn("hrefs", _all_hrefs()), "hrefs")
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
@@ -77,16 +77,24 @@ def follow_links(links: DataFrame, pages: DataFrame) -> DataFrame:
 
 def broken_links(pages: DataFrame) -> DataFrame:
     """Web targets without a page: whether they failed or were never fetched, and who links to them."""
-    links = extract_links(pages).where("startswith(target, 'http://') OR startswith(target, 'https://')")
-    per_page = links.groupBy("url", "target").count()
-    targets = per_page.groupBy("target").agg(
-        F.sum("count").alias("n_links"), F.count("*").alias("n_pages"), F.min("url").alias("first_referrer")
+    fetches = pages.select(
+        "url", F.isnotnull("html").alias("has_page"), _all_hrefs().alias("hrefs"), *_versions(pages)
     )
-    outcomes = pages.groupBy(F.col("url").alias("target")).agg(F.expr("bool_and(html IS NULL) AS failed"))
-    return (
-        targets.join(outcomes, "target", "left")
-        .where("failed IS NOT FALSE")
-        .selectExpr("target", "if(failed, 'failed', 'unfetched') AS reason", "n_links", "n_pages", "first_referrer")
+    targets = F.transform(or_empty("hrefs"), lambda href: urls.resolve(F.col("url"), href))
+    # Each url names itself before its links, so that one grouping meets a target's links and its own outcome.
+    mentions = newest(fetches, ["url"], ["has_page", *_versions(pages)]).select(
+        "url", "has_page", F.posexplode(F.array_prepend(targets, F.col("url"))).alias("place", "target")
+    )
+    on_the_web = mentions.where("startswith(target, 'http://') OR startswith(target, 'https://')")
+    per_page = on_the_web.groupBy("url", "target", "has_page").agg(F.expr("count_if(place > 0) AS n_links"))
+    totals = per_page.groupBy("target").agg(
+        F.expr("bool_or(has_page) FILTER (WHERE url = target) AS is_stored"),
+        F.expr("sum(n_links) AS n_links"),
+        F.expr("count_if(n_links > 0) AS n_pages"),
+        F.expr("min(url) FILTER (WHERE n_links > 0) AS first_referrer"),
+    )
+    return totals.where("is_stored IS NOT TRUE").selectExpr(
+        "target", "if(is_stored IS NULL, 'unfetched', 'failed') AS reason", "n_links", "n_pages", "first_referrer"
     )
 
 
@@ -97,9 +105,17 @@ def extract_articles(pages: DataFrame, container_tag: str = "article") -> DataFr
         .withColumns(
             {
                 "title": F.col("_text.title"),
-                "hrefs": or_empty(markup.hrefs(markup.anchor_tags("html"))),
+                "hrefs": or_empty(_all_hrefs()),
                 "paragraphs": or_empty("_text.paragraphs"),
             }
         )
         .drop("_text")
     )
+
+
+def _all_hrefs() -> Column:
+    return markup.hrefs(markup.anchor_tags("html"))
+
+
+def _versions(pages: DataFrame) -> list[str]:
+    return [name for name in _VERSION_COLUMNS if name in pages.columns]

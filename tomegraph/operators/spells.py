@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomegraph.functions import dom, markup, spell_fields, urls
 from tomegraph.operators.pages import current
 from tomegraph.operators.skew import skew_join
+from tomegraph.scratch import save
 from tomegraph.sources.documents import SPELL_FIELDS
 
 # How the spell sites name their listing pages, the list of spells on them, and a page's main content.
@@ -25,15 +26,16 @@ _GAPS = {
 }
 
 
-def listed_targets(html: Column | str, container: str = LISTING_CLASS) -> Column:
-    """The absolute urls that the items of a listing page point to, in order."""
-    hrefs = markup.hrefs(dom.listed_anchor_tags(html, container))
-    return F.transform(hrefs, lambda href: urls.resolve(F.col("url"), href))
+def with_listed_targets(pages: DataFrame, suffix: str = LISTING_SUFFIX, container: str = LISTING_CLASS) -> DataFrame:
+    """Add ``targets``: the absolute urls that a listing page's items point to, in order; null on other pages."""
+    url = F.col("url")
+    hrefs = markup.hrefs(dom.listed_anchor_tags(F.when(url.endswith(suffix), F.col("html")), container))
+    return pages.withColumn("targets", F.transform(hrefs, lambda href: urls.resolve(url, href)))
 
 
 def extract_listing_links(pages: DataFrame, suffix: str = LISTING_SUFFIX, container: str = LISTING_CLASS) -> DataFrame:
     """``listing_url``, ``position`` and ``target`` for each linked item of the listing pages."""
-    listings = pages.where(F.col("url").endswith(suffix)).withColumn("targets", listed_targets("html", container))
+    listings = with_listed_targets(pages.where(F.col("url").endswith(suffix)), suffix, container)
     return current(listings, "targets").selectExpr("url AS listing_url", "posexplode(targets) AS (position, target)")
 
 
@@ -71,19 +73,24 @@ def with_spell_fields(contents: DataFrame) -> DataFrame:
     )
 
 
+def listed_pages(site: DataFrame) -> DataFrame:
+    """The rows of ``site``, one per ``url``, whose url is among anyone's ``targets``."""
+    listed = site.selectExpr("explode(targets) AS url").distinct()
+    # Spark underestimates an exploded table, and would broadcast it unless told otherwise.
+    return site.join(listed.hint("merge"), "url")
+
+
 def build_spells(pages: DataFrame) -> DataFrame:
     """One nested record for each stored page that a listing page points to."""
-    listed = extract_listing_links(pages).selectExpr("target AS url").distinct()
-    contents = extract_paragraphs(pages).join(listed.hint("merge"), "url")
-    return with_spell_fields(contents).select("url", *SPELL_FIELDS)
+    return with_spell_fields(listed_pages(_site(pages))).select("url", *SPELL_FIELDS)
 
 
 def extraction_gaps(pages: DataFrame) -> DataFrame:
     """For each listing page, how many of its spells have no page or lose a field in extraction."""
-    listed = extract_listing_links(pages).select("listing_url", "target").distinct()
-    flags = with_spell_fields(extract_paragraphs(pages)).selectExpr(
-        "url AS target", "true AS has_page", *(f"{test} AS {name}" for name, test in _GAPS.items())
-    )
+    tests = (f"{test} AS {name}" for name, test in _GAPS.items())
+    site = save(with_spell_fields(_site(pages)).selectExpr("url", "targets", *tests)).rows
+    listed = site.selectExpr("url AS listing_url", "explode(array_distinct(targets)) AS target")
+    flags = site.selectExpr("url AS target", "true AS has_page", *_GAPS)
     counts = [F.count_if(name).alias(name) for name in _GAPS]
     return (
         skew_join(listed, flags, "target", "left")
@@ -103,3 +110,8 @@ def compare_collections(old: DataFrame, new: DataFrame) -> DataFrame:
         "coalesce(after, before) AS record",
     )
     return compared.select("url", "change", "record.*")
+
+
+def _site(pages: DataFrame) -> DataFrame:
+    """Listings and contents from one scan. Both sides of a self-join on it read the same shuffle."""
+    return current(with_paragraphs(with_listed_targets(pages)), "targets", "title", "paragraphs")

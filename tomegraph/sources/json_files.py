@@ -45,10 +45,10 @@ def scan_json_texts(spark: SparkSession, path: str, layout: str | None = None) -
             "value AS text",
         )
     else:
-        elements = F.from_json("value", "array<variant>", {**STRICT_JSON, "mode": "FAILFAST"})
+        elements = F.from_json("value", "array<string>", {**STRICT_JSON, "mode": "FAILFAST"})
         texts = spark.read.text(path, wholetext=True).select(
             F.col("_metadata.file_path").alias("file"),
-            F.posexplode(F.transform(elements, lambda element: F.to_json(element))).alias("place", "text"),
+            F.posexplode(elements).alias("place", "text"),
         )
     return number_rows(texts.orderBy("file", "place").select("text")).rows.select("position", "text")
 

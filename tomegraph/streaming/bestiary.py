@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tomegraph.operators import bestiary
 from tomegraph.operators.grouping import newest
 from tomegraph.sources.stored_table import StoredTable
-from tomegraph.sources.tables import spread
 from tomegraph.streaming.sink import start_merging
 
 
@@ -20,15 +19,11 @@ def maintain_creature_records(fetches: DataFrame, path: str, interval: str | Non
 
     A page that has become a hub stays as a marker, so that an older fetch arriving late cannot revive it.
     """
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        pages = spread(batch.where(F.col("html").isNotNull() & bestiary.is_below_index(F.col("url"))))
-        records = bestiary.with_creature_fields(pages).selectExpr(
-            "url AS link", "fetched_at", "fetch_id", "is_hub", "name", "spells"
-        )
-        _records(batch.sparkSession, path).upsert(records, batch_id)
-
-    return start_merging(fetches, path, merge_batch, interval)
+    pages = fetches.where(F.isnotnull("html") & bestiary.is_below_index(F.col("url")))
+    records = bestiary.with_creature_fields(pages).selectExpr(
+        "url AS link", "fetched_at", "fetch_id", "is_hub", "name", "spells"
+    )
+    return start_merging(records, path, _records(fetches.sparkSession, path).upsert, interval)
 
 
 def read_creature_records(spark: SparkSession, path: str) -> DataFrame:
@@ -38,20 +33,19 @@ def read_creature_records(spark: SparkSession, path: str) -> DataFrame:
 
 def maintain_crawl_frontier(fetches: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Note the urls that arriving pages discover, and the urls that they settle by being fetched."""
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        mentions = bestiary.with_discoveries(spread(batch)).selectExpr(
-            "posexplode(array_prepend(discoveries, url)) AS (place, url)", "fetched_at", "fetch_id", "html IS NULL AS failed"
-        )
-        facts = mentions.selectExpr(
-            "url",
-            "if(failed, fetch_id, NULL) AS failed_fetch_id",
-            "if(place > 0, fetched_at, NULL) AS first_seen",
-            "place = 0 AND NOT failed AS is_fetched",
-        )
-        _frontier(batch.sparkSession, path).upsert(facts, batch_id)
-
-    return start_merging(fetches, path, merge_batch, interval)
+    mentions = bestiary.with_discoveries(fetches).selectExpr(
+        "posexplode(array_prepend(discoveries, url)) AS (place, url)",
+        "fetched_at",
+        "fetch_id",
+        "html IS NULL AS has_failed",
+    )
+    facts = mentions.selectExpr(
+        "url",
+        "if(has_failed, fetch_id, NULL) AS failed_fetch_id",
+        "if(place > 0, fetched_at, NULL) AS first_seen",
+        "place = 0 AND NOT has_failed AS is_fetched",
+    )
+    return start_merging(facts, path, _frontier(fetches.sparkSession, path).upsert, interval)
 
 
 def read_crawl_frontier(spark: SparkSession, path: str) -> DataFrame:
@@ -62,14 +56,19 @@ def read_crawl_frontier(spark: SparkSession, path: str) -> DataFrame:
 
 def _records(spark: SparkSession, path: str) -> StoredTable:
     schema = "link string, fetched_at timestamp_ntz, fetch_id bigint, is_hub boolean, name string, spells array<string>"
-    return StoredTable(spark, f"{path}/records", schema, partial(newest, keys=["link"], order=["fetched_at", "fetch_id"]))
+    merge = partial(newest, keys=["link"], order=["fetched_at", "fetch_id"])
+    return StoredTable(spark, f"{path}/records", schema, merge)
 
 
 def _frontier(spark: SparkSession, path: str) -> StoredTable:
     """One row per url, and one per failed fetch, so that a failure delivered twice counts once."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("url", "failed_fetch_id").agg(*_url_facts())
+
     schema = "url string, failed_fetch_id bigint, first_seen timestamp_ntz, is_fetched boolean"
-    return StoredTable(spark, f"{path}/urls", schema, lambda rows: rows.groupBy("url", "failed_fetch_id").agg(*_url_facts()))
+    return StoredTable(spark, f"{path}/urls", schema, merge)
 
 
-def _url_facts() -> tuple:
-    return F.min("first_seen").alias("first_seen"), F.bool_or("is_fetched").alias("is_fetched")
+def _url_facts() -> list[Column]:
+    return [F.min("first_seen").alias("first_seen"), F.bool_or("is_fetched").alias("is_fetched")]

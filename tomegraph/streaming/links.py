@@ -13,14 +13,8 @@ from tomegraph.streaming.sink import start_merging
 
 def maintain_distinct_edges(lines: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Keep each distinct edge with its first and last sighting and its number of lines."""
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        sightings = parse_edges(batch).selectExpr(
-            "src", "dst", "seen_at AS first_seen", "seen_at AS last_seen", "1L AS n_lines"
-        )
-        _edges(batch.sparkSession, path).upsert(sightings, batch_id)
-
-    return start_merging(lines, path, merge_batch, interval)
+    seen = parse_edges(lines).selectExpr("src", "dst", "seen_at AS first_seen", "seen_at AS last_seen", "1L AS n_lines")
+    return start_merging(seen, path, _edges(lines.sparkSession, path).upsert, interval)
 
 
 def read_distinct_edges(spark: SparkSession, path: str) -> DataFrame:
@@ -31,26 +25,25 @@ def read_distinct_edges(spark: SparkSession, path: str) -> DataFrame:
 def maintain_daily_inlinks(lines: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Count the lines and the distinct sources that each target receives per day.
 
-    A second table remembers which source has been counted for which day, and only the days in the batch
-    are read from it. It is written after the counts, so a repeated batch still finds its sources new.
+    Each batch is first entered in a ledger that marks the sources not yet seen for their day and target,
+    for which only the batch's days are read. The counts then follow from the ledger, also after a restart.
     """
+    key = ["day", "target", "src"]
+    schema = "day date, target string, src string, n_lines bigint, is_new boolean, batch_id bigint"
+    ledger, counts = StoredTable(lines.sparkSession, f"{path}/ledger", schema), _daily_counts(lines.sparkSession, path)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        key = ["day", "target", "src"]
-        counted = StoredTable(spark, f"{path}/sources", "day date, target string, src string")
         days = [day for (day,) in batch.selectExpr("date(seen_at)").distinct().collect()]
-        known = counted.read().where(F.col("day").isin(days)).selectExpr("*", "true AS is_known")
+        known = ledger.read("is_new").where(F.col("day").isin(days)).select(*key, "is_new")
         links = parse_edges(batch).selectExpr("date(seen_at) AS day", "dst AS target", "src").groupBy(key).count()
-        arrivals = links.join(known, key, "left").persist()
-        try:
-            additions = arrivals.selectExpr("day", "target", "count AS n_lines", "bigint(is_known IS NULL) AS n_sources")
-            _daily_counts(spark, path).upsert(additions, batch_id)
-            counted.upsert(arrivals.where("is_known IS NULL").select(key).sortWithinPartitions("day"), batch_id)
-        finally:
-            arrivals.unpersist()
-
-    return start_merging(lines, path, merge_batch, interval)
+        entries = links.join(known, key, "left").selectExpr(
+            *key, "count AS n_lines", "is_new IS NULL AS is_new", f"{batch_id}L AS batch_id"
+        )
+        ledger.upsert(entries.sortWithinPartitions("day"), batch_id)
+        entered = ledger.read(f"batch_id = {batch_id}")
+        counts.upsert(entered.selectExpr("day", "target", "n_lines", "bigint(is_new) AS n_sources"), batch_id)
+
+    return start_merging(lines.select("line", "seen_at"), path, merge_batch, interval)
 
 
 def read_daily_inlinks(spark: SparkSession, path: str) -> DataFrame:

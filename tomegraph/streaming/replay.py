@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tomegraph.scratch import new_folder
 from tomegraph.sources.tables import read_table, table_path
 
+_FILES_PER_BATCH = 4
+
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
     """All rows of a table, unchanged, as a file stream of about ``batches`` micro-batches.
 
-    A table of many files is streamed where it lies. One with too few is first cut into more.
+    A table of many files is streamed where it lies. One with too few is first cut into more, so that each
+    micro-batch has several.
     """
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     n_files = len(table.inputFiles())
     if n_files < max(batches, 2):
         path = new_folder(spark, "replay")
-        table.write.option("maxRecordsPerFile", -(-table.count() // batches)).parquet(path)
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches / _FILES_PER_BATCH)).parquet(path)
         n_files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(1, n_files // batches)).parquet(path)
+    files_per_batch = max(1, math.ceil(n_files / batches))
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -14,11 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def start_merging(
-    stream: DataFrame, path: str, merge_batch: Callable[[DataFrame, int], None], interval: str | None = None
+    changes: DataFrame, path: str, merge_batch: Callable[[DataFrame, int], None], interval: str | None = None
 ) -> StreamingQuery:
-    """Start ``stream`` into ``merge_batch``, keeping its progress beside the tables in ``path``.
+    """Start feeding ``changes`` to ``merge_batch``, keeping the stream's progress beside the tables in ``path``.
 
     It polls at ``interval``, such as ``"1 minute"``; without one it takes what has arrived and stops.
     """
-    writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", f"{path}/progress")
+    writer = changes.writeStream.foreachBatch(merge_batch).option("checkpointLocation", f"{path}/progress")
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

@@ -11,17 +11,13 @@ from tomegraph.operators.index import creature_pairs
 from tomegraph.operators.search import SEARCH_FIELDS, index_searches, match_searches
 from tomegraph.sources.documents import readable_documents
 from tomegraph.sources.stored_table import StoredTable
-from tomegraph.sources.tables import spread
 from tomegraph.streaming.sink import start_merging
 
 
 def maintain_spell_index(records: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Add the pairs of arriving creature records to a stored index."""
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        _pairs(batch.sparkSession, path).upsert(creature_pairs(batch, "scraped_at AS first_seen"), batch_id)
-
-    return start_merging(records, path, merge_batch, interval)
+    pairs = creature_pairs(records, "scraped_at AS first_seen")
+    return start_merging(pairs, path, _pairs(records.sparkSession, path).upsert, interval)
 
 
 def read_spell_index(spark: SparkSession, path: str) -> DataFrame:
@@ -32,13 +28,12 @@ def read_spell_index(spark: SparkSession, path: str) -> DataFrame:
 
 def emit_search_alerts(docs: DataFrame, searches: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Append each arriving document's matches with the saved searches, as they stand at the start."""
-    keyed_searches = index_searches(searches)
+    keyed_searches, alerts = index_searches(searches), _alerts(docs.sparkSession, path)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        matches = match_searches(readable_documents(spread(batch), *SEARCH_FIELDS), keyed_searches)
-        _alerts(batch.sparkSession, path).upsert(matches, batch_id)
+    def merge_batch(spells: DataFrame, batch_id: int) -> None:
+        alerts.upsert(match_searches(spells, keyed_searches), batch_id)
 
-    return start_merging(docs, path, merge_batch, interval)
+    return start_merging(readable_documents(docs, *SEARCH_FIELDS), path, merge_batch, interval)
 
 
 def read_search_alerts(spark: SparkSession, path: str) -> DataFrame:
