@@ -1,21 +1,31 @@
-"""A shared session, and the two sets of tables on which whole queries are checked."""
+"""A shared session, the sets of tables on which whole queries are checked, and the running of those queries."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests import odd_tables
-from tests.support import Tables
+from tests.support import Tables, write_tables
 from tomegraph import scratch
 from tomegraph.session import HOT_KEY_ROWS, build_session, temporary_settings
 
+# Thousands of tiny jobs spend their time on compiling and allocating, which these settings keep down.
 _SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=512m",
     "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
+# No broadcasts, and any key of more than two rows is hot, so that tiny inputs take the salted paths.
+_AS_ON_LARGE_DATA = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "2"}
+
+_QUERIES_AT_ONCE = 4
+
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.01", help="the folder of TEST_DATA_DIR on which queries are checked")
@@ -31,8 +41,7 @@ def spark():
 
 @pytest.fixture
 def as_on_large_data(spark):
-    """Forbid broadcasts and treat any key of more than two rows as hot, so tiny inputs take the salted paths."""
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_ROWS: 2}):
+    with temporary_settings(spark, _AS_ON_LARGE_DATA):
         yield
 
 
@@ -46,9 +55,37 @@ def odd(tmp_path_factory):
     return Tables(odd_tables.write(tmp_path_factory.mktemp("odd")))
 
 
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    return Tables(write_tables(tmp_path_factory.mktemp("empty")))
+
+
 @pytest.fixture(params=["delivered", "odd"])
 def tables(request):
-    """The delivered tables under normal settings, then the hand-made odd ones as if they were large."""
-    if request.param == "odd":
-        request.getfixturevalue("as_on_large_data")
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def result(request, query, tables, query_runs):
+    """What the test's ``query`` returns on its ``tables``. The odd tables are treated as if they were large."""
+    return query_runs[_run_of(request.node)].result()
+
+
+@pytest.fixture(scope="session")
+def query_runs(request, spark, delivered, odd, empty):
+    """The queries of all selected tests, run side by side in sessions of their own, since each mostly waits."""
+    folders = {"delivered": delivered.folder, "odd": odd.folder, "empty": empty.folder}
+
+    def run(query, name):
+        session = spark.newSession()
+        for key, value in _AS_ON_LARGE_DATA.items() if name == "odd" else ():
+            session.conf.set(key, value)
+        return scratch.checkpoint(query(session, folders[name]))
+
+    wanted = dict.fromkeys(_run_of(item) for item in request.session.items if "result" in item.fixturenames)
+    with ThreadPoolExecutor(_QUERIES_AT_ONCE) as pool:
+        return {key: pool.submit(run, *key) for key in wanted}
+
+
+def _run_of(test):
+    return test.callspec.params["query"], test.callspec.params["tables"]

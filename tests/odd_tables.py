@@ -27,7 +27,8 @@ def spell_page(title, classes='<a href="/w">sorcerer/wizard</a> 3', components="
 def listing_page(*hrefs):
     items = "".join(f"<li><span><a href='{href}'>x</a></span> <a href=other>y</a>" for href in hrefs)
     odd_items = '<li>no link<li><a name="n"></a><a href="skipped"></a><li><ul><li><a href="nested">n</a></ul>'
-    return f'<ul><li><a href="outside"></a></ul><div class="ogn-childpages"><ul>{items}{odd_items}</ul><ol><li><a href=o>'
+    outside = '<ul><li><a href="outside"></a></ul>'
+    return f'{outside}<div class="ogn-childpages"><ul>{items}{odd_items}</ul><ol><li><a href=o>'
 
 
 def creature_page(heading, *slugs):
@@ -42,7 +43,9 @@ def hub_page(*paths, label="Subpages"):
     return f"<b>{label}</b><ul>{items}{decoys}</ul>"
 
 
-def document(title, classes=(("sorcerer", 1),), values=("1 standard", "V"), school="ember", text="Hot &amp; <b>red</b>"):
+def document(
+    title, classes=(("sorcerer", 1),), values=("1 standard", "V"), school="ember", text="Hot &amp; <b>red</b>"
+):
     return json.dumps(
         {
             "title": title,
@@ -55,9 +58,10 @@ def document(title, classes=(("sorcerer", 1),), values=("1 standard", "V"), scho
 
 
 def _spell_pages():
+    later_listing = listing_page("./plain", "../all-spells/late", "edited", "restyled", "empty", "dead", "wrapped")
     fetches = [
         (LISTING, listing_page("plain", "dropped", "edited", "restyled", "dead", "plain#again"), day(1)),
-        (LISTING, listing_page("./plain", "../all-spells/late", "edited", "restyled", "empty", "dead", "wrapped"), day(23)),
+        (LISTING, later_listing, day(23)),
         (LISTING, None, day(27)),
         ("https://b.example/all-spells/", listing_page("//a.example/magic/all-spells/plain", "", "?a=1&amp;b"), day(2)),
         (LISTING + "plain", spell_page("Quiet &amp; Step"), day(2)),
@@ -73,6 +77,7 @@ def _spell_pages():
         (LISTING + "empty", "", day(5)),
         (LISTING + "dead", None, day(5)),
         (LISTING + "unlisted", spell_page("Unlisted"), day(5)),
+        (LISTING + "failed-and-never-linked", None, day(5)),
     ]
     rows = [(number, *fetch) for number, fetch in enumerate(fetches)]
     return [*rows, rows[4], rows[16], (99, "https://a.example", '<a href="from-spells">', day(9))]
@@ -82,6 +87,7 @@ def _bestiary_pages():
     seeds = ["fey/sprite/", "fey/sprite/", "fey/hub0/", "fey/hub3/", "fey/gone/", "fey/turned/", "fey/back/"]
     dropped = ["big-cats/lion/", "Fey/upper/", "templates/ghost/"]
     index = "".join(f'<a href="{BESTIARY}{path}">x</a>' for path in seeds + dropped) + '<a>none</a><a href="mailto:x">'
+    sprite = creature_page('<p class="title">&nbsp;Spr&iacute;te <i>x</i>', "fly", "zap", "fly", "a/")
     chain = [(f"fey/hub{n}/", hub_page(f"fey/hub{n + 1}/", "fey/sprite/"), day(2)) for n in range(12)]
     fetches = [
         ("", f'<a href="{BESTIARY}fey/forgotten/">', day(1)),
@@ -90,7 +96,7 @@ def _bestiary_pages():
         ("fey/back/", hub_page("fey/only-in-old-version/"), day(3)),
         *chain,
         ("fey/hub12/", hub_page("fey/hub9/", "fey/old-owl's-3rd", "fey/fly/", "fey/zap/", "fey/missing/"), day(3)),
-        ("fey/sprite/", creature_page('<p class="title">&nbsp;Spr&iacute;te <i>x</i>', "fly", "zap", "fly", "a/"), day(4)),
+        ("fey/sprite/", sprite, day(4)),
         ("fey/old-owl's-3rd", creature_page('<p class="title big">No</p>', "owl's-3rd-eye?x=1&amp;y"), day(4)),
         ("fey/fly/", creature_page('<div><i>x</i> Fly <span class="level">1</span>rest</div>', "fly"), day(4)),
         ("fey/zap/", creature_page('<p class="title"><b>x</b></p><p class="title">Zap</p>', "ÉTÉ-chaud"), day(4)),
@@ -124,7 +130,8 @@ def _spell_docs():
         document(""),
         document("!!!"),
         document(7, school=7, text=7),
-        '{"casting": [null, {"value": "V"}], "classes": [5, null, [], {"level": 0, "class": "sorcerer"}], "x": [[true]]}',
+        '{"casting": [null, {"value": "V"}], '
+        '"classes": [5, null, [], {"level": 0, "class": "sorcerer"}], "x": [[true]]}',
         '{"t\\u0069tle": "F\\u006cy", "classes": {"class": "sorcerer"}, "casting": "V", "school": [], "effects": []}',
         " {}\n",
         document("Cut")[:-1],
@@ -191,7 +198,8 @@ def _index_lines():
 
 def _edge_lines():
     ring = [f"http://ring/{n} http://ring/{(n + 1) % 23}" for n in range(23)]
-    star = [f"http://star/hub http://star/{n}" for n in range(12)] + [f"http://star/{n}\thttp://star/hub" for n in range(11)]
+    star = [f"http://star/hub http://star/{n}" for n in range(12)]
+    star += [f"http://star/{n}\thttp://star/hub" for n in range(11)]
     lines = [
         *ring,
         *star,
@@ -199,7 +207,7 @@ def _edge_lines():
         *["p q", "q p", "q self", "\U0001f409 \uff21", "\uff21 \U0001f409", "one", "  ", "", None],
     ]
     sites = ["ring", "star", None, "", "ring", "star"]
-    return [(99 - number, sites[number % 6], line, day(20 + number % 4, 23)) for number, line in enumerate(lines + lines[:5])]
+    return [(99 - n, sites[n % 6], line, day(20 + n % 4, 23)) for n, line in enumerate(lines + lines[:5])]
 
 
 def _saved_searches():

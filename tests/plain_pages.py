@@ -223,7 +223,8 @@ def name(url, page):
         "title": [p for p in page.root.find("p") if p.css == "title"],
         "level": [span.parent for span in page.root.find("span") if span.css == "level"],
     }
-    found = ((text.strip(), origin) for origin in holders for node, text in page.root.texts() if node in holders[origin])
+    texts = page.root.texts()
+    found = ((text.strip(), origin) for origin in holders for node, text in texts if node in holders[origin])
     return next(found, (slug_title(url[:-1]), "url"))
 
 

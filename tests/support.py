@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tomegraph.sources.tables import SCHEMAS, table_path
 
@@ -41,6 +42,11 @@ class Tables:
             return relation.columns, relation.fetchall()
 
 
+def runs(*queries):
+    """Name the queries whose ``result`` a test is to be given."""
+    return pytest.mark.parametrize("query", queries)
+
+
 def write_tables(folder, **rows_by_table):
     """Write every input table into ``folder``; those not given are empty."""
     Path(folder).mkdir(exist_ok=True)

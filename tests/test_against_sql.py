@@ -19,8 +19,7 @@ def _statements():
 
 
 @pytest.mark.parametrize(("query", "statement"), list(_statements()))
-def test_query_equals_its_sql(spark, tables, query, statement):
-    result = query(spark, tables.folder)
+def test_query_equals_its_sql(result, tables, statement):
     columns, rows = tables.sql(statement)
     assert result.columns == columns
     assert_same_rows(result, rows)

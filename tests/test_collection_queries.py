@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.plain_graphs import spell_pairs
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, runs
 from tomegraph.plans import creatures, creatures_sql, spell_documents, spell_documents_sql, spell_index
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
@@ -22,7 +22,8 @@ def _object_or_none(text):
     return value if isinstance(value, dict) else None
 
 
-def test_schema_profile(spark, tables):
+@runs(spell_documents.spell_schema_profile)
+def test_schema_profile(result, tables):
     def visit(value, path):
         yield path, _JSON_TYPES.get(type(value), "null")
         for key, child in value.items() if isinstance(value, dict) else []:
@@ -36,26 +37,28 @@ def test_schema_profile(spark, tables):
         for key in [("$", "invalid")] if doc is None else visit(doc, "$"):
             holders[key].append(row["doc_id"])
     expected = [(*key, len(doc_ids), len(set(doc_ids))) for key, doc_ids in holders.items()]
-    assert_same_rows(spell_documents.spell_schema_profile(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_inferred_schema_holds_every_field(spark, tables):
+@runs(spell_documents.spell_documents_inferred)
+def test_inferred_schema_holds_every_field(result, tables):
     docs = {row["doc_id"]: doc for row in tables.rows("spell_docs") if (doc := _object_or_none(row["doc"])) is not None}
-    result = spell_documents.spell_documents_inferred(spark, tables.folder)
     assert set(result.columns) == {"doc_id"}.union(*docs.values())
     titles = [(doc_id, None if doc.get("title") is None else str(doc["title"])) for doc_id, doc in docs.items()]
     assert_same_rows(result.select("doc_id", "title"), titles)
 
 
-def test_joined_titles(spark, tables):
+@runs(spell_documents.spell_search_titles)
+def test_joined_titles(result, tables):
     matches = sorted(tables.sql(spell_documents_sql.SPELL_SEARCH_DOCUMENTS)[1])
     expected = [(" | ".join(title or "" for _, title in matches),)]
-    assert_same_rows(spell_documents.spell_search_titles(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_funnel_ends_at_each_search_result(spark, tables):
+@runs(spell_documents.spell_search_funnel)
+def test_funnel_ends_at_each_search_result(result, tables):
     steps = defaultdict(list)
-    for row in spell_documents.spell_search_funnel(spark, tables.folder).orderBy("step").collect():
+    for row in result.orderBy("step").collect():
         steps[row.search].append(row)
     statements = {
         "documents": spell_documents_sql.SPELL_SEARCH_DOCUMENTS,
@@ -76,33 +79,36 @@ def test_index_pages_hold_every_pair_once(spark, tables):
     assert all(0 <= row.page < row.n_pages and len(row.creatures) <= 30 for row in rows)
 
 
-def test_caster_estimates(spark, tables):
+@runs(spell_index.approx_caster_counts)
+def test_caster_estimates(result, tables):
     exact = Counter(spell for spell, _ in spell_pairs(tables.rows("creatures")))
-    assert dict(spell_index.approx_caster_counts(spark, tables.folder).collect()) == pytest.approx(exact, rel=0.05)
+    assert dict(result.collect()) == pytest.approx(exact, rel=0.05)
 
 
-def test_school_classifier(spark, tables):
-    rows = spell_documents.spell_school_classifier(spark, tables.folder).collect()
+@runs(spell_documents.spell_school_classifier)
+def test_school_classifier(result, tables):
+    rows = result.collect()
     typed = tables.sql(spell_documents_sql.SPELL_DOCUMENTS_TYPED)[1]
     schools = [(row[0], row[2] and row[2]["value"] or None) for row in typed]
-    roles = [(doc_id, ("train" if doc_id % 5 else "test") if school else "unlabelled", school) for doc_id, school in schools]
+    roles = [(n, ("train" if n % 5 else "test") if school else "unlabelled", school) for n, school in schools]
     assert sorted(row[:3] for row in rows) == sorted(roles)
     training = [row.school for row in rows if row.role == "train"]
     assert {row.predicted for row in rows} <= set(training)
     assert len(training) < 500 or mean(row.predicted == row.school for row in rows if row.role == "test") >= 0.75
 
 
-def test_spell_suggestions(spark, tables):
+@runs(creatures.creature_spell_suggestions)
+def test_spell_suggestions(result, tables):
     owned, record_ids = defaultdict(set), defaultdict(list)
     for row in tables.rows("creatures"):
         owned[row["link"]] |= set(filter(None, row["spells"] or []))
         record_ids[row["link"]].append(row["record_id"])
-    hidden = {link: sorted(spells)[max(record_ids[link]) % len(spells)] for link, spells in owned.items() if len(spells) > 3}
+    hidden = {link: sorted(own)[max(record_ids[link]) % len(own)] for link, own in owned.items() if len(own) > 3}
     visible = {link: spells - {hidden.get(link)} for link, spells in owned.items() if spells}
     learnable = set().union(*visible.values())
 
     suggested = defaultdict(list)
-    for row in creatures.creature_spell_suggestions(spark, tables.folder).orderBy("position").collect():
+    for row in result.orderBy("position").collect():
         suggested[row.link].append(row.spell)
         assert (row.position, row.hidden_spell) == (len(suggested[row.link]), hidden.get(row.link))
     assert suggested.keys() == visible.keys()
@@ -112,7 +118,8 @@ def test_spell_suggestions(spark, tables):
     assert len(hidden) < 500 or mean(spell in suggested[link] for link, spell in hidden.items()) >= 0.7
 
 
-def test_archetypes(spark, tables):
+@runs(creatures.creature_archetypes)
+def test_archetypes(result, tables):
     shares = tables.sql(creatures_sql.CREATURE_SCHOOL_PROFILES)[1]
     schools = sorted({school for _, school, _, _ in shares})
     profiles, n_spells = defaultdict(lambda: np.zeros(len(schools))), Counter()
@@ -120,7 +127,7 @@ def test_archetypes(spark, tables):
         profiles[link][schools.index(school)] = share
         n_spells[link] += count
 
-    rows = creatures.creature_archetypes(spark, tables.folder).collect()
+    rows = result.collect()
     assert sorted(row[:2] for row in rows) == sorted(n_spells.items())
     points, clusters = np.array([profiles[row.link] for row in rows]), np.array([row.cluster for row in rows])
     assert set(clusters) <= set(range(8))

@@ -160,6 +160,7 @@ def test_effects(check):
 
 def test_only_whole_json_objects_are_documents(spark):
     good = ["{}", ' {"a": {"b": 1, "b": 2}}\r\n', '{"title": "a", "title": "b"}']
-    bad = ["{}{}", "{},{}", "{}]", "{}}", '{},"a":1', '{"a": NaN}', '{"a": 1,}', '{"a": "\t"}', "[{}]", '"{}"', "1", '""']
+    bad = ["{}{}", "{},{}", "{}]", "{}}", '{},"a":1', '{"a": NaN}']
+    bad += ['{"a": 1,}', '{"a": "\t"}', "[{}]", '"{}"', "1", '""']
     docs = spark.createDataFrame([(doc,) for doc in good + bad], "doc string")
     assert [row.doc for row in parse_documents(docs).where("is_object").collect()] == good

@@ -9,7 +9,7 @@ import pytest
 
 from tests import plain_graphs as plain
 from tests.odd_tables import day
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, runs
 from tomegraph.plans import links, spell_graph, spell_graph_sql
 
 
@@ -28,42 +28,47 @@ def neighbours(pairs):
     return plain.adjacency([(spell, name) for spell, name in pairs if spell != name], undirected=True)
 
 
-def test_link_components(spark, tables):
+@runs(links.link_components)
+def test_link_components(result, tables):
     components = plain.strong_components(plain.adjacency(plain.sightings(tables.rows("edge_lines")), undirected=True))
-    assert_same_rows(links.link_components(spark, tables.folder), plain.group_rows(components))
+    assert_same_rows(result, plain.group_rows(components))
 
 
-def test_rank_traps(spark, tables, targets):
-    assert_same_rows(links.link_rank_traps(spark, tables.folder), plain.group_rows(plain.traps(targets)))
+@runs(links.link_rank_traps)
+def test_rank_traps(result, targets):
+    assert_same_rows(result, plain.group_rows(plain.traps(targets)))
 
 
-def test_pagerank_with_sinks(spark, tables, targets):
+@runs(links.pagerank_with_sinks)
+def test_pagerank_with_sinks(result, targets):
     ranks = dict.fromkeys(targets, 1 / len(targets))
     for _ in range(20):
         received = plain.inflow(targets, ranks)
         in_sinks = sum(rank for vertex, rank in ranks.items() if not targets[vertex])
         ranks = {vertex: (0.15 + 0.85 * in_sinks) / len(targets) + 0.85 * received[vertex] for vertex in ranks}
     expected = [(vertex, not targets[vertex], rank * len(ranks)) for vertex, rank in ranks.items()]
-    result = links.pagerank_with_sinks(spark, tables.folder)
     assert_same_rows(result.selectExpr("id", "is_sink", f"rank * {len(ranks)}"), expected)
 
 
-def test_pagerank_refresh(spark, tables, targets):
+@runs(links.pagerank_refresh)
+def test_pagerank_refresh(result, tables, targets):
     earlier = [row for row in tables.rows("edge_lines") if row["seen_at"] < day(22)]
     old = plain.pagerank(plain.adjacency(plain.sightings(earlier)), 20)
     expected = [(vertex, old.get(vertex), rank) for vertex, rank in plain.pagerank(targets, 5, old).items()]
-    assert_same_rows(links.pagerank_refresh(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_converged_pagerank_is_within_a_thousandth_everywhere(spark, tables, targets):
-    ranks = dict(links.pagerank_converged(spark, tables.folder).collect())
+@runs(links.pagerank_converged)
+def test_converged_pagerank_is_within_a_thousandth_everywhere(result, targets):
+    ranks = dict(result.collect())
     assert ranks == pytest.approx(plain.pagerank(targets, 150), rel=1e-3)
 
 
-def test_heavy_targets(spark, tables):
+@runs(links.approx_top_link_targets)
+def test_heavy_targets(result, tables):
     counts = Counter(dst for _, dst in plain.sightings(tables.rows("edge_lines")))
     total = counts.total()
-    rows = links.approx_top_link_targets(spark, tables.folder).collect()
+    rows = result.collect()
     assert {row.target for row in rows} >= {target for target, count in counts.items() if count >= 0.001 * total}
     for row in rows:
         assert row.total_lines == total
@@ -71,10 +76,11 @@ def test_heavy_targets(spark, tables):
         assert abs(row.estimate - counts[row.target]) <= 0.00025 * total
 
 
-def test_degree_quantiles(spark, tables, targets):
+@runs(links.approx_degree_quantiles)
+def test_degree_quantiles(result, targets):
     arriving = Counter(dst for dsts in targets.values() for dst in dsts)
     degrees = {"in": [arriving[vertex] for vertex in targets], "out": list(map(len, targets.values()))}
-    rows = links.approx_degree_quantiles(spark, tables.folder).collect()
+    rows = result.collect()
     assert sorted(row[:2] for row in rows) == [(side, share) for side in degrees for share in (500, 900, 990, 999)]
     for direction, per_mille, degree, n_vertices in rows:
         assert n_vertices == len(targets) and degree in degrees[direction]
@@ -82,28 +88,32 @@ def test_degree_quantiles(spark, tables, targets):
         assert mean(value <= degree for value in degrees[direction]) >= per_mille / 1000 - 0.0005
 
 
-def test_reach_estimates(spark, tables, targets):
-    rows = links.approx_link_reach(spark, tables.folder).collect()
+@runs(links.approx_link_reach)
+def test_reach_estimates(result, targets):
+    rows = result.collect()
     assert sorted(row[:2] for row in rows) == sorted((src, len(dsts)) for src, dsts in targets.items() if dsts)
     exact = [len(plain.reachable(targets, row.id, depth=3)) for row in rows]
     assert mean(abs(row.reach - reach) <= max(2, 0.2 * reach) for row, reach in zip(rows, exact)) >= 0.99
 
 
-def test_spell_graph_components(spark, tables, pairs):
+@runs(spell_graph.spell_graph_components)
+def test_spell_graph_components(result, pairs):
     spells, names = map(set, zip(*pairs))
     expected = []
     for group in plain.strong_components(plain.adjacency(pairs, undirected=True)):
         totals = min(group), len(group & spells), len(group & names)
         expected += [(vertex, *totals) for vertex in group]
-    assert_same_rows(spell_graph.spell_graph_components(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_spell_graph_core(spark, tables, neighbours):
-    assert_same_rows(spell_graph.spell_graph_core(spark, tables.folder), plain.core(neighbours, 5))
+@runs(spell_graph.spell_graph_core)
+def test_spell_graph_core(result, neighbours):
+    assert_same_rows(result, plain.core(neighbours, 5))
 
 
-def test_communities_and_their_summary(spark, tables, neighbours):
-    rows = spell_graph.spell_graph_communities(spark, tables.folder).collect()
+@runs(spell_graph.spell_graph_communities)
+def test_communities_and_their_summary(spark, result, tables, neighbours):
+    rows = result.collect()
     assert sorted(row[:2] for row in rows) == sorted((vertex, len(others)) for vertex, others in neighbours.items())
     community = {row.id: row.community for row in rows}
     component = {vertex: least for vertex, least, _ in plain.group_rows(plain.strong_components(neighbours))}
@@ -120,10 +130,12 @@ def test_communities_and_their_summary(spark, tables, neighbours):
     assert all(row.degree <= len(neighbours[centres[row.community]]) for row in rows)
 
 
-def test_layout_separates_vertices_and_keeps_edges_short(spark, tables):
-    rows = spell_graph.spell_graph_layout(spark, tables.folder).collect()
+@runs(spell_graph.spell_graph_layout)
+def test_layout_separates_vertices_and_keeps_edges_short(result, tables):
+    rows = result.collect()
     places = {row.id: (row.x, row.y) for row in rows}
-    assert sorted(row.id for row in rows) == sorted(row[0] for row in tables.sql(spell_graph_sql.SPELL_GRAPH_GEXF_EXPORT)[1])
+    _, nodes = tables.sql(spell_graph_sql.SPELL_GRAPH_GEXF_EXPORT)
+    assert sorted(row.id for row in rows) == sorted(node[0] for node in nodes)
     assert len(set(places.values())) == len(places)
     assert all(0 < value < 1 for place in places.values() for value in place)
 

@@ -1,5 +1,7 @@
 """What the jobs leave on disk and report, and how they behave when stopped and started again."""
 
+import csv
+import io
 import json
 from contextlib import contextmanager
 from xml.etree import ElementTree
@@ -49,7 +51,10 @@ def _published(folder):
 def _gexf(folder):
     root = ElementTree.fromstring("".join(parts(folder)).encode())
     assert root.find("{*}graph").get("defaultedgetype") == "directed"
-    nodes = [(node.get("label"), *map(int, map(node.find("{*}color").get, "rgba"))) for node in root.iterfind(".//{*}node")]
+    nodes = [
+        (node.get("label"), *(int(node.find("{*}color").get(channel)) for channel in "rgba"))
+        for node in root.iterfind(".//{*}node")
+    ]
     edges = {edge.get("id"): (edge.get("source"), edge.get("target")) for edge in root.iterfind(".//{*}edge")}
     return sorted(nodes), sorted(edges.values())
 
@@ -74,7 +79,8 @@ def test_index_from_json_records_in_one_file(spark, tmp_path):
 def test_index_goes_through_arrays_to_gexf(spark, odd, tmp_path):
     report = index.convert_index_to_arrays(spark, odd.path("index_lines"), str(tmp_path / "arrays")).report
     lines = [row["line"] for row in reversed(odd.rows("index_lines"))]
-    assert [record for part in parts(tmp_path / "arrays") for record in json.loads(part)] == list(map(json.loads, lines[:11]))
+    records = [record for part in parts(tmp_path / "arrays") for record in json.loads(part)]
+    assert records == list(map(json.loads, lines[:11]))
     assert (report["n_records"], report["n_unreadable"]) == (11, 4)
 
     graph.export_gexf(spark, str(tmp_path / "arrays"), str(tmp_path / "gexf"))
@@ -83,10 +89,19 @@ def test_index_goes_through_arrays_to_gexf(spark, odd, tmp_path):
     assert edges == sorted(row[:2] for row in odd.sql(spell_graph_sql.SPELL_GRAPH_TABLES)[1])
 
 
+def test_graph_tables_keep_awkward_names_in_csv(spark, odd, tmp_path):
+    edges = graph.export_graph_tables(spark, odd.path("index_lines"), str(tmp_path / "graph"), "csv").rows
+    assert_same_rows(edges, odd.sql(spell_graph_sql.SPELL_GRAPH_TABLES)[1])
+    rows = [row for part in parts(tmp_path / "graph" / "nodes") for row in csv.DictReader(io.StringIO(part))]
+    nodes = [(row["id"], *(int(row[channel]) for channel in "rgba")) for row in rows]
+    assert sorted(nodes) == sorted(row[:5] for row in odd.sql(spell_graph_sql.SPELL_GRAPH_GEXF_EXPORT)[1])
+
+
 def test_merging_the_same_records_again_changes_nothing(spark, odd, tmp_path):
     once, twice, quarantine = (str(tmp_path / name) for name in ("once", "twice", "quarantine"))
     index.merge_index(spark, odd.path("index_lines"), odd.path("creatures"), once, quarantine)
-    assert {row.line_id for row in index.line_quarantine(spark, quarantine).read().collect()} == {90, 110, 120, 130, 140}
+    set_aside = index.line_quarantine(spark, quarantine).read().collect()
+    assert {row.line_id for row in set_aside} == {90, 110, 120, 130, 140}
     report = index.merge_index(spark, once, odd.path("creatures"), twice, quarantine).report
     assert (report["n_added"], report["n_quarantined"]) == (0, 0)
     assert _published(once) == _published(twice)
@@ -98,7 +113,8 @@ def test_index_refresh_finishes_a_stopped_run_and_ignores_repeats(spark, odd, tm
     with stopping_at("/pairs/"):
         index.refresh_index(later.where("link <= '/imp/'"), str(tmp_path))
     index.refresh_index(later.union(earlier), str(tmp_path))
-    expected = [(spell, name) for spell, names, _, _ in odd.sql(spell_index_sql.SPELL_INDEX_REFRESH)[1] for name in names]
+    _, lists = odd.sql(spell_index_sql.SPELL_INDEX_REFRESH)
+    expected = [(spell, name) for spell, names, _, _ in lists for name in names]
     assert_same_rows(index.refreshed_pairs(spark, str(tmp_path)).read().drop("n_links"), expected)
 
 
@@ -193,7 +209,8 @@ def test_rank_refresh_resumes_and_replaces_the_ranks_last(spark, odd, tmp_path,
         links.refresh_ranks(*arguments)
     assert_same_rows(stored.read(), [("a", 7.0)])
 
-    expected = plain_graphs.pagerank(plain_graphs.adjacency(plain_graphs.sightings(odd.rows("edge_lines"))), 5, {"a": 7})
+    targets = plain_graphs.adjacency(plain_graphs.sightings(odd.rows("edge_lines")))
+    expected = plain_graphs.pagerank(targets, 5, {"a": 7})
     for _ in range(2):
         links.refresh_ranks(*arguments)
         assert_same_rows(stored.read(), expected.items())

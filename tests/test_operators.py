@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tests import plain_graphs as plain
 from tests.support import assert_same_rows
-from tomegraph.operators import connectivity, index, link_stats, linking, pagerank, projections, search
+from tomegraph.operators import connectivity, cooccurrence, index, link_stats, linking, pagerank, search, similarity
 from tomegraph.operators.graph import number_graph, partitioned_links
 from tomegraph.operators.ordering import number_rows
+from tomegraph.operators.repertoires import Repertoires
 from tomegraph.operators.skew import skew_join
 from tomegraph.scratch import save
 from tomegraph.session import HOT_KEY_ROWS, temporary_settings
@@ -127,7 +128,7 @@ def repertoires(spark):
     owned = {f"c{n}": set(pick.sample(spells[: 9 + n % 2 * 12], pick.randint(1, 9))) for n in range(130)}
     owned |= {f"giant{n}": set(pick.sample(spells, 34)) for n in range(4)}
     rows = [(link, spell) for link in owned for spell in owned[link]]
-    return owned, projections.repertoires(spark.createDataFrame(rows, "link string, spell string"))
+    return owned, Repertoires.of(spark.createDataFrame(rows, "link string, spell string"))
 
 
 @pytest.mark.parametrize("tile_side", [2, 20])
@@ -136,14 +137,14 @@ def test_pair_counts_are_exact_with_masked_and_tiled_repertoires(repertoires, ti
     tokens = {row.spell: row.token for row in known.spells.rows.collect()}
     counts = Counter(pair for spells in owned.values() for pair in combinations(sorted(map(tokens.get, spells)), 2))
     expected = [(*pair, count) for pair, count in counts.items() if count >= 3]
-    assert_same_rows(projections.frequent_pairs(known, 3, tile_side), expected)
+    assert_same_rows(cooccurrence.frequent_pairs(known, 3, tile_side).rows, expected)
 
 
 def test_similarity_is_exact_on_both_sides_of_the_list_limit(repertoires):
     owned, known = repertoires
     couples = [(a, b, len(owned[a] & owned[b]), len(owned[a] | owned[b])) for a, b in combinations(sorted(owned), 2)]
-    expected = [(a, b, both, either, both / either) for a, b, both, either in couples if 5 <= both >= 0.7 * either - 1e-9]
-    assert_same_rows(projections.similar_creatures(known, longest_list=7), expected)
+    expected = [(a, b, n, either, n / either) for a, b, n, either in couples if n >= 5 and 10 * n >= 7 * either]
+    assert_same_rows(similarity.similar_creatures(known, longest_list=7), expected)
 
 
 def test_keys_one_edit_apart(spark):

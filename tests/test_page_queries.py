@@ -7,7 +7,7 @@ import pytest
 from tests import plain_graphs
 from tests import plain_pages as plain
 from tests.odd_tables import day
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, runs
 from tomegraph.plans import bestiary, pages, spell_pages, streams
 
 
@@ -30,27 +30,31 @@ def _is_below_index(url):
     return "/monster-listings/" in url and not url.endswith("/monster-listings/")
 
 
-def test_listing_links(spark, tables, spell_site):
+@runs(spell_pages.spell_listing_links)
+def test_listing_links(result, spell_site):
     expected = [(*link, link[2] in spell_site) for link in plain.listing_links(spell_site)]
-    assert_same_rows(spell_pages.spell_listing_links(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_paragraphs(spark, tables, spell_site):
+@runs(spell_pages.spell_page_paragraphs)
+def test_paragraphs(result, spell_site):
     expected = [(url, *plain.content(page)) for url, page in spell_site.items()]
-    assert_same_rows(spell_pages.spell_page_paragraphs(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_descriptions(spark, tables, spell_site):
+@runs(spell_pages.spell_page_descriptions)
+def test_descriptions(result, spell_site):
     expected = [
         (url, "DESCRIPTION" in " ".join(plain.content(page)[1]), plain.spell(page)["description"])
         for url, page in spell_site.items()
     ]
-    assert_same_rows(spell_pages.spell_page_descriptions(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_schools(spark, tables, spell_site):
+@runs(spell_pages.spell_page_schools)
+def test_schools(result, spell_site):
     expected = [(url, *plain.spell(page)["school"]) for url, page in spell_site.items()]
-    assert_same_rows(spell_pages.spell_page_schools(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize(
@@ -61,30 +65,34 @@ def test_schools(spark, tables, spell_site):
         (spell_pages.spell_page_effects, "effects"),
     ],
 )
-def test_entries(spark, tables, spell_site, query, field):
+def test_entries(result, spell_site, query, field):
     expected = [
         (url, position, *entry)
         for url, page in spell_site.items()
         for position, entry in enumerate(plain.spell(page)[field] or [])
     ]
-    assert_same_rows(query(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_collection_load(spark, tables):
+@runs(spell_pages.spell_collection_load)
+def test_collection_load(result, tables):
     expected = [(url, *record.values()) for url, record in plain.collection(tables.rows("spell_pages")).items()]
-    assert_same_rows(spell_pages.spell_collection_load(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_collection_refresh(spark, tables):
+@runs(spell_pages.spell_collection_refresh)
+def test_collection_refresh(result, tables):
     new = plain.collection(tables.rows("spell_pages"))
     old = plain.collection([row for row in tables.rows("spell_pages") if row["fetched_at"] < day(22)])
     expected = [(url, "deleted", old[url]["title"]) for url in old.keys() - new.keys()]
     expected += [(url, "inserted", new[url]["title"]) for url in new.keys() - old.keys()]
-    expected += [(url, "unchanged" if old[url] == new[url] else "updated", new[url]["title"]) for url in old.keys() & new]
-    assert_same_rows(spell_pages.spell_collection_refresh(spark, tables.folder), expected)
+    for url in old.keys() & new.keys():
+        expected.append((url, "unchanged" if old[url] == new[url] else "updated", new[url]["title"]))
+    assert_same_rows(result, expected)
 
 
-def test_extraction_gaps(spark, tables, spell_site):
+@runs(spell_pages.spell_extraction_gaps)
+def test_extraction_gaps(result, spell_site):
     listed = defaultdict(set)
     for url, _, target in plain.listing_links(spell_site):
         listed[url].add(target)
@@ -97,10 +105,11 @@ def test_extraction_gaps(spark, tables, spell_site):
         return [1, 0, spell["title"] is None, spell["school"][1] == "", *bad, not spell["description"]]
 
     expected = [(url, *map(sum, zip(*map(gaps, targets)))) for url, targets in listed.items()]
-    assert_same_rows(spell_pages.spell_extraction_gaps(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_pages_to_search(spark, tables):
+@runs(spell_pages.spell_pages_to_search)
+def test_pages_to_search(result, tables):
     expected = []
     for url, spell in plain.collection(tables.rows("spell_pages")).items():
         low = {name for name, level in spell["classes"] if level is not None and level <= 4}
@@ -111,14 +120,16 @@ def test_pages_to_search(spark, tables):
             "sorcerer" in map(str.lower, low) and values[1:2] in (["V"], ["v"]),
         )
         expected += [(url, spell["title"], *flags)] * any(flags)
-    assert_same_rows(spell_pages.spell_pages_to_search(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_page_links(spark, tables, both_sites):
-    assert_same_rows(pages.page_links(spark, tables.folder), plain.links(both_sites))
+@runs(pages.page_links)
+def test_page_links(result, both_sites):
+    assert_same_rows(result, plain.links(both_sites))
 
 
-def test_broken_links(spark, tables, both_sites):
+@runs(pages.broken_links)
+def test_broken_links(result, tables, both_sites):
     tried = {row["url"] for row in tables.rows("spell_pages") + tables.rows("bestiary_pages")}
     referrers = defaultdict(list)
     for url, _, _, target in plain.links(both_sites):
@@ -128,95 +139,108 @@ def test_broken_links(spark, tables, both_sites):
         (target, "failed" if target in tried else "unfetched", len(urls), len(set(urls)), min(urls))
         for target, urls in referrers.items()
     ]
-    assert_same_rows(pages.broken_links(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_site_pagerank(spark, tables, both_sites):
+@runs(pages.site_pagerank)
+def test_site_pagerank(result, both_sites):
     targets = plain_graphs.adjacency([(url, target) for url, _, _, target in plain.links(both_sites)])
     expected = [(url, len(targets[url]), rank) for url, rank in plain_graphs.pagerank(targets, 20).items()]
-    assert_same_rows(pages.site_pagerank(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_articles(spark, tables):
+@runs(pages.web_page_articles)
+def test_articles(result, tables):
     expected = []
     for row in tables.rows("pages"):
         root = plain.parse(row["html"] or "").root
         paragraphs = [p.text() for p in root.find("p") if "article" in [node.tag for node in p.above()]]
         title = next((h1.text() for h1 in root.find("h1")), None)
         expected.append((row["page_id"], title, plain.hrefs(root.find("a")), paragraphs))
-    assert_same_rows(pages.web_page_articles(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_seed_audit(spark, tables, creature_site):
+@runs(bestiary.bestiary_seed_audit)
+def test_seed_audit(result, creature_site):
     anchors = Counter((url, href) for url, page in creature_site.items() for href in plain.index_hrefs(url, page))
     expected = [(url, href, plain.verdict(href), count) for (url, href), count in anchors.items()]
-    assert_same_rows(bestiary.bestiary_seed_audit(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_hub_pages(spark, tables, creature_site):
+@runs(bestiary.bestiary_hub_pages)
+def test_hub_pages(result, creature_site):
     expected = [(url, plain.is_hub(page), plain.children(page)) for url, page in creature_site.items()]
-    assert_same_rows(bestiary.bestiary_hub_pages(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_creature_names(spark, tables, creature_site):
+@runs(bestiary.creature_page_names)
+def test_creature_names(result, creature_site):
     expected = [(url, *plain.name(url, page)) for url, page in creature_site.items()]
-    assert_same_rows(bestiary.creature_page_names(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_spell_references(spark, tables, creature_site):
+@runs(bestiary.creature_spell_references)
+def test_spell_references(result, creature_site):
     expected = [
         (url, position, href, plain.slug_title(href))
         for url, page in creature_site.items()
         for position, href in enumerate(plain.spell_hrefs(page))
     ]
-    assert_same_rows(bestiary.creature_spell_references(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_frontier_depths(spark, tables, creature_site):
+@runs(bestiary.crawl_frontier_depths)
+def test_frontier_depths(result, creature_site):
     kinds = {url: "hub" if plain.is_hub(page) else "creature" for url, page in creature_site.items()}
     expected = [(url, depth, kinds.get(url, "missing")) for url, depth in plain.crawl(creature_site).items()]
-    assert_same_rows(bestiary.crawl_frontier_depths(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_unreached_pages(spark, tables, creature_site):
+@runs(bestiary.unreached_creature_pages)
+def test_unreached_pages(result, creature_site):
     reasons = {child: "behind_hub" for page in creature_site.values() for child in plain.children(page)}
     reasons |= {href: "filtered" for url, page in creature_site.items() for href in plain.index_hrefs(url, page)}
     missed = filter(_is_below_index, creature_site.keys() - plain.crawl(creature_site))
     expected = [(url, plain.is_hub(creature_site[url]), reasons.get(url, "unlinked")) for url in missed]
-    assert_same_rows(bestiary.unreached_creature_pages(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_hub_cycles(spark, tables, creature_site):
+@runs(bestiary.hub_cycles)
+def test_hub_cycles(result, creature_site):
     edges = [(url, child) for url, page in creature_site.items() for child in plain.children(page)]
     expected = plain_graphs.group_rows(plain_graphs.cycles(plain_graphs.adjacency(edges)))
-    assert_same_rows(bestiary.hub_cycles(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_crawl_export(spark, tables, creature_site):
-    assert_same_rows(bestiary.creature_crawl_export(spark, tables.folder), plain.creatures(creature_site))
+@runs(bestiary.creature_crawl_export)
+def test_crawl_export(result, creature_site):
+    assert_same_rows(result, plain.creatures(creature_site))
 
 
-def test_bestiary_to_graph(spark, tables, creature_site):
+@runs(bestiary.bestiary_to_spell_graph)
+def test_bestiary_to_graph(result, creature_site):
     edges = {(spell, name) for name, spells, _ in plain.creatures(creature_site) for spell in spells if spell and name}
     colours = {}
     for spell, names in sorted(plain_graphs.adjacency(edges).items()):
         if names:
             colours |= {spell: "green", **dict.fromkeys(names, "red")}
     expected = [(spell, name, colours[spell], colours[name]) for spell, name in edges]
-    assert_same_rows(bestiary.bestiary_to_spell_graph(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_streamed_creature_records(spark, tables, creature_site):
+@runs(streams.stream_creature_records)
+def test_streamed_creature_records(result, tables, creature_site):
     fetches = plain.newest_fetches(tables.rows("bestiary_pages"))
     expected = [
         (url, fetches[url]["fetch_id"], plain.name(url, page)[0], list(map(plain.slug_title, plain.spell_hrefs(page))))
         for url, page in creature_site.items()
         if _is_below_index(url) and not plain.is_hub(page)
     ]
-    assert_same_rows(streams.stream_creature_records(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_streamed_crawl_frontier(spark, tables, creature_site):
+@runs(streams.stream_crawl_frontier)
+def test_streamed_crawl_frontier(result, tables, creature_site):
     seen, failures = defaultdict(list), defaultdict(set)
     for row in tables.rows("bestiary_pages"):
         if row["html"] is None:
@@ -227,4 +251,4 @@ def test_streamed_crawl_frontier(spark, tables, creature_site):
         for url in seeds + plain.children(page):
             seen[url].append(row["fetched_at"])
     expected = [(url, min(times), len(failures[url])) for url, times in seen.items() if url not in creature_site]
-    assert_same_rows(streams.stream_crawl_frontier(spark, tables.folder), expected)
+    assert_same_rows(result, expected)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, write_tables
+from tests.support import assert_same_rows, runs
 from tomegraph.operators import index, pagerank, search, spells
 from tomegraph.operators.graph import number_graph
 from tomegraph.plans import bestiary, creatures, inputs, pages, spell_documents, spell_graph
@@ -52,29 +52,20 @@ def test_a_pagerank_step_adds_one_shuffle(spark, odd, plan_of):
     assert plan.count("ENSURE_REQUIREMENTS") == 2
 
 
-def test_top_pages_of_a_host_are_cut_before_the_shuffle(spark, plan_of):
-    plan = plan_of(pagerank.top_per_host(spark.range(9).selectExpr("string(id) AS id", "1D + id AS rank")))
+def test_top_pages_of_a_host_are_cut_before_the_shuffle(spark, odd, plan_of):
+    plan = plan_of(pagerank.top_per_host(inputs.edges(spark, odd.folder).selectExpr("src AS id", "line_id AS rank")))
     assert "row_number(), 10, Partial" in plan
 
 
-@pytest.mark.parametrize(
-    "query", [creatures.creature_archetypes, spell_documents.spell_school_classifier, spell_graph.spell_graph_communities]
-)
-def test_learnt_results_do_not_depend_on_partitioning(spark, delivered, query):
-    expected = query(spark, delivered.folder).collect()
-    settings = {"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.enabled": False}
-    with temporary_settings(spark, settings):
-        assert_same_rows(query(spark, delivered.folder), expected)
+@runs(creatures.creature_archetypes, spell_documents.spell_school_classifier, spell_graph.spell_graph_communities)
+@pytest.mark.parametrize("tables", ["delivered"], indirect=True)
+def test_learnt_results_do_not_depend_on_partitioning(spark, result, query, tables):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.enabled": False}):
+        assert_same_rows(query(spark, tables.folder), result.collect())
 
 
-@pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize("query", all_queries().values())
-def test_empty_tables_give_no_rows(spark, empty_tables, query):
-    rows = query(spark, empty_tables).collect()
-    if query is spell_documents.spell_search_funnel:
-        rows = [row for row in rows if row.n_passing]
-    assert rows == []
+@runs(*all_queries().values())
+@pytest.mark.parametrize("tables", ["empty"], indirect=True)
+def test_empty_tables_give_no_rows(result, query):
+    is_table_of_totals = query is spell_documents.spell_search_funnel
+    assert (result.where("n_passing > 0") if is_table_of_totals else result).collect() == []

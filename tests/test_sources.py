@@ -17,7 +17,10 @@ from tomegraph.sources.stored_table import StoredTable
 
 
 def _counters(spark, folder):
-    return StoredTable(spark, str(folder), "key bigint, n bigint", lambda r: r.groupBy("key").agg(F.sum("n").alias("n")))
+    def merge(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    return StoredTable(spark, str(folder), "key bigint, n bigint", merge)
 
 
 @pytest.mark.parametrize("one_line", [False, True])

@@ -27,14 +27,15 @@ def export_gexf(spark: SparkSession, index: str, output: str, positions: bool =
     require_absent(spark, output)
     vertices, edges = map(save, scan_index_graph(spark, index))
     write_gexf(layout(vertices.rows, edges.rows) if positions else vertices.rows, edges.rows, output)
-    return finished("export_gexf", _nodes(vertices, edges), n_nodes=vertices.n_rows, n_edges=edges.n_rows, output=output)
+    nodes = _nodes(vertices, edges)
+    return finished("export_gexf", nodes, n_nodes=vertices.n_rows, n_edges=edges.n_rows, output=output)
 
 
-def export_graph_tables(spark: SparkSession, index: str, output: str) -> Outcome:
-    """Write the graph of an index as node and edge tables to a new folder. The rows are the edges."""
+def export_graph_tables(spark: SparkSession, index: str, output: str, file_format: str = "parquet") -> Outcome:
+    """Write the graph of an index as Parquet or CSV node and edge tables to a new folder. The rows are the edges."""
     require_absent(spark, output)
-    write_graph_tables(*scan_index_graph(spark, index), output)
-    nodes, edges = read_graph_tables(spark, output)
+    write_graph_tables(*scan_index_graph(spark, index), output, file_format)
+    nodes, edges = read_graph_tables(spark, output, file_format)
     return finished("export_graph_tables", with_end_kinds(edges, nodes), output=output)
 
 

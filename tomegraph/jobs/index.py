@@ -17,7 +17,9 @@ from tomegraph.sources.json_files import write_json_arrays
 from tomegraph.sources.stored_table import StoredTable
 
 
-def build_index(spark: SparkSession, creatures: str, output: str, single_file: bool = False, page_size: int = 0) -> Outcome:
+def build_index(
+    spark: SparkSession, creatures: str, output: str, single_file: bool = False, page_size: int = 0
+) -> Outcome:
     """Invert creature records and write the index as JSON Lines to a new folder.
 
     With a ``page_size``, a spell's list is spread over lines of about that many names, which lifts any
@@ -39,7 +41,7 @@ def convert_index_to_arrays(spark: SparkSession, index: str, output: str) -> Out
     written = index_files.parse_index_lines(index_files.scan_index_lines(spark, output, "array"))
     elements = written.selectExpr("line_id AS position", "spell", "creatures")
     n_unreadable = lines.count() - objects.n_rows
-    return finished("convert_index_to_arrays", elements, n_records=objects.n_rows, n_unreadable=n_unreadable, output=output)
+    return finished("convert_index_to_arrays", elements, n_records=objects.n_rows, n_unreadable=n_unreadable)
 
 
 def merge_index(spark: SparkSession, index: str, creatures: str, output: str, quarantine: str) -> Outcome:
@@ -107,6 +109,7 @@ def refresh_index(records: DataFrame, index: str) -> Outcome:
 def _apply_last_batch(latest: StoredTable, pairs: StoredTable) -> None:
     batch_id = latest.last_batch_id()
     if batch_id != pairs.last_batch_id():
-        sides = latest.read(f"batch_id = {batch_id}").selectExpr("stack(2, record, 1L, replaced, -1L) AS (side, n_links)")
+        batch = latest.read(f"batch_id = {batch_id}")
+        sides = batch.selectExpr("stack(2, record, 1L, replaced, -1L) AS (side, n_links)")
         signed = sides.selectExpr("side.name", "array_distinct(side.spells) AS spells", "n_links")
         pairs.upsert(inverted.creature_pairs(signed, "n_links"), batch_id)

@@ -62,7 +62,9 @@ def store_ranks(lines: DataFrame, ranks: str, iterations: int = ITERATIONS, damp
     return finished("store_ranks", table.read(), ranks=ranks)
 
 
-def refresh_ranks(lines: DataFrame, ranks: str, progress: str, iterations: int = 5, damping: float = DAMPING) -> Outcome:
+def refresh_ranks(
+    lines: DataFrame, ranks: str, progress: str, iterations: int = 5, damping: float = DAMPING
+) -> Outcome:
     """Continue from the stored ranks over all edge lines, new sources starting at 1.
 
     ``progress`` is a folder for this one refresh. It keeps the starting ranks and every finished iteration,

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomegraph.jobs.outcome import Outcome, finished
-from tomegraph.operators import learning
+from tomegraph.operators import archetypes, classifier, suggestions
 from tomegraph.operators.linking import school_profiles
-from tomegraph.operators.projections import repertoires
+from tomegraph.operators.repertoires import Repertoires
 from tomegraph.scratch import save
 from tomegraph.sources.documents import readable_documents
 from tomegraph.sources.json_files import write_json_lines
@@ -24,9 +24,9 @@ def classify_schools(docs: DataFrame, test_every: int = 5) -> Outcome:
     )
     role = f"CASE WHEN school IS NULL THEN 'unlabelled' WHEN doc_id % {test_every} = 0 THEN 'test' ELSE 'train' END"
     examples = save(spells.withColumn("role", F.expr(role))).rows
-    model = learning.train_school_model(examples.where("role = 'train'"))
+    model = classifier.train_school_model(examples.where("role = 'train'"))
     predictions = save(
-        learning.predict_schools(examples, model).select("doc_id", "role", "school", "predicted"),
+        classifier.predict_schools(examples, model).select("doc_id", "role", "school", "predicted"),
         n_test=F.expr("count_if(role = 'test')"),
         accuracy=F.expr("avg(if(role = 'test', int(predicted <=> school), NULL))"),
     )
@@ -35,20 +35,21 @@ def classify_schools(docs: DataFrame, test_every: int = 5) -> Outcome:
 
 def suggest_spells(creatures: DataFrame, n: int = 10) -> Outcome:
     """Suggest ``n`` spells to each creature, and report how often a spell hidden from the model is among them."""
-    holdings = save(learning.hold_out_spells(creatures), n_hidden=F.count_if("is_hidden"))
-    known = repertoires(holdings.rows.where("NOT is_hidden").select("link", "spell"))
+    holdings = save(suggestions.hold_out_spells(creatures), n_hidden=F.count_if("is_hidden"))
+    known = Repertoires.of(holdings.rows.where("NOT is_hidden").select("link", "spell"))
     hidden = holdings.rows.where("is_hidden").selectExpr("link", "spell AS hidden_spell")
-    suggestions = save(
-        learning.suggest_spells(known, n).join(hidden, "link", "left"),
+    suggested = save(
+        suggestions.suggest_spells(known, n).join(hidden, "link", "left"),
         n_recovered=F.expr("count_if(spell = hidden_spell)"),
     )
     n_hidden = holdings.totals["n_hidden"]
-    recovered = suggestions.totals["n_recovered"] / n_hidden if n_hidden else None
-    return finished("suggest_spells", suggestions.rows, n_hidden=n_hidden, share_recovered=recovered)
+    recovered = suggested.totals["n_recovered"] / n_hidden if n_hidden else None
+    return finished("suggest_spells", suggested.rows, n_hidden=n_hidden, share_recovered=recovered)
 
 
 def find_archetypes(creatures: DataFrame, docs: DataFrame, output: str, k: int = 8) -> Outcome:
     """Cluster creatures by their schools, and write each cluster's size and mean profile to a new folder."""
-    archetypes = learning.cluster_profiles(school_profiles(creatures, readable_documents(docs, "title", "school")), k)
-    write_json_lines(archetypes.clusters, output)
-    return finished("find_archetypes", archetypes.members, output=output)
+    profiles = school_profiles(creatures, readable_documents(docs, "title", "school"))
+    members, clusters = archetypes.cluster_profiles(profiles, k)
+    write_json_lines(clusters, output)
+    return finished("find_archetypes", members, output=output)

@@ -40,7 +40,9 @@ def summarise_communities(edges: DataFrame, membership: DataFrame) -> DataFrame:
         pairs = skew_join(pairs, members.renamed(end, f"degree_{end}", f"community_{end}"), end)
     inside = pairs.where("community_a = community_b").groupBy(F.col("community_a").alias("community")).count()
     sizes = members.rows.groupBy("community").agg(
-        F.expr("count(*) AS n_vertices"), F.expr("sum(degree) AS volume"), F.expr("min(struct(-degree, id)).id AS centre")
+        F.expr("count(*) AS n_vertices"),
+        F.expr("sum(degree) AS volume"),
+        F.expr("min(struct(-degree, id)).id AS centre"),
     )
     total = members.totals["degree"] or 1
     return sizes.join(inside, "community", "left").fillna({"count": 0}).selectExpr(
@@ -81,13 +83,13 @@ def layout(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _propagate_labels(graph: Graph, sweeps: int) -> DataFrame:
     degrees = out_degrees(graph.edges.rows)
-    vertices = save(
-        graph.vertices.rows.join(degrees.rows.toDF("vertex", "degree"), "vertex").select("vertex", "degree", "is_source")
-    )
+    counted = graph.vertices.rows.join(degrees.rows.toDF("vertex", "degree"), "vertex")
+    vertices = save(counted.select("vertex", "degree", "is_source"))
     ends = skew_join(graph.edges.rows, degrees.renamed("src", "src_degree"), "src")
     ends = skew_join(ends, vertices.renamed("dst", "dst_degree", "dst_is_source"), "dst")
     chance = f"double(src_degree) * dst_degree / {graph.edges.n_rows or 1}"
-    ballots = ends.selectExpr("src", "dst", "dst_is_source", f"int(ceil({_FULL_VOTE} * greatest(1 - {chance}, 0))) AS vote")
+    vote = f"int(ceil({_FULL_VOTE} * greatest(1 - {chance}, 0))) AS vote"
+    ballots = ends.selectExpr("src", "dst", "dst_is_source", vote)
     own_ballots = vertices.rows.selectExpr("vertex", "vertex", "is_source", "0")
     tally = F.sum("vote").alias("votes")
     winner = F.expr("max_by(label, struct(votes, label)) AS label")

@@ -129,4 +129,4 @@ def partitioned_links(edges: DataFrame, n_edges: int, degrees: Saved | None = No
 
 def gather(messages: DataFrame, *aggregates: Column) -> DataFrame:
     """Reduce the rows of ``Links.send`` to one per receiving ``vertex``."""
-    return messages.groupBy("dst").agg(*aggregates).withColumnRenamed("dst", "vertex")
+    return messages.groupBy(F.expr("dst AS vertex")).agg(*aggregates)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tomegraph.operators.graph import Graph, gather, out_degrees, partitioned_links, with_self_links
+from tomegraph.operators.graph import Graph, gather, partitioned_links, with_self_links
 from tomegraph.operators.grouping import group_lists
 from tomegraph.scratch import checkpoint
 
@@ -67,7 +67,9 @@ def vertex_degrees(edges: DataFrame) -> DataFrame:
     return degrees.selectExpr("*", role)
 
 
-def degree_quantiles(edges: DataFrame, per_mille: Sequence[int] = (500, 900, 990, 999), error: float = 1e-4) -> DataFrame:
+def degree_quantiles(
+    edges: DataFrame, per_mille: Sequence[int] = (500, 900, 990, 999), error: float = 1e-4
+) -> DataFrame:
     """Quantiles of in-degree and out-degree, each off by at most ``error`` in rank, without sorting."""
     fractions = ", ".join(f"{value / 1000}D" for value in per_mille)
     in_degrees, out_degrees = (

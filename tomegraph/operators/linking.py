@@ -70,7 +70,8 @@ def keys_one_edit_apart(keys: DataFrame, candidates: DataFrame) -> DataFrame:
         forms = (f"xxhash64(cut, left(match_key, cut), substring(match_key, cut + {skip}))" for skip in (1, 2))
         return cuts.selectExpr(f"match_key AS {name}", f"explode(array({', '.join(forms)})) AS form")
 
-    meetings = masked(keys, lengths(candidates), "match_key").join(masked(candidates, lengths(keys), "candidate"), "form")
+    key_forms = masked(keys, lengths(candidates), "match_key")
+    meetings = key_forms.join(masked(candidates, lengths(keys), "candidate"), "form")
     return meetings.where("levenshtein(match_key, candidate, 1) = 1").select("match_key", "candidate").distinct()
 
 

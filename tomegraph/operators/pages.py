@@ -93,7 +93,7 @@ def broken_links(pages: DataFrame) -> DataFrame:
         F.expr("count_if(n_links > 0) AS n_pages"),
         F.expr("min(url) FILTER (WHERE n_links > 0) AS first_referrer"),
     )
-    return totals.where("is_stored IS NOT TRUE").selectExpr(
+    return totals.where("n_links > 0 AND is_stored IS NOT TRUE").selectExpr(
         "target", "if(is_stored IS NULL, 'unfetched', 'failed') AS reason", "n_links", "n_pages", "first_referrer"
     )
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tomegraph.jobs import models
-from tomegraph.operators import linking, projections, search
+from tomegraph.operators import cooccurrence, linking, search, similarity
+from tomegraph.operators.repertoires import Repertoires, distinct_holdings
 from tomegraph.plans import inputs
-from tomegraph.scratch import new_folder
+from tomegraph.scratch import new_folder, save
 
 
 def searched_spell_casters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,17 +40,17 @@ def creature_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spell_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which spells are cast by the same creatures, and how strongly they go together."""
-    return projections.spell_cooccurrence(_repertoires(spark, data_dir))
+    return cooccurrence.spell_cooccurrence(_repertoires(spark, data_dir))
 
 
 def similar_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creatures that cast mostly the same spells and can stand in for each other."""
-    return projections.similar_creatures(_repertoires(spark, data_dir))
+    return similarity.similar_creatures(_repertoires(spark, data_dir))
 
 
 def spell_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules of the form "creatures with these spells usually also have that one"."""
-    return projections.association_rules(_repertoires(spark, data_dir))
+    return cooccurrence.association_rules(_repertoires(spark, data_dir))
 
 
 def creature_spell_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,5 +58,5 @@ def creature_spell_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.suggest_spells(inputs.creatures(spark, data_dir)).rows
 
 
-def _repertoires(spark: SparkSession, data_dir: str) -> projections.Repertoires:
-    return projections.repertoires(projections.distinct_holdings(inputs.creatures(spark, data_dir)))
+def _repertoires(spark: SparkSession, data_dir: str) -> Repertoires:
+    return Repertoires.of(save(distinct_holdings(inputs.creatures(spark, data_dir))).rows)

@@ -51,7 +51,9 @@ GROUP BY class, level"""
 
 _WORD_USES = rf"""
 WITH {SPELLS},
-paragraphs AS (SELECT doc_id, regexp_replace(unnest(description), '<[^>]*>|&[A-Za-z0-9#]+;', ' ', 'g') AS text FROM spells),
+paragraphs AS (
+    SELECT doc_id, regexp_replace(unnest(description), '<[^>]*>|&[A-Za-z0-9#]+;', ' ', 'g') AS text FROM spells
+),
 uses AS (SELECT doc_id, lower(unnest(regexp_extract_all(text, '[\p{{L}}\p{{Nd}}]+'))) AS word FROM paragraphs)"""
 
 DESCRIPTION_WORD_INDEX = f"""{_WORD_USES}

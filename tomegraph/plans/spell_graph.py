@@ -39,7 +39,8 @@ def spell_graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each spell and creature is, by PageRank over undirected edges."""
     graph = number_graph(_edges(spark, data_dir), undirected=True)
     kind = "CASE WHEN NOT is_target THEN 'spell' WHEN NOT is_source THEN 'creature' ELSE 'both' END AS kind"
-    return pagerank.with_out_degree(graph, pagerank.pagerank(graph)).selectExpr("id", kind, "out_degree AS degree", "rank")
+    ranks = pagerank.with_out_degree(graph, pagerank.pagerank(graph))
+    return ranks.selectExpr("id", kind, "out_degree AS degree", "rank")
 
 
 def spell_graph_core(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

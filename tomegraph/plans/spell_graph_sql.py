@@ -18,7 +18,8 @@ SELECT id, if(kind = 'creature', 255, 0) AS r, if(kind = 'spell', 255, 0) AS g,
 FROM nodes"""
 
 SPELL_GRAPH_TABLES = f"""{_GRAPH}
-SELECT src, dst, s.kind AS src_kind, d.kind AS dst_kind FROM edges JOIN nodes s ON s.id = src JOIN nodes d ON d.id = dst"""
+SELECT src, dst, s.kind AS src_kind, d.kind AS dst_kind
+FROM edges JOIN nodes s ON s.id = src JOIN nodes d ON d.id = dst"""
 
 SPELL_GRAPH_PAGERANK = f"""
 WITH RECURSIVE {CREATURES},

@@ -83,5 +83,5 @@ def creature_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     write_json_lines(records, folders["lines"])
     write_json_arrays(as_json_texts(records), folders["array"], one_line=True)
     write_json_arrays(as_json_texts(records), folders["multiline_array"])
-    copies = (scan_creatures(spark, folder).select(F.lit(layout).alias("layout"), "*") for layout, folder in folders.items())
+    copies = (scan_creatures(spark, folders[layout]).select(F.lit(layout).alias("layout"), "*") for layout in folders)
     return reduce(DataFrame.union, copies)

@@ -15,7 +15,8 @@ JOIN search_keys k ON k.component = s.component AND k.level <= s.max_level AND l
 
 STREAM_DISTINCT_EDGES = f"""
 WITH {EDGES}
-SELECT src, dst, min(seen_at) AS first_seen, max(seen_at) AS last_seen, count(*) AS n_lines FROM sightings GROUP BY ALL"""
+SELECT src, dst, min(seen_at) AS first_seen, max(seen_at) AS last_seen, count(*) AS n_lines
+FROM sightings GROUP BY ALL"""
 
 STREAM_DAILY_INLINKS = f"""
 WITH {EDGES}

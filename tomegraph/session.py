@@ -64,4 +64,4 @@ def hot_key_rows(spark: SparkSession) -> int:
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
     """A partition count for ``n_rows`` narrow rows: every core busy, no task trivial or oversized."""
     worth_starting = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _FEWEST_TASK_ROWS))
-    return max(1, worth_starting, math.ceil(n_rows / _MOST_TASK_ROWS))
+    return max(2, worth_starting, math.ceil(n_rows / _MOST_TASK_ROWS))

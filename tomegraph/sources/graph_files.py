@@ -21,11 +21,24 @@ _POSITION = '<viz:position x="%s" y="%s" z="0.0"/>'
 _EDGE = '<edge id="%s" source="%s" target="%s"/>'
 
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"}
-_NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
+_NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 # Spark numbers its files with five digits; below that, name order is document order.
 _MOST_FILES_PER_SECTION = 49_000
 
+_OPTIONS = {
+    "parquet": {},
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "multiLine": True,
+        "lineSep": "\n",
+        "quoteAll": True,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
+}
+
 
 def write_gexf(vertices: DataFrame, edges: DataFrame, path: str) -> None:
     """Write one GEXF document to a new folder, as pieces to be concatenated in name order.
@@ -50,16 +63,20 @@ def write_gexf(vertices: DataFrame, edges: DataFrame, path: str) -> None:
         reduce(DataFrame.union, sections).toDF("value").write.text(staging)
 
 
-def write_graph_tables(vertices: DataFrame, edges: DataFrame, path: str) -> None:
-    """Write Parquet tables ``nodes`` and ``edges`` into a new folder, both or neither."""
+def write_graph_tables(vertices: DataFrame, edges: DataFrame, path: str, file_format: str = "parquet") -> None:
+    """Write the tables ``nodes`` and ``edges`` into a new folder, both or neither, as Parquet or CSV."""
     with publishing(vertices.sparkSession, path) as staging:
-        vertices.write.parquet(f"{staging}/nodes")
-        edges.write.parquet(f"{staging}/edges")
+        vertices.select("id", "kind", "color.*").write.save(f"{staging}/nodes", file_format, **_OPTIONS[file_format])
+        edges.select("src", "dst").write.save(f"{staging}/edges", file_format, **_OPTIONS[file_format])
 
 
-def read_graph_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def read_graph_tables(spark: SparkSession, path: str, file_format: str = "parquet") -> tuple[DataFrame, DataFrame]:
     """The node and edge tables that ``write_graph_tables`` wrote."""
-    return spark.read.parquet(f"{path}/nodes"), spark.read.parquet(f"{path}/edges")
+
+    def read(name: str, schema: str) -> DataFrame:
+        return spark.read.load(f"{path}/{name}", file_format, schema, **_OPTIONS[file_format]).fillna("")
+
+    return read("nodes", "id string, kind string, r int, g int, b int, a int"), read("edges", "src string, dst string")
 
 
 def _escaped(name: str) -> Column:

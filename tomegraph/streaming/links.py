@@ -54,7 +54,9 @@ def read_daily_inlinks(spark: SparkSession, path: str) -> DataFrame:
 def _edges(spark: SparkSession, path: str) -> StoredTable:
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy("src", "dst").agg(
-            F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("n_lines").alias("n_lines")
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("n_lines").alias("n_lines"),
         )
 
     schema = "src string, dst string, first_seen timestamp_ntz, last_seen timestamp_ntz, n_lines bigint"
@@ -63,6 +65,6 @@ def _edges(spark: SparkSession, path: str) -> StoredTable:
 
 def _daily_counts(spark: SparkSession, path: str) -> StoredTable:
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("day", "target").agg(F.sum("n_lines").alias("n_lines"), F.sum("n_sources").alias("n_sources"))
+        return rows.groupBy("day", "target").agg(*(F.sum(name).alias(name) for name in ("n_lines", "n_sources")))
 
     return StoredTable(spark, f"{path}/counts", "day date, target string, n_lines bigint, n_sources bigint", merge)
