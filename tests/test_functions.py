@@ -103,6 +103,7 @@ def test_unclosed_paragraphs_end_where_a_browser_ends_them(check):
         "<table><tr><td><p>no<td></div></table><p>a": ["a"],
         "<p>a<!-- <p> --><script></p></script>b": ["a<!-- <p> --><script></p></script>b"],
         "<p>x" * 20_000: ["x"] * 20_000,
+        "<p>deep" + "<div><p>no</i><li></li>" * 30_000: ["deep"],
     }
     check(lambda body: dom.content_blocks(F.concat(F.lit("<div class='a c'>"), body), "c")["direct"], bodies)
 

@@ -5,6 +5,7 @@ import pytest
 from tests.support import assert_same_rows, runs
 from tomegraph.operators import index, pagerank, search, spells
 from tomegraph.operators.graph import number_graph
+from tomegraph.operators.skew import skew_join
 from tomegraph.plans import bestiary, creatures, inputs, pages, spell_documents, spell_graph
 from tomegraph.plans.catalog import all_queries
 from tomegraph.session import temporary_settings
@@ -46,6 +47,12 @@ def test_links_stay_in_the_jvm_and_url_filters_reach_the_scan(spark, odd, plan_o
     assert "StringEndsWith(url,/monster-listings/)" in plan_of(bestiary.bestiary_seed_audit(spark, odd.folder))
 
 
+def test_an_anti_join_stays_above_the_aggregate_that_cools_its_keys(spark, as_on_large_data, plan_of):
+    distinct = spark.range(99).selectExpr("id % 2 AS id").distinct()
+    plan = plan_of(skew_join(distinct, spark.range(1), "id", "left_anti"))
+    assert plan.index("SortMergeJoin") < plan.index("HashAggregate")
+
+
 def test_a_pagerank_step_adds_one_shuffle(spark, odd, plan_of):
     with pagerank.rank_flow(number_graph(inputs.edges(spark, odd.folder))) as flow:
         plan = plan_of(flow.step(flow.step(flow.advance(flow.start(), 1))))

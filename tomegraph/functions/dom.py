@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import sys
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -58,39 +58,37 @@ _TEXT, _TEXTS = pa.string(), pa.list_(pa.string())
 
 
 class _Element:
-    """An element whose content is ``html[start:end]``."""
+    """An element whose content is ``html[start:end]``; ``texts`` are the spans of text directly inside it."""
 
     def __init__(self, tag: str, start_tag: str, start: int, parent: _Element | None):
         self.tag, self.start_tag, self.start, self.parent = tag, start_tag, start, parent
-        self.end = self.first_child = None
+        self.end: int | None = None
         self.texts: list[tuple[int, int]] = []
+        self.has_children = self.is_first_child = False
 
     @property
     def css_class(self) -> str:
         match = _CLASS.match(self.start_tag)
         return unescape(match[1] or "") if match else ""
 
-    def ancestors(self) -> Iterator[_Element]:
-        element = self
-        while element := element.parent:
-            yield element
-
-    def is_within(self, css_class: str) -> bool:
-        return any(css_class in ancestor.css_class.split() for ancestor in self.ancestors())
-
 
 def _elements_by_tag(html: str) -> dict[str, list[_Element]]:
+    """The page's elements in document order, under their tag names and all together under ``*``."""
     found: dict[str, list[_Element]] = defaultdict(list)
+    n_open: dict[str, int] = defaultdict(int)
     current = _Element("", "", 0, None)
 
-    def close(tags, walls, position: int) -> None:
+    def close(tags: Collection[str], walls: Collection[str], position: int) -> None:
         nonlocal current
+        if not any(map(n_open.get, tags)):
+            return
         target = current
         while target.tag not in tags:
-            if target.tag in walls or target.parent is None:
+            if target.tag in walls:
                 return
             target = target.parent
         while current is not target.parent:
+            n_open[current.tag] -= 1
             current.end, current = position, current.parent
 
     text_start = 0
@@ -104,24 +102,39 @@ def _elements_by_tag(html: str) -> dict[str, list[_Element]]:
             continue
         tag = tag.lower()
         if is_end_tag and tag == current.tag:
+            n_open[tag] -= 1
             current.end, current = start, current.parent
         elif is_end_tag:
             close(*_CLOSED_BY_END_TAG.get(tag, ({tag}, _INLINE_WALLS)), start)
         else:
-            if tag in _BLOCKS and found["p"] and found["p"][-1].end is None:
+            if tag in _BLOCKS and n_open["p"]:
                 close({"p"}, _SCOPES, start)
             if tag in _CLOSED_BY_START_TAG:
                 close(*_CLOSED_BY_START_TAG[tag], start)
             element = _Element(tag, token[0], end, current)
-            current.first_child = current.first_child or end
+            element.is_first_child, current.has_children = not current.has_children, True
             found[tag].append(element)
+            found["*"].append(element)
             if tag not in _VOID:
+                n_open[tag] += 1
                 current = element
     if text_start < len(html):
         current.texts.append((text_start, len(html)))
     return found
 
 
+def _with_class(found: dict[str, list[_Element]], name: str) -> set[_Element]:
+    return {element for element in found["*"] if name in element.start_tag and name in element.css_class.split()}
+
+
+def _descendants(found: dict[str, list[_Element]], containers: set[_Element]) -> set[_Element]:
+    inside: set[_Element] = set()
+    for element in found["*"]:
+        if element.parent in inside or element.parent in containers:
+            inside.add(element)
+    return inside
+
+
 def _text_content(inner_html: str) -> str:
     pieces, position = [], 0
     for token in _TOKEN.finditer(inner_html):
@@ -148,11 +161,10 @@ def listed_anchor_tags(html: Column | str, container: str) -> Column:
     def pick(page: str, found: dict) -> list[str]:
         first_anchor: dict[_Element, str] = {}
         for anchor in found["a"]:
-            for ancestor in anchor.ancestors():
-                if ancestor in first_anchor:
-                    break
-                first_anchor[ancestor] = anchor.start_tag
-        lists = {element for element in found["ul"] if element.is_within(container)}
+            holder = anchor.parent
+            while holder and holder not in first_anchor:
+                first_anchor[holder], holder = anchor.start_tag, holder.parent
+        lists = _descendants(found, _with_class(found, container)).intersection(found["ul"])
         return [first_anchor[item] for item in found["li"] if item.parent in lists and item in first_anchor]
 
     return _select(html, _TEXTS, pick)
@@ -166,23 +178,16 @@ def content_blocks(html: Column | str, content: str) -> Column:
     """
 
     def pick(page: str, found: dict) -> tuple:
-        direct, nested, wrapped = [], [], []
-
-        def lists_for(parent: _Element) -> Iterator[list]:
-            if content in parent.css_class.split():
-                yield direct
-            if parent.tag == "div":
-                outer = parent.parent
-                if outer.tag == "div" and outer.parent.first_child == outer.start and outer.is_within(content):
-                    yield nested
-                if content in outer.css_class.split():
-                    yield wrapped
-
-        matches = {parent: list(lists_for(parent)) for parent in {p.parent for p in found["p"]}}
-        for paragraph in found["p"]:
-            for matched in matches[paragraph.parent]:
-                matched.append(page[paragraph.start : paragraph.end])
-        return next((page[h1.start : h1.end] for h1 in found["h1"]), None), direct, nested, wrapped
+        def paragraphs_in(parents: set[_Element]) -> list[str]:
+            return [page[p.start : p.end] for p in found["p"] if p.parent in parents]
+
+        def divs_in(parents: set[_Element]) -> set[_Element]:
+            return {div for div in found["div"] if div.parent in parents}
+
+        blocks = _with_class(found, content)
+        first_divs = {div for div in found["div"] if div.is_first_child} & _descendants(found, blocks)
+        title = next((page[h1.start : h1.end] for h1 in found["h1"]), None)
+        return title, paragraphs_in(blocks), paragraphs_in(divs_in(first_divs)), paragraphs_in(divs_in(blocks))
 
     return _select(html, pa.struct({"title": _TEXT, "direct": _TEXTS, "nested": _TEXTS, "wrapped": _TEXTS}), pick)
 
@@ -191,9 +196,9 @@ def article_text(html: Column | str, container_tag: str) -> Column:
     """Decoded text of the first ``h1`` (``title``) and of each ``p`` inside a ``container_tag``."""
 
     def pick(page: str, found: dict) -> tuple:
-        inside = (p for p in found["p"] if any(ancestor.tag == container_tag for ancestor in p.ancestors()))
+        inside = _descendants(found, set(found[container_tag]))
         title = next((_text_content(page[h1.start : h1.end]) for h1 in found["h1"]), None)
-        return title, [_text_content(page[p.start : p.end]) for p in inside]
+        return title, [_text_content(page[p.start : p.end]) for p in found["p"] if p in inside]
 
     return _select(html, pa.struct({"title": _TEXT, "paragraphs": _TEXTS}), pick)
 

@@ -36,12 +36,11 @@ def build_index(
 def convert_index_to_arrays(spark: SparkSession, index: str, output: str) -> Outcome:
     """Rewrite JSON Lines as JSON array files in a new folder, keeping every object and their order."""
     lines = index_files.scan_index_lines(spark, index)
-    objects = save(index_files.parse_index_lines(lines).where("is_object").select("line_id", "line"))
-    write_json_arrays(objects.rows.orderBy("line_id").selectExpr("line AS text"), output)
+    objects = index_files.parse_index_lines(lines.orderBy("line_id")).where("is_object")
+    n_records = write_json_arrays(objects.selectExpr("line AS text"), output)
     written = index_files.parse_index_lines(index_files.scan_index_lines(spark, output, "array"))
     elements = written.selectExpr("line_id AS position", "spell", "creatures")
-    n_unreadable = lines.count() - objects.n_rows
-    return finished("convert_index_to_arrays", elements, n_records=objects.n_rows, n_unreadable=n_unreadable)
+    return finished("convert_index_to_arrays", elements, n_records=n_records, n_unreadable=lines.count() - n_records)
 
 
 def merge_index(spark: SparkSession, index: str, creatures: str, output: str, quarantine: str) -> Outcome:

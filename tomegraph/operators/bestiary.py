@@ -9,7 +9,8 @@ from tomegraph.functions import dom, markup, text
 from tomegraph.functions.columns import holds, or_empty
 from tomegraph.operators import connectivity
 from tomegraph.operators.pages import current, page_hrefs
-from tomegraph.scratch import save
+from tomegraph.operators.skew import skew_join
+from tomegraph.scratch import Saved, save
 
 # How the bestiary sites name and mark up their pages.
 SECTION = "/monster-listings/"
@@ -100,24 +101,31 @@ def unreached_pages(pages: DataFrame) -> DataFrame:
 def hub_cycles(pages: DataFrame) -> DataFrame:
     """The hubs that lead back to themselves, grouped with the hubs that they share a cycle with."""
     hubs = save(classify_hub_pages(pages).where("is_hub")).rows
-    return connectivity.cyclic_groups(_child_edges(hubs)).toDF("url", "group_id", "group_size")
+    return connectivity.cyclic_groups(_links_between(hubs).rows).toDF("url", "group_id", "group_size")
 
 
 def _crawl(described: DataFrame, *keep: str, max_depth: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """The current pages with their links and the ``keep`` columns, and the ``url`` and ``depth`` reached."""
-    pages = current(described, "is_hub", "children", "index_links", *keep)
-    site = save(pages, n_children=F.expr("nvl(sum(size(children)), 0)"))
-    seeds = site.rows.selectExpr("explode(index_links) AS vertex").where(seed_verdict(F.col("vertex")) == "seed")
-    reached = connectivity.breadth_first(_child_edges(site.rows), site.totals["n_children"], seeds, max_depth)
-    return site.rows, reached.toDF("url", "depth")
+    """The current pages with their links and the ``keep`` columns, and the ``url`` and ``depth`` reached.
+
+    The walk runs over the links between hubs. The far more numerous other children are added in one step.
+    """
+    site = save(current(described, "is_hub", "children", "index_links", *keep)).rows
+    hubs = site.where("is_hub").select("url", "children")
+    seeds = site.selectExpr("explode(index_links) AS vertex").where(seed_verdict(F.col("vertex")) == "seed")
+    links = _links_between(hubs)
+    walked = connectivity.breadth_first(links.rows, links.n_rows, seeds, max_depth).toDF("url", "depth")
+    children = hubs.join(walked, "url").selectExpr("explode(children)", "depth + 1")
+    reached = walked.union(children).groupBy("url").agg(F.min("depth").alias("depth"))
+    return site, reached if max_depth is None else reached.where(f"depth <= {max_depth}")
 
 
 def _with_navigation(pages: DataFrame) -> DataFrame:
     return _with_index_links(_with_hub_fields(_with_parts(pages, _html_if_maybe_hub())))
 
 
-def _child_edges(site: DataFrame) -> DataFrame:
-    return site.selectExpr("url AS src", "explode(array_distinct(children)) AS dst")
+def _links_between(hubs: DataFrame) -> Saved:
+    links = hubs.selectExpr("url AS src", "explode(array_distinct(children)) AS dst")
+    return save(skew_join(links, hubs.selectExpr("url AS dst"), "dst", "left_semi"))
 
 
 def _is_index() -> Column:

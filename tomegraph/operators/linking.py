@@ -42,11 +42,10 @@ def repair_references(creatures: DataFrame, spells: DataFrame) -> DataFrame:
     """For each unresolved spell name, the least title one edit away and how many such keys there are."""
     titles = save(_keyed_titles(spells).groupBy("match_key").agg(F.expr("min(struct(title, doc_id)) AS best")))
     names = creature_pairs(creatures).select("spell").distinct().withColumn("match_key", match_key("spell"))
-    unresolved = save(skew_join(names.where("match_key != ''"), titles, "match_key", "left_anti")).rows
+    unresolved = save(skew_join(names, titles, "match_key", "left_anti")).rows.where("match_key != ''")
     close = keys_one_edit_apart(unresolved.select("match_key").distinct(), titles.rows.select("match_key"))
-    repairs = skew_join(close, titles.renamed("candidate", "best"), "candidate").groupBy("match_key").agg(
-        F.min("best").alias("best"), F.count("*").alias("n_candidates")
-    )
+    titled = skew_join(save(close).rows, titles.renamed("candidate", "best"), "candidate")
+    repairs = titled.groupBy("match_key").agg(F.min("best").alias("best"), F.count("*").alias("n_candidates"))
     return skew_join(unresolved, repairs, "match_key").select("spell", "best.title", "best.doc_id", "n_candidates")
 
 
@@ -57,21 +56,11 @@ def keys_one_edit_apart(keys: DataFrame, candidates: DataFrame) -> DataFrame:
     in the other. The join is on those masked forms. Each has at most one key per character that could
     stand behind the mask, so no pair is missed and no bucket can grow.
     """
-
-    def lengths(rows: DataFrame) -> set[int]:
-        # There are at most sqrt(2n) different lengths among keys of n characters in total.
-        return {length for (length,) in rows.select(F.length("match_key")).distinct().collect()}
-
-    def masked(rows: DataFrame, partner_lengths: set[int], name: str) -> DataFrame:
-        in_reach = sorted({length + difference for length in partner_lengths for difference in (-1, 0, 1)})
-        cuts = rows.where(F.length("match_key").isin(in_reach)).selectExpr(
-            "match_key", "explode(sequence(0, length(match_key))) AS cut"
-        )
-        forms = (f"xxhash64(cut, left(match_key, cut), substring(match_key, cut + {skip}))" for skip in (1, 2))
-        return cuts.selectExpr(f"match_key AS {name}", f"explode(array({', '.join(forms)})) AS form")
-
-    key_forms = masked(keys, lengths(candidates), "match_key")
-    meetings = key_forms.join(masked(candidates, lengths(keys), "candidate"), "form")
+    cuts = _sharing_a_half(keys, candidates).selectExpr("*", "explode(sequence(0, length(match_key))) AS cut")
+    hashes = (f"xxhash64(cut, left(match_key, cut), substring(match_key, cut + {skip}))" for skip in (1, 2))
+    forms = cuts.selectExpr("match_key", "is_candidate", f"explode(array({', '.join(hashes)})) AS form")
+    candidate_forms = forms.where("is_candidate").selectExpr("match_key AS candidate", "form")
+    meetings = forms.where("NOT is_candidate").join(candidate_forms.hint("merge"), "form")
     return meetings.where("levenshtein(match_key, candidate, 1) = 1").select("match_key", "candidate").distinct()
 
 
@@ -89,5 +78,25 @@ def school_profiles(creatures: DataFrame, spells: DataFrame) -> DataFrame:
     return counts.select("link", "school", F.col("count").alias("n_spells"), share.alias("share"))
 
 
+def _sharing_a_half(keys: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``match_key`` and ``is_candidate`` of the few keys on either side that can have a partner at all.
+
+    One edit leaves the first or the second half of a candidate untouched, and its length within one.
+    """
+    sides = keys.selectExpr("match_key", "false AS is_candidate", "explode(array(-1, 0, 1)) AS longer_by").union(
+        candidates.selectExpr("match_key", "true", "0")
+    )
+    halves = sides.selectExpr("*", "length(match_key) + longer_by AS n").selectExpr(
+        "match_key",
+        "is_candidate",
+        """explode(array(
+               xxhash64(n, 0, left(match_key, int(n DIV 2))), xxhash64(n, 1, right(match_key, int(n - n DIV 2)))
+           )) AS half""",
+    )
+    shared = halves.groupBy("half").agg(F.expr("min(is_candidate) != max(is_candidate) AS is_shared"))
+    hopeful = skew_join(halves, shared.where("is_shared"), "half", "left_semi")
+    return save(hopeful.select("match_key", "is_candidate").distinct()).rows
+
+
 def _keyed_titles(spells: DataFrame) -> DataFrame:
     return spells.withColumn("match_key", match_key("title")).where("match_key != ''")

@@ -67,12 +67,22 @@ def skew_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the rows that are copied to the slices of a hot key.")
-    spark = facts.sparkSession
     keys = [on] if isinstance(on, str) else list(on)
     saved = other if isinstance(other, Saved) else save(other)
-    if saved.n_bytes <= broadcast_limit(spark):
+    if saved.n_bytes <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(saved.rows), keys, how)
-    hot = HotKeys.among(facts.groupBy(keys).count(), keys, rows_per_slice or hot_key_rows(spark))
+    if how in ("inner", "left"):
+        return _salted_join(facts, saved.rows, keys, how, rows_per_slice)
+    # Spark would push a semi or anti join below an aggregate in ``facts``, to where its keys are hot again.
+    present = saved.rows.select(*keys, F.lit(True).alias("_is_present")).distinct()
+    marked = _salted_join(facts, present, keys, "left", rows_per_slice)
+    return marked.where("_is_present" if how == "left_semi" else "_is_present IS NULL").drop("_is_present")
+
+
+def _salted_join(
+    facts: DataFrame, other: DataFrame, keys: list[str], how: str, rows_per_slice: int | None
+) -> DataFrame:
+    hot = HotKeys.among(facts.groupBy(keys).count(), keys, rows_per_slice or hot_key_rows(facts.sparkSession))
     if hot is None:
-        return facts.join(saved.rows.hint("merge"), keys, how)
-    return hot.split(facts).join(hot.replicate(saved.rows).hint("merge"), [*keys, SLICE], how).drop(SLICE)
+        return facts.join(other.hint("merge"), keys, how)
+    return hot.split(facts).join(hot.replicate(other).hint("merge"), [*keys, SLICE], how).drop(SLICE)

@@ -22,7 +22,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _DEFAULT_HOT_KEY_ROWS = 100_000
-_FEWEST_TASK_ROWS = 20_000
+_FEWEST_TASK_ROWS = 40_000
 _MOST_TASK_ROWS = 4_000_000
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 
