@@ -78,6 +78,7 @@ def _spell_pages():
         (LISTING + "dead", None, day(5)),
         (LISTING + "unlisted", spell_page("Unlisted"), day(5)),
         (LISTING + "failed-and-never-linked", None, day(5)),
+        (LISTING + "dropped", spell_page("Renamed after being dropped"), day(26)),
     ]
     rows = [(number, *fetch) for number, fetch in enumerate(fetches)]
     return [*rows, rows[4], rows[16], (99, "https://a.example", '<a href="from-spells">', day(9))]

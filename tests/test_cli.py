@@ -6,7 +6,6 @@ import pytest
 
 from tomegraph import cli
 from tomegraph.sources.tables import read_table
-from tomegraph.streaming.links import read_distinct_edges
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
@@ -30,5 +29,6 @@ def test_a_query_is_run_by_name(spark, odd, capsys):
 
 def test_a_stream_takes_what_lies_in_a_folder(spark, odd, tmp_path):
     read_table(spark, odd.folder, "edge_lines").write.parquet(str(tmp_path / "inbox"))
-    cli.run(spark, cli.parse_arguments(["stream-edges", str(tmp_path / "inbox"), str(tmp_path / "edges")]))
-    assert read_distinct_edges(spark, str(tmp_path / "edges")).where("src = 'a' AND dst = 'b'").first().n_lines == 2
+    inbox, edges, rows = (str(tmp_path / name) for name in ("inbox", "edges", "rows"))
+    cli.run(spark, cli.parse_arguments(["stream-edges", inbox, edges, "--save-rows", rows]))
+    assert spark.read.parquet(rows).where("src = 'a' AND dst = 'b'").first().n_lines == 2

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests import plain_pages
 from tests.support import plain_value
 from tomegraph.functions import dom, markup, spell_fields, text, urls
-from tomegraph.sources.documents import parse_documents
+from tomegraph.sources.documents import parse_documents, unreadable_documents
 
 
 @pytest.fixture
@@ -108,6 +108,14 @@ def test_unclosed_paragraphs_end_where_a_browser_ends_them(check):
     check(lambda body: dom.content_blocks(F.concat(F.lit("<div class='a c'>"), body), "c")["direct"], bodies)
 
 
+def test_text_is_decoded_whatever_the_entities(check):
+    titles = {
+        "a &amp b &notit; &#10;": "a & b ¬it; \n",
+        f"&#{'0' * 5000}65;&#{'9' * 5000};": "A\N{REPLACEMENT CHARACTER}",
+    }
+    check(lambda title: dom.article_text(F.concat(F.lit("<h1>"), title), "article")["title"], titles)
+
+
 def test_school(check):
     link = '<a href="/e">ember</a>'
     cases = {
@@ -161,7 +169,8 @@ def test_effects(check):
 
 def test_only_whole_json_objects_are_documents(spark):
     good = ["{}", ' {"a": {"b": 1, "b": 2}}\r\n', '{"title": "a", "title": "b"}']
-    bad = ["{}{}", "{},{}", "{}]", "{}}", '{},"a":1', '{"a": NaN}']
+    bad = ["{}{}", "{},{}", "{}]", "{}}", '{},"a":1', '{"a": NaN}', '{"school": {"value": "a", "value": "b"}}']
     bad += ['{"a": 1,}', '{"a": "\t"}', "[{}]", '"{}"', "1", '""']
     docs = spark.createDataFrame([(doc,) for doc in good + bad], "doc string")
     assert [row.doc for row in parse_documents(docs).where("is_object").collect()] == good
+    assert [row.doc for row in unreadable_documents(docs).collect()] == bad

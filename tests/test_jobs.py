@@ -130,16 +130,17 @@ def test_bestiary_job_keeps_finished_stages(spark, odd, tmp_path, stopping_at):
 
 
 def test_collection_refresh_loses_nothing_when_stopped(spark, odd, tmp_path, stopping_at):
-    stored, extracts = str(tmp_path / "spells"), str(tmp_path / "extracts")
+    stored = str(tmp_path / "spells")
     earlier, later = split_at(read_table(spark, odd.folder, "spell_pages"), "fetched_at", REFRESH_CUTOFF)
-    collection.refresh_collection(earlier, stored, extracts)
+    collection.refresh_collection(earlier, stored)
     old = collection.read_collection(spark, stored).collect()
     with stopping_at(stored):
-        collection.refresh_collection(later, stored, extracts)
+        collection.refresh_collection(later, stored)
     assert_same_rows(collection.read_collection(spark, stored), old)
 
-    report = collection.refresh_collection(later, stored, extracts).report
+    report = collection.refresh_collection(later, stored).report
     assert report == {"n_inserted": 3, "n_updated": 1, "n_deleted": 1}
+    assert not any(collection.refresh_collection(later.union(earlier), stored).report.values())
     expected = [(url, *record.values()) for url, record in plain_pages.collection(odd.rows("spell_pages")).items()]
     assert_same_rows(collection.read_collection(spark, stored), expected)
 

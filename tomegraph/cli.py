@@ -8,7 +8,6 @@ import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tomegraph import scratch
 from tomegraph.jobs import bestiary, collection, corpus, graph, index, links, models, search
@@ -29,6 +28,16 @@ def run_query(spark: SparkSession, name: str, data_dir: str) -> Outcome:
     return Outcome(queries[name](spark, data_dir), {"query": name})
 
 
+# How each stream is started, and how its stored result is read.
+_STREAMS = {
+    "stream-index": (spell_streams.maintain_spell_index, spell_streams.read_spell_index),
+    "stream-alerts": (spell_streams.emit_search_alerts, spell_streams.read_search_alerts),
+    "stream-creatures": (bestiary_streams.maintain_creature_records, bestiary_streams.read_creature_records),
+    "stream-frontier": (bestiary_streams.maintain_crawl_frontier, bestiary_streams.read_crawl_frontier),
+    "stream-edges": (link_streams.maintain_distinct_edges, link_streams.read_distinct_edges),
+    "stream-inlinks": (link_streams.maintain_daily_inlinks, link_streams.read_daily_inlinks),
+}
+
 COMMANDS: dict[str, Callable] = {
     "query": run_query,
     "snapshot-corpus": corpus.snapshot_corpus,
@@ -58,12 +67,7 @@ COMMANDS: dict[str, Callable] = {
     "classify-schools": models.classify_schools,
     "suggest-spells": models.suggest_spells,
     "find-archetypes": models.find_archetypes,
-    "stream-index": spell_streams.maintain_spell_index,
-    "stream-alerts": spell_streams.emit_search_alerts,
-    "stream-creatures": bestiary_streams.maintain_creature_records,
-    "stream-frontier": bestiary_streams.maintain_crawl_frontier,
-    "stream-edges": link_streams.maintain_distinct_edges,
-    "stream-inlinks": link_streams.maintain_daily_inlinks,
+    **{name: start for name, (start, _) in _STREAMS.items()},
 }
 
 
@@ -76,9 +80,8 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in inspect.signature(job).parameters.values():
             _add_argument(command, parameter)
-        if not _is_stream(job):
-            command.add_argument("--show", type=int, default=0, metavar="N", help="print the first N result rows")
-            command.add_argument("--save-rows", metavar="PATH", help="write the result rows to a new Parquet folder")
+        command.add_argument("--show", type=int, default=0, metavar="N", help="print the first N result rows")
+        command.add_argument("--save-rows", metavar="PATH", help="write the result rows to a new Parquet folder")
     return parser.parse_args(arguments)
 
 
@@ -90,14 +93,15 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         value = spark if parameter.name == "spark" else getattr(arguments, parameter.name)
         if parameter.annotation == "DataFrame":
             table = spark.read.parquet(value)
-            is_streamed_input = _is_stream(job) and not values
-            value = spark.readStream.schema(table.schema).parquet(value) if is_streamed_input else table
+            is_streamed = arguments.command in _STREAMS and not values
+            value = spark.readStream.schema(table.schema).parquet(value) if is_streamed else table
         values.append(value)
 
     result = job(*values)
-    if isinstance(result, StreamingQuery):
+    if arguments.command in _STREAMS:
         result.awaitTermination()
-        return
+        _, read = _STREAMS[arguments.command]
+        result = Outcome(read(spark, arguments.path), {"stored": arguments.path})
     if arguments.save_rows:
         with publishing(spark, arguments.save_rows) as staging:
             result.rows.write.parquet(staging)
@@ -117,10 +121,6 @@ def main() -> None:
         spark.stop()
 
 
-def _is_stream(job: Callable) -> bool:
-    return inspect.signature(job).return_annotation == "StreamingQuery"
-
-
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     default, option = parameter.default, f"--{parameter.name.replace('_', '-')}"
     if parameter.name == "spark":

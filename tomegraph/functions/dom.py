@@ -25,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TOKEN = re.compile(rf"(?ais)<(?:{RAW_TEXT_ELEMENT}|(/?)([a-z][^\s/>]*+){ATTRIBUTES}(>?)|{COMMENT})")
 _CLASS = re.compile(attribute_pattern("class"), re.ASCII)
+_DECIMAL_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # Element categories of the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -57,6 +58,11 @@ _CLOSED_BY_END_TAG = {
 _TEXT, _TEXTS = pa.string(), pa.list_(pa.string())
 
 
+def _decode(text: str) -> str:
+    """Decode entities. Endless numbers, which Python refuses to read, are shortened without changing their effect."""
+    return unescape(_DECIMAL_ENTITY.sub(r"&#\1", text) if "&#" in text else text)
+
+
 class _Element:
     """An element whose content is ``html[start:end]``; ``texts`` are the spans of text directly inside it."""
 
@@ -69,7 +75,7 @@ class _Element:
     @property
     def css_class(self) -> str:
         match = _CLASS.match(self.start_tag)
-        return unescape(match[1] or "") if match else ""
+        return _decode(match[1] or "") if match else ""
 
 
 def _elements_by_tag(html: str) -> dict[str, list[_Element]]:
@@ -142,7 +148,7 @@ def _text_content(inner_html: str) -> str:
         if token[1] and token[1].lower() not in ("script", "style"):
             pieces.append(token[2])
         position = token.end()
-    return "".join(map(unescape, [*pieces, inner_html[position:]]))
+    return "".join(map(_decode, [*pieces, inner_html[position:]]))
 
 
 def _select(html: Column | str, result_type: pa.DataType, pick: Callable[[str, dict], object]) -> Column:
@@ -214,9 +220,9 @@ def bestiary_parts(html: Column | str, hub_label: str, child_class: str, title_c
     def pick(page: str, found: dict) -> tuple:
         def first_text(elements: Iterator[_Element]) -> str | None:
             span = min((element.texts[0] for element in elements if element.texts), default=None)
-            return span and unescape(page[slice(*span)])
+            return span and _decode(page[slice(*span)])
 
-        is_hub = any(unescape(page[start:end]) == hub_label for b in found["b"] for start, end in b.texts)
+        is_hub = any(_decode(page[start:end]) == hub_label for b in found["b"] for start, end in b.texts)
         items = {item for item in found["li"] if is_hub and item.css_class == child_class}
         return (
             is_hub,

@@ -48,7 +48,7 @@ def read_objects(rows: DataFrame, text: str, readers: Mapping[str, Reader]) -> D
     """Add ``is_object`` and one column per reader, taken from the JSON in column ``text``.
 
     ``is_object`` is false, and the other new columns are null, unless the text is exactly one JSON object.
-    Fields without a reader are skipped by the parser.
+    Fields without a reader are skipped; a key given twice inside one that is read makes the text unreadable.
     """
     # Spark stops at the end of the first value; the envelope makes it notice whatever trails that.
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))

@@ -12,69 +12,74 @@ from tomegraph.jobs.outcome import Outcome, finished
 from tomegraph.operators import spells
 from tomegraph.operators.grouping import newest
 from tomegraph.scratch import save
-from tomegraph.sources.documents import SPELL_FIELDS, SPELL_SCHEMA, parse_documents, scan_documents
+from tomegraph.sources.documents import (
+    SPELL_FIELDS,
+    SPELL_SCHEMA,
+    parse_documents,
+    readable_documents,
+    scan_documents,
+    unreadable_documents,
+)
 from tomegraph.sources.stored_table import StoredTable
 
 _QUARANTINE_SCHEMA = "doc_id bigint, doc string"
 
 
 def collection_table(spark: SparkSession, path: str) -> StoredTable:
-    """The spell records by url. A row that ``is_deleted`` hides the earlier revisions of its url."""
-    schema = f"url string, {SPELL_SCHEMA}, revision bigint, is_deleted boolean"
+    """What was read from each url's page. The collection proper is the rows where ``is_listed`` holds.
+
+    The other rows are kept for refreshes, since a listing may take up a page that is not fetched again.
+    """
+    page = "url string, fetched_at timestamp_ntz, fetch_id bigint, targets array<string>"
+    schema = f"{page}, {SPELL_SCHEMA}, is_listed boolean, revision bigint"
     return StoredTable(spark, path, schema, partial(newest, keys=["url"], order=["revision"]))
 
 
 def read_collection(spark: SparkSession, path: str) -> DataFrame:
     """The records of a stored collection."""
-    return collection_table(spark, path).read().where("NOT is_deleted").select("url", *SPELL_FIELDS)
+    return collection_table(spark, path).read().where("is_listed").select("url", *SPELL_FIELDS)
 
 
 def load_collection(spark: SparkSession, pages: str, collection: str) -> Outcome:
     """Extract every listed spell page and replace the stored collection by the result."""
-    table = collection_table(spark, collection)
-    records = spells.build_spells(scan_pages(spark, pages))
-    table.replace(records.selectExpr("*", f"{table.next_batch_id()}L AS revision", "false AS is_deleted"))
+    replace_collection(scan_pages(spark, pages), collection)
     return finished("load_collection", read_collection(spark, collection), collection=collection)
 
 
-def refresh_collection(fetches: DataFrame, collection: str, extracts: str) -> Outcome:
-    """Apply new fetches to a stored collection. The rows give the ``change`` of every url.
+def replace_collection(pages: DataFrame, collection: str) -> None:
+    """Make the spells of ``pages`` the whole stored collection, in one commit."""
+    table = collection_table(pages.sparkSession, collection)
+    site = spells.mark_listed(spells.extract_site(pages))
+    table.replace(site.selectExpr("*", f"{table.next_batch_id()}L AS revision"))
+
 
-    ``extracts`` keeps what was read from each url's current page, listed or not, because a listing may take
-    up a page that is not fetched again. So give the first refresh the whole fetch log. After that only new
-    fetches are parsed and only changed records written. Both writes can be repeated without effect.
+def refresh_collection(fetches: DataFrame, collection: str) -> Outcome:
+    """Apply new fetches to a stored collection. The rows give the ``change`` of every record.
+
+    Inserts, updates and deletes go in as one commit that holds only the rows that differ. So a stop loses
+    nothing, and applying the same fetches again changes nothing.
     """
-    spark = fetches.sparkSession
-    schema = f"url string, fetched_at timestamp_ntz, fetch_id bigint, targets array<string>, {SPELL_SCHEMA}"
-    extracted = StoredTable(spark, extracts, schema, partial(newest, keys=["url"], order=["fetched_at", "fetch_id"]))
-    pages = spells.with_paragraphs(spells.with_listed_targets(fetches.where("html IS NOT NULL")))
-    arrivals = spells.with_spell_fields(pages).select("url", "fetched_at", "fetch_id", "targets", *SPELL_FIELDS)
-    extracted.upsert(arrivals, extracted.next_batch_id())
-
-    compared = spells.compare_collections(read_collection(spark, collection), spells.listed_pages(extracted.read()))
-    counts = {f"n_{change}": F.expr(f"count_if(change = '{change}')") for change in ("inserted", "updated", "deleted")}
-    changes = save(compared, **counts)
-    table = collection_table(spark, collection)
-    revision = table.next_batch_id()
-    changed = changes.rows.where("change != 'unchanged'").selectExpr(
-        "url", *SPELL_FIELDS, f"{revision}L AS revision", "change = 'deleted' AS is_deleted"
+    table = collection_table(fetches.sparkSession, collection)
+    stored, revision = table.read(), table.next_batch_id()
+    site = spells.apply_fetches(stored, fetches).selectExpr("*", f"{revision}L AS revision")
+    title = F.expr("if(change = 'deleted', old_title, title) AS title")
+    compared = save(
+        site.select("url", "change", title, F.when(F.col("is_different"), F.struct(*stored.columns)).alias("row")),
+        **{f"n_{change}": F.expr(f"count_if(change = '{change}')") for change in ("inserted", "updated", "deleted")},
     )
-    table.upsert(changed, revision)
-    return finished("refresh_collection", changes.rows.select("url", "change", "title"), **changes.totals)
+    table.upsert(compared.rows.where("row IS NOT NULL").select("row.*"), revision)
+    return finished("refresh_collection", compared.rows.where("change IS NOT NULL").drop("row"), **compared.totals)
 
 
 def load_typed_documents(spark: SparkSession, documents: str, table: str, quarantine: str) -> Outcome:
     """Replace a typed table by the readable JSON documents, and a quarantine by the others."""
-    parsed = parse_documents(scan_documents(spark, documents))
-    sorted_out = save(
-        parsed.selectExpr("doc_id", "is_object", "if(is_object, NULL, doc) AS doc", *SPELL_FIELDS),
-        n_loaded=F.expr("count_if(is_object)"),
-        n_quarantined=F.expr("count_if(NOT is_object)"),
-    )
-    quarantine_table(spark, quarantine).replace(sorted_out.rows.where("NOT is_object").select("doc_id", "doc"))
-    typed = StoredTable(spark, table, f"doc_id bigint, {SPELL_SCHEMA}")
-    typed.replace(sorted_out.rows.where("is_object").select("doc_id", *SPELL_FIELDS))
-    return finished("load_typed_documents", typed.read(), **sorted_out.totals)
+    docs = scan_documents(spark, documents).select("doc_id", "doc")
+    typed, rejects = StoredTable(spark, table, f"doc_id bigint, {SPELL_SCHEMA}"), quarantine_table(spark, quarantine)
+    # Skimming the JSON once more is far cheaper than keeping a second copy of the typed rows.
+    rejects.replace(unreadable_documents(docs))
+    typed.replace(readable_documents(docs))
+    loaded = typed.read()
+    return finished("load_typed_documents", loaded, n_loaded=loaded.count(), n_quarantined=rejects.read().count())
 
 
 def quarantine_table(spark: SparkSession, path: str) -> StoredTable:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tomegraph.operators.connectivity import name_groups
 from tomegraph.operators.graph import Graph, gather, number_graph, out_degrees, partitioned_links
 from tomegraph.operators.ordering import number_rows
-from tomegraph.operators.skew import skew_join
+from tomegraph.operators.skew import look_up, skew_join
 from tomegraph.scratch import checkpoint, save
 
 SWEEPS = 4
@@ -36,9 +36,8 @@ def summarise_communities(edges: DataFrame, membership: DataFrame) -> DataFrame:
     """For each community its size, inner and outward edges, best-linked member and share of the modularity."""
     members = save(membership.select("id", "degree", "community"), degree=F.sum("degree"))
     pairs = edges.where("src != dst").selectExpr("least(src, dst) AS a", "greatest(src, dst) AS b").distinct()
-    for end in "ab":
-        pairs = skew_join(pairs, members.renamed(end, f"degree_{end}", f"community_{end}"), end)
-    inside = pairs.where("community_a = community_b").groupBy(F.col("community_a").alias("community")).count()
+    inner_edges = look_up(pairs, members, "a", "b").where("a_community = b_community")
+    inside = inner_edges.groupBy(F.col("a_community").alias("community")).count()
     sizes = members.rows.groupBy("community").agg(
         F.expr("count(*) AS n_vertices"),
         F.expr("sum(degree) AS volume"),
@@ -70,7 +69,7 @@ def layout(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     index = F.expr(f"cast(position AS decimal(19)) * {4**levels} DIV {max(grouped.n_rows, 1)}")
     cells = save(ordered.select(*vertices.columns, "community", _hilbert_cell(index, levels).alias("cell"))).rows
 
-    pairs = edges.selectExpr("inline(array(struct(src AS id, dst AS other), struct(dst AS id, src AS other)))")
+    pairs = edges.selectExpr("stack(2, src, dst, dst, src) AS (id, other)")
     pulls = skew_join(pairs, cells.selectExpr("id AS other", "cell"), "other").groupBy("id").agg(
         F.expr("sum(cell.x) / count(*) AS towards_x"), F.expr("sum(cell.y) / count(*) AS towards_y")
     )
@@ -85,11 +84,11 @@ def _propagate_labels(graph: Graph, sweeps: int) -> DataFrame:
     degrees = out_degrees(graph.edges.rows)
     counted = graph.vertices.rows.join(degrees.rows.toDF("vertex", "degree"), "vertex")
     vertices = save(counted.select("vertex", "degree", "is_source"))
-    ends = skew_join(graph.edges.rows, degrees.renamed("src", "src_degree"), "src")
-    ends = skew_join(ends, vertices.renamed("dst", "dst_degree", "dst_is_source"), "dst")
+    ends = look_up(graph.edges.rows, vertices, "src", "dst")
     chance = f"double(src_degree) * dst_degree / {graph.edges.n_rows or 1}"
     vote = f"int(ceil({_FULL_VOTE} * greatest(1 - {chance}, 0))) AS vote"
     ballots = ends.selectExpr("src", "dst", "dst_is_source", vote)
+    # A vote of 0 for its own label lets a vertex keep that label while it is not its turn.
     own_ballots = vertices.rows.selectExpr("vertex", "vertex", "is_source", "0")
     tally = F.sum("vote").alias("votes")
     winner = F.expr("max_by(label, struct(votes, label)) AS label")

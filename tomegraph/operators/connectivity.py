@@ -16,7 +16,7 @@ from tomegraph.operators.graph import (
     partitioned_links,
     with_self_links,
 )
-from tomegraph.operators.skew import skew_join
+from tomegraph.operators.skew import look_up, skew_join
 from tomegraph.scratch import Saved, checkpoint, checkpoint_with_totals, save
 
 # Most graphs settle within this many blocks of steps; only longer paths are worth the cost of shortcuts.
@@ -72,7 +72,7 @@ def closed_groups(edges: DataFrame) -> DataFrame:
     """
     graph = number_graph(edges)
     # Whatever reaches a dead end is in no closed group. A few steps back from those rule out most of a web graph.
-    dead_ends = graph.vertices.rows.where("NOT is_source")
+    dead_ends = graph.vertices.rows.where("is_sink")
     draining = breadth_first(_reversed(graph.edges.rows), graph.edges.n_rows, dead_ends, STEPS_PER_CHECKPOINT + 1)
     remaining = save(skew_join(graph.edges.rows, draining.selectExpr("vertex AS src"), "src", "left_anti"))
 
@@ -142,6 +142,8 @@ def _component_labels(edges: Saved, vertices: DataFrame) -> DataFrame:
         return labels.drop("changed")
     crossing = _label_ends(edges.rows.where("src < dst"), labels).where("src_label != dst_label")
     fused = save(crossing.selectExpr("stack(2, src_label, dst_label, dst_label, src_label) AS (src, dst)").distinct())
+    if not fused.n_rows:
+        return labels.drop("changed")
     roots = _component_labels(fused, _sources(fused.rows)).toDF("label", "root")
     return skew_join(labels, roots, "label", "left").selectExpr("vertex", "nvl(root, label) AS label")
 
@@ -198,7 +200,4 @@ def _reversed(edges: DataFrame) -> DataFrame:
 
 def _label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``src_label`` and ``dst_label``, null where ``labels`` lacks the vertex."""
-    saved = save(labels.select("vertex", "label"))
-    for end in ("src", "dst"):
-        edges = skew_join(edges, saved.renamed(end, f"{end}_label"), end, "left")
-    return edges
+    return look_up(edges, save(labels.select("vertex", "label")), "src", "dst")

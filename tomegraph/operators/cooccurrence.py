@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomegraph.operators.repertoires import Repertoires
-from tomegraph.operators.skew import skew_join
+from tomegraph.operators.skew import look_up, skew_join
 from tomegraph.scratch import Saved, save
 
 _TILE_SIDE = 512
@@ -42,12 +42,12 @@ def frequent_pairs(known: Repertoires, min_support: int, tile_side: int = _TILE_
 
 def spell_cooccurrence(known: Repertoires, min_support: int = 3) -> DataFrame:
     """Spells that at least ``min_support`` creatures both have, with their counts and Jaccard similarity."""
-    ordered = known.with_spells(frequent_pairs(known, min_support).rows, "a", "b").selectExpr(
-        "least(spell_a, spell_b) AS spell_a",
-        "greatest(spell_a, spell_b) AS spell_b",
+    ordered = look_up(frequent_pairs(known, min_support).rows, known.spells, "a", "b").selectExpr(
+        "least(a_spell, b_spell) AS spell_a",
+        "greatest(a_spell, b_spell) AS spell_b",
         "n_both",
-        "if(spell_a < spell_b, n_a, n_b) AS n_a",
-        "if(spell_a < spell_b, n_b, n_a) AS n_b",
+        "if(a_spell < b_spell, a_n_holders, b_n_holders) AS n_a",
+        "if(a_spell < b_spell, b_n_holders, a_n_holders) AS n_b",
     )
     return ordered.selectExpr("*", "n_both / (n_a + n_b - n_both) AS jaccard")
 
@@ -65,17 +65,16 @@ def association_rules(
     pairs = frequent_pairs(known, min_support)
     triples = _frequent_triples(known, pairs, min_support)
 
-    from_one = pairs.rows.selectExpr("stack(2, a, b, b, a) AS (a, c)", "n_both AS n_creatures")
-    from_one = known.with_spells(from_one, "a", "c").selectExpr("*", "array(spell_a) AS antecedent", "n_a AS n_base")
-    from_two = triples.rows.selectExpr("stack(3, a, b, c, a, c, b, b, c, a) AS (a, b, c)", "n_creatures")
-    from_two = skew_join(from_two, pairs.renamed("a", "b", "n_base"), ["a", "b"])
-    from_two = known.with_spells(from_two, "a", "b", "c").selectExpr("*", "array(spell_a, spell_b) AS antecedent")
-    rules = from_one.unionByName(from_two, allowMissingColumns=True).selectExpr(
-        "sort_array(antecedent) AS antecedent",
-        "spell_c AS consequent",
+    # Each itemset gives one rule per member: that member is the consequent c, the others are a and b (or a twice).
+    from_pairs = pairs.rows.selectExpr("stack(2, a, a, b, b, b, a) AS (a, b, c)", "n_both AS n_creatures")
+    from_triples = triples.rows.selectExpr("stack(3, a, b, c, a, c, b, b, c, a) AS (a, b, c)", "n_creatures")
+    candidates = skew_join(from_pairs.unionByName(from_triples), pairs, ["a", "b"], "left")
+    rules = look_up(candidates, known.spells, "a", "b", "c").selectExpr(
+        "sort_array(array_distinct(array(a_spell, b_spell))) AS antecedent",
+        "c_spell AS consequent",
         "n_creatures",
-        "n_creatures / n_base AS confidence",
-        f"n_creatures / n_base * {n_creatures} / n_c AS lift",
+        "n_creatures / nvl(n_both, a_n_holders) AS confidence",
+        f"n_creatures / nvl(n_both, a_n_holders) * {n_creatures} / c_n_holders AS lift",
     )
     return rules.where(F.col("confidence") >= min_confidence)
 

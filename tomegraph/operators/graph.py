@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tomegraph.operators.skew import SLICE, HotKeys, skew_join
+from tomegraph.operators.skew import SLICE, HotKeys, look_up
 from tomegraph.scratch import Saved, save
 from tomegraph.session import hot_key_rows, partitions_for, temporary_settings
 
@@ -33,18 +33,18 @@ _LOOP_SETTINGS = {
 class Graph:
     """A graph whose vertices have non-negative numbers in pseudo-random order.
 
-    ``vertices`` has ``id``, its number ``vertex``, ``is_source`` and ``is_target``. ``edges`` holds the
-    distinct ``src`` and ``dst`` numbers.
+    ``vertices`` has ``id``, its number ``vertex``, its roles ``is_source`` and ``is_target`` in the given
+    edges, and ``is_sink`` if no edge of the graph leaves it. ``edges`` holds the distinct ``src`` and ``dst``
+    numbers.
     """
 
     vertices: Saved
     edges: Saved
-    undirected: bool
 
     @property
     def senders(self) -> DataFrame:
         """The vertices that have an out-edge."""
-        return self.vertices.rows if self.undirected else self.vertices.rows.where("is_source")
+        return self.vertices.rows.where("NOT is_sink")
 
 
 def number_graph(edges: DataFrame, undirected: bool = False, hash_bits: int = 63 - _COLLISION_BITS) -> Graph:
@@ -60,22 +60,20 @@ def number_graph(edges: DataFrame, undirected: bool = False, hash_bits: int = 63
     ends = edges.selectExpr("posexplode(array(src, dst)) AS (side, id)")
     roles = ends.groupBy("id").agg(F.expr("min(side) = 0 AS is_source"), F.expr("max(side) = 1 AS is_target"))
     displacement = F.row_number().over(Window.partitionBy(hashed("id")).orderBy("id")) - 1
-    vertices = save(
-        roles.withColumn("vertex", hashed("id") + displacement), displacement=F.max(F.col("vertex") - hashed("id"))
-    )
+    added = {"vertex": hashed("id") + displacement, "is_sink": F.expr("false" if undirected else "NOT is_source")}
+    vertices = save(roles.withColumns(added), displacement=F.max(F.col("vertex") - hashed("id")))
     numbers = {end: hashed(end) for end in ("src", "dst")}
     edges = edges.select("src", "dst")
     if vertices.totals["displacement"]:
         if vertices.totals["displacement"] >= 2**_COLLISION_BITS:
             raise ValueError(f"More than {2**_COLLISION_BITS} vertex ids share one hash.")
-        displaced = vertices.rows.where(F.col("vertex") != hashed("id")).select("id", "vertex")
-        for end in ("src", "dst"):
-            edges = skew_join(edges, displaced.toDF(end, f"{end}_number"), end, "left")
-            numbers[end] = F.coalesce(f"{end}_number", numbers[end])
+        displaced = save(vertices.rows.where(F.col("vertex") != hashed("id")).select("id", "vertex"))
+        edges = look_up(edges, displaced, "src", "dst")
+        numbers = {end: F.coalesce(f"{end}_vertex", number) for end, number in numbers.items()}
     numbered = edges.select(numbers["src"].alias("src"), numbers["dst"].alias("dst"))
     if undirected:
-        numbered = numbered.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
-    return Graph(vertices, save(numbered.distinct()), undirected)
+        numbered = numbered.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+    return Graph(vertices, save(numbered.distinct()))
 
 
 def out_degrees(edges: DataFrame) -> Saved:

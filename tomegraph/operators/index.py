@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tomegraph.operators.grouping import group_lists, paged_lists
 from tomegraph.operators.ordering import take_first
-from tomegraph.operators.skew import skew_join
+from tomegraph.operators.skew import look_up
 from tomegraph.scratch import save
 
 # The colours of the graph's nodes, as red, green, blue and alpha.
@@ -137,6 +137,4 @@ def bipartite_graph(index: DataFrame, order: str) -> tuple[DataFrame, DataFrame]
 def with_end_kinds(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """``src``, ``dst``, ``src_kind`` and ``dst_kind`` of each edge."""
     kinds = save(vertices.select("id", "kind"))
-    for end in ("src", "dst"):
-        edges = skew_join(edges, kinds.renamed(end, f"{end}_kind"), end)
-    return edges.select("src", "dst", "src_kind", "dst_kind")
+    return look_up(edges, kinds, "src", "dst").select("src", "dst", "src_kind", "dst_kind")

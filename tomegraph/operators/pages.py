@@ -30,7 +30,7 @@ def current(pages: DataFrame, *columns: str) -> DataFrame:
     Extract first and call this last: the shuffle then carries the extracted fields instead of the markup.
     """
     versions = _versions(pages)
-    fetched = pages.where("url IS NOT NULL AND html IS NOT NULL").select("url", *columns, *versions)
+    fetched = pages.where("url IS NOT NULL AND html IS NOT NULL").select("url", *dict.fromkeys([*columns, *versions]))
     return (newest(fetched, ["url"], versions) if versions else fetched).select("url", *columns)
 
 

@@ -45,12 +45,6 @@ class Repertoires:
         """How many tasks should share a step that forms pairs."""
         return partitions_for(self.holdings.rows.sparkSession, self.holdings.n_rows * _PAIRS_PER_HOLDING)
 
-    def with_spells(self, rows: DataFrame, *tokens: str) -> DataFrame:
-        """Add the name ``spell_x`` and the number of holders ``n_x`` for each token column ``x``."""
-        for token in tokens:
-            rows = skew_join(rows, self.spells.renamed(token, f"spell_{token}", f"n_{token}"), token)
-        return rows
-
 
 def distinct_holdings(creatures: DataFrame) -> DataFrame:
     """The distinct ``link`` and non-empty ``spell`` over all records."""

@@ -57,32 +57,46 @@ def skew_join(
     other: DataFrame | Saved,
     on: str | Sequence[str],
     how: str = "inner",
+    *,
     rows_per_slice: int | None = None,
+    count_keys_in: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``facts``, whose keys may be arbitrarily skewed, with ``other``.
 
     ``other`` is written and measured first. It is broadcast if its uncompressed size is within the
-    session's threshold. Otherwise the keys of ``facts`` are counted and the heavy ones salted, which
-    evaluates ``facts`` twice: pass a saved frame where that is expensive.
+    session's threshold. Otherwise the keys of ``facts`` are counted and the heavy ones salted. Counting is
+    a pass of its own; ``count_keys_in`` can name a cheaper frame with the same keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the rows that are copied to the slices of a hot key.")
+    spark = facts.sparkSession
     keys = [on] if isinstance(on, str) else list(on)
     saved = other if isinstance(other, Saved) else save(other)
-    if saved.n_bytes <= broadcast_limit(facts.sparkSession):
+    if saved.n_bytes <= broadcast_limit(spark):
         return facts.join(F.broadcast(saved.rows), keys, how)
+
+    counts = (facts if count_keys_in is None else count_keys_in).groupBy(keys).count()
+    hot = HotKeys.among(counts, keys, rows_per_slice or hot_key_rows(spark))
+
+    def join(rows: DataFrame, kind: str) -> DataFrame:
+        if hot is None:
+            return facts.join(rows.hint("merge"), keys, kind)
+        return hot.split(facts).join(hot.replicate(rows).hint("merge"), [*keys, SLICE], kind).drop(SLICE)
+
     if how in ("inner", "left"):
-        return _salted_join(facts, saved.rows, keys, how, rows_per_slice)
+        return join(saved.rows, how)
     # Spark would push a semi or anti join below an aggregate in ``facts``, to where its keys are hot again.
-    present = saved.rows.select(*keys, F.lit(True).alias("_is_present")).distinct()
-    marked = _salted_join(facts, present, keys, "left", rows_per_slice)
+    marked = join(saved.rows.select(*keys, F.lit(True).alias("_is_present")).distinct(), "left")
     return marked.where("_is_present" if how == "left_semi" else "_is_present IS NULL").drop("_is_present")
 
 
-def _salted_join(
-    facts: DataFrame, other: DataFrame, keys: list[str], how: str, rows_per_slice: int | None
-) -> DataFrame:
-    hot = HotKeys.among(facts.groupBy(keys).count(), keys, rows_per_slice or hot_key_rows(facts.sparkSession))
-    if hot is None:
-        return facts.join(other.hint("merge"), keys, how)
-    return hot.split(facts).join(hot.replicate(other).hint("merge"), [*keys, SLICE], how).drop(SLICE)
+def look_up(facts: DataFrame, table: Saved, *columns: str) -> DataFrame:
+    """Look up each of ``columns`` in the first column of ``table``, such as both ends of an edge.
+
+    For a column ``x`` and each further column ``y`` of the table this adds ``x_y``, null without a match.
+    """
+    joined = facts
+    for column in columns:
+        renamed = table.renamed(column, *(f"{column}_{name}" for name in table.rows.columns[1:]))
+        joined = skew_join(joined, renamed, column, "left", count_keys_in=facts)
+    return joined

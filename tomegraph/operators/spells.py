@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomegraph.functions import dom, markup, spell_fields, urls
+from tomegraph.operators.grouping import newest
 from tomegraph.operators.pages import current
 from tomegraph.operators.skew import skew_join
 from tomegraph.scratch import save
@@ -16,6 +17,8 @@ LISTING_SUFFIX = "/all-spells/"
 LISTING_CLASS = "ogn-childpages"
 CONTENT_CLASS = "article-content"
 
+SITE_COLUMNS = ("url", "fetched_at", "fetch_id", "targets", *SPELL_FIELDS)
+
 _GAPS = {
     "n_no_title": "title IS NULL",
     "n_no_school": "school.value = ''",
@@ -73,22 +76,34 @@ def with_spell_fields(contents: DataFrame) -> DataFrame:
     )
 
 
-def listed_pages(site: DataFrame) -> DataFrame:
-    """The rows of ``site``, one per ``url``, whose url is among anyone's ``targets``."""
-    listed = site.selectExpr("explode(targets) AS url").distinct()
+def extract_site(pages: DataFrame) -> DataFrame:
+    """``SITE_COLUMNS`` of every page, listed or not: its fetch, its ``targets`` and its spell record.
+
+    Listings and contents come from one scan, and both sides of a self-join read the same shuffle.
+    """
+    if "fetch_id" not in pages.columns:
+        pages = pages.selectExpr("*", "cast(NULL AS timestamp_ntz) AS fetched_at", "bigint(NULL) AS fetch_id")
+    parsed = with_paragraphs(with_listed_targets(pages))
+    contents = current(parsed, "fetched_at", "fetch_id", "targets", "title", "paragraphs")
+    return with_spell_fields(contents).select(*SITE_COLUMNS)
+
+
+def mark_listed(site: DataFrame) -> DataFrame:
+    """Add ``is_listed``: whether the page's url is among the ``targets`` of any page."""
+    listed = site.selectExpr("explode(targets) AS url", "true AS is_listed").distinct()
     # Spark underestimates an exploded table, and would broadcast it unless told otherwise.
-    return site.join(listed.hint("merge"), "url")
+    return site.join(listed.hint("merge"), "url", "left").fillna({"is_listed": False})
 
 
 def build_spells(pages: DataFrame) -> DataFrame:
     """One nested record for each stored page that a listing page points to."""
-    return with_spell_fields(listed_pages(_site(pages))).select("url", *SPELL_FIELDS)
+    return mark_listed(extract_site(pages)).where("is_listed").select("url", *SPELL_FIELDS)
 
 
 def extraction_gaps(pages: DataFrame) -> DataFrame:
     """For each listing page, how many of its spells have no page or lose a field in extraction."""
     tests = (f"{test} AS {name}" for name, test in _GAPS.items())
-    site = save(with_spell_fields(_site(pages)).selectExpr("url", "targets", *tests)).rows
+    site = save(extract_site(pages).selectExpr("url", "targets", *tests)).rows
     listed = site.selectExpr("url AS listing_url", "explode(array_distinct(targets)) AS target")
     flags = site.selectExpr("url AS target", "true AS has_page", *_GAPS)
     counts = [F.count_if(name).alias(name) for name in _GAPS]
@@ -99,19 +114,20 @@ def extraction_gaps(pages: DataFrame) -> DataFrame:
     )
 
 
-def compare_collections(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Every url of either collection with its ``change`` and its record, which is the old one if deleted."""
-    before = old.select("url", F.struct(*SPELL_FIELDS).alias("before"))
-    after = new.select("url", F.struct(*SPELL_FIELDS).alias("after"))
-    compared = before.join(after, "url", "full").selectExpr(
-        "url",
-        """CASE WHEN before IS NULL THEN 'inserted' WHEN after IS NULL THEN 'deleted'
-                WHEN before <=> after THEN 'unchanged' ELSE 'updated' END AS change""",
-        "coalesce(after, before) AS record",
+def apply_fetches(site: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The marked ``site`` after further fetches, which alone are parsed, with each page's ``old_title``.
+
+    ``is_different`` tells whether a page's row differs in any way. ``change`` is what that means for the
+    collection of listed pages, and is null for a page that neither was nor is in it.
+    """
+    versions = site.select(*SITE_COLUMNS).union(extract_site(fetches))
+    after = mark_listed(newest(versions, ["url"], ["fetched_at", "fetch_id"]))
+    record = f"struct({', '.join(SPELL_FIELDS)})"
+    before = site.selectExpr("url", "fetch_id AS old_fetch_id", "is_listed AS was_listed", f"{record} AS old_record")
+    return after.join(before, "url", "left").selectExpr(
+        *after.columns,
+        "old_record.title AS old_title",
+        "NOT (fetch_id <=> old_fetch_id AND is_listed <=> was_listed) AS is_different",
+        f"""CASE WHEN is_listed AND was_listed THEN if({record} <=> old_record, 'unchanged', 'updated')
+                 WHEN is_listed THEN 'inserted' WHEN was_listed THEN 'deleted' END AS change""",
     )
-    return compared.select("url", "change", "record.*")
-
-
-def _site(pages: DataFrame) -> DataFrame:
-    """Listings and contents from one scan. Both sides of a self-join on it read the same shuffle."""
-    return current(with_paragraphs(with_listed_targets(pages)), "targets", "title", "paragraphs")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomegraph.functions import spell_fields
-from tomegraph.jobs.collection import load_collection, refresh_collection
+from tomegraph.jobs.collection import load_collection, refresh_collection, replace_collection
 from tomegraph.jobs.search import pages_to_search
 from tomegraph.operators import spells
 from tomegraph.operators.pages import follow_links
@@ -72,9 +72,9 @@ def spell_collection_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def spell_collection_refresh(spark: SparkSession, data_dir: str, cutoff: str = inputs.REFRESH_CUTOFF) -> DataFrame:
     """What the later fetches insert, update and delete in the collection stored from the earlier ones."""
     earlier, later = inputs.split_at(inputs.for_parsing(spark, data_dir, "spell_pages"), "fetched_at", cutoff)
-    collection, extracts = new_folder(spark, "collection"), new_folder(spark, "extracts")
-    refresh_collection(earlier, collection, extracts)
-    return refresh_collection(later, collection, extracts).rows
+    collection = new_folder(spark, "collection")
+    replace_collection(earlier, collection)
+    return refresh_collection(later, collection).rows
 
 
 def spell_pages_to_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,12 @@ def readable_documents(docs: DataFrame, *fields: str) -> DataFrame:
     return parse_documents(docs, *fields).where("is_object").drop("doc", "is_object")
 
 
+def unreadable_documents(docs: DataFrame) -> DataFrame:
+    """Exactly the rows that ``readable_documents`` leaves out when asked for all fields."""
+    skimmed = read_objects(docs, "doc", dict.fromkeys(SPELL_FIELDS, F.isnull))
+    return skimmed.where("NOT is_object").select(docs.columns)
+
+
 def to_documents(spells: DataFrame) -> DataFrame:
     """Typed spells as JSON in column ``doc``, where an unreadable level is the empty string."""
 

@@ -31,7 +31,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is about to be parsed.
 
-    An input with enough splits, which is any large one, is returned as it is and never shuffled.
+    Only a small input in few files is shuffled; its splits say little, as one row group may fill them all.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() * 2 > cores else scan.repartition(cores)
+    is_parallel = scan.rdd.getNumPartitions() > 2 * cores or 2 * len(scan.inputFiles()) > cores
+    return scan if is_parallel else scan.repartition(cores)
