@@ -18,7 +18,7 @@ class Node:
         return [self.parent, *self.parent.above()] if self.parent else []
 
     def children(self):
-        return [item for item in self.content if isinstance(item, Node)]
+        return [item for item in self.content if isinstance(item, Node) and item.tag != "#comment"]
 
     def find(self, tag):
         return [node for child in self.children() for node in [child] * (child.tag == tag) + child.find(tag)]
@@ -62,8 +62,15 @@ class Page(HTMLParser):
                 closed, self.node.end, self.node = self.node.tag, self.here(), self.node.parent
 
     def handle_data(self, data):
-        if self.node.tag not in ("script", "style"):
-            self.node.content.append(data)
+        """Join the pieces in which the parser reports a text that holds a bare "<"."""
+        content = self.node.content
+        if content and isinstance(content[-1], str):
+            content[-1] += data
+        elif self.node.tag not in ("script", "style"):
+            content.append(data)
+
+    def handle_comment(self, data):
+        self.node.content.append(Node("#comment", {}, self.node, 0))
 
     def inner(self, node):
         return self.html[node.start : node.end].replace("<br/>", "<br>").replace("<br />", "<br>")

@@ -44,8 +44,9 @@ def test_schema_profile(result, tables):
 def test_inferred_schema_holds_every_field(result, tables):
     docs = {row["doc_id"]: doc for row in tables.rows("spell_docs") if (doc := _object_or_none(row["doc"])) is not None}
     assert set(result.columns) == {"doc_id"}.union(*docs.values())
-    titles = [(doc_id, None if doc.get("title") is None else str(doc["title"])) for doc_id, doc in docs.items()]
-    assert_same_rows(result.select("doc_id", "title"), titles)
+    titles = {doc_id: doc.get("title") for doc_id, doc in docs.items()}
+    as_text = [(n, title if isinstance(title, str | None) else json.dumps(title)) for n, title in titles.items()]
+    assert_same_rows(result.select("doc_id", "title"), as_text)
 
 
 @runs(spell_documents.spell_search_titles)

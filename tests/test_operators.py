@@ -108,6 +108,13 @@ def test_cycles_of_a_random_graph(spark):
     assert_same_rows(connectivity.cyclic_groups(_edges(spark, pairs)), expected)
 
 
+def test_traps_of_many_small_random_graphs(spark):
+    pick = random.Random(4)
+    pairs = [(f"{n}.{pick.randrange(6)}", f"{n}.{pick.randrange(6)}") for n in range(400) for _ in range(2 + n % 9)]
+    expected = plain.group_rows(plain.traps(plain.adjacency(pairs)))
+    assert_same_rows(connectivity.closed_groups(_edges(spark, pairs)), expected)
+
+
 def test_core_peels_a_long_tail(spark):
     pairs = [*combinations("abcd", 2), *pairwise(["a", *map(str, range(15))])]
     expected = plain.core(plain.adjacency(pairs, undirected=True), 2)

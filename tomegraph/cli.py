@@ -116,6 +116,8 @@ def main() -> None:
     spark = build_session()
     try:
         run(spark, arguments)
+    except FileExistsError as refusal:
+        raise SystemExit(str(refusal)) from None
     finally:
         scratch.release(spark)
         spark.stop()

@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 from tomegraph.jobs.corpus import scan_pages
 from tomegraph.jobs.outcome import Outcome, finished
 from tomegraph.operators.bestiary import build_creatures
-from tomegraph.operators.index import bipartite_graph, inverted_index, with_end_kinds
+from tomegraph.operators.index import bipartite_graph, paged_index, with_end_kinds
+from tomegraph.scratch import save
 from tomegraph.sources import filesystem
 from tomegraph.sources.graph_files import write_gexf
 from tomegraph.sources.index_files import CREATURE_SCHEMA, read_index, write_index
@@ -22,23 +23,23 @@ def export_creatures(spark: SparkSession, pages: str, output: str) -> Outcome:
     return finished("export_creatures", written, n_records=n_records, output=output)
 
 
-def bestiary_to_graph(spark: SparkSession, pages: str, output: str) -> Outcome:
+def bestiary_to_graph(spark: SparkSession, pages: str, output: str, page_size: int = 1_000_000) -> Outcome:
     """Crawl, invert and export in one go, into ``creatures``, ``index`` and ``graph`` below ``output``.
 
     A stage's folder appears only when it is complete, so a restart keeps the folders that it finds and
-    does the rest. The rows are the graph's edges with the colours of their ends.
+    does the rest. A spell with over ``page_size`` casters takes several lines of the index. The rows are
+    the graph's edges with the colours of their ends.
     """
     creatures, index, graph = (f"{output}/{stage}" for stage in ("creatures", "index", "graph"))
-    stages = {
-        creatures: lambda: export_creatures(spark, pages, creatures),
-        index: lambda: write_index(inverted_index(scan_json(spark, creatures, CREATURE_SCHEMA, "array")), index),
-        graph: lambda: write_gexf(*bipartite_graph(read_index(spark, index), "spell"), graph),
-    }
-    unfinished = [folder for folder in stages if not filesystem.exists(spark, folder)]
-    for folder in unfinished:
-        stages[folder]()
-
-    vertices, edges = bipartite_graph(read_index(spark, index), "spell")
+    unfinished = [folder for folder in (creatures, index, graph) if not filesystem.exists(spark, folder)]
+    if creatures in unfinished:
+        export_creatures(spark, pages, creatures)
+    if index in unfinished:
+        write_index(paged_index(scan_json(spark, creatures, CREATURE_SCHEMA, "array"), page_size), index)
+    vertices, edges = (save(table).rows for table in bipartite_graph(read_index(spark, index), "spell"))
+    if graph in unfinished:
+        write_gexf(vertices, edges, graph)
+
     coloured = with_end_kinds(edges, vertices).selectExpr(
         "src AS spell",
         "dst AS creature",

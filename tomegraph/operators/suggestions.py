@@ -17,6 +17,7 @@ _UNIT = 1e-9
 
 _MIN_SUPPORT = 2
 _SMOOTHING_HOLDERS = 5
+_STRETCH = 10_000
 
 
 def hold_out_spells(creatures: DataFrame, min_spells: int = 4) -> DataFrame:
@@ -60,8 +61,13 @@ def _fill_with_popular(known: Repertoires, found: DataFrame, n: int) -> DataFram
     lengths = found.groupBy("link").agg(F.max("position").alias("n_found"))
     short = save(known.sizes.rows.join(lengths, "link", "left").fillna({"n_found": 0}).where(f"n_found < {n}"))
     ranking = number_rows(known.spells.rows.select("token").orderBy(F.desc("token"))).rows
-    # Of the (size + n) most popular spells, at least n are not the creature's own.
-    places = short.rows.selectExpr("link", f"explode(sequence(0L, size + {n - 1})) AS position")
+    # Of the (size + n) most popular spells, at least n are not the creature's own. Long runs are shared out.
+    stretches = short.rows.selectExpr("link", f"size + {n - 1} AS last").selectExpr(
+        "*", f"explode(sequence(0L, last, {_STRETCH})) AS first"
+    )
+    places = stretches.repartition("link", "first").selectExpr(
+        "link", f"explode(sequence(first, least(first + {_STRETCH - 1}, last))) AS position"
+    )
     leaders = ranking.select("position", "token").where(f"position < {known.largest + n}")
     popular = skew_join(places, leaders, "position")
     taken = known.holdings.rows.select("link", "token").union(found.select("link", "token"))
