@@ -165,6 +165,13 @@ def test_stored_documents_hold_a_string_or_a_list(spark, odd, tmp_path):
     assert edited["classes"] == [{"class": "bard", "level": ""}]
 
 
+def test_documents_are_searched_straight_from_json_lines(spark, odd, tmp_path):
+    (tmp_path / "spells.json").write_text("\n".join(row["doc"] or "" for row in odd.rows("spell_docs")))
+    found = search.search_ignore_case(spark, str(tmp_path / "spells.json")).rows
+    _, expected = odd.sql(spell_documents_sql.SPELL_SEARCH_IGNORE_CASE)
+    assert_same_rows(found.select("title"), [(title,) for _, title in expected])
+
+
 def test_the_view_stays_open_to_sql(spark, odd):
     assert search.search_sql(spark, odd.path("spell_docs"), "bard", [12], "V").report == {"n_matches": 1}
     assert spark.sql("SELECT components FROM spells WHERE title = 'First'").first().components == "[]"

@@ -43,6 +43,16 @@ def test_json_layouts_are_told_apart(spark, tmp_path, content):
     assert_same_rows(json_files.scan_json(spark, str(tmp_path)), [("é", [1]), (None, None)])
 
 
+@pytest.mark.parametrize("layout", ["lines", "array"])
+def test_texts_are_numbered_through_files_and_splits(spark, tmp_path, layout):
+    for name, numbers in {"a": range(5), "b": range(5, 400), "c": [], "d": range(400, 460)}.items():
+        texts = [f'{{"n":{n}}}' for n in numbers]
+        (tmp_path / name).write_text("\n".join(texts) if layout == "lines" else f"[{','.join(texts)}]")
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 900, "spark.sql.files.openCostInBytes": 1}):
+        numbered = json_files.scan_json_texts(spark, str(tmp_path), layout)
+    assert_same_rows(numbered, [(n, f'{{"n":{n}}}') for n in range(460)])
+
+
 def test_gexf_keeps_names_that_xml_cannot_hold_apart(spark, tmp_path):
     names = ["a\x01", "a\x02", " <&\"'>\t\r\n%s é\U0001f409"]
     vertices = spark.createDataFrame([(name,) for name in names], "id string").selectExpr(

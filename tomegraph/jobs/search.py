@@ -23,7 +23,8 @@ def scan_spells(spark: SparkSession, path: str) -> DataFrame:
     """The searchable fields of JSON documents, or of a stored collection, whose ``doc_id`` is the url."""
     if collection_table(spark, path).exists():
         return read_collection(spark, path).selectExpr("url AS doc_id", *search.SEARCH_FIELDS)
-    return readable_documents(scan_documents(spark, path).select("doc_id", "doc"), *search.SEARCH_FIELDS)
+    docs = scan_documents(spark, path, in_file_order=False)
+    return readable_documents(docs.select("doc_id", "doc"), *search.SEARCH_FIELDS)
 
 
 def search_documents(

@@ -49,12 +49,12 @@ _READERS = {
 }
 
 
-def scan_documents(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id`` and raw ``doc`` of a collection: a Parquet export, or JSON files numbered in file order."""
+def scan_documents(spark: SparkSession, path: str, in_file_order: bool = True) -> DataFrame:
+    """``doc_id`` and raw ``doc`` of a Parquet export, or of JSON files as numbered by ``scan_json_texts``."""
     layout = detect_layout(spark, path)
     if layout == "parquet":
         return spread(spark.read.schema(SCHEMAS["spell_docs"]).parquet(path))
-    return scan_json_texts(spark, path, layout).toDF("doc_id", "doc")
+    return scan_json_texts(spark, path, layout, in_file_order).toDF("doc_id", "doc")
 
 
 def parse_documents(docs: DataFrame, *fields: str) -> DataFrame:

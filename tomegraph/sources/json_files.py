@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tomegraph.functions.json_values import STRICT_JSON
 from tomegraph.operators.ordering import number_rows
-from tomegraph.scratch import new_folder
+from tomegraph.scratch import new_folder, save
 from tomegraph.sources.filesystem import publishing
 
 # Whoever reads an array file has to hold all of it, so files are kept moderate.
@@ -36,21 +39,32 @@ def scan_json(spark: SparkSession, path: str, schema: str | None = None, layout:
     return spark.read.json(path, schema=schema, multiLine=is_array, mode="FAILFAST")
 
 
-def scan_json_texts(spark: SparkSession, path: str, layout: str | None = None) -> DataFrame:
-    """Each line or array element of the files as unparsed ``text``, with its ``position`` in file-name order."""
-    if (layout or detect_layout(spark, path)) == "lines":
-        texts = spark.read.text(path).selectExpr(
-            "_metadata.file_path AS file",
-            "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
-            "value AS text",
-        )
-    else:
-        elements = F.from_json("value", "array<string>", {**STRICT_JSON, "mode": "FAILFAST"})
-        texts = spark.read.text(path, wholetext=True).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.posexplode(elements).alias("place", "text"),
-        )
-    return number_rows(texts.orderBy("file", "place").select("text")).rows.select("position", "text")
+def scan_json_texts(spark: SparkSession, path: str, layout: str, in_file_order: bool = True) -> DataFrame:
+    """Each line or array element of the files as unparsed ``text``, with a distinct ``position``.
+
+    With ``in_file_order`` positions count from 0 through the files in name order. That takes a copy of the
+    texts but no shuffle: each split's rows are shifted by the number of rows in the splits before it.
+    """
+    is_array = layout != "lines"
+    elements = F.from_json("value", "array<string>", {**STRICT_JSON, "mode": "FAILFAST"})
+    text = F.explode(elements) if is_array else "value"
+    files = spark.read.text(path, wholetext=is_array)
+    texts = files.select("_metadata.file_path", "_metadata.file_block_start", text).toDF("file", "split", "text")
+    texts = texts.withColumn("position", F.monotonically_increasing_id())
+    if not in_file_order:
+        return texts.select("position", "text")
+
+    texts = save(texts).rows
+    # One row per split comes back and is broadcast, which is no more than Spark's own list of the splits.
+    splits = sorted(texts.groupBy("file", "split").agg(F.min("position"), F.count("*")).collect())
+    starts = accumulate((n_rows for *_, n_rows in splits), initial=0)
+    shifts = {
+        "file": pa.array([row.file for row in splits], pa.string()),
+        "split": pa.array([row.split for row in splits], pa.int64()),
+        "shift": pa.array([start - first for start, (_, _, first, _) in zip(starts, splits)], pa.int64()),
+    }
+    shifted = texts.join(F.broadcast(spark.createDataFrame(pa.table(shifts))), ["file", "split"])
+    return shifted.selectExpr("position + shift AS position", "text")
 
 
 def parse_json_column(rows: DataFrame, column: str, schema: str | T.StructType | None = None) -> DataFrame:
