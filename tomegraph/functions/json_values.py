@@ -20,7 +20,8 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def as_string(value: Column) -> Column:
     """A JSON string's text; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    # Of all JSON values only a string can be cast to bytes, and trying that is cheaper than asking for the type.
+    return value.try_cast("binary").cast("string")
 
 
 def as_int(value: Column) -> Column:

@@ -42,8 +42,11 @@ def paged_lists(pairs: DataFrame, keys: Sequence[str], value: str, items: str, p
 
     No task holds more than a page of any key, and no value is left out.
     """
-    pairs = save(pairs.select(*keys, value)).rows
-    page_counts = pairs.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {page_size})) AS n_pages"))
-    counted = skew_join(pairs, page_counts.where("n_pages > 1"), keys, "left").fillna({"n_pages": 1})
+    saved = save(pairs.select(*keys, value))
+    if saved.n_rows <= page_size:
+        counted = saved.rows.withColumn("n_pages", F.lit(1))
+    else:
+        page_counts = saved.rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {page_size})) AS n_pages"))
+        counted = skew_join(saved.rows, page_counts.where("n_pages > 1"), keys, "left").fillna({"n_pages": 1})
     paged = counted.withColumn("page", F.pmod(F.hash(value), F.col("n_pages")))
     return group_lists(paged, [*keys, "page", "n_pages"], value, items, "_count").drop("_count")
