@@ -19,8 +19,8 @@ from tomegraph.sources.tables import read_table, table_path
 
 def spell_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spell pages that each listing page points to, and whether they are stored."""
-    pages = read_table(spark, data_dir, "spell_pages")
-    return follow_links(spells.extract_listing_links(pages), pages)
+    links = spells.extract_listing_links(inputs.for_parsing(spark, data_dir, "spell_pages"))
+    return follow_links(links, read_table(spark, data_dir, "spell_pages"))
 
 
 def spell_page_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
