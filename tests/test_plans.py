@@ -36,8 +36,9 @@ def test_the_index_reads_two_columns(spark, odd, plan_of):
     assert "ReadSchema: struct<name:string,spells:array<string>>" in plan and "partial_collect_list" in plan
 
 
-def test_the_collection_scans_and_parses_pages_once(spark, odd, plan_of):
-    plan = plan_of(spells.build_spells(read_table(spark, odd.folder, "spell_pages")))
+@pytest.mark.parametrize("build", [spells.build_spells, lambda log: spells.mark_listed(spells.extract_site(log))])
+def test_the_collection_scans_and_parses_pages_once(spark, odd, plan_of, build):
+    plan = plan_of(build(read_table(spark, odd.folder, "spell_pages")))
     assert plan.count("FileScan") == plan.count("ArrowEvalPython") == plan.count("ReusedExchange") == 1
     assert not any("html" in line for line in plan.splitlines() if "max_by" in line)
 

@@ -67,8 +67,8 @@ def cyclic_groups(edges: DataFrame) -> DataFrame:
 def closed_groups(edges: DataFrame) -> DataFrame:
     """``id``, ``group`` and ``size`` for the cyclic groups that no edge leaves.
 
-    Call the least vertex that a vertex can reach its root. A closed group's members all have one root, which
-    reaches them all in turn, and none of them links to a vertex with another root.
+    A vertex's root is the least vertex that it can reach. The members of a closed group share one root,
+    which reaches them all in turn, and none of them links to a vertex with another root.
     """
     graph = number_graph(edges)
     # Whatever reaches a dead end is in no closed group. A few steps back from those rule out most of a web graph.
@@ -151,8 +151,9 @@ def _component_labels(edges: Saved, vertices: DataFrame) -> DataFrame:
 def _least_upstream(edges: DataFrame, n_edges: int) -> DataFrame:
     """Give each ``vertex`` as its ``label`` the least among itself and the vertices that can reach it.
 
-    On long paths a vertex also adopts its label's label. As numbers are in random order, a path of n
-    vertices then settles in O(log n) blocks of steps.
+    On long paths a vertex also adopts its label's label. As numbers are in random order, a bare chain or
+    ring of n vertices then settles in O(log n) blocks of steps. A path with many side branches can still
+    need a step per edge.
     """
     vertices = edges.selectExpr("explode(array(src, dst)) AS vertex").distinct()
     with partitioned_links(with_self_links(edges, vertices), n_edges) as links:
