@@ -29,6 +29,11 @@ class Saved:
     n_rows: int
     n_bytes: int
     totals: Mapping[str, Any]
+    folder: str
+
+    def discard(self) -> None:
+        """Remove the table's files once nothing will read them again."""
+        filesystem.remove_own(self.rows.sparkSession, self.folder)
 
     def renamed(self, *names: str) -> Saved:
         """The same table under other column names."""
@@ -67,7 +72,7 @@ def save(rows: DataFrame, **totals: Column) -> Saved:
     measured.write.parquet(folder)
     values = observation.get
     copy = spark.read.schema(rows.schema).parquet(folder)
-    return Saved(copy, values["n_rows"], values["n_bytes"] or 0, {name: values[name] for name in totals})
+    return Saved(copy, values["n_rows"], values["n_bytes"] or 0, {name: values[name] for name in totals}, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
