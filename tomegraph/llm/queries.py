@@ -6,12 +6,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomegraph.llm.decontamination import find_contamination
+from tomegraph.llm.frames import text_bytes
+from tomegraph.llm.license_rules import RULES
+from tomegraph.llm.licenses import scan_licenses
 from tomegraph.llm.near_duplicates import find_near_duplicates
 from tomegraph.llm.packing import best_fit_decreasing, cut_documents
+from tomegraph.llm.quality import apply_quality_rules
 from tomegraph.llm.repeats import remove_repeats
+from tomegraph.llm.sharding import assign_shards
 from tomegraph.llm.tables import is_held_out, read_corpus_table, tokenizer_file, toxicity_model
+from tomegraph.llm.url_filter import UrlRule, filter_urls, link_edges, mirror_edges
 from tomegraph.sources.tables import spread
 
+# License phrases that are reported wherever they stand, even inside a longer statement.
+BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
+
+URL_RULES = (
+    UrlRule("block", "net"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+)
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and where the base phrases stand in it."""
+    base_rules = [number for number, rule in enumerate(RULES) if rule.pattern in BASE_PHRASES]
+    scanned = scan_licenses(_documents(spark, data_dir))
+    base = F.filter("detections", lambda match: match.rule.isin(base_rules))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base.start).cast("long").alias("first_word"),
+        F.array_max(base.start).cast("long").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base.label)), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union(base.label, "licenses")), ",").alias("labels"),
+        "score",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule or else by the trust and distrust that reach its host."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    edges = link_edges(pages).union(mirror_edges(pages))
+    return filter_urls(pages.select("page_id", "url"), edges, URL_RULES).drop("url")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts, whether it is too short or repetitive, and whether it passes all rules."""
+    base_failed = F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")
+    return apply_quality_rules(_documents(spark, data_dir)).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        base_failed.alias("base_failed"),
+        (F.col("kept") & ~base_failed).alias("kept"),
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in one of eight shards of nearly equal size. Equal texts lie side by side."""
+    data = text_bytes("text")
+    digests = (F.length(data).cast("long") + 1).alias("size"), F.crc32(data).alias("text_crc32")
+    records = _documents(spark, data_dir).select("doc_id", *digests, F.xxhash64(data).alias("content"))
+    return assign_shards(records, ["content", "doc_id"], "size", n_shards=8).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word windows of benchmark items, and of which items."""
