@@ -1,12 +1,11 @@
 """A shared session, the sets of tables on which whole queries are checked, and the running of those queries."""
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests import odd_tables
-from tests.support import Tables, write_tables
+from tests.support import Tables, data_folder, write_tables
 from tomegraph import scratch
 from tomegraph.session import HOT_KEY_ROWS, build_session, temporary_settings
 
@@ -47,7 +46,7 @@ def as_on_large_data(spark):
 
 @pytest.fixture(scope="session")
 def delivered(request):
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("scale")))
+    return Tables(data_folder(request.config.getoption("scale")))
 
 
 @pytest.fixture(scope="session")

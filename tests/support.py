@@ -1,6 +1,7 @@
 """Reading test tables, and comparing rows."""
 
 import math
+import os
 from functools import cache
 from pathlib import Path
 
@@ -42,6 +43,13 @@ class Tables:
             return relation.columns, relation.fetchall()
 
 
+def data_folder(scale):
+    """The folder of delivered tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytest.ExitCode.USAGE_ERROR)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def runs(*queries):
     """Name the queries whose ``result`` a test is to be given."""
     return pytest.mark.parametrize("query", queries)
