@@ -20,7 +20,7 @@ def test_every_document_gets_one_slot_in_shards_of_near_equal_size(spark, corpus
         assert sum(row.size for row in own) <= 1.02 * share + largest
 
 
-@pytest.mark.parametrize("samples_per_range", [32, 0.2], ids=["good sample", "overfull ranges"])
+@pytest.mark.parametrize("samples_per_range", [32, 2], ids=["good sample", "overfull ranges"])
 def test_shards_follow_the_keys_and_a_hot_key_is_parted(spark, monkeypatch, samples_per_range):
     records = spark.range(0, 9000, 1, 3).selectExpr(
         "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 50 != 1 THEN concat(char(97 + id % 26), 'é', id % 700) END AS `a.key`",

@@ -26,10 +26,12 @@ _PREFIX_BYTES = (4, 5, 6, 7)
 _ROW_BITS = 20
 _FILTER_SIZE = 2**18
 _LEAST_LIFT = 3.0
+_LEAST_EVIDENCE = 0.3
 _TYPICAL_WORDS = 200
+_GREATEST_DENSITY = 4
 _STEPS = 400
 _LEARNING_RATE = 0.1
-_WEIGHT_DECAY = 1e-5
+_WEIGHT_DECAY = 1e-4
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ def train_toxicity(
     *,
     max_confirmed: int = 10_000,
     max_unlabelled: int = 30_000,
-    max_features: int = 1024,
+    max_features: int = 2048,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
@@ -71,8 +73,8 @@ def train_toxicity(
     and ``max_unlabelled`` of all documents, chosen by the hash of their id. Only their values in at most
     ``max_features`` features leave the executors.
 
-    Rows without an id are not learnt from, and rows that share one count once, with the greatest text. Null
-    and empty texts have no features, long ones count whole, and other columns are ignored. Without confirmed
+    Rows without an id are not learnt from, rows that share one count once, and so do equal texts. Null and
+    empty texts have no features, long ones count whole, and other columns are ignored. Without confirmed
     documents, or with a prior of 0, the model scores everything near 0.
     """
     if not 0 <= prior <= 1:
@@ -86,9 +88,10 @@ def train_toxicity(
 
     toxic_ids = ids.join(confirmed.select(column(id_col).alias("id")).distinct(), "id")
     chosen = sampled(toxic_ids, max_confirmed, True).union(sampled(ids, max_unlabelled, False))
-    merged = texts.join(F.broadcast(chosen), "id").groupBy("id")
+    roles = [F.max(name).alias(name) for name in ("toxic", "unlabelled")]
+    by_id = texts.join(F.broadcast(chosen), "id").groupBy("id").agg(F.max("text").alias("text"), *roles)
     sample = settle(
-        merged.agg(*(F.max(name).alias(name) for name in ("text", "toxic", "unlabelled"))),
+        by_id.groupBy("text").agg(F.min("id").alias("id"), *roles),
         n_toxic=F.count_if("toxic"),
         n_unlabelled=F.count_if("unlabelled"),
     )
@@ -107,21 +110,22 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, te
 
 
 def _telling_features(sample: DataFrame, prior: float, most: int, n_toxic: int, n_unlabelled: int) -> np.ndarray:
-    """The features that are much more frequent in toxic documents than in all, beyond what chance explains."""
+    """The features that are much denser in toxic documents than in all, those with the best evidence first."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in bounded_slices(batch["text"], 2**22)):
-            rows, features, _, _ = _occurrences(part["text"])
-            starts = run_starts(features)
-            roles = {name: np.array(part[name], np.int64)[rows] for name in ("toxic", "unlabelled")}
+            rows, features, densities = _occurrences(part["text"])
+            starts, presence = run_starts(features), np.minimum(2 * densities / _GREATEST_DENSITY, 1)
+            roles = {name: np.array(part[name])[rows] * presence for name in ("toxic", "unlabelled")}
             yield pa.record_batch({"feature": features[starts]} | {k: np.add.reduceat(v, starts) for k, v in roles.items()})
 
-    partial_counts = sample.mapInArrow(count, "feature long, toxic long, unlabelled long")
+    partial_counts = sample.mapInArrow(count, "feature long, toxic double, unlabelled double")
     counts = partial_counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("all"))
     # By Chernoff's bound, chance alone gives a feature this much evidence with probability exp(-evidence) at most.
     in_toxic, in_all = F.col("toxic") / (n_toxic + 0.5), (F.col("all") + 0.5) / (n_unlabelled + 1)
     evidence = n_toxic * (in_toxic * F.log(in_toxic / in_all) + (1 - in_toxic) * F.log((1 - in_toxic) / (1 - in_all)))
-    is_telling = (in_toxic / in_all >= min(_LEAST_LIFT, prior**-0.5)) & (evidence >= math.log(n_unlabelled))
+    is_lifted = in_toxic / in_all >= min(_LEAST_LIFT, prior**-0.5)
+    is_telling = is_lifted & (evidence >= _LEAST_EVIDENCE * math.log(n_unlabelled))
     best = counts.where("toxic > 1").where(is_telling).orderBy(evidence.desc(), "feature").limit(most)
     return np.sort(np.array([row.feature for row in best.collect()], np.int64))
 
@@ -164,19 +168,21 @@ def _fit(design: pa.Table, features: np.ndarray, prior: float) -> ToxicityModel:
 
 
 def _feature_values(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, slot in ``known`` and value of each feature found. A value grows with the feature's density."""
+    """The row, slot in ``known`` and density of each feature found, ordered by row."""
     may_be_known = np.zeros(_FILTER_SIZE, bool)
     may_be_known[known % _FILTER_SIZE] = True
-    rows, features, counts, n_words = _occurrences(texts, may_be_known)
+    rows, features, densities = _occurrences(texts, may_be_known)
     slots = np.searchsorted(known, features)
     found = np.flatnonzero(np.append(known, -1)[slots] == features)
     found = found[np.argsort(rows[found], kind="stable")]
-    density = counts[found] * 2 * _TYPICAL_WORDS / (n_words[rows[found]] + _TYPICAL_WORDS)
-    return rows[found], slots[found], np.sqrt(density)
+    return rows[found], slots[found], densities[found]
 
 
 def _occurrences(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Row, feature and count of each distinct occurrence, ordered by feature; and each row's number of words."""
+    """Row, feature and density of each distinct occurrence, ordered by feature.
+
+    One use in a text of typical length has density 1. So a stray word does not condemn a long text.
+    """
     words = find_words(texts, SPLIT_AT_PUNCTUATION)
     owners, heads = np.repeat(np.arange(len(texts)), words.counts), words.prefixes(8)
     kinds = [(owners, words.hashes())]
@@ -189,7 +195,9 @@ def _occurrences(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.
         chosen = slice(None) if wanted is None else np.flatnonzero(wanted[features & (_FILTER_SIZE - 1)])
         keys.append(features[chosen] << _ROW_BITS | rows[chosen])
     keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-    return keys & (2**_ROW_BITS - 1), keys >> _ROW_BITS, counts, words.counts
+    rows = keys & (2**_ROW_BITS - 1)
+    densities = counts * 2 * _TYPICAL_WORDS / (words.counts[rows] + _TYPICAL_WORDS)
+    return rows, keys >> _ROW_BITS, np.minimum(densities, _GREATEST_DENSITY)
 
 
 def _sigmoid(odds: np.ndarray) -> np.ndarray:
