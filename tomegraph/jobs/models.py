@@ -50,6 +50,6 @@ def suggest_spells(creatures: DataFrame, n: int = 10) -> Outcome:
 def find_archetypes(creatures: DataFrame, docs: DataFrame, output: str, k: int = 8) -> Outcome:
     """Cluster creatures by their schools, and write each cluster's size and mean profile to a new folder."""
     profiles = school_profiles(creatures, readable_documents(docs, "title", "school"))
-    members, clusters = archetypes.cluster_profiles(profiles, k)
+    members, clusters, iterations = archetypes.cluster_profiles(profiles, k)
     write_json_lines(clusters, output)
-    return finished("find_archetypes", members, output=output)
+    return finished("find_archetypes", members, settled_after_iterations=iterations, output=output)

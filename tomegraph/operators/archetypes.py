@@ -6,62 +6,71 @@ import math
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomegraph.operators.skew import skew_join
 from tomegraph.scratch import Saved, checkpoint, save
 
-_MOST_SCHOOLS = 1_000
+_NO_LIMIT = 2**31 - 1
 _PROFILES_PER_PARTITION = 100_000
 
 
 class Archetypes(NamedTuple):
-    """``members``: link, n_spells, cluster, distance. ``clusters``: cluster, size, mean share by school."""
+    """``members``: link, n_spells, cluster, distance. ``clusters``: cluster, size, mean share by school.
+
+    ``iterations`` is how many steps the centres took to stop moving.
+    """
 
     members: DataFrame
     clusters: DataFrame
+    iterations: int
 
 
 def cluster_profiles(profiles: DataFrame, k: int = 8) -> Archetypes:
-    """Cluster creatures by k-means on their ``share`` of each ``school``.
+    """Cluster creatures by k-means on their ``share`` of each ``school``, until the centres have settled.
 
     Many creatures have the same profile, so the distinct profiles are clustered, weighted by their number.
+    Profiles are sparse; only the centres, and the list of schools, have an entry for every school.
     """
-    profiles = save(profiles).rows
-    schools = sorted(row.school for row in profiles.select("school").distinct().take(_MOST_SCHOOLS + 1))
-    if len(schools) > _MOST_SCHOOLS:
-        raise ValueError(f"Profiles over more than {_MOST_SCHOOLS} schools are too wide to cluster.")
-    school_names = F.lit(schools).cast("array<string>")
     by_link = profiles.groupBy("link").agg(
-        F.sum("n_spells").alias("n_spells"), F.expr("map_from_entries(collect_list(struct(school, share))) AS shares")
-    )
-    dense = F.transform(school_names, lambda school: F.coalesce(F.try_element_at("shares", school), F.lit(0.0)))
-    creatures = save(by_link.select("link", "n_spells", dense.alias("profile"))).rows
-
-    assigned = _assign_clusters(save(creatures.groupBy("profile").count()), k)
-    means = _cluster_means(assigned, len(schools))
-    distance = "sqrt(aggregate(zip_with(profile, mean, (x, m) -> (x - m) * (x - m)), 0D, (total, d) -> total + d))"
-    placed = skew_join(assigned, means, "cluster").selectExpr("profile", "cluster", f"{distance} AS distance")
-    return Archetypes(
-        skew_join(creatures, placed, "profile").select("link", "n_spells", "cluster", "distance"),
-        means.rows.select("cluster", "size", F.map_from_arrays(school_names, "mean").alias("mean_profile")),
+        F.sum("n_spells").alias("n_spells"),
+        F.expr("sort_array(collect_list(struct(school, share))) AS profile"),
+        F.expr("sort_array(collect_list(struct(school, n_spells))) AS counts"),
     )
-
-
-def _assign_clusters(weighted: Saved, k: int) -> DataFrame:
+    creatures = save(by_link).rows
+    weighted = save(creatures.groupBy("profile").agg(F.count("*").alias("count"), F.min("counts").alias("counts")))
+    assigned, iterations = _assign_clusters(weighted, k)
+    means = _cluster_means(assigned)
+    squares = "map_values(map_zip_with(mean_profile, map_from_entries(profile), (_, m, x) -> pow(m - nvl(x, 0D), 2)))"
+    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
+    placed = skew_join(assigned, means, "cluster").selectExpr("profile", "cluster", distance)
+    members = skew_join(creatures, placed, "profile").select("link", "n_spells", "cluster", "distance")
+    return Archetypes(members, means.rows, iterations)
+
+
+def _assign_clusters(weighted: Saved, k: int) -> tuple[DataFrame, int]:
     if weighted.n_rows <= 1:
-        return weighted.rows.selectExpr("*", "0 AS cluster")
+        return weighted.rows.selectExpr("profile", "count", "0 AS cluster"), 0
+    schools = sorted(school for (school,) in weighted.rows.select(F.explode("profile.school")).distinct().collect())
     # The seeded start depends on how rows lie in partitions, so that is made a function of the data alone.
     arranged = weighted.rows.repartition(1 + math.ceil(weighted.n_rows / _PROFILES_PER_PARTITION), "profile")
-    points = checkpoint(arranged.sortWithinPartitions("profile")).withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=k, seed=1, initSteps=4, maxIter=50, weightCol="count", predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
-
-
-def _cluster_means(assigned: DataFrame, n_schools: int) -> Saved:
-    """``size`` and ``mean`` profile per cluster. Shares are summed as decimals, which is exact in any order."""
-    shares = (f"double(sum(cast(profile[{i}] AS decimal(16, 15)) * count)) / sum(count)" for i in range(n_schools))
-    mean = F.expr(f"cast(array({', '.join(shares)}) AS array<double>) AS mean")
-    return save(assigned.groupBy("cluster").agg(F.sum("count").alias("size"), mean))
+    mentions = F.expr("flatten(transform(counts, entry -> array_repeat(entry.school, int(entry.n_spells))))")
+    points = checkpoint(arranged.sortWithinPartitions("profile")).withColumn("mentions", mentions)
+    points = CountVectorizerModel.from_vocabulary(schools, "mentions", "vector").transform(points)
+    points = Normalizer(p=1.0, inputCol="vector", outputCol="features").transform(points)
+    model = KMeans(k=k, seed=1, initSteps=4, maxIter=_NO_LIMIT, weightCol="count", predictionCol="cluster").fit(points)
+    return save(model.transform(points).select("profile", "count", "cluster")).rows, model.summary.numIter
+
+
+def _cluster_means(assigned: DataFrame) -> Saved:
+    """``size`` and ``mean_profile`` per cluster. Shares are summed as decimals, which is exact in any order."""
+    totals = assigned.selectExpr("*", "posexplode(profile) AS (place, entry)").groupBy("cluster", "entry.school").agg(
+        F.expr("double(sum(cast(entry.share AS decimal(16, 15)) * count)) AS total"),
+        F.expr("sum(if(place = 0, count, 0)) AS n_first"),
+    )
+    clusters = totals.groupBy("cluster").agg(
+        F.sum("n_first").alias("size"), F.expr("map_from_entries(sort_array(collect_list(struct(school, total)))) AS totals")
+    )
+    return save(clusters.selectExpr("cluster", "size", "transform_values(totals, (_, total) -> total / size) AS mean_profile"))

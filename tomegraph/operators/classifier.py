@@ -58,7 +58,8 @@ def train_school_model(labelled: DataFrame) -> SchoolModel:
 
 def predict_schools(spells: DataFrame, model: SchoolModel) -> DataFrame:
     """Add ``predicted`` to each ``doc_id``: the commonest school, unless the words outweigh it."""
-    evidence = skew_join(description_words(spells.select("doc_id", "description")), model.weights, "word")
+    uses = save(description_words(spells.select("doc_id", "description"))).rows
+    evidence = skew_join(uses, model.weights, "word")
     scores = evidence.groupBy("doc_id", "label").agg(F.expr("sum(weight) + max(prior) AS score"))
     best = scores.where("score > 0").groupBy("doc_id").agg(F.expr("min(struct(-score, label)).label AS predicted"))
     return spells.join(best, "doc_id", "left").withColumn("predicted", F.coalesce("predicted", F.lit(model.commonest)))

@@ -20,21 +20,18 @@ def frequent_pairs(known: Repertoires, min_support: int, tile_side: int = _TILE_
     """Tokens ``a`` < ``b`` that at least ``min_support`` creatures both have, and their number ``n_both``.
 
     Spells with too few holders are dropped first. The rest are paired within tiles of about ``tile_side``
-    squared and counted before the shuffle, so no creature gives one task more than a tile of work.
+    squared and counted before the shuffle, so no creature gives one task more than a tile of work. Equal
+    tiles are paired once, and each pair is formed in one order only.
     """
-    holdings = known.holdings.rows.where(f"n_holders >= {min_support}")
+    holdings, partitions = known.holdings.rows.where(f"n_holders >= {min_support}"), known.pairing_partitions
     if known.largest <= tile_side:
         items = holdings.selectExpr("link", "1 AS n_chunks", "1 AS weight", "token", "0L AS mask")
-        tiles = _diagonal_tiles(_chunks(items, known.pairing_partitions))
+        rows = _pairs_within(_chunks(items, partitions), partitions)
     else:
-        items = _mask_longest(holdings, known.sizes.rows, min_support, tile_side)
-        chunks = _chunks(items, known.pairing_partitions)
-        tiles = _diagonal_tiles(chunks).union(_off_diagonal_tiles(chunks))
-    pairs = (
-        tiles.selectExpr("weight", "explode(firsts) AS x", "seconds")
-        .selectExpr("weight", "x", "explode(seconds) AS y")
-        .where("x.token < y.token")
-        .selectExpr("x.token AS a", "y.token AS b", "weight", "bit_count(x.mask & y.mask) AS n_masked")
+        chunks = save(_chunks(_mask_longest(holdings, known.sizes.rows, min_support, tile_side), partitions)).rows
+        rows = _pairs_within(chunks, partitions).union(_pairs_between(chunks, partitions))
+    pairs = rows.selectExpr("weight", "x", "explode(partners) AS y").selectExpr(
+        "least(x.token, y.token) AS a", "greatest(x.token, y.token) AS b", "weight", "bit_count(x.mask & y.mask) AS n_masked"
     )
     counted = pairs.groupBy("a", "b").agg(F.expr("sum(weight) + max(n_masked) AS n_both"))
     return save(counted.where(f"n_both >= {min_support}"))
@@ -105,33 +102,44 @@ def _mask_longest(holdings: DataFrame, sizes: DataFrame, min_support: int, tile_
 def _chunks(items: DataFrame, partitions: int) -> DataFrame:
     """Each creature's ``items`` dealt out over its ``n_chunks`` rows."""
     dealt = items.selectExpr("*", "pmod(hash(token), n_chunks) AS chunk").repartition(partitions, "link", "chunk")
-    gathered = F.expr("collect_list(struct(token, mask)) AS items")
+    gathered = F.expr("sort_array(collect_list(struct(token, mask))) AS items")
     return dealt.groupBy("link", "chunk", "n_chunks", "weight").agg(gathered)
 
 
-def _diagonal_tiles(chunks: DataFrame) -> DataFrame:
-    return chunks.selectExpr("weight", "items AS firsts", "items AS seconds")
+def _pairs_within(chunks: DataFrame, partitions: int) -> DataFrame:
+    """Each item ``x`` of a chunk with its ``partners``, the items after it."""
+    items = _collapsed(chunks, partitions, "items").selectExpr("*", "posexplode(items) AS (place, x)")
+    return items.selectExpr("weight", "x", "slice(items, place + 2, size(items)) AS partners")
 
 
-def _off_diagonal_tiles(chunks: DataFrame) -> DataFrame:
-    """Every two different chunks of a creature, each tile under a join key of its own."""
-    copies = chunks.selectExpr("*", "explode(array_remove(sequence(0, n_chunks - 1), chunk)) AS other")
-    firsts = copies.selectExpr("link", "chunk AS i", "other AS j", "weight", "items AS firsts")
-    seconds = copies.selectExpr("link", "other AS i", "chunk AS j", "items AS seconds")
-    return firsts.join(seconds.hint("merge"), ["link", "i", "j"]).select("weight", "firsts", "seconds")
+def _pairs_between(chunks: DataFrame, partitions: int) -> DataFrame:
+    """The same for every two chunks of a creature, each tile under a join key of its own."""
+    copies = chunks.where("n_chunks > 1").selectExpr("*", "explode(sequence(0, n_chunks - 1)) AS other")
+    firsts = copies.where("chunk < other").selectExpr("link", "chunk AS i", "other AS j", "weight", "items")
+    seconds = copies.where("other < chunk").selectExpr("link", "other AS i", "chunk AS j", "items AS partners")
+    tiles = firsts.join(seconds.hint("merge"), ["link", "i", "j"])
+    return _collapsed(tiles, partitions, "items", "partners").selectExpr("weight", "explode(items) AS x", "partners")
+
+
+def _collapsed(rows: DataFrame, partitions: int, *keys: str) -> DataFrame:
+    """One row for all that are equal in ``keys``, with their summed ``weight``, dealt evenly over the tasks."""
+    return rows.groupBy(*keys).agg(F.sum("weight").alias("weight")).repartition(partitions, *keys, "weight")
 
 
 def _frequent_triples(known: Repertoires, pairs: Saved, min_support: int) -> Saved:
     """Tokens ``a`` < ``b`` < ``c`` and ``n_creatures``. Only triples of three frequent pairs are ever formed.
 
-    The lists hold frequent spells only, and there are at most (holdings / ``min_support``) of those.
+    The lists hold frequent spells only, and there are at most (holdings / ``min_support``) of those. After
+    each member is chosen, equal rests are collapsed and dealt out anew, so no task works off a whole list.
     """
     partners = save(pairs.rows.groupBy("a").agg(F.collect_list("b").alias("partners")))
     frequent = known.holdings.rows.where(f"n_holders >= {min_support}")
     lists = frequent.groupBy("link").agg(F.expr("sort_array(collect_list(token)) AS rest"))
-    rows = lists.where("size(rest) >= 3").groupBy("rest").count()
+    rows, chosen = lists.withColumn("weight", F.lit(1)), []
     for token in ("a", "b"):
+        rows = _collapsed(rows.where(F.size("rest") >= 3 - len(chosen)), known.pairing_partitions, *chosen, "rest")
         rows = skew_join(rows.withColumn(token, F.explode("rest")), partners.renamed(token, "partners"), token)
-        rows = rows.withColumn("rest", F.array_intersect("partners", "rest")).drop("partners")
-    counted = rows.withColumn("c", F.explode("rest")).groupBy("a", "b", "c").agg(F.sum("count").alias("n_creatures"))
+        rows = rows.withColumn("rest", F.array_intersect("rest", "partners")).drop("partners")
+        chosen.append(token)
+    counted = rows.withColumn("c", F.explode("rest")).groupBy("a", "b", "c").agg(F.sum("weight").alias("n_creatures"))
     return save(counted.where(f"n_creatures >= {min_support}"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomegraph.operators.repertoires import Repertoires
-from tomegraph.operators.skew import skew_join
+from tomegraph.operators.skew import look_up, skew_join
 from tomegraph.scratch import save
 
 _LONGEST_LIST = 20_000
@@ -53,23 +53,25 @@ def _ceiling(factor: Fraction, value: str) -> str:
 def _overlaps_of_lists(holdings: DataFrame, partitions: int, min_shared: int, min_jaccard: Fraction) -> DataFrame:
     """Candidate couples with their sizes and ``n_shared``."""
     contents = F.expr("sort_array(collect_list(token)) AS tokens"), F.expr("count(*) AS size")
-    lists = save(holdings.groupBy("link").agg(*contents).where(f"size >= {min_shared}")).rows
+    saved = save(holdings.groupBy("link").agg(*contents).where(f"size >= {min_shared}"))
 
     def prefixes(side: str, share_in_common: Fraction) -> DataFrame:
         length = f"int(size - greatest({min_shared}, {_ceiling(share_in_common, 'size')}) + 1)"
-        renamed = (f"{name} AS {name}_{side}" for name in ("link", "size", "tokens"))
-        return lists.selectExpr(*renamed, f"posexplode(slice(tokens, 1, {length})) AS (place_{side}, token)")
+        renamed = (f"{name} AS {name}_{side}" for name in ("link", "size"))
+        return saved.rows.selectExpr(*renamed, f"posexplode(slice(tokens, 1, {length})) AS (place_{side}, token)")
 
     share_of_both_sizes = min_jaccard / (1 + min_jaccard)
-    larger = prefixes("a", min_jaccard).repartition(partitions, "link_a")
+    larger = prefixes("a", min_jaccard).repartition(partitions, "link_a", "token")
     meetings = skew_join(larger, prefixes("b", 2 * share_of_both_sizes), "token", rows_per_slice=_CREATURES_PER_SLICE)
     enough_left = f"least(size_a - place_a, size_b - place_b) >= {_ceiling(share_of_both_sizes, 'size_a + size_b')}"
-    # A couple is kept only where it meets in its rarest common spell, which makes a distinct unnecessary.
-    return (
-        meetings.where(f"{_A_IS_LARGER} AND {enough_left}")
-        .selectExpr("*", "explode(array(array_intersect(tokens_a, tokens_b))) AS shared")
-        .where("shared[0] = token")
-        .selectExpr("link_a", "link_b", "size_a", "size_b", "size(shared) AS n_shared")
+    # The lists join only the distinct couples, so a couple moves them once however often it meets.
+    couples = save(meetings.where(f"{_A_IS_LARGER} AND {enough_left}").select("link_a", "link_b").distinct()).rows
+    return look_up(couples, saved, "link_a", "link_b").selectExpr(
+        "link_a",
+        "link_b",
+        "link_a_size AS size_a",
+        "link_b_size AS size_b",
+        "explode(array(size(array_intersect(link_a_tokens, link_b_tokens)))) AS n_shared",
     )
 
 

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tomegraph.operators.cooccurrence import frequent_pairs
 from tomegraph.operators.grouping import top_per_group
 from tomegraph.operators.ordering import number_rows
 from tomegraph.operators.repertoires import Repertoires, distinct_holdings
 from tomegraph.operators.skew import skew_join
-from tomegraph.scratch import save
+from tomegraph.scratch import Saved, save
 
 # Scores are whole multiples of this unit, because a sum of doubles would depend on the partitioning.
 _UNIT = 1e-9
 
 _MIN_SUPPORT = 2
 _SMOOTHING_HOLDERS = 5
+_TELLING_SPELLS = 10
+_RULES_PER_SPELL = 50
 _STRETCH = 10_000
 
 
@@ -37,22 +38,28 @@ def hold_out_spells(creatures: DataFrame, min_spells: int = 4) -> DataFrame:
 def suggest_spells(known: Repertoires, n: int = 10, min_confidence: float = 0.1) -> DataFrame:
     """``link``, ``position`` and ``spell``: the ``n`` best spells that each creature lacks.
 
-    The model is the set of rules "who has this spell also has that one" that hold for two creatures or more
-    and with at least ``min_confidence``. A candidate scores the summed confidence of the rules that point
-    to it. Where they give too few candidates, the most popular spells fill the list.
+    A creature's rarest shared spells tell most about its kind, and place it in that many neighbourhoods.
+    The model is each neighbourhood's commonest spells, counted over its members' whole repertoires, as far
+    as two members and ``min_confidence`` of them have these. A candidate scores the summed confidence of
+    the creature's neighbourhoods. Where they give too few candidates, the most popular spells fill the list.
+    So the work is linear in the holdings, however long the repertoires that creatures share.
     """
     holdings = known.holdings.rows.select("link", "token")
-    votes = skew_join(holdings, _rules(known, min_confidence), "token")
+    shared = known.holdings.rows.where(f"n_holders > {_MIN_SUPPORT}").select("link", "token")
+    memberships = save(top_per_group(shared, ["link"], ["token"], _TELLING_SPELLS).drop("position"))
+    votes = skew_join(memberships.rows, _rules(holdings, memberships, min_confidence), "token")
     by_rules = save(_best_except(votes.selectExpr("link", "candidate AS token", "score"), holdings, n)).rows
     suggested = by_rules.unionByName(_fill_with_popular(known, by_rules, n))
     return skew_join(suggested, known.spells, "token").select("link", "position", "spell")
 
 
-def _rules(known: Repertoires, min_confidence: float) -> DataFrame:
-    both_ways = "stack(2, a, b, b, a) AS (token, candidate)"
-    pairs = frequent_pairs(known, _MIN_SUPPORT).rows.selectExpr(both_ways, "n_both")
-    confidence = f"n_both / (n_holders + {_SMOOTHING_HOLDERS})"
-    confident = skew_join(pairs, known.spells, "token").where(f"{confidence} >= {min_confidence}D")
+def _rules(holdings: DataFrame, memberships: Saved, min_confidence: float) -> DataFrame:
+    together = skew_join(holdings.toDF("link", "candidate"), memberships, "link").where("candidate != token")
+    pairs = save(together.groupBy("token", "candidate").count().where(f"count >= {_MIN_SUPPORT}")).rows
+    n_members = memberships.rows.groupBy("token").agg(F.count("*").alias("n_members"))
+    confidence = f"count / (n_members + {_SMOOTHING_HOLDERS})"
+    commonest = top_per_group(pairs, ["token"], [F.desc("count"), F.desc("candidate")], _RULES_PER_SPELL)
+    confident = commonest.join(n_members, "token").where(f"{confidence} >= {min_confidence}D")
     return confident.selectExpr("token", "candidate", f"bigint({confidence} / {_UNIT}) AS score")
 
 
