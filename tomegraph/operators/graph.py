@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tomegraph.operators.skew import SLICE, HotKeys, look_up
+from tomegraph.operators.skew import SLICE, HotKeys, look_up, skew_join
 from tomegraph.scratch import Saved, save
 from tomegraph.session import hot_key_rows, partitions_for, temporary_settings
 
@@ -50,30 +50,43 @@ class Graph:
 def number_graph(edges: DataFrame, undirected: bool = False, hash_bits: int = 63 - _COLLISION_BITS) -> Graph:
     """Number the vertices of ``edges`` (``src``, ``dst``; repeats allowed), so that loops shuffle no strings.
 
-    A number is the hash of the id, so edges are translated without a join. Ids that share a hash are told
-    apart in the low bits, and only those few are looked up. ``undirected`` adds the reverse of each edge.
+    ``edges`` is read once. A number is the hash of the id, so edges are translated without a join. Ids that
+    share a hash are told apart in the low bits, and only those few are sorted and looked up. ``undirected``
+    adds the reverse of each edge.
     """
 
     def hashed(column: str) -> Column:
         return F.expr(f"shiftleft(shiftrightunsigned(xxhash64({column}), {64 - hash_bits}), {_COLLISION_BITS})")
 
-    ends = edges.selectExpr("posexplode(array(src, dst)) AS (side, id)")
+    pairs = save(edges.select("src", "dst").distinct().withColumns({"a": hashed("src"), "b": hashed("dst")}))
+    ends = pairs.rows.selectExpr("posexplode(array(src, dst)) AS (side, id)")
     roles = ends.groupBy("id").agg(F.expr("min(side) = 0 AS is_source"), F.expr("max(side) = 1 AS is_target"))
-    displacement = F.row_number().over(Window.partitionBy(hashed("id")).orderBy("id")) - 1
-    added = {"vertex": hashed("id") + displacement, "is_sink": F.expr("false" if undirected else "NOT is_source")}
-    vertices = save(roles.withColumns(added), displacement=F.max(F.col("vertex") - hashed("id")))
-    numbers = {end: hashed(end) for end in ("src", "dst")}
-    edges = edges.select("src", "dst")
-    if vertices.totals["displacement"]:
-        if vertices.totals["displacement"] >= 2**_COLLISION_BITS:
-            raise ValueError(f"More than {2**_COLLISION_BITS} vertex ids share one hash.")
-        displaced = save(vertices.rows.where(F.col("vertex") != hashed("id")).select("id", "vertex"))
-        edges = look_up(edges, displaced, "src", "dst")
-        numbers = {end: F.coalesce(f"{end}_vertex", number) for end, number in numbers.items()}
-    numbered = edges.select(numbers["src"].alias("src"), numbers["dst"].alias("dst"))
+    added = {"vertex": hashed("id"), "is_sink": F.expr("false" if undirected else "NOT is_source")}
+    vertices, numbered = save(roles.withColumns(added)), pairs.rows.selectExpr("a AS src", "b AS dst")
+
+    shared = vertices.rows.groupBy("vertex").count().where("count > 1").select("vertex")
+    if n_shared := shared.count():
+        vertices, moved = _told_apart(vertices, shared)
+        renamed = look_up(pairs.rows, moved, "src", "dst")
+        numbered = renamed.selectExpr("nvl(src_moved, a) AS src", "nvl(dst_moved, b) AS dst")
     if undirected:
-        numbered = numbered.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-    return Graph(vertices, save(numbered.distinct()))
+        numbered = numbered.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").distinct()
+    elif not n_shared:
+        return Graph(vertices, replace(pairs, rows=numbered))
+    graph = Graph(vertices, save(numbered))
+    pairs.discard()
+    return graph
+
+
+def _told_apart(vertices: Saved, shared: DataFrame) -> tuple[Saved, Saved]:
+    """The vertices with distinct numbers in place of the ``shared`` ones, and ``id`` and ``moved`` number of those."""
+    displacement = F.row_number().over(Window.partitionBy("vertex").orderBy("id")) - 1
+    colliding = skew_join(vertices.rows, shared, "vertex").withColumn("displacement", displacement)
+    moved = save(colliding.selectExpr("id", "vertex + displacement AS moved", "displacement"), most=F.max("displacement"))
+    if moved.totals["most"] >= 2**_COLLISION_BITS:
+        raise ValueError(f"More than {2**_COLLISION_BITS} vertex ids share one hash.")
+    renumbered = skew_join(vertices.rows, moved, "id", "left").withColumn("vertex", F.coalesce("moved", "vertex"))
+    return save(renumbered.select(vertices.rows.columns)), moved
 
 
 def out_degrees(edges: DataFrame) -> Saved:

@@ -11,7 +11,7 @@ from tomegraph.jobs.corpus import ingest_page_files, snapshot_corpus
 from tomegraph.operators import pagerank, pages
 from tomegraph.operators.graph import number_graph
 from tomegraph.plans import inputs
-from tomegraph.scratch import new_folder, save
+from tomegraph.scratch import new_folder
 from tomegraph.sources.page_files import write_page_files
 from tomegraph.sources.tables import read_table, spread, table_path
 
@@ -40,7 +40,7 @@ def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pages ranked by the links in their own HTML."""
-    graph = number_graph(save(page_links(spark, data_dir).selectExpr("url AS src", "target AS dst")).rows)
+    graph = number_graph(page_links(spark, data_dir).selectExpr("url AS src", "target AS dst"))
     return pagerank.with_out_degree(graph, pagerank.pagerank(graph)).selectExpr("id AS url", "out_degree", "rank")
 
 
