@@ -47,6 +47,17 @@ def test_a_repeated_batch_counts_once(spark, odd, tmp_path, run_with_a_crash, ta
     assert_same_rows(read(spark, str(tmp_path)), odd.sql(statement)[1])
 
 
+def test_a_batch_of_inlinks_opens_only_its_own_days(spark, tmp_path):
+    inbox, path = str(tmp_path / "inbox"), tmp_path / "inlinks"
+    for number in (1, 2):
+        lines = spark.range(0, 2, 1, 1).selectExpr("'a b' AS line", f"TIMESTAMP_NTZ '2025-03-0{number}' AS seen_at")
+        lines.write.mode("append").parquet(inbox)
+        links.maintain_daily_inlinks(spark.readStream.schema(lines.schema).parquet(inbox), str(path)).awaitTermination()
+        # The day's files are spoilt on purpose, so that opening one again would fail.
+        assert [file.write_text("spoilt") for file in path.glob(f"ledger/*/day=2025-03-0{number}/part-*")]
+    assert_same_rows(links.read_daily_inlinks(spark, str(path)).drop("day"), [("b", 2, 1)] * 2)
+
+
 def test_a_repeated_batch_raises_no_second_alert(spark, odd, tmp_path, run_with_a_crash):
     docs, searches = replay_table(spark, odd.folder, "spell_docs"), read_table(spark, odd.folder, "saved_searches")
     run_with_a_crash(lambda: spells.emit_search_alerts(docs, searches, str(tmp_path)))

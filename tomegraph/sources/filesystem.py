@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark names a data file after its task and its place there, inside a folder for its partition value, if any.
+_SPARK_FILE = re.compile(r"(?:=(\d+))?/part-(\d+)-[^/]*[-.]c(\d+)\.[^/]*\Z")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -35,6 +40,13 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in matching]
 
 
+def relative_inputs(scan: DataFrame, folder: str) -> list[str]:
+    """The files that Spark has listed for a scan of ``folder``, relative to that."""
+    system, location = _locate(scan.sparkSession, folder)
+    root = system.makeQualified(location).toUri().getPath().rstrip("/")
+    return [unquote(urlsplit(uri).path)[len(root) + 1 :] for uri in scan.inputFiles()]
+
+
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a folder that this process named and made. Never call it on a path that came from outside."""
     system, location = _locate(spark, folder)
@@ -70,3 +82,48 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents."""
     system, location = _locate(spark, folder)
     system.mkdirs(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def file_name(number: int, suffix: str) -> str:
+    """A name that sorts by ``number`` however many files there are."""
+    return f"part-{number:012d}{suffix}"
+
+
+def number_files(spark: SparkSession, staging: str, suffix: str) -> int:
+    """Give the files that Spark wrote to a folder of ``publishing`` names of one width, and return their number.
+
+    Spark's own counters overflow their widths, after which name order is no longer the order of the rows.
+    Files in folders for a numeric partition column are ordered by that and moved up.
+    """
+    system, folder = _locate(spark, staging)
+    listing, files = system.listFiles(folder, True), []
+    while listing.hasNext():
+        file = listing.next().getPath()
+        if match := _SPARK_FILE.search(file.toString()):
+            files.append(([int(number or 0) for number in match.groups()], file))
+    for number, (_, file) in enumerate(sorted(files, key=lambda entry: entry[0])):
+        if not system.rename(file, folder.suffix(f"/{file_name(number, suffix)}")):
+            raise OSError(f"Could not rename {file.toString()}.")
+    for emptied in list_names(spark, staging, "*=*"):
+        remove_own(spark, f"{staging}/{emptied}")
+    return len(files)

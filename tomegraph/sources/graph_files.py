@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tomegraph.sources.filesystem import publishing
+from tomegraph.sources.filesystem import number_files, publishing
 
 # The frame of a GEXF 1.2 document.
 _HEAD = """<?xml version="1.0" encoding="UTF-8"?>
@@ -23,9 +23,6 @@ _EDGE = '<edge id="%s" source="%s" target="%s"/>'
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"}
 _NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
-# Spark numbers its files with five digits; below that, name order is document order.
-_MOST_FILES_PER_SECTION = 49_000
-
 _OPTIONS = {
     "parquet": {},
     "csv": {
@@ -54,13 +51,14 @@ def write_gexf(vertices: DataFrame, edges: DataFrame, path: str) -> None:
     one_row = spark.range(1, numPartitions=1)
     sections = [
         one_row.select(F.lit(_HEAD)),
-        vertices.select(node).coalesce(_MOST_FILES_PER_SECTION),
+        vertices.select(node),
         one_row.select(F.lit(_MIDDLE)),
-        edges.select(edge).coalesce(_MOST_FILES_PER_SECTION),
+        edges.select(edge),
         one_row.select(F.lit(_TAIL)),
     ]
     with publishing(spark, path) as staging:
         reduce(DataFrame.union, sections).toDF("value").write.text(staging)
+        number_files(spark, staging, ".txt")
 
 
 def write_graph_tables(vertices: DataFrame, edges: DataFrame, path: str, file_format: str = "parquet") -> None:

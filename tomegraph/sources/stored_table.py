@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,10 @@ from tomegraph.sources import filesystem
 
 _FOLDER_NAME = re.compile(r"commits_(\d+)_(\d+)_batch_(-?\d+)")
 _FOLDERS_PER_COMPACTION = 8
+_DESCRIPTION = "_table.json"
+
+# The commits that this process wrote, and so may remove again.
+_own_commits: set[str] = set()
 
 
 class _Folder(NamedTuple):
@@ -36,8 +42,11 @@ class StoredTable:
     An upsert writes only its own batch, so its cost does not grow with the table. Reading folds the
     commits with ``merge``, which reduces rows of ``schema`` to one row per key and must give the same
     answer however the rows are bracketed. Without ``merge`` rows are simply appended. Runs of small
-    commits are compacted as they pile up. Nothing is ever deleted, so readers are not disturbed;
-    ``superseded`` names the folders that a retention job may remove.
+    commits are compacted as they pile up.
+
+    Each commit records its format and schema, and a path that holds another kind of table is refused.
+    Superseded commits are removed if this process wrote them. Those of earlier runs may still have readers,
+    so they stay, and ``superseded`` names them for a retention job.
     """
 
     spark: SparkSession
@@ -45,13 +54,21 @@ class StoredTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     format: str = "parquet"
+    partition_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         """Whether anything has been committed at this path."""
         return bool(self._folders())
 
+    def is_stored(self) -> bool:
+        """Whether the path holds a table of this very format and schema."""
+        folders = self._folders()
+        file = folders and f"{self.path}/{max(folders).name}/{_DESCRIPTION}"
+        is_described = bool(file) and filesystem.exists(self.spark, file)
+        return is_described and filesystem.read_text(self.spark, file) == self._description()
+
     def read(self, only: str | None = None) -> DataFrame:
-        """The table as of now; later commits do not change the returned frame.
+        """The table as of now; the next upsert does not change the returned frame.
 
         ``only`` is a condition that picks committed rows before they are merged.
         """
@@ -71,12 +88,15 @@ class StoredTable:
         """Make ``rows`` the whole table. Until they are all written, readers see the earlier contents."""
         live = self._live()
         self._commit(rows, _Folder(0, live[-1].last + 1, live[-1].batch_id + 1) if live else _Folder(0, 0, 0))
+        self._remove_own_superseded()
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch exactly once: ids must rise, and a batch that is already in is ignored."""
         live = self._live()
         if live and batch_id <= live[-1].batch_id:
             return
+        # What the last upsert compacted has outlived any frame that was taken before that one.
+        self._remove_own_superseded()
         number = live[-1].last + 1 if live else 0
         self._commit(self._merged(rows), _Folder(number, number, batch_id))
         if len(live) + 1 >= _FOLDERS_PER_COMPACTION:
@@ -96,7 +116,17 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, folder: _Folder) -> None:
         with filesystem.publishing(self.spark, f"{self.path}/{folder.name}") as staging:
-            rows.write.format(self.format).save(staging)
+            rows.write.format(self.format).partitionBy(*self.partition_by).save(staging)
+            filesystem.write_text(self.spark, f"{staging}/{_DESCRIPTION}", self._description())
+        _own_commits.add(f"{self.path}/{folder.name}")
+
+    def _description(self) -> str:
+        return json.dumps({"format": self.format, "schema": self.schema, "partition_by": self.partition_by})
+
+    def _remove_own_superseded(self) -> None:
+        for commit in _own_commits.intersection(self.superseded()):
+            filesystem.remove_own(self.spark, commit)
+            _own_commits.discard(commit)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows).select(rows.columns) if self.merge else rows
@@ -106,7 +136,9 @@ class StoredTable:
             fields = T.DataType.fromDDL(self.schema)
             return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
         paths = [f"{self.path}/{folder.name}" for folder in folders]
-        rows = self.spark.read.schema(self.schema).format(self.format).load(paths)
+        reader = self.spark.read.schema(self.schema).format(self.format)
+        # Spark finds partition folders below one root only.
+        rows = reduce(DataFrame.union, map(reader.load, paths)) if self.partition_by else reader.load(paths)
         rows = rows.where(only) if only else rows
         return self._merged(rows) if len(folders) > 1 else rows
 
@@ -116,6 +148,8 @@ class StoredTable:
 
     def _live(self) -> list[_Folder]:
         """The fewest folders that cover every commit, oldest first."""
+        if self.exists() and not self.is_stored():
+            raise ValueError(f"{self.path} holds another kind of table than {self.format} of {self.schema}.")
         live: list[_Folder] = []
         for folder in sorted(self._folders(), key=lambda folder: (folder.first, -folder.last)):
             if not live or folder.first > live[-1].last:

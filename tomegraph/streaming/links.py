@@ -26,21 +26,22 @@ def maintain_daily_inlinks(lines: DataFrame, path: str, interval: str | None = N
     """Count the lines and the distinct sources that each target receives per day.
 
     Each batch is first entered in a ledger that marks the sources not yet seen for their day and target,
-    for which only the batch's days are read. The counts then follow from the ledger, also after a restart.
+    and of which it opens only its own days. The counts then follow from the ledger, also after a restart.
     """
     key = ["day", "target", "src"]
     schema = "day date, target string, src string, n_lines bigint, is_new boolean, batch_id bigint"
-    ledger, counts = StoredTable(lines.sparkSession, f"{path}/ledger", schema), _daily_counts(lines.sparkSession, path)
+    ledger = StoredTable(lines.sparkSession, f"{path}/ledger", schema, partition_by=("day",))
+    counts = _daily_counts(lines.sparkSession, path)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        days = [day for (day,) in batch.selectExpr("date(seen_at)").distinct().collect()]
-        known = ledger.read("is_new").where(F.col("day").isin(days)).select(*key, "is_new")
+        on_own_days = F.col("day").isin([day for (day,) in batch.selectExpr("date(seen_at)").distinct().collect()])
+        known = ledger.read("is_new").where(on_own_days).select(*key, "is_new")
         links = parse_edges(batch).selectExpr("date(seen_at) AS day", "dst AS target", "src").groupBy(key).count()
         entries = links.join(known, key, "left").selectExpr(
             *key, "count AS n_lines", "is_new IS NULL AS is_new", f"{batch_id}L AS batch_id"
         )
-        ledger.upsert(entries.sortWithinPartitions("day"), batch_id)
-        entered = ledger.read(f"batch_id = {batch_id}")
+        ledger.upsert(entries, batch_id)
+        entered = ledger.read(f"batch_id = {batch_id}").where(on_own_days)
         counts.upsert(entered.selectExpr("day", "target", "n_lines", "bigint(is_new) AS n_sources"), batch_id)
 
     return start_merging(lines.select("line", "seen_at"), path, merge_batch, interval)
