@@ -129,8 +129,8 @@ def _elements_by_tag(html: str) -> dict[str, list[_Element]]:
     return found
 
 
-def _with_class(found: dict[str, list[_Element]], name: str) -> set[_Element]:
-    return {element for element in found["*"] if name in element.start_tag and name in element.css_class.split()}
+def _with_class(found: dict[str, list[_Element]], names: Collection[str]) -> set[_Element]:
+    return {one for name in names for one in found["*"] if name in one.start_tag and name in one.css_class.split()}
 
 
 def _descendants(found: dict[str, list[_Element]], containers: set[_Element]) -> set[_Element]:
@@ -161,8 +161,8 @@ def _select(html: Column | str, result_type: pa.DataType, pick: Callable[[str, d
     return F.arrow_udf(select_from_pages, from_arrow_type(result_type))(html)
 
 
-def listed_anchor_tags(html: Column | str, container: str) -> Column:
-    """The start tag of the first anchor in each element matching ``.container ul > li``."""
+def listed_anchor_tags(html: Column | str, containers: Collection[str]) -> Column:
+    """The start tag of the first anchor in each element matching ``.container ul > li``, for any of these classes."""
 
     def pick(page: str, found: dict) -> list[str]:
         first_anchor: dict[_Element, str] = {}
@@ -170,14 +170,14 @@ def listed_anchor_tags(html: Column | str, container: str) -> Column:
             holder = anchor.parent
             while holder and holder not in first_anchor:
                 first_anchor[holder], holder = anchor.start_tag, holder.parent
-        lists = _descendants(found, _with_class(found, container)).intersection(found["ul"])
+        lists = _descendants(found, _with_class(found, containers)).intersection(found["ul"])
         return [first_anchor[item] for item in found["li"] if item.parent in lists and item in first_anchor]
 
     return _select(html, _TEXTS, pick)
 
 
-def content_blocks(html: Column | str, content: str) -> Column:
-    """Inner HTML of the first ``h1`` (``title``) and of the paragraphs under class ``content``.
+def content_blocks(html: Column | str, content: Collection[str]) -> Column:
+    """Inner HTML of the first ``h1`` (``title``) and of the paragraphs under any class in ``content``.
 
     ``direct`` matches ``.content > p``, ``nested`` matches ``.content div:first-child > div > p`` and
     ``wrapped`` matches ``.content > div > p``.
@@ -209,12 +209,18 @@ def article_text(html: Column | str, container_tag: str) -> Column:
     return _select(html, pa.struct({"title": _TEXT, "paragraphs": _TEXTS}), pick)
 
 
-def bestiary_parts(html: Column | str, hub_label: str, child_class: str, title_class: str, level_class: str) -> Column:
+def bestiary_parts(
+    html: Column | str,
+    hub_texts: Collection[str],
+    child_classes: Collection[str],
+    title_classes: Collection[str],
+    level_classes: Collection[str],
+) -> Column:
     """What tells a hub from a creature page, and the texts that may name the creature.
 
-    ``is_hub`` says that a ``b`` directly holds ``hub_label``; ``child_tags`` are then the anchors directly
-    inside an ``li`` of ``child_class``. ``title_text`` is the first text directly inside a ``p`` of
-    ``title_class``, ``level_text`` the first beside a ``span`` of ``level_class``. Classes compare whole.
+    ``is_hub`` says that a ``b`` directly holds a hub text; ``child_tags`` are then the anchors directly
+    inside an ``li`` of a child class. ``title_text`` is the first text directly inside a ``p`` of a title
+    class, ``level_text`` the first beside a ``span`` of a level class. Classes compare whole.
     """
 
     def pick(page: str, found: dict) -> tuple:
@@ -222,13 +228,13 @@ def bestiary_parts(html: Column | str, hub_label: str, child_class: str, title_c
             span = min((element.texts[0] for element in elements if element.texts), default=None)
             return span and _decode(page[slice(*span)])
 
-        is_hub = any(_decode(page[start:end]) == hub_label for b in found["b"] for start, end in b.texts)
-        items = {item for item in found["li"] if is_hub and item.css_class == child_class}
+        is_hub = any(_decode(page[start:end]) in hub_texts for b in found["b"] for start, end in b.texts)
+        items = {item for item in found["li"] if is_hub and item.css_class in child_classes}
         return (
             is_hub,
             [anchor.start_tag for anchor in found["a"] if anchor.parent in items],
-            first_text(p for p in found["p"] if p.css_class == title_class),
-            first_text(span.parent for span in found["span"] if span.css_class == level_class),
+            first_text(p for p in found["p"] if p.css_class in title_classes),
+            first_text(span.parent for span in found["span"] if span.css_class in level_classes),
         )
 
     fields = {"is_hub": pa.bool_(), "child_tags": _TEXTS, "title_text": _TEXT, "level_text": _TEXT}

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from tomegraph.functions.columns import let, or_empty
 from tomegraph.functions.text import WHITE_SPACE, strip
-
-DESCRIPTION_MARKER = "DESCRIPTION"
+from tomegraph.site_rules import STOCK_RULES
 
 _HEADER_PARAGRAPH, _CASTING_PARAGRAPH, _EFFECT_PARAGRAPH = 0, 2, 4
 
@@ -107,12 +106,12 @@ def effects(paragraphs: Column) -> Column:
     return or_empty(F.transform(F.split(F.get(paragraphs, _EFFECT_PARAGRAPH), "<br>|;"), read))
 
 
-def marker_position(paragraphs: Column, marker: str = DESCRIPTION_MARKER) -> Column:
+def marker_position(paragraphs: Column, marker: str = STOCK_RULES.description_marker) -> Column:
     """Which paragraph first contains ``marker``, counted from 1; 0 if none does."""
     return F.array_position(F.transform(paragraphs, lambda paragraph: paragraph.contains(marker)), True)
 
 
-def description(paragraphs: Column, marker: str = DESCRIPTION_MARKER) -> Column:
+def description(paragraphs: Column, marker: str = STOCK_RULES.description_marker) -> Column:
     """The paragraphs after the first one that contains ``marker``; none if there is no such paragraph."""
 
     def after(position: Column) -> Column:

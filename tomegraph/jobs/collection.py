@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tomegraph.jobs.outcome import Outcome, finished
 from tomegraph.operators import spells
 from tomegraph.operators.grouping import newest
 from tomegraph.scratch import save
+from tomegraph.site_rules import STOCK_RULES, SiteRules
 from tomegraph.sources.documents import (
     SPELL_FIELDS,
     SPELL_SCHEMA,
@@ -26,55 +28,84 @@ _QUARANTINE_SCHEMA = "doc_id bigint, doc string"
 
 
 def collection_table(spark: SparkSession, path: str) -> StoredTable:
-    """What was read from each url's page. The collection proper is the rows where ``is_listed`` holds.
-
-    The other rows are kept for refreshes, since a listing may take up a page that is not fetched again.
-    """
-    page = "url string, fetched_at timestamp_ntz, fetch_id bigint, targets array<string>"
-    schema = f"{page}, {SPELL_SCHEMA}, is_listed boolean, revision bigint"
+    """The record of each listed page. A refresh takes one out by a later ``revision`` that ``is_deleted``."""
+    schema = f"url string, {SPELL_SCHEMA}, revision bigint, is_deleted boolean"
     return StoredTable(spark, path, schema, partial(newest, keys=["url"], order=["revision"]))
 
 
+def site_table(spark: SparkSession, path: str) -> StoredTable:
+    """What was read from every page, listed or not, since a listing may take up one that is not fetched again."""
+    schema = f"url string, fetched_at timestamp_ntz, fetch_id bigint, targets array<string>, {SPELL_SCHEMA}"
+    return StoredTable(spark, path, schema, partial(newest, keys=["url"], order=["fetched_at", "fetch_id"]))
+
+
 def read_collection(spark: SparkSession, path: str) -> DataFrame:
     """The records of a stored collection."""
-    return collection_table(spark, path).read().where("is_listed").select("url", *SPELL_FIELDS)
+    return collection_table(spark, path).read().where("NOT is_deleted").select("url", *SPELL_FIELDS)
+
 
+def load_collection(
+    spark: SparkSession, pages: str, collection: str, state: str | None = None, rules: SiteRules = STOCK_RULES
+) -> Outcome:
+    """Extract every listed spell page and replace the stored collection by the result.
 
-def load_collection(spark: SparkSession, pages: str, collection: str) -> Outcome:
-    """Extract every listed spell page and replace the stored collection by the result."""
-    replace_collection(scan_pages(spark, pages), collection)
-    return finished("load_collection", read_collection(spark, collection), collection=collection)
+    Name a ``state`` folder if the collection is to be refreshed later.
+    """
+    replace_collection(scan_pages(spark, pages), collection, state, rules)
+    superseded = collection_table(spark, collection).superseded()
+    return finished("load_collection", read_collection(spark, collection), collection=collection, superseded=superseded)
 
 
-def replace_collection(pages: DataFrame, collection: str) -> None:
+def replace_collection(
+    pages: DataFrame, collection: str, state: str | None = None, rules: SiteRules = STOCK_RULES
+) -> None:
     """Make the spells of ``pages`` the whole stored collection, in one commit."""
-    table = collection_table(pages.sparkSession, collection)
-    site = spells.mark_listed(spells.extract_site(pages))
-    table.replace(site.selectExpr("*", f"{table.next_batch_id()}L AS revision"))
+    table, site = collection_table(pages.sparkSession, collection), spells.extract_site(pages, rules)
+    revision = table.next_batch_id()
+    if state:
+        kept = site_table(pages.sparkSession, state)
+        kept.replace(site)
+        site = kept.read()
+    table.replace(spells.listed_records(site).selectExpr("*", f"{revision}L AS revision", "false AS is_deleted"))
 
 
-def refresh_collection(fetches: DataFrame, collection: str) -> Outcome:
+def refresh_collection(fetches: DataFrame, collection: str, state: str, rules: SiteRules = STOCK_RULES) -> Outcome:
     """Apply new fetches to a stored collection. The rows give the ``change`` of every record.
 
-    Inserts, updates and deletes go in as one commit that holds only the rows that differ. So a stop loses
-    nothing, and applying the same fetches again changes nothing.
+    Only the new fetches are parsed, and merged into ``state``. Whatever the collection then lacks goes in as
+    one commit of inserts, updates and deletes. So a stop loses nothing, and the same fetches again change nothing.
     """
-    table = collection_table(fetches.sparkSession, collection)
-    stored, revision = table.read(), table.next_batch_id()
-    site = spells.apply_fetches(stored, fetches).selectExpr("*", f"{revision}L AS revision")
-    title = F.expr("if(change = 'deleted', old_title, title) AS title")
+    spark = fetches.sparkSession
+    table, site = collection_table(spark, collection), site_table(spark, state)
+    if table.exists() and not site.exists():
+        raise ValueError(f"{collection} was not loaded with the state folder {state}, and cannot be refreshed from it.")
+    site.upsert(spells.extract_site(fetches, rules), site.next_batch_id())
     compared = save(
-        site.select("url", "change", title, F.when(F.col("is_different"), F.struct(*stored.columns)).alias("row")),
+        spells.compare_records(read_collection(spark, collection), spells.listed_records(site.read())),
         **{f"n_{change}": F.expr(f"count_if(change = '{change}')") for change in ("inserted", "updated", "deleted")},
     )
-    table.upsert(compared.rows.where("row IS NOT NULL").select("row.*"), revision)
-    return finished("refresh_collection", compared.rows.where("change IS NOT NULL").drop("row"), **compared.totals)
+    revision, changes = table.next_batch_id(), compared.rows.where("change != 'unchanged'")
+    marks = f"{revision}L AS revision", "change = 'deleted' AS is_deleted"
+    table.upsert(changes.selectExpr("url", "record.*", *marks), revision)
+    return finished("refresh_collection", compared.rows.select("url", "change", "record.title"), **compared.totals)
 
 
-def load_typed_documents(spark: SparkSession, documents: str, table: str, quarantine: str) -> Outcome:
+def typed_table(spark: SparkSession, path: str) -> StoredTable:
+    """Documents as typed rows."""
+    return StoredTable(spark, path, f"doc_id bigint, {SPELL_SCHEMA}")
+
+
+def documents_table(spark: SparkSession, path: str) -> StoredTable:
+    """The records of listed pages as JSON documents, each with its ``url``."""
+    return StoredTable(spark, path, "doc string", format="text")
+
+
+def load_typed_documents(
+    spark: SparkSession, documents: str, table: str, quarantine: str, layout: str | None = None
+) -> Outcome:
     """Replace a typed table by the readable JSON documents, and a quarantine by the others."""
-    docs = scan_documents(spark, documents).select("doc_id", "doc")
-    typed, rejects = StoredTable(spark, table, f"doc_id bigint, {SPELL_SCHEMA}"), quarantine_table(spark, quarantine)
+    docs = scan_documents(spark, documents, layout).select("doc_id", "doc")
+    typed, rejects = typed_table(spark, table), quarantine_table(spark, quarantine)
     # Skimming the JSON once more is far cheaper than keeping a second copy of the typed rows.
     rejects.replace(unreadable_documents(docs))
     typed.replace(readable_documents(docs))
@@ -102,25 +133,30 @@ def titles_table(spark: SparkSession, path: str) -> StoredTable:
 def upsert_documents(docs: DataFrame, table: str, quarantine: str, batches: int = 3) -> Outcome:
     """Merge documents by title, in ``batches`` ranges of ``doc_id``; those without a title are quarantined.
 
-    Each table records the ``doc_id`` up to which it is complete and takes only what lies beyond. So a
-    restart may cut its batches anywhere, and later calls must bring higher ids.
+    A batch is first entered in a ledger below ``table``, less the ids that are in it already, and both tables
+    follow from the ledger. So every id is merged once, in whatever order ids arrive and wherever a restart cuts.
     """
     spark = docs.sparkSession
     titles, rejects = titles_table(spark, table), quarantine_table(spark, quarantine)
+    schema = "title string, stored_at timestamp_ntz, doc_id bigint, school string, doc string, batch_id bigint"
+    ledger = StoredTable(spark, f"{table}/ledger", schema)
+
+    def apply_last_batch() -> None:
+        if (batch_id := ledger.last_batch_id()) is not None:
+            entered = ledger.read(f"batch_id = {batch_id}").drop("batch_id")
+            rejects.upsert(entered.where("nvl(title, '') = ''").select("doc_id", "doc"), batch_id)
+            titles.upsert(entered.where("title != ''").selectExpr("*", "1L AS n_versions"), batch_id)
+
+    apply_last_batch()
     lowest, highest = docs.selectExpr("min(doc_id)", "max(doc_id)").first()
     cuts = [] if lowest is None else [lowest - 1 + (highest - lowest + 1) * n // batches for n in range(batches + 1)]
-    for after, through in zip(cuts, cuts[1:]):
-        batch = docs.where(f"doc_id > {after} AND doc_id <= {through}")
-        parsed = parse_documents(batch, "title", "school").persist()
-        rejected = parsed.where("nvl(title, '') = ''").select("doc_id", "doc")
-        accepted = parsed.where("title != ''").selectExpr(
-            "title", "stored_at", "doc_id", "school.value AS school", "doc", "1L AS n_versions"
+    for after, through in pairwise(cuts):
+        in_range, batch_id = f"doc_id > {after} AND doc_id <= {through}", ledger.next_batch_id()
+        unseen = docs.where(in_range).join(ledger.read(in_range).select("doc_id"), "doc_id", "left_anti")
+        entries = parse_documents(unseen, "title", "school").selectExpr(
+            "title", "stored_at", "doc_id", "school.value AS school", "doc", f"{batch_id}L AS batch_id"
         )
-        try:
-            for target, rows in ((rejects, rejected), (titles, accepted)):
-                done = target.last_batch_id()
-                target.upsert(rows if done is None else rows.where(f"doc_id > {done}"), through)
-        finally:
-            parsed.unpersist()
+        ledger.upsert(entries, batch_id)
+        apply_last_batch()
     merged = titles.read().select("title", "doc_id", "school", "n_versions")
-    return finished("upsert_documents", merged, complete_through=titles.last_batch_id())
+    return finished("upsert_documents", merged, last_batch_id=ledger.last_batch_id())

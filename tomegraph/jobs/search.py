@@ -7,24 +7,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tomegraph.jobs.collection import collection_table, read_collection
+from tomegraph.jobs.collection import collection_table, documents_table, read_collection, titles_table, typed_table
 from tomegraph.jobs.corpus import scan_pages
 from tomegraph.jobs.outcome import Outcome, finished
 from tomegraph.operators import search
 from tomegraph.operators.spells import build_spells
 from tomegraph.scratch import Saved, save
+from tomegraph.site_rules import STOCK_RULES, SiteRules
 from tomegraph.sources.documents import readable_documents, scan_documents, to_documents
-from tomegraph.sources.filesystem import publishing
-from tomegraph.sources.stored_table import StoredTable
+from tomegraph.sources.filesystem import number_files, publishing
 from tomegraph.sources.tables import SCHEMAS
 
 
 def scan_spells(spark: SparkSession, path: str) -> DataFrame:
-    """The searchable fields of JSON documents, or of a stored collection, whose ``doc_id`` is the url."""
+    """``doc_id`` and the searchable fields of JSON documents, or of any table of spells that the jobs store.
+
+    Records that were extracted from pages have their url as ``doc_id``. Any other stored table is refused.
+    """
+    fields = search.SEARCH_FIELDS
+    if (typed := typed_table(spark, path)).is_stored():
+        return typed.read().select("doc_id", *fields)
+    if (documents := documents_table(spark, path)).is_stored():
+        return readable_documents(documents.read(), "url", *fields).withColumnRenamed("url", "doc_id")
+    if (titles := titles_table(spark, path)).is_stored():
+        return readable_documents(titles.read().select("doc_id", "doc"), *fields)
     if collection_table(spark, path).exists():
-        return read_collection(spark, path).selectExpr("url AS doc_id", *search.SEARCH_FIELDS)
-    docs = scan_documents(spark, path, in_file_order=False)
-    return readable_documents(docs.select("doc_id", "doc"), *search.SEARCH_FIELDS)
+        return read_collection(spark, path).selectExpr("url AS doc_id", *fields)
+    return readable_documents(scan_documents(spark, path, in_file_order=False).select("doc_id", "doc"), *fields)
+
+
+def write_titles(matches: Saved, path: str, titles_per_piece: int = search.TITLES_PER_PIECE) -> None:
+    """Write files to a new folder that, concatenated in name order, are one line of all joined titles."""
+    spark, last = matches.rows.sparkSession, (matches.n_rows - 1) // titles_per_piece
+    pieces = search.join_titles(matches, titles_per_piece)
+    with publishing(spark, path) as staging:
+        if last > 0:
+            pieces.where(f"piece < {last}").write.partitionBy("piece").text(staging, lineSep=search.TITLE_SEPARATOR)
+        pieces.where(f"piece = {last}").write.partitionBy("piece").mode("append").text(staging)
+        number_files(spark, staging, ".txt")
 
 
 def search_documents(
@@ -37,8 +57,7 @@ def search_documents(
 ) -> Outcome:
     """Find spells of some classes with a single component, and write their joined titles to a new folder."""
     matches = _saved(search.search_documents(scan_spells(spark, collection), classes, max_level, component))
-    with publishing(spark, output) as staging:
-        search.join_titles(matches).write.text(staging)
+    write_titles(matches, output)
     return finished("search_documents", matches.rows, n_matches=matches.n_rows, output=output)
 
 
@@ -76,10 +95,10 @@ def run_saved_searches(spark: SparkSession, collection: str, searches: str, outp
     return finished("run_saved_searches", search.summarise_matches(wanted, written), output=output)
 
 
-def pages_to_search(spark: SparkSession, pages: str, documents: str) -> Outcome:
+def pages_to_search(spark: SparkSession, pages: str, documents: str, rules: SiteRules = STOCK_RULES) -> Outcome:
     """Extract the spells, store them as JSON documents, and run the three stock searches on what is stored."""
-    stored = StoredTable(spark, documents, "doc string", format="text")
-    stored.replace(to_documents(build_spells(scan_pages(spark, pages))))
+    stored = documents_table(spark, documents)
+    stored.replace(to_documents(build_spells(scan_pages(spark, pages), rules)))
     flagged = search.with_search_flags(readable_documents(stored.read(), "url", *search.SEARCH_FIELDS))
     found = save(
         flagged.select("url", "title", *search.SEARCH_FLAGS).where(" OR ".join(search.SEARCH_FLAGS)),

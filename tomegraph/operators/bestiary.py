@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,85 +15,80 @@ from tomegraph.operators import connectivity
 from tomegraph.operators.pages import current, page_hrefs
 from tomegraph.operators.skew import skew_join
 from tomegraph.scratch import Saved, save
-
-# How the bestiary sites name and mark up their pages.
-SECTION = "/monster-listings/"
-SEED_PATTERN = "monster-listings/[a-z]+/[a-z]"
-SEED_EXCLUSION = "templates/"
-HUB_LABEL = "Subpages"
-CHILD_CLASS = "page new parent"
-TITLE_CLASS = "title"
-LEVEL_CLASS = "level"
-SPELL_CLASS = "spell"
+from tomegraph.site_rules import STOCK_RULES, SiteRules
 
 
-def seed_verdict(href: Column, include: str = SEED_PATTERN, exclude: str = SEED_EXCLUSION) -> Column:
+def seed_verdict(href: Column, rules: SiteRules = STOCK_RULES) -> Column:
     """``'seed'`` for a link that starts the crawl, else why not: ``'no_match'`` or ``'template'``."""
-    return F.when(~href.rlike(include), "no_match").when(href.contains(exclude), "template").otherwise("seed")
+    is_excluded = _contains_any(href, rules.seed_exclusions)
+    return F.when(~href.rlike(rules.seed_pattern), "no_match").when(is_excluded, "template").otherwise("seed")
 
 
-def audit_seeds(pages: DataFrame) -> DataFrame:
+def audit_seeds(pages: DataFrame, rules: SiteRules = STOCK_RULES) -> DataFrame:
     """Each distinct href of each index page, with its verdict and number of anchors."""
-    index_pages = page_hrefs(pages.where(_is_index()))
+    index_pages = page_hrefs(pages.where(F.col("url").endswith(rules.index_ending)))
     counted = index_pages.selectExpr("url AS index_url", "explode(hrefs) AS href").groupBy("index_url", "href").count()
     return counted.select(
-        "index_url", "href", seed_verdict(F.col("href")).alias("verdict"), F.col("count").alias("n_anchors")
+        "index_url", "href", seed_verdict(F.col("href"), rules).alias("verdict"), F.col("count").alias("n_anchors")
     )
 
 
-def classify_hub_pages(pages: DataFrame) -> DataFrame:
+def classify_hub_pages(pages: DataFrame, rules: SiteRules = STOCK_RULES) -> DataFrame:
     """``url``, ``is_hub`` and ``children`` of every page. Only hubs have children."""
-    return current(_with_hub_fields(_with_parts(pages, _html_if_maybe_hub())), "is_hub", "children")
+    return current(_with_hub_fields(_with_parts(pages, rules, _html_if_maybe_hub(rules))), "is_hub", "children")
 
 
-def extract_names(pages: DataFrame) -> DataFrame:
+def extract_names(pages: DataFrame, rules: SiteRules = STOCK_RULES) -> DataFrame:
     """``url``, ``name`` and its ``origin``: the title paragraph, the text beside the level, or the url."""
-    return current(_with_name(_with_parts(pages)), "name", "origin")
+    return current(_with_name(_with_parts(pages, rules)), "name", "origin")
 
 
-def extract_spell_references(pages: DataFrame, css_class: str = SPELL_CLASS) -> DataFrame:
-    """``url``, ``position``, ``href`` and ``spell`` for each anchor whose whole class is ``css_class``."""
-    anchors = current(pages.withColumn("hrefs", _hrefs_of_class(css_class)), "hrefs")
+def extract_spell_references(pages: DataFrame, rules: SiteRules = STOCK_RULES) -> DataFrame:
+    """``url``, ``position``, ``href`` and ``spell`` for each anchor of a spell class."""
+    anchors = current(pages.withColumn("hrefs", _spell_hrefs(rules)), "hrefs")
     references = anchors.selectExpr("url", "posexplode(hrefs) AS (position, href)")
     return references.withColumn("spell", text.slug_title("href"))
 
 
-def with_creature_fields(pages: DataFrame) -> DataFrame:
-    """Add ``is_hub``, ``children``, ``name``, ``origin`` and ``spells`` to each row."""
-    spells = F.transform(_hrefs_of_class(SPELL_CLASS), lambda href: text.slug_title(href))
-    return _with_name(_with_hub_fields(_with_parts(pages))).withColumn("spells", spells)
+def with_creature_fields(pages: DataFrame, rules: SiteRules = STOCK_RULES) -> DataFrame:
+    """Add ``is_hub``, ``children``, ``name``, ``origin``, ``spell_hrefs`` and ``spells`` to each row."""
+    named = _with_name(_with_hub_fields(_with_parts(pages, rules))).withColumn("spell_hrefs", _spell_hrefs(rules))
+    return named.withColumn("spells", F.transform("spell_hrefs", lambda href: text.slug_title(href)))
 
 
-def with_discoveries(pages: DataFrame) -> DataFrame:
+def with_discoveries(pages: DataFrame, rules: SiteRules = STOCK_RULES) -> DataFrame:
     """Add ``discoveries``: the urls that a crawler would queue from the page, as seeds or as children."""
-    seeds = F.filter(or_empty("index_links"), lambda href: seed_verdict(href) == "seed")
-    return _with_navigation(pages).withColumn("discoveries", F.array_union("children", seeds))
+    seeds = F.filter(or_empty("index_links"), lambda href: seed_verdict(href, rules) == "seed")
+    return _with_navigation(pages, rules).withColumn("discoveries", F.array_union("children", seeds))
 
 
-def is_below_index(url: Column) -> Column:
+def is_below_index(url: Column, rules: SiteRules = STOCK_RULES) -> Column:
     """Whether a url lies in a bestiary without being its index page."""
-    return url.contains(SECTION) & ~url.endswith(SECTION)
+    return url.contains(rules.index_ending) & ~url.endswith(rules.index_ending)
 
 
-def crawl_frontier(pages: DataFrame, max_depth: int | None = None) -> DataFrame:
+def crawl_frontier(pages: DataFrame, max_depth: int | None = None, rules: SiteRules = STOCK_RULES) -> DataFrame:
     """Every ``url`` that the crawl reaches, its least ``depth``, and its ``kind``: hub, creature or missing."""
-    site, reached = _crawl(_with_navigation(pages), max_depth=max_depth)
+    site, reached = _crawl(_with_navigation(pages, rules), rules, max_depth=max_depth)
     kind = "CASE WHEN is_hub THEN 'hub' WHEN NOT is_hub THEN 'creature' ELSE 'missing' END AS kind"
     return reached.join(site, "url", "left").selectExpr("url", "depth", kind)
 
 
-def build_creatures(pages: DataFrame) -> DataFrame:
-    """``name``, ``spells`` and ``link`` of each creature page that the crawl reaches.
+def build_creatures(pages: DataFrame, rules: SiteRules = STOCK_RULES, with_hrefs: bool = False) -> DataFrame:
+    """``name``, ``spells`` and ``link`` of each creature page that the crawl reaches; ``spell_hrefs`` too if asked.
 
-    Pages are parsed once; the walk itself only handles links.
+    Parsing costs far more than moving a page, so superseded fetches are dropped first. The others are parsed
+    once; the walk itself only handles links.
     """
-    site, reached = _crawl(_with_index_links(with_creature_fields(pages)), "name", "spells")
-    return site.where("NOT is_hub").join(reached, "url").selectExpr("name", "spells", "url AS link")
+    fields = ["name", "spells", *["spell_hrefs"] * with_hrefs]
+    described = _with_index_links(with_creature_fields(current(pages, "html"), rules), rules)
+    site, reached = _crawl(described, rules, *fields)
+    return site.where("NOT is_hub").join(reached, "url").selectExpr(*fields, "url AS link")
 
 
-def unreached_pages(pages: DataFrame) -> DataFrame:
+def unreached_pages(pages: DataFrame, rules: SiteRules = STOCK_RULES) -> DataFrame:
     """Stored bestiary pages that the crawl misses, with the reason: filtered, behind_hub or unlinked."""
-    site, reached = _crawl(_with_navigation(pages))
+    site, reached = _crawl(_with_navigation(pages, rules), rules)
     from_index = site.selectExpr("explode(index_links) AS url", "true AS on_index")
     from_hubs = site.selectExpr("explode(children) AS url", "false AS on_index")
     mentions = from_index.union(from_hubs).groupBy("url").agg(F.bool_or("on_index").alias("on_index"))
@@ -98,29 +97,31 @@ def unreached_pages(pages: DataFrame) -> DataFrame:
     return missed.join(mentions, "url", "left").selectExpr("url", "is_hub", reason)
 
 
-def hub_cycles(pages: DataFrame) -> DataFrame:
+def hub_cycles(pages: DataFrame, rules: SiteRules = STOCK_RULES) -> DataFrame:
     """The hubs that lead back to themselves, grouped with the hubs that they share a cycle with."""
-    hubs = save(classify_hub_pages(pages).where("is_hub")).rows
+    hubs = save(classify_hub_pages(pages, rules).where("is_hub")).rows
     return connectivity.cyclic_groups(_links_between(hubs).rows).toDF("url", "group_id", "group_size")
 
 
-def _crawl(described: DataFrame, *keep: str, max_depth: int | None = None) -> tuple[DataFrame, DataFrame]:
+def _crawl(
+    described: DataFrame, rules: SiteRules, *keep: str, max_depth: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The current pages with their links and the ``keep`` columns, and the ``url`` and ``depth`` reached.
 
     The walk runs over the links between hubs. The far more numerous other children are added in one step.
     """
     site = save(current(described, "is_hub", "children", "index_links", *keep)).rows
     hubs = site.where("is_hub").select("url", "children")
-    seeds = site.selectExpr("explode(index_links) AS vertex").where(seed_verdict(F.col("vertex")) == "seed")
+    seeds = site.selectExpr("explode(index_links) AS vertex").where(seed_verdict(F.col("vertex"), rules) == "seed")
     links = _links_between(hubs)
-    walked = connectivity.breadth_first(links.rows, links.n_rows, seeds, max_depth).toDF("url", "depth")
+    walked = connectivity.breadth_first(links.rows, seeds, max_depth).toDF("url", "depth")
     children = hubs.join(walked, "url").selectExpr("explode(children)", "depth + 1")
     reached = walked.union(children).groupBy("url").agg(F.min("depth").alias("depth"))
     return site, reached if max_depth is None else reached.where(f"depth <= {max_depth}")
 
 
-def _with_navigation(pages: DataFrame) -> DataFrame:
-    return _with_index_links(_with_hub_fields(_with_parts(pages, _html_if_maybe_hub())))
+def _with_navigation(pages: DataFrame, rules: SiteRules) -> DataFrame:
+    return _with_index_links(_with_hub_fields(_with_parts(pages, rules, _html_if_maybe_hub(rules))), rules)
 
 
 def _links_between(hubs: DataFrame) -> Saved:
@@ -128,18 +129,18 @@ def _links_between(hubs: DataFrame) -> Saved:
     return save(skew_join(links, hubs.selectExpr("url AS dst"), "dst", "left_semi"))
 
 
-def _is_index() -> Column:
-    return F.col("url").endswith(SECTION)
+def _contains_any(whole: Column, parts: Iterable[str]) -> Column:
+    return reduce(or_, map(whole.contains, parts), F.lit(False))
 
 
-def _html_if_maybe_hub() -> Column:
-    """Null for the many pages that cannot hold the hub label, plainly or in entities, and need no parsing."""
-    html = F.col("html")
-    return F.when(html.contains(HUB_LABEL) | html.contains("&#"), html)
+def _html_if_maybe_hub(rules: SiteRules) -> Column:
+    """Null for the many pages that cannot hold a hub text, plainly or in entities, and need no parsing."""
+    return F.when(_contains_any(F.col("html"), [*rules.hub_texts, "&#"]), F.col("html"))
 
 
-def _with_parts(pages: DataFrame, html: Column | str = "html") -> DataFrame:
-    return pages.withColumn("_parts", dom.bestiary_parts(html, HUB_LABEL, CHILD_CLASS, TITLE_CLASS, LEVEL_CLASS))
+def _with_parts(pages: DataFrame, rules: SiteRules, html: Column | str = "html") -> DataFrame:
+    parts = dom.bestiary_parts(html, rules.hub_texts, rules.child_classes, rules.name_classes, rules.level_classes)
+    return pages.withColumn("_parts", parts)
 
 
 def _with_hub_fields(parts: DataFrame) -> DataFrame:
@@ -157,9 +158,11 @@ def _with_name(parts: DataFrame) -> DataFrame:
     return parts.withColumns({"name": F.coalesce(on_page, from_url), "origin": origin})
 
 
-def _with_index_links(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("index_links", F.when(_is_index(), markup.hrefs(markup.anchor_tags("html"))))
+def _with_index_links(pages: DataFrame, rules: SiteRules) -> DataFrame:
+    is_index = F.col("url").endswith(rules.index_ending)
+    return pages.withColumn("index_links", F.when(is_index, markup.hrefs(markup.anchor_tags("html"))))
 
 
-def _hrefs_of_class(css_class: str) -> Column:
-    return markup.hrefs(F.filter(markup.anchor_tags("html"), lambda tag: markup.attribute(tag, "class") == css_class))
+def _spell_hrefs(rules: SiteRules) -> Column:
+    anchors = markup.anchor_tags("html")
+    return markup.hrefs(F.filter(anchors, lambda tag: markup.attribute(tag, "class").isin(*rules.spell_classes)))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import batched, count
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,28 +22,35 @@ from tomegraph.scratch import Saved, checkpoint, checkpoint_with_totals, save
 
 # Most graphs settle within this many blocks of steps; only longer paths are worth the cost of shortcuts.
 _BLOCKS_BEFORE_SHORTCUTS = 3
+_LEVELS_KEPT_APART = 16
+_DRAINING_STEPS = 3
 
 
-def breadth_first(edges: DataFrame, n_edges: int, seeds: DataFrame, max_depth: int | None = None) -> DataFrame:
+def breadth_first(edges: DataFrame, seeds: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Every ``vertex`` that ``edges`` (``src``, ``dst``) lead to from ``seeds``, with its least ``depth``.
 
-    ``n_edges`` sizes the partitions. Only newly visited vertices send messages, and cycles add nothing.
+    A level joins only its frontier to the edges, which should be cheap to read, and keeps what is not yet visited.
     """
-    start = seeds.selectExpr("vertex", "0 AS depth")
-    depth = F.expr("min(depth + int(vertex != dst)) AS depth")
-    is_new = F.expr("bool_and(vertex != dst) AS is_new")
-    levels = count(1) if max_depth is None else range(1, max_depth)
-    with partitioned_links(with_self_links(edges, _sources(edges)), n_edges) as links:
-        visited = start.distinct().selectExpr("*", "true AS is_new")
-        for block in batched(levels, STEPS_PER_CHECKPOINT):
-            for _ in block:
-                visited = gather(links.send(visited).where("is_new OR vertex = dst"), depth, is_new)
-            visited, totals = checkpoint_with_totals(visited, n_new=F.count_if("is_new"))
-            if not totals["n_new"]:
-                break
-        # Dead ends were not carried along; one last step from every visited vertex brings them back.
-        reached = start if max_depth == 0 else gather(links.send(visited), depth).union(start)
-        return checkpoint(reached.groupBy("vertex").agg(F.min("depth").alias("depth")))
+    frontier = save(seeds.selectExpr("vertex", "0 AS depth").distinct())
+    levels = [frontier]
+
+    def visited() -> DataFrame:
+        return reduce(DataFrame.union, (level.rows for level in levels))
+
+    for depth in count(1) if max_depth is None else range(1, max_depth + 1):
+        if not frontier.n_rows:
+            break
+        targets = skew_join(edges, frontier.renamed("src", "depth"), "src").selectExpr("dst AS vertex", f"{depth} AS depth")
+        # As an outer join, the test stays above the aggregate that takes the weight out of a popular target.
+        compared = targets.distinct().join(visited().toDF("vertex", "earlier"), "vertex", "left")
+        frontier = save(compared.where("earlier IS NULL").drop("earlier"))
+        if len(levels) == _LEVELS_KEPT_APART:
+            merged = save(visited())
+            for level in levels:
+                level.discard()
+            levels = [merged]
+        levels.append(frontier)
+    return visited()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -73,7 +81,7 @@ def closed_groups(edges: DataFrame) -> DataFrame:
     graph = number_graph(edges)
     # Whatever reaches a dead end is in no closed group. A few steps back from those rule out most of a web graph.
     dead_ends = graph.vertices.rows.where("is_sink")
-    draining = breadth_first(_reversed(graph.edges.rows), graph.edges.n_rows, dead_ends, STEPS_PER_CHECKPOINT + 1)
+    draining = breadth_first(_reversed(graph.edges.rows), dead_ends, _DRAINING_STEPS)
     remaining = save(skew_join(graph.edges.rows, draining.selectExpr("vertex AS src"), "src", "left_anti"))
 
     roots = _least_upstream(_reversed(remaining.rows), remaining.n_rows)
@@ -145,6 +153,7 @@ def _component_labels(edges: Saved, vertices: DataFrame) -> DataFrame:
     if not fused.n_rows:
         return labels.drop("changed")
     roots = _component_labels(fused, _sources(fused.rows)).toDF("label", "root")
+    fused.discard()
     return skew_join(labels, roots, "label", "left").selectExpr("vertex", "nvl(root, label) AS label")
 
 
@@ -157,14 +166,18 @@ def _least_upstream(edges: DataFrame, n_edges: int) -> DataFrame:
     """
     vertices = edges.selectExpr("explode(array(src, dst)) AS vertex").distinct()
     with partitioned_links(with_self_links(edges, vertices), n_edges) as links:
-        state = _own_labels(links)
+        state, jumped = _own_labels(links), []
         for block in count(1):
             state, has_settled = _spread_least(links, state)
+            while jumped:
+                jumped.pop().discard()
             if has_settled:
                 return state.drop("changed")
             if block >= _BLOCKS_BEFORE_SHORTCUTS:
-                jumps = skew_join(state, state.selectExpr("vertex AS label", "label AS next"), "label")
-                state = save(jumps.selectExpr("vertex", "next AS label", "changed OR next < label AS changed")).rows
+                jumped.append(save(state.selectExpr("vertex AS label", "label AS next")))
+                jumps = skew_join(state, jumped[0], "label")
+                jumped.append(save(jumps.selectExpr("vertex", "next AS label", "changed OR next < label AS changed")))
+                state = jumped[1].rows
 
 
 def _strong_components(edges: DataFrame, n_edges: int) -> DataFrame:

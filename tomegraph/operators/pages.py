@@ -15,6 +15,7 @@ from tomegraph.functions import dom, markup, urls
 from tomegraph.functions.columns import or_empty
 from tomegraph.operators.grouping import newest
 from tomegraph.operators.skew import skew_join
+from tomegraph.scratch import save
 
 _VERSION_COLUMNS = ("fetched_at", "fetch_id", "precedence")
 
@@ -72,7 +73,8 @@ def extract_links(pages: DataFrame) -> DataFrame:
 def follow_links(links: DataFrame, pages: DataFrame) -> DataFrame:
     """Add ``has_page`` to each link: whether its ``target`` is stored."""
     stored = pages.where("html IS NOT NULL").selectExpr("url AS target", "true AS has_page").distinct()
-    return skew_join(links, stored, "target", "left").fillna({"has_page": False}).select(*links.columns, "has_page")
+    followed = skew_join(save(links).rows, stored, "target", "left")
+    return followed.fillna({"has_page": False}).select(*links.columns, "has_page")
 
 
 def broken_links(pages: DataFrame) -> DataFrame:

@@ -6,17 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomegraph.functions import dom, markup, spell_fields, urls
-from tomegraph.operators.grouping import newest
 from tomegraph.operators.pages import current
 from tomegraph.operators.skew import skew_join
 from tomegraph.scratch import save
+from tomegraph.site_rules import STOCK_RULES, SiteRules
 from tomegraph.sources.documents import SPELL_FIELDS
 
-# How the spell sites name their listing pages, the list of spells on them, and a page's main content.
-LISTING_SUFFIX = "/all-spells/"
-LISTING_CLASS = "ogn-childpages"
-CONTENT_CLASS = "article-content"
-
 SITE_COLUMNS = ("url", "fetched_at", "fetch_id", "targets", *SPELL_FIELDS)
 
 _GAPS = {
@@ -29,22 +24,23 @@ _GAPS = {
 }
 
 
-def with_listed_targets(pages: DataFrame, suffix: str = LISTING_SUFFIX, container: str = LISTING_CLASS) -> DataFrame:
+def with_listed_targets(pages: DataFrame, rules: SiteRules = STOCK_RULES) -> DataFrame:
     """Add ``targets``: the absolute urls that a listing page's items point to, in order; null on other pages."""
     url = F.col("url")
-    hrefs = markup.hrefs(dom.listed_anchor_tags(F.when(url.endswith(suffix), F.col("html")), container))
+    listing = F.when(url.endswith(rules.listing_ending), F.col("html"))
+    hrefs = markup.hrefs(dom.listed_anchor_tags(listing, rules.listing_classes))
     return pages.withColumn("targets", F.transform(hrefs, lambda href: urls.resolve(url, href)))
 
 
-def extract_listing_links(pages: DataFrame, suffix: str = LISTING_SUFFIX, container: str = LISTING_CLASS) -> DataFrame:
+def extract_listing_links(pages: DataFrame, rules: SiteRules = STOCK_RULES) -> DataFrame:
     """``listing_url``, ``position`` and ``target`` for each linked item of the listing pages."""
-    listings = with_listed_targets(pages.where(F.col("url").endswith(suffix)), suffix, container)
+    listings = with_listed_targets(pages.where(F.col("url").endswith(rules.listing_ending)), rules)
     return current(listings, "targets").selectExpr("url AS listing_url", "posexplode(targets) AS (position, target)")
 
 
-def with_paragraphs(pages: DataFrame, content: str = CONTENT_CLASS) -> DataFrame:
+def with_paragraphs(pages: DataFrame, rules: SiteRules = STOCK_RULES) -> DataFrame:
     """Add ``title``, ``paragraphs`` and ``layout``. Paragraphs in wrappers count only if none is direct."""
-    return pages.withColumn("_blocks", dom.content_blocks("html", content)).selectExpr(
+    return pages.withColumn("_blocks", dom.content_blocks("html", rules.content_classes)).selectExpr(
         "*",
         "regexp_replace(_blocks.title, '<br ?/>', '<br>') AS title",
         """transform(
@@ -57,12 +53,12 @@ def with_paragraphs(pages: DataFrame, content: str = CONTENT_CLASS) -> DataFrame
     )
 
 
-def extract_paragraphs(pages: DataFrame, content: str = CONTENT_CLASS) -> DataFrame:
+def extract_paragraphs(pages: DataFrame, rules: SiteRules = STOCK_RULES) -> DataFrame:
     """``url``, ``title``, ``paragraphs`` and ``layout`` of every page, all as inner HTML."""
-    return current(with_paragraphs(pages, content), "title", "paragraphs", "layout")
+    return current(with_paragraphs(pages, rules), "title", "paragraphs", "layout")
 
 
-def with_spell_fields(contents: DataFrame) -> DataFrame:
+def with_spell_fields(contents: DataFrame, rules: SiteRules = STOCK_RULES) -> DataFrame:
     """Add the fields of a spell record, read from ``paragraphs``."""
     paragraphs = F.col("paragraphs")
     return contents.withColumns(
@@ -71,39 +67,40 @@ def with_spell_fields(contents: DataFrame) -> DataFrame:
             "classes": spell_fields.class_levels(paragraphs),
             "casting": spell_fields.casting(paragraphs),
             "effects": spell_fields.effects(paragraphs),
-            "description": spell_fields.description(paragraphs),
+            "description": spell_fields.description(paragraphs, rules.description_marker),
         }
     )
 
 
-def extract_site(pages: DataFrame) -> DataFrame:
+def extract_site(pages: DataFrame, rules: SiteRules = STOCK_RULES) -> DataFrame:
     """``SITE_COLUMNS`` of every page, listed or not: its fetch, its ``targets`` and its spell record.
 
     Listings and contents come from one scan, and both sides of a self-join read the same shuffle.
     """
     if "fetch_id" not in pages.columns:
         pages = pages.selectExpr("*", "cast(NULL AS timestamp_ntz) AS fetched_at", "bigint(NULL) AS fetch_id")
-    parsed = with_paragraphs(with_listed_targets(pages))
+    parsed = with_paragraphs(with_listed_targets(pages, rules), rules)
     contents = current(parsed, "fetched_at", "fetch_id", "targets", "title", "paragraphs")
-    return with_spell_fields(contents).select(*SITE_COLUMNS)
+    return with_spell_fields(contents, rules).select(*SITE_COLUMNS)
 
 
-def mark_listed(site: DataFrame) -> DataFrame:
-    """Add ``is_listed``: whether the page's url is among the ``targets`` of any page."""
+def listed_records(site: DataFrame) -> DataFrame:
+    """The records of the pages whose url is among the ``targets`` of any page."""
     listed = site.selectExpr("explode(targets) AS url", "true AS is_listed").distinct()
     # Spark underestimates an exploded table, and would broadcast it unless told otherwise.
-    return site.join(listed.hint("merge"), "url", "left").fillna({"is_listed": False})
+    marked = site.join(listed.hint("merge"), "url", "left").fillna({"is_listed": False})
+    return marked.where("is_listed").select("url", *SPELL_FIELDS)
 
 
-def build_spells(pages: DataFrame) -> DataFrame:
+def build_spells(pages: DataFrame, rules: SiteRules = STOCK_RULES) -> DataFrame:
     """One nested record for each stored page that a listing page points to."""
-    return mark_listed(extract_site(pages)).where("is_listed").select("url", *SPELL_FIELDS)
+    return listed_records(extract_site(pages, rules))
 
 
-def extraction_gaps(pages: DataFrame) -> DataFrame:
+def extraction_gaps(pages: DataFrame, rules: SiteRules = STOCK_RULES) -> DataFrame:
     """For each listing page, how many of its spells have no page or lose a field in extraction."""
     tests = (f"{test} AS {name}" for name, test in _GAPS.items())
-    site = save(extract_site(pages).selectExpr("url", "targets", *tests)).rows
+    site = save(extract_site(pages, rules).selectExpr("url", "targets", *tests)).rows
     listed = site.selectExpr("url AS listing_url", "explode(array_distinct(targets)) AS target")
     flags = site.selectExpr("url AS target", "true AS has_page", *_GAPS)
     counts = [F.count_if(name).alias(name) for name in _GAPS]
@@ -114,20 +111,12 @@ def extraction_gaps(pages: DataFrame) -> DataFrame:
     )
 
 
-def apply_fetches(site: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The marked ``site`` after further fetches, which alone are parsed, with each page's ``old_title``.
-
-    ``is_different`` tells whether a page's row differs in any way. ``change`` is what that means for the
-    collection of listed pages, and is null for a page that neither was nor is in it.
-    """
-    versions = site.select(*SITE_COLUMNS).union(extract_site(fetches))
-    after = mark_listed(newest(versions, ["url"], ["fetched_at", "fetch_id"]))
-    record = f"struct({', '.join(SPELL_FIELDS)})"
-    before = site.selectExpr("url", "fetch_id AS old_fetch_id", "is_listed AS was_listed", f"{record} AS old_record")
-    return after.join(before, "url", "left").selectExpr(
-        *after.columns,
-        "old_record.title AS old_title",
-        "NOT (fetch_id <=> old_fetch_id AND is_listed <=> was_listed) AS is_different",
-        f"""CASE WHEN is_listed AND was_listed THEN if({record} <=> old_record, 'unchanged', 'updated')
-                 WHEN is_listed THEN 'inserted' WHEN was_listed THEN 'deleted' END AS change""",
+def compare_records(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``url``, ``change`` and ``record`` of each spell in either collection; the record is the newer of the two."""
+    before, after = (rows.select("url", F.struct(*SPELL_FIELDS).alias(side)) for side, rows in (("old", old), ("new", new)))
+    return before.join(after, "url", "full").selectExpr(
+        "url",
+        """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted'
+                WHEN old = new THEN 'unchanged' ELSE 'updated' END AS change""",
+        "coalesce(new, old) AS record",
     )

@@ -72,9 +72,9 @@ def spell_collection_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def spell_collection_refresh(spark: SparkSession, data_dir: str, cutoff: str = inputs.REFRESH_CUTOFF) -> DataFrame:
     """What the later fetches insert, update and delete in the collection stored from the earlier ones."""
     earlier, later = inputs.split_at(inputs.for_parsing(spark, data_dir, "spell_pages"), "fetched_at", cutoff)
-    collection = new_folder(spark, "collection")
-    replace_collection(earlier, collection)
-    return refresh_collection(later, collection).rows
+    collection, state = new_folder(spark, "collection"), new_folder(spark, "state")
+    replace_collection(earlier, collection, state)
+    return refresh_collection(later, collection, state).rows
 
 
 def spell_pages_to_search(spark: SparkSession, data_dir: str) -> DataFrame:
