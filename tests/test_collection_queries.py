@@ -43,16 +43,16 @@ def test_schema_profile(result, tables):
 @runs(spell_documents.spell_documents_inferred)
 def test_inferred_schema_holds_every_field(result, tables):
     docs = {row["doc_id"]: doc for row in tables.rows("spell_docs") if (doc := _object_or_none(row["doc"])) is not None}
-    assert set(result.columns) == {"doc_id"}.union(*docs.values())
+    assert set(result.select("doc.*").columns) == set().union(*docs.values())
     titles = {doc_id: doc.get("title") for doc_id, doc in docs.items()}
     as_text = [(n, title if isinstance(title, str | None) else json.dumps(title)) for n, title in titles.items()]
-    assert_same_rows(result.select("doc_id", "title"), as_text)
+    assert_same_rows(result.select("doc_id", "doc.title"), as_text)
 
 
 @runs(spell_documents.spell_search_titles)
 def test_joined_titles(result, tables):
     matches = sorted(tables.sql(spell_documents_sql.SPELL_SEARCH_DOCUMENTS)[1])
-    expected = [(" | ".join(title or "" for _, title in matches),)]
+    expected = [(0, " | ".join(title or "" for _, title in matches))]
     assert_same_rows(result, expected)
 
 
@@ -75,9 +75,9 @@ def test_funnel_ends_at_each_search_result(result, tables):
 
 def test_index_pages_hold_every_pair_once(spark, tables):
     rows = spell_index.spell_creature_index_pages(spark, tables.folder, page_size=10).collect()
-    listed = [(row.spell, name) for row in rows for name in row.creatures]
-    assert sorted(listed) == sorted(spell_pairs(tables.rows("creatures")))
-    assert all(0 <= row.page < row.n_pages and len(row.creatures) <= 30 for row in rows)
+    listed = [(row.spell, name) for row in sorted(rows) for name in row.creatures]
+    assert listed == sorted(spell_pairs(tables.rows("creatures")))
+    assert all(0 <= row.page < row.n_pages and len(row.creatures) <= 10 for row in rows)
 
 
 @runs(spell_index.approx_caster_counts)

@@ -1,5 +1,6 @@
 """Column expressions, case by case. The markup and the broken JSON are made up for the tests."""
 
+import json
 import random
 
 import pytest
@@ -168,9 +169,21 @@ def test_effects(check):
 
 
 def test_only_whole_json_objects_are_documents(spark):
-    good = ["{}", ' {"a": {"b": 1, "b": 2}}\r\n', '{"title": "a", "title": "b"}']
-    bad = ["{}{}", "{},{}", "{}]", "{}}", '{},"a":1', '{"a": NaN}', '{"school": {"value": "a", "value": "b"}}']
+    good = ["{}", ' {"a": {"b": 1, "b": 2}}\r\n', '{"title": "a", "title": "b"}', '{"school": {"value": 1, "value": 2}}']
+    bad = ["{}{}", "{},{}", "{}]", "{}}", '{},"a":1', '{"a": NaN}', '{"a":"b"}],"more":[{"a":"q"}', "{}]}"]
     bad += ['{"a": 1,}', '{"a": "\t"}', "[{}]", '"{}"', "1", '""']
     docs = spark.createDataFrame([(doc,) for doc in good + bad], "doc string")
     assert [row.doc for row in parse_documents(docs).where("is_object").collect()] == good
     assert [row.doc for row in unreadable_documents(docs).collect()] == bad
+
+
+def test_no_valid_object_is_too_large_or_too_deep(spark, odd):
+    extras = [f'"x": {"9" * 5000}', f'"x": {"[" * 1100}{"]" * 1100}', '"effects": [{"x": 1, "x": 2}], "effects": null']
+    docs = [row["doc"] for row in odd.rows("spell_docs") if (row["doc"] or "").startswith('{"')]
+
+    def parsed(texts):
+        return parse_documents(spark.createDataFrame([(text,) for text in texts], "doc string").coalesce(1)).drop("doc").collect()
+
+    assert parsed(f"{{{extra}, {doc[1:]}" for extra in extras for doc in docs) == parsed(docs) * len(extras)
+    (long,) = parsed([json.dumps({"title": "Long", "description": ["x" * 21_000_000]})])
+    assert (long.title, len(long.description[0])) == ("Long", 21_000_000)

@@ -2,70 +2,137 @@
 
 Spark's JSON reader turns a number or a list into text when a string is asked for. Reading fields as
 variants first keeps their JSON type, so that a value of the wrong type can count as absent.
+
+That parser also refuses some valid JSON: huge values, endless numbers, deep nesting and repeated keys.
+Whatever it refuses is parsed again in Python, so whether a text is an object never depends on its size or
+on the fields asked for.
 """
 
 from __future__ import annotations
 
+import json
+import sys
+import uuid
 from collections.abc import Callable, Iterable, Mapping
+from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tomegraph.functions.columns import let
 
-Reader = Callable[[Column], Column]
+# Executors get this module along with the task, so they need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+WHITE_SPACE = " \t\r\n"
+
+# A key that no text can know, and so none can close or reopen the envelope that it is parsed in.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
+
+class Reader(NamedTuple):
+    """How a JSON value is read as ``kind``, from a variant and from a Python value. Another JSON type gives null."""
 
+    kind: pa.DataType
+    of_variant: Callable[[Column], Column]
+    of_value: Callable[[object], object]
 
-def as_string(value: Column) -> Column:
-    """A JSON string's text; null for any other value."""
-    # Of all JSON values only a string can be cast to bytes, and trying that is cheaper than asking for the type.
-    return value.try_cast("binary").cast("string")
 
+# Of all JSON values only a string can be cast to bytes, and trying that is cheaper than asking for the type.
+STRING = Reader(
+    pa.string(),
+    lambda value: value.try_cast("binary").cast("string"),
+    lambda value: value.encode(errors="replace") if type(value) is str else None,
+)
 
-def as_int(value: Column) -> Column:
-    """A JSON integer that fits an int; null for any other value, such as ``"3"`` or ``3.0``."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+# An integer that fits an int, but neither "3" nor 3.0.
+INT = Reader(
+    pa.int32(),
+    lambda value: F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int")),
+    lambda value: value if type(value) is int and -(2**31) <= value < 2**31 else None,
+)
 
 
 def list_of(element: Reader) -> Reader:
     """A reader of JSON lists that reads each element with ``element``."""
-    return lambda value: F.transform(value.try_cast("array<variant>"), lambda item: element(item))
+    return Reader(
+        pa.list_(element.kind),
+        lambda value: F.transform(value.try_cast("array<variant>"), lambda item: element.of_variant(item)),
+        lambda value: list(map(element.of_value, value)) if type(value) is list else None,
+    )
 
 
-def object_of(fields: Iterable[str], build: Reader) -> Reader:
-    """A reader of JSON objects; ``build`` is given a struct that holds ``fields`` as variants."""
-    shape = _struct_of_variants(fields)
-    return lambda value: let(value.try_cast(shape), lambda entry: F.when(entry.isNotNull(), build(entry)))
+def object_of(readers: Mapping[str, Reader], keys: Mapping[str, str] | None = None) -> Reader:
+    """A reader of JSON objects with a field per reader, read from the key of its name unless ``keys`` gives another."""
+    fields = [(name, (keys or {}).get(name, name), reader) for name, reader in readers.items()]
+    shape = _struct_of_variants(dict.fromkeys(key for _, key, _ in fields))
+
+    def of_struct(entry: Column) -> Column:
+        return F.when(entry.isNotNull(), F.struct(*(read.of_variant(entry[key]).alias(name) for name, key, read in fields)))
+
+    return Reader(
+        pa.struct({name: reader.kind for name, reader in readers.items()}),
+        lambda value: let(value.try_cast(shape), of_struct),
+        lambda value: {name: read.of_value(value.get(key)) for name, key, read in fields} if type(value) is dict else None,
+    )
 
 
 def strings_of(*fields: str) -> Reader:
     """A reader of JSON objects whose ``fields`` are all strings."""
-    return object_of(fields, lambda entry: F.struct(*(as_string(entry[name]).alias(name) for name in fields)))
+    return object_of(dict.fromkeys(fields, STRING))
 
 
 def read_objects(rows: DataFrame, text: str, readers: Mapping[str, Reader]) -> DataFrame:
     """Add ``is_object`` and one column per reader, taken from the JSON in column ``text``.
 
     ``is_object`` is false, and the other new columns are null, unless the text is exactly one JSON object.
-    Fields without a reader are skipped; a key given twice inside one that is read makes the text unreadable.
+    Fields without a reader are skipped, and of a key given twice the last value counts.
     """
     # Spark stops at the end of the first value; the envelope makes it notice whatever trails that.
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    schema = f"values array<{_struct_of_variants(readers)}>, complete boolean, error string"
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":1}}]}}'))
+    schema = f"{_SEAL} array<{_struct_of_variants([*readers, _SEAL])}>, error string"
     parsed = F.from_json(envelope, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "error"})
 
     def only_object(result: Column) -> Column:
-        is_single = result["complete"] & result["error"].isNull() & (F.size(result["values"]) == 1)
-        return F.when(is_single, result["values"][0])
+        is_single = result["error"].isNull() & (F.size(result[_SEAL]) == 2) & F.get(result[_SEAL], 1)[_SEAL].isNotNull()
+        return F.when(is_single, result[_SEAL][0])
 
     def typed(entry: Column) -> Column:
-        fields = (read(entry[name]).alias(name) for name, read in readers.items())
-        return F.struct(entry.isNotNull().alias("is_object"), *fields)
+        fields = (read.of_variant(entry[name]).alias(name) for name, read in readers.items())
+        return F.when(entry.isNotNull(), F.struct(F.lit(True).alias("is_object"), *fields))
+
+    whole = object_of(readers)
+    kind = pa.struct([pa.field("is_object", pa.bool_()), *whole.kind])
+
+    def parse_again(texts: pa.Array) -> pa.Array:
+        values = (None if refused is None else whole.of_value(decode_object(refused)) for refused in texts.to_pylist())
+        return pa.array([None if value is None else {"is_object": True, **value} for value in values], kind)
 
     # Filters do not sink below a generator, so each text is parsed once whatever is asked of it later.
-    return rows.select("*", F.inline(F.transform(F.transform(F.array(parsed), only_object), typed)))
+    tried = rows.withColumn("_read", F.explode(F.transform(F.transform(F.array(parsed), only_object), typed)))
+    refused = F.when(F.col("_read").isNull(), F.col(text).cast("binary"))
+    found = F.coalesce("_read", F.arrow_udf(parse_again, from_arrow_type(kind))(refused))
+    settled = tried.withColumn("_found", F.explode(F.array(found)))
+    fields = {name: F.col("_found")[name] for name in readers}
+    return settled.withColumns({"is_object": F.col("_found").isNotNull(), **fields}).drop("_read", "_found")
+
+
+def strict_decoder() -> json.JSONDecoder:
+    """A decoder that refuses NaN and Infinity, and reads numbers of any length."""
+    return json.JSONDecoder(parse_int=lambda digits: int(digits) if len(digits) < 20 else float(digits), parse_constant=int)
+
+
+def decode_object(text: bytes) -> dict | None:
+    """The object that ``text`` is, or ``None``. Nesting too deep even for Python raises instead of passing as bad."""
+    trimmed = text.decode(errors="replace").strip(WHITE_SPACE)
+    try:
+        return strict_decoder().decode(trimmed) if trimmed.startswith("{") and trimmed.endswith("}") else None
+    except ValueError:
+        return None
 
 
 def _struct_of_variants(fields: Iterable[str]) -> str:

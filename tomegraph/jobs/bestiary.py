@@ -7,36 +7,39 @@ from pyspark.sql import SparkSession
 from tomegraph.jobs.corpus import scan_pages
 from tomegraph.jobs.outcome import Outcome, finished
 from tomegraph.operators.bestiary import build_creatures
-from tomegraph.operators.index import bipartite_graph, paged_index, with_end_kinds
-from tomegraph.scratch import save
+from tomegraph.operators.index import bipartite_graph, inverted_index, with_end_kinds
+from tomegraph.site_rules import STOCK_RULES, SiteRules
 from tomegraph.sources import filesystem
 from tomegraph.sources.graph_files import write_gexf
 from tomegraph.sources.index_files import CREATURE_SCHEMA, read_index, write_index
-from tomegraph.sources.json_files import as_json_texts, scan_json, write_json_arrays
+from tomegraph.sources.json_files import as_json_texts, read_written_json, write_json_arrays
 
 
-def export_creatures(spark: SparkSession, pages: str, output: str) -> Outcome:
+def export_creatures(spark: SparkSession, pages: str, output: str, rules: SiteRules = STOCK_RULES) -> Outcome:
     """Crawl the stored bestiary and write its creature records as JSON arrays to a new folder."""
     filesystem.require_absent(spark, output)
-    n_records = write_json_arrays(as_json_texts(build_creatures(scan_pages(spark, pages))), output)
-    written = scan_json(spark, output, CREATURE_SCHEMA, "array")
+    n_records = write_json_arrays(as_json_texts(build_creatures(scan_pages(spark, pages), rules)), output)
+    written = read_written_json(spark, output, CREATURE_SCHEMA, "array")
     return finished("export_creatures", written, n_records=n_records, output=output)
 
 
-def bestiary_to_graph(spark: SparkSession, pages: str, output: str, page_size: int = 1_000_000) -> Outcome:
+def bestiary_to_graph(
+    spark: SparkSession, pages: str, output: str, page_size: int = 0, rules: SiteRules = STOCK_RULES
+) -> Outcome:
     """Crawl, invert and export in one go, into ``creatures``, ``index`` and ``graph`` below ``output``.
 
     A stage's folder appears only when it is complete, so a restart keeps the folders that it finds and
-    does the rest. A spell with over ``page_size`` casters takes several lines of the index. The rows are
-    the graph's edges with the colours of their ends.
+    does the rest. The index has one line per spell, or with a ``page_size`` one per numbered page. The rows
+    are the graph's edges with the colours of their ends.
     """
     creatures, index, graph = (f"{output}/{stage}" for stage in ("creatures", "index", "graph"))
     unfinished = [folder for folder in (creatures, index, graph) if not filesystem.exists(spark, folder)]
     if creatures in unfinished:
-        export_creatures(spark, pages, creatures)
+        export_creatures(spark, pages, creatures, rules)
     if index in unfinished:
-        write_index(paged_index(scan_json(spark, creatures, CREATURE_SCHEMA, "array"), page_size), index)
-    vertices, edges = (save(table).rows for table in bipartite_graph(read_index(spark, index), "spell"))
+        records = read_written_json(spark, creatures, CREATURE_SCHEMA, "array")
+        write_index(inverted_index(records, page_size), index)
+    vertices, edges = bipartite_graph(read_index(spark, index), "spell")
     if graph in unfinished:
         write_gexf(vertices, edges, graph)
 

@@ -1,4 +1,4 @@
-"""Jobs that export the spell-to-creature graph."""
+"""Jobs that export and divide the spell-to-creature graph."""
 
 from __future__ import annotations
 
@@ -6,41 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomegraph.jobs.outcome import Outcome, finished
-from tomegraph.operators.communities import layout
-from tomegraph.operators.index import bipartite_graph, with_end_kinds
-from tomegraph.scratch import Saved, save
+from tomegraph.operators import communities
+from tomegraph.operators.index import bipartite_graph, creature_pairs, with_end_kinds
+from tomegraph.scratch import save
 from tomegraph.sources.filesystem import require_absent
 from tomegraph.sources.graph_files import read_graph_tables, write_gexf, write_graph_tables
 from tomegraph.sources.index_files import index_entries, scan_index_lines
 
 
-def scan_index_graph(spark: SparkSession, index: str) -> tuple[DataFrame, DataFrame]:
-    """The vertices and edges of a published index, which is parsed once for both."""
-    return bipartite_graph(save(index_entries(scan_index_lines(spark, index))).rows, "line_id")
+def scan_index_graph(spark: SparkSession, index: str, layout: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The vertices and edges of a published index."""
+    return bipartite_graph(index_entries(scan_index_lines(spark, index, layout)), "line_id")
 
 
-def export_gexf(spark: SparkSession, index: str, output: str, positions: bool = False) -> Outcome:
-    """Write the graph of an index as GEXF pieces to a new folder, laid out if ``positions`` is set.
+def export_gexf(
+    spark: SparkSession, index: str, output: str, positions: bool = False, layout: str | None = None
+) -> Outcome:
+    """Write the graph of an index as GEXF pieces to a new folder, with coordinates if ``positions`` is set.
 
     The rows are the nodes with their colours and degrees.
     """
     require_absent(spark, output)
-    vertices, edges = map(save, scan_index_graph(spark, index))
-    write_gexf(layout(vertices.rows, edges.rows) if positions else vertices.rows, edges.rows, output)
-    nodes = _nodes(vertices, edges)
-    return finished("export_gexf", nodes, n_nodes=vertices.n_rows, n_edges=edges.n_rows, output=output)
+    vertices, edges = scan_index_graph(spark, index, layout)
+    saved = save(vertices, n_edges=F.expr("nvl(sum(in_degree), 0)"))
+    write_gexf(communities.layout(saved.rows, edges) if positions else saved.rows, edges, output)
+    nodes = saved.rows.select("id", "color.*", "out_degree", "in_degree")
+    return finished("export_gexf", nodes, n_nodes=saved.n_rows, **saved.totals, output=output)
 
 
-def export_graph_tables(spark: SparkSession, index: str, output: str, file_format: str = "parquet") -> Outcome:
+def export_graph_tables(
+    spark: SparkSession, index: str, output: str, file_format: str = "parquet", layout: str | None = None
+) -> Outcome:
     """Write the graph of an index as Parquet or CSV node and edge tables to a new folder. The rows are the edges."""
     require_absent(spark, output)
-    write_graph_tables(*scan_index_graph(spark, index), output, file_format)
+    write_graph_tables(*scan_index_graph(spark, index, layout), output, file_format)
     nodes, edges = read_graph_tables(spark, output, file_format)
     return finished("export_graph_tables", with_end_kinds(edges, nodes), output=output)
 
 
-def _nodes(vertices: Saved, edges: Saved) -> DataFrame:
-    degrees = edges.rows.selectExpr("posexplode(array(src, dst)) AS (side, id)").groupBy("id").agg(
-        F.expr("count_if(side = 0) AS out_degree"), F.expr("count_if(side = 1) AS in_degree")
-    )
-    return vertices.rows.join(degrees, "id", "left").select("id", "color.*", "out_degree", "in_degree").fillna(0)
+def find_communities(creatures: DataFrame, tolerance: float = communities.TOLERANCE) -> Outcome:
+    """Group spells and creatures into communities, and report after how many sweeps they settled."""
+    found = communities.communities(creature_pairs(creatures).toDF("src", "dst"), tolerance)
+    return finished("find_communities", found.members, sweeps=found.sweeps, n_moved=found.n_moved, has_settled=found.has_settled)

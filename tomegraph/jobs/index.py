@@ -7,43 +7,54 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tomegraph.functions.json_values import read_objects
 from tomegraph.jobs.outcome import Outcome, finished
 from tomegraph.operators import index as inverted
 from tomegraph.operators.grouping import group_lists, newest
 from tomegraph.scratch import save
 from tomegraph.sources import index_files
 from tomegraph.sources.filesystem import require_absent
-from tomegraph.sources.json_files import write_json_arrays
+from tomegraph.sources.json_files import is_parquet, write_json_arrays
 from tomegraph.sources.stored_table import StoredTable
 
 
 def build_index(
-    spark: SparkSession, creatures: str, output: str, single_file: bool = False, page_size: int = 0
+    spark: SparkSession,
+    creatures: str,
+    output: str,
+    single_file: bool = False,
+    page_size: int = 0,
+    layout: str | None = None,
 ) -> Outcome:
     """Invert creature records and write the index as JSON Lines to a new folder.
 
-    With a ``page_size``, a spell's list is spread over lines of about that many names, which lifts any
-    limit on how popular a spell may be. Every reader of the index accepts several lines per spell.
+    With a ``page_size``, every line is a numbered page of at most that many names, which lifts any limit on
+    how popular a spell may be. Every reader of the index accepts several lines per spell.
     """
     require_absent(spark, output)
-    records = index_files.scan_creatures(spark, creatures)
-    entries = inverted.paged_index(records, page_size) if page_size else inverted.inverted_index(records)
-    index_files.write_index(entries, output, single_file)
-    written = index_files.read_index(spark, output).selectExpr("*", "bigint(size(creatures)) AS n_creatures")
-    return finished("build_index", written, n_records=records.count(), output=output)
+    records = index_files.scan_creatures(spark, creatures, layout)
+    index_files.write_index(inverted.inverted_index(records, page_size), output, single_file)
+    written = index_files.read_index(spark, output, is_paged=page_size > 0)
+    counted = written.selectExpr("*", "bigint(size(creatures)) AS n_creatures")
+    return finished("build_index", counted, n_records=records.count(), output=output)
 
 
-def convert_index_to_arrays(spark: SparkSession, index: str, output: str) -> Outcome:
+def convert_index_to_arrays(spark: SparkSession, index: str, output: str, layout: str | None = None) -> Outcome:
     """Rewrite JSON Lines as JSON array files in a new folder, keeping every object and their order."""
-    lines = index_files.scan_index_lines(spark, index)
-    objects = index_files.parse_index_lines(lines.orderBy("line_id")).where("is_object")
-    n_records = write_json_arrays(objects.selectExpr("line AS text"), output)
+    lines = index_files.scan_index_lines(spark, index, layout)
+    # Text files are in order already, and only have to say where each of their splits belongs.
+    is_table = layout is None and is_parquet(spark, index)
+    ordered = lines.orderBy("line_id").drop("line_id") if is_table else lines.withColumnRenamed("line_id", "position")
+    judged = read_objects(ordered, "line", {}).withColumn("text", F.when(F.col("is_object"), F.col("line")))
+    n_records = write_json_arrays(judged, output)
     written = index_files.parse_index_lines(index_files.scan_index_lines(spark, output, "array"))
     elements = written.selectExpr("line_id AS position", "spell", "creatures")
     return finished("convert_index_to_arrays", elements, n_records=n_records, n_unreadable=lines.count() - n_records)
 
 
-def merge_index(spark: SparkSession, index: str, creatures: str, output: str, quarantine: str) -> Outcome:
+def merge_index(
+    spark: SparkSession, index: str, creatures: str, output: str, quarantine: str, page_size: int = 0
+) -> Outcome:
     """Publish an index together with new creature records in a new folder, setting unusable lines aside."""
     require_absent(spark, output)
     parsed = index_files.parse_index_lines(index_files.scan_index_lines(spark, index))
@@ -53,7 +64,8 @@ def merge_index(spark: SparkSession, index: str, creatures: str, output: str, qu
     )
     line_quarantine(spark, quarantine).replace(lines.rows.where("spell IS NULL").select("line_id", "line"))
     arriving = inverted.creature_pairs(index_files.scan_creatures(spark, creatures))
-    merged = save(inverted.merge_pairs(inverted.index_pairs(lines.rows), arriving), n_added=F.sum("n_added"))
+    merged = save(inverted.merge_pairs(inverted.index_pairs(lines.rows), arriving, page_size), n_added=F.sum("n_added"))
+    lines.discard()
     index_files.write_index(merged.rows, output)
     return finished("merge_index", merged.rows, **lines.totals, **merged.totals, output=output)
 
@@ -72,7 +84,7 @@ def refreshed_pairs(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, f"{path}/pairs", "spell string, creature string, n_links bigint", merge)
 
 
-def refresh_index(records: DataFrame, index: str) -> Outcome:
+def refresh_index(records: DataFrame, index: str, page_size: int = 0) -> Outcome:
     """Keep a stored index true to each link's newest record. The rows are its lists and what changed in them.
 
     A record that replaces an older one is stored together with it. From that the index takes +1 for each
@@ -101,8 +113,8 @@ def refresh_index(records: DataFrame, index: str) -> Outcome:
 
     compared = inverted.compare_pairs(before, pairs.read()).withColumn("creature", F.expr("if(is_new, creature, NULL)"))
     changes = F.expr("count_if(NOT is_old) AS n_added"), F.expr("count_if(NOT is_new) AS n_removed")
-    lists = group_lists(compared, ["spell"], "creature", "creatures", "_count", *changes).drop("_count")
-    return finished("refresh_index", lists, batch_id=batch_id)
+    lists = group_lists(compared, ["spell"], "creature", "creatures", "_count", *changes, page_size=page_size)
+    return finished("refresh_index", lists.drop("_count"), batch_id=batch_id)
 
 
 def _apply_last_batch(latest: StoredTable, pairs: StoredTable) -> None:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from collections.abc import Iterator
 
@@ -10,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tomegraph.functions.json_values import decode_object
 from tomegraph.functions.text import words
 from tomegraph.operators.grouping import group_lists
 from tomegraph.operators.search import TITLE_SEPARATOR
@@ -25,15 +25,11 @@ def profile_schema(docs: DataFrame) -> DataFrame:
     """
 
     def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        type_names = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
-        decode = json.JSONDecoder(parse_int=float, parse_constant=int).decode
+        type_names = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
 
-        def paths(text: str | None) -> list[tuple[str, str]]:
-            try:
-                values = [("$", decode(text or ""))]
-            except (ValueError, RecursionError):
-                return [("$", "invalid")]
-            if not isinstance(values[0][1], dict):
+        def paths(text: bytes | None) -> list[tuple[str, str]]:
+            values = [("$", decode_object(text or b""))]
+            if values[0][1] is None:
                 return [("$", "invalid")]
             for path, value in values:
                 if type(value) is dict:
@@ -56,16 +52,17 @@ def profile_schema(docs: DataFrame) -> DataFrame:
                 }
             )
 
-    counts = docs.select("doc").mapInArrow(count_paths, "path string, json_type string, n_values long, n_docs long")
+    texts = docs.select(F.col("doc").cast("binary"))
+    counts = texts.mapInArrow(count_paths, "path string, json_type string, n_values long, n_docs long")
     return counts.groupBy("path", "json_type").agg(F.sum("n_values").alias("n_values"), F.sum("n_docs").alias("n_docs"))
 
 
-def class_spell_lists(spells: DataFrame) -> DataFrame:
+def class_spell_lists(spells: DataFrame, page_size: int = 0) -> DataFrame:
     """For each lower-cased class and level, its distinct titles as one delimited line, and their number."""
     entries = spells.where("title != ''").selectExpr("title", "inline(classes)")
     distinct = entries.where("class != '' AND level IS NOT NULL").withColumn("class", F.lower("class")).distinct()
-    lists = group_lists(distinct, ["class", "level"], "title", "titles", "n_titles")
-    return lists.select("class", "level", "n_titles", F.array_join("titles", TITLE_SEPARATOR).alias("titles"))
+    lists = group_lists(distinct, ["class", "level"], "title", "list", "n_titles", page_size=page_size)
+    return lists.withColumn("titles", F.array_join("list", TITLE_SEPARATOR)).drop("list")
 
 
 def description_words(spells: DataFrame) -> DataFrame:

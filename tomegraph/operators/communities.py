@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,25 +13,38 @@ from tomegraph.operators.connectivity import name_groups
 from tomegraph.operators.graph import Graph, gather, number_graph, out_degrees, partitioned_links
 from tomegraph.operators.ordering import number_rows
 from tomegraph.operators.skew import look_up, skew_join
-from tomegraph.scratch import checkpoint, save
+from tomegraph.scratch import checkpoint_with_totals, save
 
-SWEEPS = 4
+TOLERANCE = 0.005
 
 _FULL_VOTE = 8
 _CELL_PULL = 0.4
 
 
-def communities(edges: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
+class Communities(NamedTuple):
+    """The ``members``, the ``sweeps`` made, how many vertices moved in the last, and whether that was few enough."""
+
+    members: DataFrame
+    sweeps: int
+    n_moved: int
+    has_settled: bool
+
+
+def communities(edges: DataFrame, tolerance: float = TOLERANCE) -> Communities:
     """``id``, ``degree`` and ``community`` (its least id) of each vertex, ignoring direction and self-loops.
 
     This is label propagation: in each sweep the targets, then the sources, adopt the label with the most
     votes among their neighbours. Taking turns stops labels from flipping between the two sides. An edge's
     vote shrinks by the chance that its ends would be linked at random, so that a vertex next to much of
     the graph cannot pull it all into one community. Votes are integers, which makes the result repeatable.
+
+    Sweeps go on until no more than ``tolerance`` of the vertices move in one. Labels that run in a circle,
+    as they can where the graph is not two-sided, end the search too, and it reports that they did not settle.
     """
     graph = number_graph(edges.where("src != dst"), undirected=True)
-    members = graph.vertices.rows.join(_propagate_labels(graph, sweeps), "vertex")
-    return name_groups(members).selectExpr("id", "degree", "group AS community")
+    found = _propagate_labels(graph, tolerance)
+    named = name_groups(graph.vertices.rows.join(found.members, "vertex"))
+    return found._replace(members=named.selectExpr("id", "degree", "group AS community"))
 
 
 def summarise_communities(edges: DataFrame, membership: DataFrame) -> DataFrame:
@@ -62,7 +77,7 @@ def layout(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     leans towards its neighbours without leaving its own cell, so no two coincide. The cost is one sort;
     nothing is computed between pairs of unconnected vertices.
     """
-    grouped = vertices.join(communities(edges).withColumnRenamed("degree", "_degree"), "id", "left")
+    grouped = vertices.join(communities(edges).members.withColumnRenamed("degree", "_degree"), "id", "left")
     grouped = save(grouped.withColumn("community", F.coalesce("community", "id")))
     levels = max(1, math.ceil(math.log(max(grouped.n_rows, 1), 4)))
     ordered = number_rows(grouped.rows.orderBy(F.col("_degree").isNull(), "community", F.xxhash64("id"), "id")).rows
@@ -80,7 +95,7 @@ def layout(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return cells.join(pulls, "id", "left").selectExpr(*vertices.columns, "community", *coordinates)
 
 
-def _propagate_labels(graph: Graph, sweeps: int) -> DataFrame:
+def _propagate_labels(graph: Graph, tolerance: float) -> Communities:
     degrees = out_degrees(graph.edges.rows)
     counted = graph.vertices.rows.join(degrees.rows.toDF("vertex", "degree"), "vertex")
     vertices = save(counted.select("vertex", "degree", "is_source"))
@@ -90,16 +105,22 @@ def _propagate_labels(graph: Graph, sweeps: int) -> DataFrame:
     ballots = ends.selectExpr("src", "dst", "dst_is_source", vote)
     # A vote of 0 for its own label lets a vertex keep that label while it is not its turn.
     own_ballots = vertices.rows.selectExpr("vertex", "vertex", "is_source", "0")
-    tally = F.sum("vote").alias("votes")
-    winner = F.expr("max_by(label, struct(votes, label)) AS label")
+    tally = F.sum("vote").alias("votes"), F.expr("max(if(vertex = dst, before, NULL)) AS before")
+    winner = F.expr("max_by(label, struct(votes, label)) AS label"), F.max("before").alias("before")
+    totals = {"n_moved": F.expr("count_if(label != before)"), "digest": F.expr("bit_xor(xxhash64(vertex, label))")}
     with partitioned_links(ballots.union(own_ballots), graph.edges.n_rows, degrees) as links:
-        labels = vertices.rows.selectExpr("vertex", "vertex AS label")
-        for _ in range(sweeps):
+        labels, digests = vertices.rows.selectExpr("vertex", "vertex AS label"), set()
+        for sweeps in count(1):
+            labels = labels.withColumn("before", F.col("label"))
             for has_turn in ("NOT dst_is_source", "dst_is_source"):
                 cast = links.send(labels).where(f"{has_turn} OR vertex = dst")
-                labels = gather(cast.groupBy("dst", "label").agg(tally), winner)
-            labels = checkpoint(labels)
-    return labels.join(vertices.rows.select("vertex", "degree"), "vertex")
+                labels = gather(cast.groupBy("dst", "label").agg(*tally), *winner)
+            labels, state = checkpoint_with_totals(labels, **totals)
+            has_settled = state["n_moved"] <= tolerance * vertices.n_rows
+            if has_settled or state["digest"] in digests:
+                members = labels.join(vertices.rows.select("vertex", "degree"), "vertex")
+                return Communities(members, sweeps, state["n_moved"], has_settled)
+            digests.add(state["digest"])
 
 
 def _hilbert_cell(index: Column, levels: int) -> Column:

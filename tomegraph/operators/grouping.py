@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tomegraph.operators.ordering import number_rows
 from tomegraph.operators.skew import skew_join
 from tomegraph.scratch import save
 
+PAGE_COLUMNS = ("page", "n_pages")
+
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in the ``order`` columns."""
@@ -27,26 +30,31 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("position", position).where(f"position <= {n}")
 
 
-def group_lists(pairs: DataFrame, keys: Sequence[str], value: str, items: str, count: str, *more: Column) -> DataFrame:
+def group_lists(
+    pairs: DataFrame, keys: Sequence[str], value: str, items: str, count: str, *more: Column, page_size: int = 0
+) -> DataFrame:
     """For each key, its values as the sorted list ``items``, their ``count``, and ``more`` aggregates.
 
     Pass distinct pairs, so that a key's task handles no more than the list it has to return. A list is one
-    row and must fit in memory; ``paged_lists`` has no such limit.
+    row and must fit in memory. With a ``page_size`` there is no such limit: a key then has a row for each
+    ``page`` from 0 of its ``n_pages``, none is longer than that, and in page order they give the whole list.
     """
+    if page_size:
+        pairs, keys = _with_pages(pairs, keys, value, page_size), [*keys, *PAGE_COLUMNS]
     gathered = F.sort_array(F.collect_list(value)).alias(items)
     return pairs.groupBy(*keys).agg(gathered, F.count(value).alias(count), *more)
 
 
-def paged_lists(pairs: DataFrame, keys: Sequence[str], value: str, items: str, page_size: int) -> DataFrame:
-    """Like ``group_lists``, but a long list is dealt out over ``n_pages`` rows of about ``page_size`` values.
-
-    No task holds more than a page of any key, and no value is left out.
-    """
-    saved = save(pairs.select(*keys, value))
-    if saved.n_rows <= page_size:
-        counted = saved.rows.withColumn("n_pages", F.lit(1))
-    else:
-        page_counts = saved.rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {page_size})) AS n_pages"))
-        counted = skew_join(saved.rows, page_counts.where("n_pages > 1"), keys, "left").fillna({"n_pages": 1})
-    paged = counted.withColumn("page", F.pmod(F.hash(value), F.col("n_pages")))
-    return group_lists(paged, [*keys, "page", "n_pages"], value, items, "_count").drop("_count")
+def _with_pages(pairs: DataFrame, keys: Sequence[str], value: str, page_size: int) -> DataFrame:
+    """Only the long lists are numbered, by a range sort that spreads even a single key over all tasks."""
+    pairs = save(pairs).rows
+    long = save(pairs.groupBy(*keys).agg(F.count("*").alias("_length")).where(F.col("_length") > page_size))
+    only_page = {"page": F.lit(0), "n_pages": F.lit(1)}
+    if not long.n_rows:
+        return pairs.withColumns(only_page)
+    numbered = number_rows(skew_join(pairs, long, keys).orderBy(*keys, value)).rows
+    starts = numbered.groupBy(*keys).agg(F.min("position").alias("_start"))
+    paged = skew_join(numbered, starts, keys).selectExpr(
+        *pairs.columns, f"int((position - _start) div {page_size}) AS page", f"int(ceil(_length / {page_size})) AS n_pages"
+    )
+    return paged.unionByName(skew_join(pairs, long, keys, "left_anti").withColumns(only_page))

@@ -2,6 +2,7 @@
 
 Names are compared exactly, and creatures of one name are one creature. Work is done on flat pairs, which
 spread evenly however popular a spell is; lists are built last, and only where they are the result.
+Wherever they are, a ``page_size`` cuts them into ordered pages; see ``group_lists``.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tomegraph.operators.grouping import group_lists, paged_lists
+from tomegraph.operators.grouping import group_lists
 from tomegraph.operators.ordering import take_first
 from tomegraph.operators.skew import look_up
 from tomegraph.scratch import save
@@ -29,19 +30,15 @@ def index_pairs(index: DataFrame) -> DataFrame:
     return index.where("spell != ''").selectExpr("spell", "explode(creatures) AS creature").where("creature != ''")
 
 
-def inverted_index(creatures: DataFrame) -> DataFrame:
+def inverted_index(creatures: DataFrame, page_size: int = 0) -> DataFrame:
     """Each ``spell`` with the sorted distinct ``creatures`` that cast it, and their number."""
-    return group_lists(creature_pairs(creatures).distinct(), ["spell"], "creature", "creatures", "n_creatures")
+    pairs = creature_pairs(creatures).distinct()
+    return group_lists(pairs, ["spell"], "creature", "creatures", "n_creatures", page_size=page_size)
 
 
-def paged_index(creatures: DataFrame, page_size: int) -> DataFrame:
-    """The inverted index with long lists dealt out over several rows, for spells too popular for one."""
-    return paged_lists(creature_pairs(creatures).distinct(), ["spell"], "creature", "creatures", page_size)
-
-
-def spellbooks(index: DataFrame) -> DataFrame:
+def spellbooks(index: DataFrame, page_size: int = 0) -> DataFrame:
     """An index inverted back: each ``creature`` with its sorted distinct ``spells``, and their number."""
-    return group_lists(index_pairs(index).distinct(), ["creature"], "spell", "spells", "n_spells")
+    return group_lists(index_pairs(index).distinct(), ["creature"], "spell", "spells", "n_spells", page_size=page_size)
 
 
 def pair_counts(creatures: DataFrame) -> DataFrame:
@@ -86,10 +83,11 @@ def index_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     return counts.selectExpr("spell", status, "n_kept", "n_added", "n_removed")
 
 
-def merge_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
+def merge_pairs(old: DataFrame, new: DataFrame, page_size: int = 0) -> DataFrame:
     """The index of both sides together, with the number of names per spell that only ``new`` gives."""
     added = F.expr("count_if(NOT is_old) AS n_added")
-    return group_lists(compare_pairs(old, new), ["spell"], "creature", "creatures", "_count", added).drop("_count")
+    lists = group_lists(compare_pairs(old, new), ["spell"], "creature", "creatures", "_count", added, page_size=page_size)
+    return lists.drop("_count")
 
 
 def name_collisions(creatures: DataFrame) -> DataFrame:
@@ -109,29 +107,27 @@ def name_collisions(creatures: DataFrame) -> DataFrame:
     )
 
 
-def bipartite_edges(index: DataFrame) -> DataFrame:
-    """One edge ``src`` to ``dst`` for each distinct spell and member."""
-    return index.selectExpr("spell AS src", "explode(creatures) AS dst").distinct()
-
-
-def bipartite_vertices(index: DataFrame, order: str) -> DataFrame:
-    """``id``, ``kind`` and ``color`` of every spell and member; a spell without members stays.
+def bipartite_graph(index: DataFrame, order: str) -> tuple[DataFrame, DataFrame]:
+    """The vertices and the edges of an index, which is read once for both.
 
-    A name in both roles is one vertex, of the kind in which it appears last when the entries are read by
-    their ``order`` column, each spell before its members.
+    There is an edge ``src`` to ``dst`` for each distinct spell and member. Vertices have ``id``, ``kind``,
+    ``color``, ``out_degree`` and ``in_degree``; a spell without members stays. A name in both roles is one
+    vertex, of the kind in which it appears last when the entries are read by their ``order`` column, each
+    spell before its members.
     """
-    mentions = index.selectExpr(f"{order} AS entry", "posexplode(array_prepend(creatures, spell)) AS (place, id)")
+    members = index.selectExpr("spell AS src", "explode_outer(creatures) AS dst", f"{order} AS entry")
+    pairs = save(members.groupBy("src", "dst").agg(F.max("entry").alias("entry"))).rows
+    mentions = pairs.selectExpr("entry", "dst", "posexplode(array(src, dst)) AS (side, id)").where("id IS NOT NULL")
     last_seen = mentions.groupBy("id").agg(
-        F.expr("max(if(place = 0, entry, NULL)) AS as_spell"), F.expr("max(if(place > 0, entry, NULL)) AS as_creature")
+        F.expr("max(if(side = 0, entry, NULL)) AS as_spell"),
+        F.expr("max(if(side = 1, entry, NULL)) AS as_creature"),
+        F.expr("count_if(side = 0 AND dst IS NOT NULL) AS out_degree"),
+        F.expr("count_if(side = 1) AS in_degree"),
     )
-    kinds = last_seen.selectExpr("id", "if(as_creature IS NULL OR as_spell > as_creature, 'spell', 'creature') AS kind")
+    kind = "if(as_creature IS NULL OR as_spell > as_creature, 'spell', 'creature') AS kind"
     spell, creature = ("struct({} AS r, {} AS g, {} AS b, {} AS a)".format(*COLORS[k]) for k in ("spell", "creature"))
-    return kinds.selectExpr("*", f"if(kind = 'spell', {spell}, {creature}) AS color")
-
-
-def bipartite_graph(index: DataFrame, order: str) -> tuple[DataFrame, DataFrame]:
-    """The vertices and the edges of an index."""
-    return bipartite_vertices(index, order), bipartite_edges(index)
+    color = f"if(kind = 'spell', {spell}, {creature}) AS color"
+    return last_seen.selectExpr("id", kind, color, "out_degree", "in_degree"), pairs.select("src", "dst").dropna()
 
 
 def with_end_kinds(edges: DataFrame, vertices: DataFrame) -> DataFrame:

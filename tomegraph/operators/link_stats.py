@@ -49,9 +49,10 @@ def busiest_site(lines: DataFrame) -> str | None:
     return best.site if best else None
 
 
-def adjacency_lists(edges: DataFrame) -> DataFrame:
-    """Each ``src`` with its sorted distinct ``targets`` and their number."""
-    return group_lists(edges.select("src", "dst").distinct(), ["src"], "dst", "targets", "out_degree")
+def adjacency_lists(edges: DataFrame, page_size: int = 0) -> DataFrame:
+    """Each ``src`` with its sorted distinct ``targets`` and their number, in pages if there is a ``page_size``."""
+    distinct = edges.select("src", "dst").distinct()
+    return group_lists(distinct, ["src"], "dst", "targets", "out_degree", page_size=page_size)
 
 
 def vertex_degrees(edges: DataFrame) -> DataFrame:

@@ -16,16 +16,15 @@ from tomegraph.operators.skew import skew_join
 from tomegraph.scratch import save
 
 
-def casters_of(spells: DataFrame, creatures: DataFrame) -> DataFrame:
-    """Each distinct ``title`` of ``spells`` with the ``creatures`` that cast it, and their number."""
+def casters_of(spells: DataFrame, creatures: DataFrame, page_size: int = 0) -> DataFrame:
+    """Each distinct ``title`` of ``spells`` with the ``creatures`` that cast it and their number, whole or paged."""
     titles = save(spells.select("title").dropna().distinct().withColumn("match_key", match_key("title"))).rows
     wanted = titles.where("match_key != ''").select("match_key").distinct()
     pairs = creature_pairs(creatures).select(match_key("spell").alias("match_key"), "creature")
     relevant = skew_join(pairs.distinct(), wanted, "match_key", "left_semi")
-    casters = group_lists(relevant, ["match_key"], "creature", "creatures", "n_creatures")
-    return skew_join(titles, casters, "match_key", "left").select(
-        "title", or_empty("creatures").alias("creatures"), F.expr("nvl(n_creatures, 0) AS n_creatures")
-    )
+    casters = group_lists(relevant, ["match_key"], "creature", "creatures", "n_creatures", page_size=page_size)
+    lists = skew_join(titles, casters, "match_key", "left").withColumn("creatures", or_empty("creatures"))
+    return lists.drop("match_key").fillna({"n_creatures": 0} | ({"page": 0, "n_pages": 1} if page_size else {}))
 
 
 def unresolved_references(creatures: DataFrame, spells: DataFrame) -> DataFrame:

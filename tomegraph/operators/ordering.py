@@ -17,7 +17,7 @@ _OFFSET_BITS = 33
 
 
 class Numbered(NamedTuple):
-    """Rows with ``position``, ``partition_offset`` and ``partition_size``, and each partition's row count."""
+    """Rows with their ``position``, and each partition's row count."""
 
     rows: DataFrame
     partition_sizes: list[int]
@@ -37,14 +37,6 @@ def number_rows(rows: DataFrame) -> Numbered:
     partition = F.shiftright("_row", _OFFSET_BITS).cast("int")
     counts = dict(marked.groupBy(partition).count().collect())
     sizes = [counts.get(index, 0) for index in range(max(counts, default=0) + 1)]
-
-    def by_partition(values: list[int]) -> Column:
-        return F.from_json(F.lit(json.dumps(values)), "array<bigint>")[partition]
-
-    offset = F.expr(f"_row & {2**_OFFSET_BITS - 1}")
-    added = {
-        "position": by_partition([0, *accumulate(sizes)]) + offset,
-        "partition_offset": offset,
-        "partition_size": by_partition(sizes),
-    }
-    return Numbered(marked.withColumns(added).drop("_row"), sizes)
+    starts = F.from_json(F.lit(json.dumps([0, *accumulate(sizes)])), "array<bigint>")
+    position = starts[partition] + F.expr(f"_row & {2**_OFFSET_BITS - 1}")
+    return Numbered(marked.withColumn("position", position).drop("_row"), sizes)

@@ -11,10 +11,10 @@ from tomegraph.plans import inputs
 from tomegraph.scratch import new_folder, save
 
 
-def searched_spell_casters(spark: SparkSession, data_dir: str) -> DataFrame:
+def searched_spell_casters(spark: SparkSession, data_dir: str, page_size: int = 0) -> DataFrame:
     """The creatures that can cast each spell found by the low-level, verbal-only search."""
     found = search.search_documents(inputs.spells(spark, data_dir, *search.SEARCH_FIELDS))
-    return linking.casters_of(found, inputs.creatures(spark, data_dir))
+    return linking.casters_of(found, inputs.creatures(spark, data_dir), page_size)
 
 
 def unresolved_spell_references(spark: SparkSession, data_dir: str) -> DataFrame:

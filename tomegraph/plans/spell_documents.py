@@ -30,7 +30,7 @@ def spell_search_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spell_search_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles that the wizard-or-sorcerer search finds, joined into a line for display."""
+    """The titles that the wizard-or-sorcerer search finds, joined in order into pieces of one line."""
     found = search.search_documents(inputs.spells(spark, data_dir, *search.SEARCH_FIELDS))
     return search.join_titles(save(found.select("doc_id", "title")))
 
@@ -86,9 +86,9 @@ def spell_collection_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.upsert_documents(docs, new_folder(spark, "titles"), new_folder(spark, "quarantine")).rows
 
 
-def class_spell_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_spell_lists(spark: SparkSession, data_dir: str, page_size: int = 0) -> DataFrame:
     """Each class's spell list, level by level, as one delimited line of titles."""
-    return catalogue.class_spell_lists(inputs.spells(spark, data_dir, "title", "classes"))
+    return catalogue.class_spell_lists(inputs.spells(spark, data_dir, "title", "classes"), page_size)
 
 
 def description_word_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tomegraph.jobs.graph import export_gexf, export_graph_tables, scan_index_graph
+from tomegraph.jobs.graph import export_gexf, export_graph_tables, find_communities, scan_index_graph
 from tomegraph.operators import communities, connectivity, pagerank
 from tomegraph.operators.graph import number_graph
 from tomegraph.operators.index import creature_pairs
 from tomegraph.plans import inputs
-from tomegraph.scratch import new_folder, save
+from tomegraph.scratch import new_folder
 from tomegraph.sources.tables import table_path
 
 
@@ -26,7 +26,7 @@ def spell_graph_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def spell_graph_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """A position in the unit square for every spell and creature, with communities kept together."""
     vertices, edges = scan_index_graph(spark, table_path(data_dir, "index_lines"))
-    return communities.layout(vertices.select("id", "kind"), save(edges).rows)
+    return communities.layout(vertices.select("id", "kind"), edges)
 
 
 def spell_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +50,12 @@ def spell_graph_core(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 def spell_graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The community of each spell and creature."""
-    return communities.communities(_edges(spark, data_dir))
+    return find_communities(inputs.creatures(spark, data_dir)).rows
 
 
 def spell_graph_community_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community's size, edges, best-linked member and contribution to the modularity."""
-    edges = _edges(spark, data_dir)
-    return communities.summarise_communities(edges, communities.communities(edges))
+    return communities.summarise_communities(_edges(spark, data_dir), spell_graph_communities(spark, data_dir))
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:

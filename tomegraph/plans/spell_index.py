@@ -22,8 +22,8 @@ def spell_creature_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spell_creature_index_pages(spark: SparkSession, data_dir: str, page_size: int = 1_000) -> DataFrame:
-    """The same index in pages of bounded size, for spells whose list outgrows one row."""
-    return index.paged_index(inputs.creatures(spark, data_dir), page_size)
+    """The same index in ordered pages of bounded size, for spells whose list outgrows one row."""
+    return index.inverted_index(inputs.creatures(spark, data_dir), page_size).drop("n_creatures")
 
 
 def spell_creature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +46,9 @@ def creature_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.name_collisions(inputs.creatures(spark, data_dir))
 
 
-def creature_spellbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def creature_spellbooks(spark: SparkSession, data_dir: str, page_size: int = 0) -> DataFrame:
     """The published index inverted back into each creature's list of spells."""
-    return index.spellbooks(inputs.published_index(spark, data_dir))
+    return index.spellbooks(inputs.published_index(spark, data_dir), page_size)
 
 
 def spell_index_drift(spark: SparkSession, data_dir: str) -> DataFrame:

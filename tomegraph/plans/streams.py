@@ -10,11 +10,11 @@ from tomegraph.streaming import bestiary, links, spells
 from tomegraph.streaming.replay import replay_table
 
 
-def stream_spell_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_spell_index(spark: SparkSession, data_dir: str, page_size: int = 0) -> DataFrame:
     """The spell-to-creatures index, kept up to date as creature records arrive."""
     path = new_folder(spark, "index")
     spells.maintain_spell_index(replay_table(spark, data_dir, "creatures"), path).awaitTermination()
-    return spells.read_spell_index(spark, path)
+    return spells.read_spell_index(spark, path, page_size)
 
 
 def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tomegraph.functions.json_values import as_int, as_string, list_of, object_of, read_objects, strings_of
-from tomegraph.sources.json_files import detect_layout, scan_json_texts
+from tomegraph.functions.json_values import INT, STRING, list_of, object_of, read_objects, strings_of
+from tomegraph.sources.json_files import is_parquet, scan_json_texts
 from tomegraph.sources.tables import SCHEMAS, spread
 
 SPELL_TYPES = {
@@ -24,35 +24,20 @@ SPELL_TYPES = {
 SPELL_FIELDS = tuple(SPELL_TYPES)
 SPELL_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in SPELL_TYPES.items())
 
-
-def _class_entry(entry: Column) -> Column:
-    return F.struct(as_string(entry["class"]).alias("class"), as_int(entry["level"]).alias("level"))
-
-
-def _casting_entry(entry: Column) -> Column:
-    value = entry["value"]
-    return F.struct(
-        as_string(entry["type"]).alias("type"),
-        as_string(value).alias("value"),
-        list_of(as_string)(value).alias("items"),
-    )
-
-
 _READERS = {
-    "url": as_string,
-    "title": as_string,
+    "url": STRING,
+    "title": STRING,
     "school": strings_of("type", "value", "link", "speciality"),
-    "classes": list_of(object_of(["class", "level"], _class_entry)),
-    "casting": list_of(object_of(["type", "value"], _casting_entry)),
+    "classes": list_of(object_of({"class": STRING, "level": INT})),
+    "casting": list_of(object_of({"type": STRING, "value": STRING, "items": list_of(STRING)}, {"items": "value"})),
     "effects": list_of(strings_of("type", "value", "link")),
-    "description": list_of(as_string),
+    "description": list_of(STRING),
 }
 
 
-def scan_documents(spark: SparkSession, path: str, in_file_order: bool = True) -> DataFrame:
+def scan_documents(spark: SparkSession, path: str, layout: str | None = None, in_file_order: bool = True) -> DataFrame:
     """``doc_id`` and raw ``doc`` of a Parquet export, or of JSON files as numbered by ``scan_json_texts``."""
-    layout = detect_layout(spark, path)
-    if layout == "parquet":
+    if layout is None and is_parquet(spark, path):
         return spread(spark.read.schema(SCHEMAS["spell_docs"]).parquet(path))
     return scan_json_texts(spark, path, layout, in_file_order).toDF("doc_id", "doc")
 
@@ -68,9 +53,8 @@ def readable_documents(docs: DataFrame, *fields: str) -> DataFrame:
 
 
 def unreadable_documents(docs: DataFrame) -> DataFrame:
-    """Exactly the rows that ``readable_documents`` leaves out when asked for all fields."""
-    skimmed = read_objects(docs, "doc", dict.fromkeys(SPELL_FIELDS, F.isnull))
-    return skimmed.where("NOT is_object").select(docs.columns)
+    """Exactly the rows that ``readable_documents`` leaves out."""
+    return read_objects(docs, "doc", {}).where("NOT is_object").select(docs.columns)
 
 
 def to_documents(spells: DataFrame) -> DataFrame:

@@ -5,18 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tomegraph.sources.filesystem import publishing
-from tomegraph.sources.json_files import detect_layout
+from tomegraph.sources.filesystem import number_files, publishing
+from tomegraph.sources.json_files import is_parquet
 from tomegraph.sources.tables import SCHEMAS
 
 RANK_SEPARATOR = "->"
 
 
 def scan_edge_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line`` column of text files or of a Parquet table of edge lines."""
-    if detect_layout(spark, path) == "parquet":
-        return spark.read.schema(SCHEMAS["edge_lines"]).parquet(path).select("line")
-    return spark.read.text(path).toDF("line")
+    """``line_id``, ``site`` and ``line`` of a Parquet table, or of text files, whose lines have no site."""
+    if is_parquet(spark, path):
+        return spark.read.schema(SCHEMAS["edge_lines"]).parquet(path).select("line_id", "site", "line")
+    return spark.read.text(path).selectExpr("monotonically_increasing_id() AS line_id", "string(NULL) AS site", "value AS line")
+
+
+def write_edge_lines(lines: DataFrame, path: str) -> None:
+    """Write each ``line`` as one line of text files in a new folder. Null is empty, and line breaks become spaces."""
+    with publishing(lines.sparkSession, path) as staging:
+        lines.select(F.regexp_replace(F.coalesce("line", F.lit("")), r"[\r\n]", " ")).write.text(staging)
 
 
 def tokenize_lines(lines: DataFrame) -> DataFrame:
@@ -40,3 +46,4 @@ def write_rank_lines(ranks: DataFrame, path: str) -> None:
     ordered = ranks.orderBy(F.desc("rank"), "id")
     with publishing(ranks.sparkSession, path) as staging:
         ordered.select(F.concat_ws(RANK_SEPARATOR, "id", F.col("rank").cast("string"))).write.text(staging)
+        number_files(ranks.sparkSession, staging, ".txt")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomegraph.functions.columns import or_empty
-from tomegraph.functions.json_values import as_string, list_of, read_objects
-from tomegraph.sources.json_files import detect_layout, scan_json, scan_json_texts, write_json_lines
+from tomegraph.functions.json_values import STRING, list_of, read_objects
+from tomegraph.operators.grouping import PAGE_COLUMNS
+from tomegraph.sources.json_files import is_parquet, read_written_json, scan_json, scan_json_texts, write_json_lines
 from tomegraph.sources.tables import SCHEMAS, spread
 
 CREATURE_SCHEMA = "name string, spells array<string>, link string"
@@ -17,25 +18,23 @@ SPELL_FIELD = "Sort"
 CREATURES_FIELD = "Liste des créatures"
 
 
-def scan_creatures(spark: SparkSession, path: str) -> DataFrame:
+def scan_creatures(spark: SparkSession, path: str, layout: str | None = None) -> DataFrame:
     """Creature records from JSON Lines, JSON array or Parquet files."""
-    layout = detect_layout(spark, path)
-    if layout == "parquet":
+    if layout is None and is_parquet(spark, path):
         return spark.read.schema(CREATURE_SCHEMA).parquet(path)
     return scan_json(spark, path, CREATURE_SCHEMA, layout)
 
 
 def scan_index_lines(spark: SparkSession, path: str, layout: str | None = None) -> DataFrame:
     """``line_id`` and unparsed ``line`` of an index in JSON Lines, JSON array or Parquet files."""
-    layout = layout or detect_layout(spark, path)
-    if layout == "parquet":
+    if layout is None and is_parquet(spark, path):
         return spread(spark.read.schema(SCHEMAS["index_lines"]).parquet(path))
     return scan_json_texts(spark, path, layout).toDF("line_id", "line")
 
 
 def parse_index_lines(lines: DataFrame) -> DataFrame:
     """Add ``is_object``, ``spell`` and ``creatures`` to each line. Mistyped values become null."""
-    parsed = read_objects(lines, "line", {SPELL_FIELD: as_string, CREATURES_FIELD: list_of(as_string)})
+    parsed = read_objects(lines, "line", {SPELL_FIELD: STRING, CREATURES_FIELD: list_of(STRING)})
     return parsed.withColumnsRenamed({SPELL_FIELD: "spell", CREATURES_FIELD: "creatures"})
 
 
@@ -46,11 +45,14 @@ def index_entries(lines: DataFrame) -> DataFrame:
 
 
 def write_index(index: DataFrame, path: str, single_file: bool = False) -> None:
-    """Publish ``spell`` and ``creatures`` as JSON Lines in a new folder."""
-    write_json_lines(index.select("spell", "creatures").toDF(SPELL_FIELD, CREATURES_FIELD), path, single_file)
+    """Publish ``spell`` and ``creatures`` as JSON Lines in a new folder; a paged index with its page numbers."""
+    paging = [name for name in PAGE_COLUMNS if name in index.columns]
+    entries = index.select("spell", "creatures", *paging).toDF(SPELL_FIELD, CREATURES_FIELD, *paging)
+    write_json_lines(entries, path, single_file)
 
 
-def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """``spell`` and ``creatures`` of an index that ``write_index`` wrote."""
-    schema = f"`{SPELL_FIELD}` string, `{CREATURES_FIELD}` array<string>"
-    return scan_json(spark, path, schema, "lines").toDF("spell", "creatures")
+def read_index(spark: SparkSession, path: str, is_paged: bool = False) -> DataFrame:
+    """``spell`` and ``creatures`` of an index that ``write_index`` wrote, and the page numbers if it ``is_paged``."""
+    paging = PAGE_COLUMNS if is_paged else ()
+    schema = ", ".join([f"`{SPELL_FIELD}` string", f"`{CREATURES_FIELD}` array<string>", *(f"{n} int" for n in paging)])
+    return read_written_json(spark, path, schema, "lines").toDF("spell", "creatures", *paging)

@@ -2,81 +2,103 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
+import re
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tomegraph.functions.json_values import STRICT_JSON
-from tomegraph.operators.ordering import number_rows
+from tomegraph.functions.json_values import STRICT_JSON, WHITE_SPACE, read_objects, strict_decoder
+from tomegraph.operators.skew import skew_join
 from tomegraph.scratch import new_folder, save
-from tomegraph.sources.filesystem import publishing
+from tomegraph.sources import filesystem
+
+# Executors get this module along with the task, so they need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LAYOUTS = ("lines", "array")
 
 # Whoever reads an array file has to hold all of it, so files are kept moderate.
-RECORDS_PER_ARRAY = 50_000
+BYTES_PER_ARRAY = 16 * 2**20
+
+_ARRAY_START = re.compile(r"\ufeff?[ \t\r\n]*\[[ \t\r\n]*")
+_ARRAY_NEXT = re.compile(r"[ \t\r\n]*,[ \t\r\n]*")
+_ARRAY_END = re.compile(r"[ \t\r\n]*\][ \t\r\n]*\Z")
 
 
-def detect_layout(spark: SparkSession, path: str) -> str:
-    """``"parquet"``, ``"array"`` or ``"lines"``, judged by how the first file begins."""
-    if path.rstrip("/").endswith(".parquet"):
-        return "parquet"
-    starts = spark.read.text(path).select(F.regexp_extract("value", r"\S{1,4}", 0).alias("start"))
-    first = starts.where("start != ''").first()
-    if first and first.start == "PAR1":
-        return "parquet"
-    return "array" if first and first.start.startswith("[") else "lines"
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, or any file in it, is named as Parquet."""
+    return path.rstrip("/").endswith(".parquet") or any(f.endswith(".parquet") for f in spark.read.text(path).inputFiles())
 
 
 def scan_json(spark: SparkSession, path: str, schema: str | None = None, layout: str | None = None) -> DataFrame:
-    """Read records from JSON Lines or from files that each hold one array.
+    """Read the records that ``scan_json_texts`` finds, under ``schema`` or one inferred from all of them.
 
-    The layout is detected and the schema inferred unless given. A malformed record fails the read, since
-    one slip in an array would otherwise lose the whole file silently.
+    Blank lines are skipped. Anything else that is not exactly one fitting object fails the read.
     """
-    is_array = (layout or detect_layout(spark, path)) != "lines"
-    return spark.read.json(path, schema=schema, multiLine=is_array, mode="FAILFAST")
+    texts = scan_json_texts(spark, path, layout, in_file_order=False).where(F.btrim("text", F.lit(WHITE_SPACE)) != "")
+    refusal = F.raise_error(F.concat(F.lit("Not a JSON object: "), F.left("text", F.lit(200))))
+    checked = read_objects(texts, "text", {}).select(F.when(F.col("is_object"), F.col("text")).otherwise(refusal))
+    return parse_json_column(checked.toDF("record"), "record", schema).select("record.*")
 
 
-def scan_json_texts(spark: SparkSession, path: str, layout: str, in_file_order: bool = True) -> DataFrame:
+def read_written_json(spark: SparkSession, path: str, schema: str | T.StructType, layout: str) -> DataFrame:
+    """Read back what the writers below wrote, which needs none of the checks of ``scan_json``."""
+    return spark.read.json(path, schema=schema, multiLine=layout == "array", mode="FAILFAST")
+
+
+def scan_json_texts(spark: SparkSession, path: str, layout: str | None = None, in_file_order: bool = True) -> DataFrame:
     """Each line or array element of the files as unparsed ``text``, with a distinct ``position``.
 
-    With ``in_file_order`` positions count from 0 through the files in name order. That takes a copy of the
-    texts but no shuffle: each split's rows are shifted by the number of rows in the splits before it.
+    Unless ``layout`` says what all files are, each is judged by itself: it is an array if one is its whole
+    content, and else JSON Lines. A damaged array fails the read, as it would otherwise be lost as a whole.
+
+    With ``in_file_order`` positions count from 0 through the files in name order. For that, each split's
+    rows are shifted by the number of rows in the splits before it.
     """
-    is_array = layout != "lines"
-    elements = F.from_json("value", "array<string>", {**STRICT_JSON, "mode": "FAILFAST"})
-    text = F.explode(elements) if is_array else "value"
-    files = spark.read.text(path, wholetext=is_array)
-    texts = files.select("_metadata.file_path", "_metadata.file_block_start", text).toDF("file", "split", "text")
-    texts = texts.withColumn("position", F.monotonically_increasing_id())
+    if layout not in (None, *LAYOUTS):
+        raise ValueError(f"The layout must be one of {', '.join(LAYOUTS)}.")
+    place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split")
+    lines, files = (spark.read.text(path, wholetext=whole).select(*place, "value") for whole in (False, True))
+    split_up = _file_splitter(may_be_lines=layout is None)
+    if layout is None:
+        bracketed, has_others = _files_opening_with_a_bracket(lines)
+        lines, files = lines.where(~F.col("file").isin(bracketed)), files.where(F.col("file").isin(bracketed))
+        layout = "lines" if not bracketed else None if has_others else "array"
+    lines = lines.selectExpr("file", "split", "monotonically_increasing_id() AS offset", "value AS text")
+    elements = files.select("file", "split", F.posexplode(split_up(F.col("value").cast("binary"))).alias("offset", "text"))
+    texts = {"lines": lines, "array": elements, None: lines.union(elements)}[layout]
     if not in_file_order:
-        return texts.select("position", "text")
+        return texts.select(F.monotonically_increasing_id().alias("position"), "text")
 
-    texts = save(texts).rows
-    # One row per split comes back and is broadcast, which is no more than Spark's own list of the splits.
-    splits = sorted(texts.groupBy("file", "split").agg(F.min("position"), F.count("*")).collect())
-    starts = accumulate((n_rows for *_, n_rows in splits), initial=0)
-    shifts = {
-        "file": pa.array([row.file for row in splits], pa.string()),
-        "split": pa.array([row.split for row in splits], pa.int64()),
-        "shift": pa.array([start - first for start, (_, _, first, _) in zip(starts, splits)], pa.int64()),
-    }
-    shifted = texts.join(F.broadcast(spark.createDataFrame(pa.table(shifts))), ["file", "split"])
-    return shifted.selectExpr("position + shift AS position", "text")
+    # The offsets of lines depend on how a scan is split, and are fixed by writing them.
+    texts, join = (texts, DataFrame.join) if layout == "array" else (save(texts).rows, skew_join)
+    splits = texts.groupBy("file", "split").agg(F.min("offset").alias("first"), F.count("*").alias("n_rows"))
+    n_before = F.sum("n_rows").over(Window.orderBy("file", "split")) - F.col("n_rows")
+    shifts = splits.select("file", "split", (n_before - F.col("first")).alias("shift"))
+    return join(texts, shifts, ["file", "split"]).selectExpr("offset + shift AS position", "text")
 
 
 def parse_json_column(rows: DataFrame, column: str, schema: str | T.StructType | None = None) -> DataFrame:
-    """Replace a column of JSON objects by their fields.
+    """Turn a column of JSON objects into a struct column, whose fields can clash with no other column.
 
-    Without ``schema``, it is inferred from all rows; a field of mixed types then arrives as JSON text.
+    Without ``schema``, it is inferred from all rows; a field of mixed types then arrives as JSON text. Keys
+    that differ only in case stay apart: the one in lower case keeps its name, and the others get a number.
+    A text that does not fit fails the read.
     """
     if schema is None:
-        folder = new_folder(rows.sparkSession, "json")
+        spark, folder = rows.sparkSession.newSession(), new_folder(rows.sparkSession, "json")
         rows.select(F.translate(column, "\r\n", "  ")).dropna().write.text(folder, compression="snappy")
-        schema = rows.sparkSession.read.json(folder, mode="DROPMALFORMED").schema
-    return rows.withColumn("_fields", F.from_json(column, schema)).select("*", "_fields.*").drop(column, "_fields")
+        spark.conf.set("spark.sql.caseSensitive", "true")
+        schema = spark.read.json(folder, mode="FAILFAST").schema
+        filesystem.remove_own(spark, folder)
+    fields = F.from_json(column, schema, {**STRICT_JSON, "mode": "FAILFAST"})
+    return rows.withColumn(column, fields if isinstance(schema, str) else fields.cast(_with_distinct_names(schema)))
 
 
 def as_json_texts(records: DataFrame) -> DataFrame:
@@ -86,26 +108,101 @@ def as_json_texts(records: DataFrame) -> DataFrame:
 
 def write_json_lines(records: DataFrame, path: str, single_file: bool = False) -> None:
     """Write JSON Lines to a new folder. ``single_file`` makes one task do the writing, and only that."""
-    with publishing(records.sparkSession, path) as staging:
+    with filesystem.publishing(records.sparkSession, path) as staging:
         (records.repartition(1) if single_file else records).write.json(staging, ignoreNullFields=False)
 
 
-def write_json_arrays(
-    texts: DataFrame, path: str, one_line: bool = False, records_per_file: int = RECORDS_PER_ARRAY
-) -> int:
+def write_json_arrays(texts: DataFrame, path: str, one_line: bool = False, bytes_per_file: int = BYTES_PER_ARRAY) -> int:
     """Write the JSON values in column ``text`` to a new folder of array files, and return their number.
 
-    The files, in name order, keep the order of the rows. Rows are streamed to them: knowing where it
-    stands in its file, each row brings its own bracket or comma, so no array is ever built in memory.
+    Null texts are left out. A file has at most ``bytes_per_file``, unless its one value is larger. The files,
+    in name order, keep the order of the rows, or that of their gapless ``position`` if they have one. Nothing
+    is shuffled: a file takes a run of consecutive rows and is named after where that run stands.
     """
-    spark = texts.sparkSession
-    numbered = number_rows(texts.select("text"))
-    opens = f"partition_offset % {records_per_file} = 0"
-    closes = f"(partition_offset + 1) % {records_per_file} = 0 OR partition_offset + 1 = partition_size"
-    pieces = numbered.rows.selectExpr(f"concat(if({opens}, '[', ''), text, if({closes}, ']', ','))")
-    if not numbered.partition_sizes[0]:
-        # Spark writes a file for the first partition even if it is empty, and that must be an array too.
-        pieces = spark.range(1, numPartitions=1).selectExpr("'[]'").union(pieces)
-    with publishing(spark, path) as staging:
-        pieces.write.option("maxRecordsPerFile", records_per_file).text(staging, lineSep=" " if one_line else "\n")
-    return sum(numbered.partition_sizes)
+    spark, written = texts.sparkSession, Observation()
+    position = F.col("position") if "position" in texts.columns else F.monotonically_increasing_id()
+    gather = partial(_gather_arrays, separator=b", " if one_line else b",\n", room=bytes_per_file - 1)
+    arrays = texts.select(position, F.col("text").cast("binary")).mapInArrow(gather, "run long, n long, value string")
+    with filesystem.publishing(spark, path) as staging:
+        counted = arrays.observe(written, F.sum("n").alias("n")).drop("n")
+        counted.write.partitionBy("run").text(staging, lineSep=" " if one_line else "\n")
+        if not filesystem.number_files(spark, staging, ".json"):
+            filesystem.write_text(spark, f"{staging}/{filesystem.file_name(0, '.json')}", "[] " if one_line else "[]\n")
+    return written.get["n"] or 0
+
+
+def _files_opening_with_a_bracket(lines: DataFrame) -> tuple[list[str], bool]:
+    """Their paths, which are fewer than Spark's own list of the files holds, and whether there are other files."""
+    marked = lines.selectExpr("*", "monotonically_increasing_id() AS offset").where(F.col("value").rlike(r"\S"))
+    opens = F.min_by(F.col("value").rlike(r"\A\s*+\["), F.struct("split", "offset")).alias("opens")
+    files = marked.groupBy("file").agg(opens)
+    return files.selectExpr("collect_list(if(opens, file, NULL))", "bool_or(NOT opens)").first()
+
+
+def _file_splitter(may_be_lines: bool) -> Callable[[Column], Column]:
+    def texts(content: bytes) -> list[str]:
+        if (elements := _elements(content.decode(errors="replace"))) is not None:
+            return elements
+        lines = [line.decode(errors="replace") for line in content.strip().splitlines()]
+        # JSON Lines have a whole value on their first or last line, and no comma that leads up to the last.
+        is_lines = may_be_lines and len(lines) > 1 and not lines[-2].endswith(",")
+        if is_lines and any(_elements(f"[{line}]") for line in (lines[0], lines[-1])):
+            return lines
+        raise ValueError(f"The file that begins {content[:80]!r} is not one whole JSON array.")
+
+    def split_files(contents: pa.Array) -> pa.Array:
+        return pa.array([texts(content.as_py()) for content in contents], pa.list_(pa.string()))
+
+    return F.arrow_udf(split_files, "array<string>")
+
+
+def _elements(content: str) -> list[str] | None:
+    """The elements as they are written, or ``None`` unless ``content`` is exactly one array."""
+    decoder, elements, following = strict_decoder(), [], _ARRAY_START.match(content)
+    if following and _ARRAY_END.match(content, following.end()):
+        return []
+    while following:
+        try:
+            _, end = decoder.raw_decode(content, following.end())
+        except ValueError:
+            return None
+        elements.append(content[following.end() : end])
+        if _ARRAY_END.match(content, end):
+            return elements
+        following = _ARRAY_NEXT.match(content, end)
+    return None
+
+
+def _gather_arrays(batches: Iterable[pa.RecordBatch], separator: bytes, room: int) -> Iterator[pa.RecordBatch]:
+    first, following, values, n_bytes = 0, 0, [], 0
+
+    def finished() -> pa.RecordBatch:
+        content = pa.array([b"[" + separator.join(values) + b"]"]).view(pa.string())
+        return pa.record_batch({"run": [first], "n": [len(values)], "value": content})
+
+    for positions, texts in (batch.columns for batch in batches):
+        for position, value in zip(positions.to_pylist(), texts.to_pylist()):
+            needed = 0 if value is None else len(value) + len(separator)
+            if values and (position != following or n_bytes + needed > room):
+                yield finished()
+                values, n_bytes = [], 0
+            first, following, n_bytes = first if values else position, position + 1, n_bytes + needed
+            if value is not None:
+                values.append(value)
+    if values:
+        yield finished()
+
+
+def _with_distinct_names(kind: T.DataType) -> T.DataType:
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_distinct_names(kind.elementType))
+    if not isinstance(kind, T.StructType):
+        return kind
+    given, taken, names = {name.lower() for name in kind.names}, set(), {}
+    for name in sorted(kind.names, reverse=True):
+        names[name], number = name, 1
+        while names[name].lower() in (taken if number == 1 else taken | given):
+            number += 1
+            names[name] = f"{name}_{number}"
+        taken.add(names[name].lower())
+    return T.StructType([T.StructField(names[field.name], _with_distinct_names(field.dataType)) for field in kind])

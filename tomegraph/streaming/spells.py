@@ -20,10 +20,10 @@ def maintain_spell_index(records: DataFrame, path: str, interval: str | None = N
     return start_merging(pairs, path, _pairs(records.sparkSession, path).upsert, interval)
 
 
-def read_spell_index(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``spell`` with its ``creatures``, their number, and when it was ``first_seen``."""
-    first_seen = F.min("first_seen").alias("first_seen")
-    return group_lists(_pairs(spark, path).read(), ["spell"], "creature", "creatures", "n_creatures", first_seen)
+def read_spell_index(spark: SparkSession, path: str, page_size: int = 0) -> DataFrame:
+    """Each ``spell`` with its ``creatures``, their number, and when it was ``first_seen``; whole or by page."""
+    pairs, first_seen = _pairs(spark, path).read(), F.min("first_seen").alias("first_seen")
+    return group_lists(pairs, ["spell"], "creature", "creatures", "n_creatures", first_seen, page_size=page_size)
 
 
 def emit_search_alerts(docs: DataFrame, searches: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
