@@ -2,15 +2,18 @@
 
 import random
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import batched, combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import plain_graphs as plain
 from tests.support import assert_same_rows
-from tomegraph.operators import connectivity, cooccurrence, index, link_stats, linking, pagerank, search, similarity
+from tomegraph.operators import connectivity, cooccurrence, index, link_stats, linking, pagerank, similarity
+from tomegraph.operators.archetypes import cluster_profiles
+from tomegraph.operators.communities import communities
 from tomegraph.operators.graph import number_graph, partitioned_links
+from tomegraph.operators.grouping import group_lists
 from tomegraph.operators.ordering import number_rows
 from tomegraph.operators.repertoires import Repertoires
 from tomegraph.operators.skew import skew_join
@@ -124,7 +127,7 @@ def test_core_peels_a_long_tail(spark):
 @pytest.mark.parametrize("max_depth", [0, 2])
 def test_breadth_first_stops_at_a_given_depth(spark, max_depth):
     seeds = spark.range(1).selectExpr("'0' AS vertex")
-    reached = connectivity.breadth_first(_edges(spark, pairwise(range(9))), 8, seeds, max_depth)
+    reached = connectivity.breadth_first(_edges(spark, pairwise(range(9))), seeds, max_depth)
     assert_same_rows(reached, [(str(n), n) for n in range(max_depth + 1)])
 
 
@@ -179,7 +182,28 @@ def test_sketches_keep_their_bounds_beyond_their_capacity(spark):
     assert casters(90_000, 1) == casters(250_000, 5) == pytest.approx(90_000, rel=0.03)
 
 
-def test_long_title_lists_take_several_lines_and_lose_nothing(spark):
-    lines = search.join_titles(save(spark.range(100).selectExpr("id AS doc_id", "string(id) AS title")), 30).collect()
-    assert len(lines) == 4
-    assert sorted(int(title) for line in lines for title in line.titles.split(" | ")) == list(range(100))
+def test_pages_are_bounded_and_concatenate_to_the_list_of_a_key_with_a_third_of_the_pairs(spark):
+    pairs = spark.range(900).selectExpr("if(id % 3 = 0, 0, id % 59) AS key", "string(id * 7 % 900) AS value")
+    pages = group_lists(pairs, ["key"], "value", "items", "n", page_size=10).orderBy("page").collect()
+    for whole in group_lists(pairs, ["key"], "value", "items", "n").collect():
+        expected = list(batched(whole.items, 10))
+        own = [(row.page, row.n_pages, tuple(row.items)) for row in pages if row.key == whole.key]
+        assert own == [(page, len(expected), items) for page, items in enumerate(expected)]
+
+
+def test_ranks_tie_by_their_distance_wherever_they_lie(spark):
+    ranks = [("a", 1.0000005005000252), ("b", 1.0000005005002253), ("c", 1.00000051), ("d", 0.0)]
+    rows = spark.createDataFrame([(group, *rank) for group in (2, 4) for rank in ranks[:group]], "g int, id string, rank double")
+    assert_same_rows(pagerank.leaders(rows, "g", 2).drop("rank"), [(2, "a", 1), (2, "b", 2), (4, "c", 1), (4, "a", 2)])
+
+
+def test_communities_report_that_they_settled(spark):
+    found = communities(_edges(spark, [(f"{n}s{a}", f"{n}c{b}") for n in range(3) for a in range(4) for b in range(4)]))
+    assert (found.has_settled, found.n_moved) == (True, 0) and found.members.select("community").distinct().count() == 3
+
+
+def test_profiles_over_thousands_of_schools_are_clustered(spark):
+    schools = "explode(array(string(id % 2), concat('own', id))) AS school"
+    profiles = spark.range(0, 1500, 1, 1).selectExpr("string(id) AS link", schools, "1L AS n_spells", "0.5D AS share")
+    found = cluster_profiles(profiles, k=2)
+    assert found.iterations > 0 and sum(row.size for row in found.clusters.collect()) == found.members.count() == 1500

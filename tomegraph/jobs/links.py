@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tomegraph.functions.columns import or_empty
 from tomegraph.jobs.index import line_quarantine
 from tomegraph.jobs.outcome import Outcome, finished
 from tomegraph.operators import link_stats
 from tomegraph.operators.graph import number_graph
-from tomegraph.operators.pagerank import DAMPING, ITERATIONS, converged_pagerank, named, pagerank, rank_flow
+from tomegraph.operators.pagerank import DAMPING, ITERATIONS, converged_pagerank, named, pagerank, rank_flow, trace_of
 from tomegraph.scratch import save
 from tomegraph.sources import filesystem
 from tomegraph.sources.edge_lists import parse_edges, scan_edge_lines, tokenize_lines, write_rank_lines
 from tomegraph.sources.stored_table import StoredTable
-from tomegraph.sources.tables import SCHEMAS
 
 _RANK_SCHEMA = "id string, rank double"
 
@@ -42,8 +43,8 @@ def edges_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def validate_edge_list(spark: SparkSession, edge_lines: str, edges: str, quarantine: str) -> Outcome:
-    """Store the distinct edges of a Parquet table of lines, and the lines without one. The rows are per site."""
-    tokenized = tokenize_lines(spark.read.schema(SCHEMAS["edge_lines"]).parquet(edge_lines))
+    """Store the distinct edges of an edge list, and the lines without one. The rows are per site."""
+    tokenized = tokenize_lines(scan_edge_lines(spark, edge_lines))
     sightings = save(link_stats.first_sightings(tokenized))
     edges_table(spark, edges).replace(sightings.rows.select("src", "dst"))
     line_quarantine(spark, quarantine).replace(tokenized.where("n_tokens < 2").select("line_id", "line"))
@@ -62,6 +63,42 @@ def store_ranks(lines: DataFrame, ranks: str, iterations: int = ITERATIONS, damp
     return finished("store_ranks", table.read(), ranks=ranks)
 
 
+def trace_table(spark: SparkSession, path: str) -> StoredTable:
+    """The highest-ranked sources after each iteration."""
+    return StoredTable(spark, path, f"iteration int, {_RANK_SCHEMA}")
+
+
+def rank_edge_files(
+    spark: SparkSession,
+    edge_list: str,
+    output: str,
+    iterations: int = ITERATIONS,
+    damping: float = DAMPING,
+    top: int = 10,
+) -> Outcome:
+    """Validate, rank and trace an edge list in one go.
+
+    Below ``output`` this replaces the tables ``edges``, ``quarantine``, ``trace`` and, last, ``ranks``, from
+    which ``refresh_ranks`` can go on. The rows are the ranks, with the iterations after which each source was
+    among the ``top``.
+    """
+    tokenized = tokenize_lines(scan_edge_lines(spark, edge_list))
+    edges, quarantine = edges_table(spark, f"{output}/edges"), line_quarantine(spark, f"{output}/quarantine")
+    trace, ranks = trace_table(spark, f"{output}/trace"), ranks_table(spark, f"{output}/ranks")
+    edges.replace(tokenized.where("n_tokens >= 2").select("src", "dst").distinct())
+    quarantine.replace(tokenized.where("n_tokens < 2").select("line_id", "line"))
+
+    graph = number_graph(edges.read())
+    with rank_flow(graph, damping) as flow:
+        history = flow.history(iterations)
+    trace.replace(trace_of(graph, history, top))
+    ranks.replace(named(graph, history.where(F.col("iteration") == iterations)).select("id", "rank"))
+
+    leading = trace.read().groupBy("id").agg(F.sort_array(F.collect_list("iteration")).alias("top_iterations"))
+    rows = ranks.read().join(leading, "id", "left").withColumn("top_iterations", or_empty("top_iterations"))
+    return finished("rank_edge_files", rows, n_edges=graph.edges.n_rows, n_quarantined=quarantine.read().count())
+
+
 def refresh_ranks(
     lines: DataFrame, ranks: str, progress: str, iterations: int = 5, damping: float = DAMPING
 ) -> Outcome:

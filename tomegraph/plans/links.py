@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from tomegraph.jobs import links
 from tomegraph.operators import connectivity, link_stats, pagerank
 from tomegraph.operators.graph import Graph, number_graph
-from tomegraph.operators.ordering import take_first
 from tomegraph.plans import inputs
 from tomegraph.scratch import new_folder
-from tomegraph.sources.edge_lists import parse_edges
-from tomegraph.sources.tables import read_table, table_path
+from tomegraph.sources.edge_lists import parse_edges, write_edge_lines
+from tomegraph.sources.tables import read_table, spread, table_path
 
 
 def edge_list_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +20,9 @@ def edge_list_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.validate_edge_list(spark, table_path(data_dir, "edge_lines"), edges, quarantine).rows
 
 
-def link_adjacency_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_adjacency_lists(spark: SparkSession, data_dir: str, page_size: int = 0) -> DataFrame:
     """Each page's list of distinct link targets."""
-    return link_stats.adjacency_lists(inputs.edges(spark, data_dir))
+    return link_stats.adjacency_lists(inputs.edges(spark, data_dir), page_size)
 
 
 def link_vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +63,15 @@ def pagerank_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_top_pages(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The highest-ranked pages of the whole graph, in order."""
-    ranks = pagerank.pagerank(_graph(spark, data_dir))
-    return take_first(ranks, n, pagerank.best_first("rank", "id")).select("position", "id", "rank")
+    ranks = pagerank.pagerank(_graph(spark, data_dir)).select(F.lit(0).alias("everything"), "id", "rank")
+    return pagerank.leaders(ranks, "everything", n).select("position", "id", "rank")
+
+
+def edge_files_to_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's stored rank, and when it was among the first ten, after a trip through plain text files."""
+    files = new_folder(spark, "lines")
+    write_edge_lines(spread(read_table(spark, data_dir, "edge_lines").select("line")), files)
+    return links.rank_edge_files(spark, files, new_folder(spark, "ranking")).rows.toDF("id", "rank", "top_rounds")
 
 
 def pagerank_trace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,9 +34,20 @@ PAGERANK_TOP_PAGES = f"""{_RANKED}
 SELECT (row_number() OVER (ORDER BY round(ln(rank), 9) DESC, id))::INT AS position, id, rank
 FROM ranks QUALIFY position <= 20"""
 
-PAGERANK_TRACE = f"""{_RANKED}
-SELECT iteration, id, rank FROM history WHERE iteration > 0
-QUALIFY row_number() OVER (PARTITION BY iteration ORDER BY round(ln(rank), 9) DESC, id) <= 10"""
+_TRACED = f"""{_RANKED},
+tenths AS (SELECT iteration, list_min(max(rank, 10)) AS tenth FROM history GROUP BY iteration),
+trace AS (
+    SELECT iteration, id, rank FROM history JOIN tenths USING (iteration) WHERE iteration > 0
+    QUALIFY row_number() OVER (
+        PARTITION BY iteration ORDER BY if(abs(rank - tenth) <= 1e-9 * tenth, tenth, rank) DESC, id
+    ) <= 10
+)"""
+
+PAGERANK_TRACE = f"{_TRACED} SELECT * FROM trace"
+
+EDGE_FILES_TO_RANKS = f"""{_TRACED}
+SELECT id, rank, coalesce(iterations, []) AS top_rounds
+FROM ranks LEFT JOIN (SELECT id, list(iteration ORDER BY iteration) AS iterations FROM trace GROUP BY id) USING (id)"""
 
 PAGERANK_ITERATION_AUDIT = f"""{_RANKED},
 leaks AS (SELECT src AS id, count(*) AS n_sinks FROM edges WHERE dst NOT IN (SELECT id FROM sources) GROUP BY src)
