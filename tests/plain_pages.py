@@ -123,8 +123,8 @@ def links(pages):
     ]
 
 
-def _has_class(nodes, name):
-    return any(name in node.css.split() for node in nodes)
+def _has_class(nodes, *names):
+    return any(name in node.css.split() for node in nodes for name in names)
 
 
 def listing_links(pages):
@@ -137,16 +137,17 @@ def listing_links(pages):
     return rows
 
 
-def content(page):
+def content(page, lenient=False):
     """Title, paragraphs and layout."""
+    names = ["article-content", "article-content-old"][: 1 + lenient]
     title = next(map(page.inner, page.root.find("h1")), None)
     found = page.root.find("p")
     in_div = [p for p in found if p.parent.tag == "div"]
-    direct = [p for p in found if _has_class([p.parent], "article-content")]
+    direct = [p for p in found if _has_class([p.parent], *names)]
     first_divs = [div for div in page.root.find("div") if div.parent.children()[0] is div]
-    outer = [div for div in first_divs if _has_class(div.above(), "article-content")]
+    outer = [div for div in first_divs if _has_class(div.above(), *names)]
     fallback = [p for p in in_div if p.parent.parent in outer]
-    fallback += [p for p in in_div if _has_class([p.parent.parent], "article-content")]
+    fallback += [p for p in in_div if _has_class([p.parent.parent], *names)]
     return title, list(map(page.inner, direct or fallback)), "direct" if direct else "fallback" if fallback else "none"
 
 
@@ -183,8 +184,8 @@ def _effect(part):
     return "", "", ""
 
 
-def spell(page):
-    title, paragraphs, _ = content(page)
+def spell(page, lenient=False):
+    title, paragraphs, _ = content(page, lenient)
     header = (paragraphs or [""])[0].split(";")
     markers = [n for n, paragraph in enumerate(paragraphs) if "DESCRIPTION" in paragraph]
     return {
@@ -197,25 +198,28 @@ def spell(page):
     }
 
 
-def collection(fetches):
+def collection(fetches, lenient=False):
     pages = current_pages(fetches)
-    return {target: spell(pages[target]) for _, _, target in listing_links(pages) if target in pages}
+    return {target: spell(pages[target], lenient) for _, _, target in listing_links(pages) if target in pages}
 
 
-def is_hub(page):
-    return any("Subpages" in b.content for b in page.root.find("b"))
+def is_hub(page, lenient=False):
+    return any(text in b.content for b in page.root.find("b") for text in ["Subpages", "Subpages:"][: 1 + lenient])
 
 
-def children(page):
-    anchors = [a for a in page.root.find("a") if (a.parent.tag, a.parent.css) == ("li", "page new parent")]
-    return hrefs(anchors) if is_hub(page) else []
+def children(page, lenient=False):
+    classes = ["page new parent", "page new"][: 1 + lenient]
+    anchors = [a for a in page.root.find("a") if a.parent.tag == "li" and a.parent.css in classes]
+    return hrefs(anchors) if is_hub(page, lenient) else []
 
 
 def index_hrefs(url, page):
     return hrefs(page.root.find("a")) if url.endswith("/monster-listings/") else []
 
 
-def verdict(href):
+def verdict(href, lenient=False):
+    if lenient:
+        return "seed" if re.search("monster-listings/[A-Za-z-]+/[a-z]", href) else "no_match"
     if not re.search("monster-listings/[a-z]+/[a-z]", href):
         return "no_match"
     return "template" if "templates/" in href else "seed"
@@ -225,9 +229,9 @@ def slug_title(url):
     return url.split("/")[-1].replace("-", " ").title()
 
 
-def name(url, page):
+def name(url, page, lenient=False):
     holders = {
-        "title": [p for p in page.root.find("p") if p.css == "title"],
+        "title": [p for p in page.root.find("p") if p.css in ["title", "title big"][: 1 + lenient]],
         "level": [span.parent for span in page.root.find("span") if span.css == "level"],
     }
     texts = page.root.texts()
@@ -235,21 +239,24 @@ def name(url, page):
     return next(found, (slug_title(url[:-1]), "url"))
 
 
-def spell_hrefs(page):
-    return hrefs(a for a in page.root.find("a") if a.css == "spell")
+def spell_hrefs(page, lenient=False):
+    return hrefs(a for a in page.root.find("a") if a.css in ["spell", "spell rare"][: 1 + lenient])
 
 
-def crawl(pages):
+def crawl(pages, lenient=False):
     """The depth of every url that the crawl reaches."""
-    queue = [(href, 0) for url, page in pages.items() for href in index_hrefs(url, page) if verdict(href) == "seed"]
-    depths = {}
+    listed = [href for url, page in pages.items() for href in index_hrefs(url, page)]
+    queue, depths = [(href, 0) for href in listed if verdict(href, lenient) == "seed"], {}
     for url, depth in queue:
         if url not in depths:
             depths[url] = depth
-            queue += [(child, depth + 1) for child in children(pages.get(url, parse("")))]
+            queue += [(child, depth + 1) for child in children(pages.get(url, parse("")), lenient)]
     return depths
 
 
-def creatures(pages):
-    reached = [url for url in crawl(pages) if url in pages and not is_hub(pages[url])]
-    return [(name(url, pages[url])[0], list(map(slug_title, spell_hrefs(pages[url]))), url) for url in reached]
+def creatures(pages, lenient=False):
+    reached = {url: pages[url] for url in crawl(pages, lenient) if url in pages and not is_hub(pages[url], lenient)}
+    return [
+        (name(url, page, lenient)[0], list(map(slug_title, spell_hrefs(page, lenient))), url)
+        for url, page in reached.items()
+    ]

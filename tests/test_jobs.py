@@ -9,12 +9,16 @@ from xml.etree import ElementTree
 import pytest
 
 from tests import plain_graphs, plain_pages
+from tests.odd_tables import day
 from tests.support import assert_same_rows, parts
-from tomegraph.jobs import bestiary, collection, corpus, graph, index, links, search
+from tomegraph.jobs import bestiary, collection, corpus, graph, index, links, search, sites
 from tomegraph.plans import spell_documents_sql, spell_graph_sql, spell_index_sql
 from tomegraph.plans.inputs import REFRESH_CUTOFF, split_at
+from tomegraph.scratch import save
+from tomegraph.site_rules import SiteRules
 from tomegraph.sources import filesystem
-from tomegraph.sources.tables import read_table
+from tomegraph.sources.edge_lists import scan_edge_lines
+from tomegraph.sources.tables import SCHEMAS, read_table
 
 
 class Stopped(Exception):
@@ -76,6 +80,28 @@ def test_index_from_json_records_in_one_file(spark, tmp_path):
     assert _published(tmp_path / "index") == {"Fly": ["Imp", "Shadow"], "Light": ["Imp"], "Shadow": ["Imp"]}
 
 
+def test_each_file_of_a_folder_is_read_in_its_own_layout(spark, tmp_path):
+    records = [{"name": f"c{n}", "spells": ["Fly"], "link": f"/{n}/"} for n in range(300)]
+    (folder := tmp_path / "records").mkdir()
+    (folder / "a.json").write_text(json.dumps(records[:200], indent=1))
+    (folder / "b.json").write_text("\n".join(map(json.dumps, records[200:])))
+    assert index.build_index(spark, str(folder), str(tmp_path / "index"), page_size=200).report["n_records"] == 300
+    pages = sorted((line["page"], line["n_pages"], len(line["Liste des créatures"])) for line in _json_lines(tmp_path / "index"))
+    assert pages == [(0, 2, 200), (1, 2, 100)]
+
+
+def test_a_list_on_the_first_line_and_a_spliced_line_are_only_bad_lines(spark, tmp_path):
+    # The two bad lines are made up for the test.
+    entries = [{"Sort": f"s{n}", "Liste des créatures": ["Imp"]} for n in range(50)]
+    lines = ["[1,2]", *map(json.dumps, entries[:20]), '{"Sort":"b"}],"more":[{"Sort":"q"}', *map(json.dumps, entries[20:])]
+    (folder := tmp_path / "index").mkdir()
+    for name, own in {"a": lines[:10], "b": lines[10:15], "c": lines[15:]}.items():
+        (folder / name).write_text("\n".join(own))
+    report = index.convert_index_to_arrays(spark, str(folder), str(tmp_path / "arrays")).report
+    assert report == {"n_records": 50, "n_unreadable": 2}
+    assert [record for part in parts(tmp_path / "arrays") for record in json.loads(part)] == entries
+
+
 def test_index_goes_through_arrays_to_gexf(spark, odd, tmp_path):
     report = index.convert_index_to_arrays(spark, odd.path("index_lines"), str(tmp_path / "arrays")).report
     lines = [row["line"] for row in reversed(odd.rows("index_lines"))]
@@ -130,17 +156,17 @@ def test_bestiary_job_keeps_finished_stages(spark, odd, tmp_path, stopping_at):
 
 
 def test_collection_refresh_loses_nothing_when_stopped(spark, odd, tmp_path, stopping_at):
-    stored = str(tmp_path / "spells")
+    stored, state = str(tmp_path / "spells"), str(tmp_path / "state")
     earlier, later = split_at(read_table(spark, odd.folder, "spell_pages"), "fetched_at", REFRESH_CUTOFF)
-    collection.refresh_collection(earlier, stored)
+    collection.refresh_collection(earlier, stored, state)
     old = collection.read_collection(spark, stored).collect()
     with stopping_at(stored):
-        collection.refresh_collection(later, stored)
+        collection.refresh_collection(later, stored, state)
     assert_same_rows(collection.read_collection(spark, stored), old)
 
-    report = collection.refresh_collection(later, stored).report
+    report = collection.refresh_collection(later, stored, state).report
     assert report == {"n_inserted": 3, "n_updated": 1, "n_deleted": 1}
-    assert not any(collection.refresh_collection(later.union(earlier), stored).report.values())
+    assert not any(collection.refresh_collection(later.union(earlier), stored, state).report.values())
     expected = [(url, *record.values()) for url, record in plain_pages.collection(odd.rows("spell_pages")).items()]
     assert_same_rows(collection.read_collection(spark, stored), expected)
 
@@ -151,6 +177,7 @@ def test_a_load_from_a_stored_corpus_replaces_the_collection_and_is_searchable(s
     corpus.snapshot_corpus(spark, odd.path("spell_pages"), pages)
     loaded = collection.load_collection(spark, pages, stored).rows
     assert {row.url for row in loaded.collect()} == set(plain_pages.collection(odd.rows("spell_pages")))
+    assert spark.read.parquet(f"{stored}/*").count() == loaded.count()
 
     report = search.search_documents(spark, stored, str(tmp_path / "titles"), ["wizard"], 3, "V").report
     assert report["n_matches"] == 3
@@ -163,6 +190,12 @@ def test_stored_documents_hold_a_string_or_a_list(spark, odd, tmp_path):
     (edited,) = (doc for doc in _json_lines(next(tmp_path.iterdir())) if doc.get("title") == "New")
     assert [entry["value"] for entry in edited["casting"]] == ["1 standard", ["V", "M (salt", "ash)", ""]]
     assert edited["classes"] == [{"class": "bard", "level": ""}]
+    assert search.search_ignore_case(spark, str(tmp_path)).report == {"n_matches": 4}
+
+
+def test_joined_titles_concatenate_in_order_however_many_pieces_they_take(spark, tmp_path):
+    search.write_titles(save(spark.range(91).selectExpr("id AS doc_id", "string(id) AS title")), str(tmp_path / "out"), 30)
+    assert len(parts(tmp_path / "out")) == 4 and "".join(parts(tmp_path / "out")) == " | ".join(map(str, range(91))) + "\n"
 
 
 def test_documents_are_searched_straight_from_json_lines(spark, odd, tmp_path):
@@ -183,6 +216,18 @@ def test_each_document_is_either_typed_or_quarantined(spark, odd, tmp_path):
     placed = typed.select("doc_id").union(collection.quarantine_table(spark, quarantine).read().select("doc_id"))
     assert_same_rows(placed, [(row["doc_id"],) for row in odd.rows("spell_docs")])
     assert report == {"n_loaded": 18, "n_quarantined": 7}
+    found = search.search_sql(spark, str(tmp_path / "typed")).rows
+    assert_same_rows(found, odd.sql(spell_documents_sql.SPELL_SEARCH_SQL)[1])
+    with pytest.raises(ValueError, match="another kind of table"):
+        search.search_sql(spark, quarantine)
+
+
+def test_late_low_ids_are_merged_once(spark, tmp_path):
+    for ids in ([10, 20, 30], [15, 20, 25, 40]):
+        docs = [(doc_id, '{"title": "Fly"}', day(28 if doc_id == 15 else 1)) for doc_id in ids]
+        rows = spark.createDataFrame(docs, SCHEMAS["spell_docs"]).coalesce(1)
+        merged = collection.upsert_documents(rows, str(tmp_path / "titles"), str(tmp_path / "quarantine"), batches=1).rows
+    assert_same_rows(merged, [("Fly", 15, None, 6)])
 
 
 def test_upsert_restarts_with_other_batch_cuts(spark, odd, tmp_path, stopping_at):
@@ -202,6 +247,37 @@ def test_ranks_of_a_text_file_are_written_highest_first(spark, tmp_path):
     assert "".join(parts(tmp_path / "ranks")) == "c->2.275\na->1.0\nb->0.575\nd->0.15\n"
 
 
+def test_text_files_are_validated_traced_and_ranked_so_that_a_refresh_goes_on(spark, tmp_path):
+    (tmp_path / "links.txt").write_text("a c\na\tb\n\nlonely\nb c\n c a \nd c\nd c")
+    edge_list, output = str(tmp_path / "links.txt"), str(tmp_path / "out")
+    rows, report = links.rank_edge_files(spark, edge_list, output, iterations=1, top=1)
+    assert report == {"n_edges": 5, "n_quarantined": 2}
+    assert_same_rows(rows, [("a", 1.0, []), ("b", 0.575, []), ("c", 2.275, [1]), ("d", 0.15, [])])
+    refreshed = links.refresh_ranks(scan_edge_lines(spark, edge_list), f"{output}/ranks", f"{output}/progress", 1).rows
+    assert_same_rows(refreshed.drop("old_rank"), [("a", 2.08375), ("b", 0.575), ("c", 1.19125), ("d", 0.15)])
+
+
+def test_a_mirrored_site_with_other_markup_runs_through_to_its_records(spark, tmp_path):
+    files = {
+        "magie/index.html": '<div class="liste"><ul><li><a href="vol é.html">x</a><li><a href="../vide/">x</a>',
+        "magie/vol é.html": '<h1>Vol</h1><div class="texte"><p>TEXTE<p>Envol',
+        "vide/index.html": "",
+        "betes/index.html": '<a href="https://m.example/f/nid/">x</a><a href="https://m.example/f/modele/">x</a>',
+        "f/nid/index.html": '<b>Voir</b><li class="fille"><a href="https://m.example/lutin.html">x</a>',
+        "f/modele/index.html": "",
+        "lutin.html": '<p>Lutin<span class="fp">1</span><a class="sort" href="/magie/vol">x</a>',
+    }
+    for name, html in files.items():
+        (tmp_path / "site" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "site" / name).write_text(html, "utf-8")
+    rules = SiteRules("/magie/", "liste", "texte", "TEXTE", "/betes/", "/f/", "modele", "Voir", "fille", "nom", "fp", "sort")
+    folders = (str(tmp_path / name) for name in ("site", "site", "spells", "creatures"))
+    records = sites.extract_saved_sites(spark, *folders, "https://m.example", "https://m.example/", rules).rows
+    expected = [("https://m.example/magie/vol é.html", "Vol", ["Envol"]), ("https://m.example/vide/", None, [])]
+    expected.append(("https://m.example/lutin.html", "Lutin", ["Vol"]))
+    assert_same_rows(records.selectExpr("url", "name", "coalesce(description, spells)"), expected)
+
+
 def test_validation_stores_clean_edges_and_bad_lines(spark, odd, tmp_path):
     edges, quarantine = str(tmp_path / "edges"), str(tmp_path / "quarantine")
     links.validate_edge_list(spark, odd.path("edge_lines"), edges, quarantine)

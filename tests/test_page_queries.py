@@ -8,7 +8,7 @@ from tests import plain_graphs
 from tests import plain_pages as plain
 from tests.odd_tables import day
 from tests.support import assert_same_rows, runs
-from tomegraph.plans import bestiary, pages, spell_pages, streams
+from tomegraph.plans import bestiary, pages, sites, spell_pages, streams
 
 
 @pytest.fixture
@@ -252,3 +252,36 @@ def test_streamed_crawl_frontier(result, tables, creature_site):
             seen[url].append(row["fetched_at"])
     expected = [(url, min(times), len(failures[url])) for url, times in seen.items() if url not in creature_site]
     assert_same_rows(result, expected)
+
+
+def _records(tables, creature_site, lenient=False):
+    spells = plain.collection(tables.rows("spell_pages"), lenient)
+    records = {("spell", url): (*record.values(), None) for url, record in spells.items()}
+    creatures = plain.creatures(creature_site, lenient)
+    return records | {("creature", url): (name, *[None] * 5, own) for name, own, url in creatures}
+
+
+@runs(sites.saved_site_to_records)
+def test_records_of_saved_sites(result, tables, creature_site):
+    assert result.columns == ["kind", "url", "name", "school", "classes", "casting", "effects", "description", "spells"]
+    assert_same_rows(result, [(*key, *record) for key, record in _records(tables, creature_site).items()])
+
+
+@runs(sites.site_rules_trial)
+def test_rules_trial(result, tables, creature_site):
+    stock, trial = _records(tables, creature_site), _records(tables, creature_site, lenient=True)
+    expected = []
+    for key, (name, *_, description, spells) in (stock | trial).items():
+        change = "gained" if key not in stock else "lost" if key not in trial else "changed"
+        expected.append((*key, "same" if stock.get(key) == trial.get(key) else change, name, description or spells or []))
+    assert_same_rows(result, expected)
+
+
+@runs(sites.spell_compendium_export)
+def test_compendium(result, tables, creature_site):
+    casters = defaultdict(list)
+    for name, _, link in sorted(plain.creatures(creature_site), key=lambda creature: creature[2]):
+        for target in {plain.resolve(link, href).rstrip("/") for href in plain.spell_hrefs(creature_site[link])}:
+            casters[target].append((name, link))
+    lists = [(url, spell["title"], casters[url.rstrip("/")]) for url, spell in plain.collection(tables.rows("spell_pages")).items()]
+    assert_same_rows(result, [(*row, len(row[2])) for row in lists])

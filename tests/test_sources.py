@@ -1,4 +1,4 @@
-"""Files as other tools see them, and stored tables under retries and failures."""
+"""Files as other tools see them, and stored tables under retries and failures. Damage is made up for the tests."""
 
 import json
 from xml.etree import ElementTree
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, parts
 from tomegraph import scratch
 from tomegraph.session import temporary_settings
-from tomegraph.sources import json_files
+from tomegraph.sources import filesystem, json_files, stored_table
 from tomegraph.sources.graph_files import write_gexf
-from tomegraph.sources.page_files import scan_page_files, write_page_files
+from tomegraph.sources.page_files import scan_page_files, scan_saved_site, write_page_files, write_saved_site
 from tomegraph.sources.stored_table import StoredTable
 
 
@@ -27,11 +27,36 @@ def _counters(spark, folder):
 @pytest.mark.parametrize("first", [0, 14, 23])
 def test_every_array_file_is_valid_and_order_is_kept(spark, tmp_path, one_line, first):
     texts = json_files.as_json_texts(spark.range(0, 23, 1, 3).where(f"id >= {first}"))
-    written = json_files.write_json_arrays(texts, str(tmp_path / "out"), one_line, records_per_file=4)
+    written = json_files.write_json_arrays(texts, str(tmp_path / "out"), one_line, bytes_per_file=45)
     files = parts(tmp_path / "out")
     assert files and written == 23 - first
     assert [record["id"] for file in files for record in json.loads(file)] == list(range(first, 23))
-    assert all(len(json.loads(file)) <= 4 and ("\n" in file) != one_line for file in files)
+    assert all(len(file) <= 45 and ("\n" in file) != one_line for file in files)
+
+
+def test_a_thousand_files_of_one_task_keep_their_order(spark, tmp_path):
+    json_files.write_json_arrays(json_files.as_json_texts(spark.range(0, 1010, 1, 1)), str(tmp_path / "out"), bytes_per_file=1)
+    assert list(map(json.loads, parts(tmp_path / "out"))) == [[{"id": n}] for n in range(1010)]
+
+
+def test_files_are_numbered_in_order_beyond_the_width_of_sparks_counters(spark, tmp_path):
+    counters = ["99999-id-c100", "99999-id-c999", "99999-id-c1000", "100000-id-c000"]
+    for counter in counters:
+        (tmp_path / f"part-{counter}.txt").write_text(counter)
+    assert filesystem.number_files(spark, str(tmp_path), ".txt") == 4 and parts(tmp_path) == counters
+
+
+@pytest.mark.parametrize("content", ['[{"a": 1}] more', '[\n{"a": 1},\n{"a": 2}', '[{"a": 1}]\n{"a": 2}', '{"a": 1} more'])
+def test_damaged_records_fail_the_read(spark, tmp_path, content):
+    (tmp_path / "records.json").write_text(content)
+    with pytest.raises(PySparkException, match="one whole JSON array|Not a JSON object"):
+        json_files.scan_json(spark, str(tmp_path), "a int").collect()
+
+
+def test_inferred_fields_clash_with_nothing(spark):
+    rows = spark.range(1).select(F.col("id").alias("doc_id"), F.lit('{"doc":1,"doc_id":2,"Title":3,"title":4,"title_2":5}').alias("doc"))
+    parsed = scratch.save(json_files.parse_json_column(rows, "doc")).rows.first()
+    assert parsed.asDict(True) == {"doc_id": 0, "doc": {"doc": 1, "doc_id": 2, "Title_3": 3, "title": 4, "title_2": 5}}
 
 
 @pytest.mark.parametrize(
@@ -43,11 +68,12 @@ def test_json_layouts_are_told_apart(spark, tmp_path, content):
     assert_same_rows(json_files.scan_json(spark, str(tmp_path)), [("é", [1]), (None, None)])
 
 
-@pytest.mark.parametrize("layout", ["lines", "array"])
+@pytest.mark.parametrize("layout", ["lines", "array", None])
 def test_texts_are_numbered_through_files_and_splits(spark, tmp_path, layout):
     for name, numbers in {"a": range(5), "b": range(5, 400), "c": [], "d": range(400, 460)}.items():
         texts = [f'{{"n":{n}}}' for n in numbers]
-        (tmp_path / name).write_text("\n".join(texts) if layout == "lines" else f"[{','.join(texts)}]")
+        is_lines = layout == "lines" if layout else name == "b"
+        (tmp_path / name).write_text("\n".join(texts) if is_lines else f"[{','.join(texts)}]")
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 900, "spark.sql.files.openCostInBytes": 1}):
         numbered = json_files.scan_json_texts(spark, str(tmp_path), layout)
     assert_same_rows(numbered, [(n, f'{{"n":{n}}}') for n in range(460)])
@@ -73,13 +99,36 @@ def test_page_files_are_named_after_their_pages(spark, tmp_path):
     assert_same_rows(scan_page_files(spark, str(folder)).drop("url"), [(1, "é", 2), (2, "éé", 4)])
 
 
+def test_a_saved_site_gives_back_every_url_and_empty_pages(spark, tmp_path):
+    pages = [("https://A.example/É/?q=a+b%20#x", "é"), ("https://a.example/É", ""), ("", "\n")]
+    folder = str(tmp_path / "saved site 100%")
+    write_saved_site(spark.createDataFrame(pages, "url string, html string").coalesce(2), folder)
+    assert_same_rows(scan_saved_site(spark, folder), pages)
+
+
+def test_a_table_of_another_kind_is_refused(spark, tmp_path):
+    _counters(spark, tmp_path).replace(spark.range(1).selectExpr("id AS key", "id AS n"))
+    with pytest.raises(ValueError, match="another kind of table"):
+        StoredTable(spark, str(tmp_path), "url string").read()
+
+
+def test_commits_of_earlier_runs_are_named_but_not_removed(spark, tmp_path, monkeypatch):
+    table, rows = _counters(spark, tmp_path), spark.range(1).selectExpr("id AS key", "id AS n")
+    table.replace(rows)
+    (earlier,) = tmp_path.iterdir()
+    monkeypatch.setattr(stored_table, "_own_commits", set())
+    for _ in range(2):
+        table.replace(rows)
+    assert table.superseded() == [str(earlier)] and len(list(tmp_path.iterdir())) == 2
+
+
 def test_batches_count_once_through_repeats_and_compaction(spark, tmp_path):
     table = _counters(spark, tmp_path)
     assert table.read().count() == 0
     for batch_id in [-5, -5, 0, 1, 2, 1, 3, 4, 5, 6, 6, 7]:
         table.upsert(spark.range(0, 3, 1, 1).selectExpr("id % 2 AS key", "1L AS n"), batch_id)
     assert_same_rows(table.read(), [(0, 18), (1, 9)])
-    assert len(table.superseded()) == 8 and table.last_batch_id() == 7
+    assert len(list(tmp_path.iterdir())) == 2 and table.last_batch_id() == 7
 
 
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
@@ -89,10 +138,11 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(PySparkException):
         table.replace(spark.range(0, 9, 1, 1).selectExpr("id AS key", "bigint(1 / (8 - id)) AS n"))
     assert list(tmp_path.iterdir()) == folders
+    assert_same_rows(snapshot, [(0, 1), (1, 1)])
 
     table.replace(spark.range(5, 6).selectExpr("id AS key", "2L AS n"))
     assert_same_rows(table.read(), [(5, 2)])
-    assert_same_rows(snapshot, [(0, 1), (1, 1)])
+    assert len(list(tmp_path.iterdir())) == 1
 
 
 def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):

@@ -10,10 +10,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tomegraph import scratch
-from tomegraph.jobs import bestiary, collection, corpus, graph, index, links, models, search
+from tomegraph.jobs import bestiary, collection, corpus, graph, index, links, models, search, sites
 from tomegraph.jobs.outcome import Outcome
 from tomegraph.plans.catalog import all_queries
 from tomegraph.session import build_session
+from tomegraph.site_rules import SiteRules
+from tomegraph.sources.edge_lists import scan_edge_lines
 from tomegraph.sources.filesystem import publishing
 from tomegraph.streaming import bestiary as bestiary_streams
 from tomegraph.streaming import links as link_streams
@@ -42,6 +44,10 @@ COMMANDS: dict[str, Callable] = {
     "query": run_query,
     "snapshot-corpus": corpus.snapshot_corpus,
     "ingest-pages": corpus.ingest_page_files,
+    "ingest-site": corpus.ingest_saved_site,
+    "extract-sites": sites.extract_saved_sites,
+    "try-rules": sites.try_site_rules,
+    "export-compendium": sites.export_compendium,
     "load-collection": collection.load_collection,
     "refresh-collection": collection.refresh_collection,
     "load-documents": collection.load_typed_documents,
@@ -59,6 +65,8 @@ COMMANDS: dict[str, Callable] = {
     "refresh-index": index.refresh_index,
     "export-gexf": graph.export_gexf,
     "export-graph-tables": graph.export_graph_tables,
+    "find-communities": graph.find_communities,
+    "rank-edge-files": links.rank_edge_files,
     "validate-edges": links.validate_edge_list,
     "pagerank": links.rank_edge_list,
     "settle-ranks": links.settle_ranks,
@@ -91,7 +99,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     values = []
     for parameter in inspect.signature(job).parameters.values():
         value = spark if parameter.name == "spark" else getattr(arguments, parameter.name)
-        if parameter.annotation == "DataFrame":
+        if parameter.name == "lines" and arguments.command not in _STREAMS:
+            value = scan_edge_lines(spark, value)
+        elif parameter.annotation == "DataFrame":
             table = spark.read.parquet(value)
             is_streamed = arguments.command in _STREAMS and not values
             value = spark.readStream.schema(table.schema).parquet(value) if is_streamed else table
@@ -127,8 +137,11 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     default, option = parameter.default, f"--{parameter.name.replace('_', '-')}"
     if parameter.name == "spark":
         return
-    if default is parameter.empty:
-        command.add_argument(parameter.name, help="a Parquet table" if parameter.annotation == "DataFrame" else None)
+    if parameter.annotation == "SiteRules":
+        name = parameter.name if default is parameter.empty else option
+        command.add_argument(name, type=SiteRules.from_file, default=default, help="a JSON file of site rules")
+    elif default is parameter.empty:
+        command.add_argument(parameter.name, help="an input table" if parameter.annotation == "DataFrame" else None)
     elif default is False:
         command.add_argument(option, action="store_true")
     elif isinstance(default, tuple):

@@ -8,7 +8,7 @@ from tomegraph.jobs.outcome import Outcome, finished
 from tomegraph.operators.pages import current, fetch_history
 from tomegraph.session import temporary_settings
 from tomegraph.sources.filesystem import publishing
-from tomegraph.sources.page_files import scan_page_files
+from tomegraph.sources.page_files import scan_page_files, scan_saved_site
 from tomegraph.sources.stored_table import StoredTable
 from tomegraph.sources.tables import spread
 
@@ -36,7 +36,19 @@ def snapshot_corpus(spark: SparkSession, fetches: str, corpus: str) -> Outcome:
 
 def ingest_page_files(spark: SparkSession, folder: str, output: str) -> Outcome:
     """Read a folder of saved HTML files into a new Parquet table, one row per file."""
-    pages = scan_page_files(spark, folder)
+    return finished("ingest_page_files", _stored(scan_page_files(spark, folder), output), output=output)
+
+
+def ingest_saved_site(spark: SparkSession, folder: str, output: str, base_url: str | None = None) -> Outcome:
+    """Read a saved site into a new Parquet table of pages under their web urls, ready for the extractors.
+
+    The urls come from the folder's manifest, or from ``base_url`` and the paths of the files.
+    """
+    return finished("ingest_saved_site", _stored(scan_saved_site(spark, folder, base_url), output), output=output)
+
+
+def _stored(pages: DataFrame, output: str) -> DataFrame:
+    spark = pages.sparkSession
     with publishing(spark, output) as staging, temporary_settings(spark, _SMALL_FILE_SETTINGS):
         pages.write.parquet(staging)
-    return finished("ingest_page_files", spark.read.schema(pages.schema).parquet(output), output=output)
+    return spark.read.schema(pages.schema).parquet(output)

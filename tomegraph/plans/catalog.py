@@ -12,6 +12,7 @@ from tomegraph.plans import (
     creatures,
     links,
     pages,
+    sites,
     spell_documents,
     spell_graph,
     spell_index,
@@ -19,7 +20,7 @@ from tomegraph.plans import (
     streams,
 )
 
-_MODULES = (spell_pages, spell_documents, pages, bestiary, links, spell_index, creatures, spell_graph, streams)
+_MODULES = (spell_pages, spell_documents, pages, bestiary, sites, links, spell_index, creatures, spell_graph, streams)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

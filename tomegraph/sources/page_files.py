@@ -15,39 +15,76 @@ from pyspark.sql import functions as F
 
 from tomegraph.sources import filesystem
 
+MANIFEST = "manifest.jsonl"
+
 
 def write_page_files(pages: DataFrame, path: str) -> int:
-    """Save each non-empty ``html`` as ``<page_id>.html`` below a new folder, and return their number.
+    """Save each non-empty ``html`` as ``<page_id>.html`` below a new folder, and return their number."""
+    with filesystem.publishing(pages.sparkSession, path) as staging:
+        return _written(pages.where("html != ''").selectExpr("string(page_id) AS name", "html"), staging).count()
 
-    Spark's writers cannot name files, so the tasks write them, each into a subfolder of its own. A file
-    gets its name only once complete, which makes a repeated or abandoned task harmless.
-    """
-    spark = pages.sparkSession
-    with filesystem.publishing(spark, path) as staging:
-        filesystem.make_folder(spark, staging)
-        uri = quote(re.sub("^s3[an]:", "s3:", staging), safe="/:@")
-
-        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, root = FileSystem.from_uri(uri)
-            folder = f"{root}/{TaskContext.get().partitionId():06d}"
-            unfinished = f"{folder}/.{uuid.uuid4().hex}"
-            system.create_dir(folder)
-            for batch in batches:
-                for page_id, html in zip(batch["page_id"], batch["html"]):
-                    with system.open_output_stream(unfinished) as stream:
-                        stream.write(html.as_buffer())
-                    system.move(unfinished, f"{folder}/{page_id}.html")
-                yield batch.select(["page_id"])
-
-        return pages.where("html != ''").select("page_id", "html").mapInArrow(write_files, "page_id bigint").count()
+
+def write_saved_site(pages: DataFrame, path: str) -> None:
+    """Save the ``html`` of each distinct ``url`` as a file below a new folder, with a manifest of ``file`` and ``url``."""
+    with filesystem.publishing(pages.sparkSession, path) as staging:
+        files = _written(pages.selectExpr("sha2(url, 256) AS name", "url", "html"), staging)
+        files.select("file", "url").write.json(f"{staging}/{MANIFEST}")
 
 
 def scan_page_files(spark: SparkSession, path: str) -> DataFrame:
     """``url``, ``page_id`` (null unless the name is a number), ``html`` and ``n_bytes`` of each HTML file."""
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.html").load(path)
-    return files.select(
+    return _html_files(spark, path).select(
         F.col("path").alias("url"),
         F.regexp_extract("path", r"([^/]*)\.html\z", 1).try_cast("bigint").alias("page_id"),
         F.col("content").cast("string").alias("html"),
         F.col("length").alias("n_bytes"),
     )
+
+
+def scan_saved_site(spark: SparkSession, path: str, base_url: str | None = None) -> DataFrame:
+    """The web ``url`` and whole ``html`` of each HTML file below a folder. An empty file is a page too.
+
+    With ``base_url`` the folder is a mirror: a file's url is that base and its relative path, less any last
+    ``index.html``. Otherwise the JSON Lines of ``manifest.jsonl`` give the ``url`` of each relative ``file``,
+    and other files are no pages.
+    """
+    files, root = _html_files(spark, path), filesystem.qualify(spark, path).rstrip("/")
+    contents = files.select(F.substr("path", F.lit(len(root) + 2)).alias("file"), F.col("content").cast("string"))
+    # Spark lists empty files but does not read them. Its list is no larger here than it is in its own planner.
+    listed = spark.createDataFrame(pa.table({"file": pa.array(filesystem.relative_inputs(files, path), pa.string())}))
+    empty = listed.join(contents.select("file"), "file", "left_anti").withColumn("content", F.lit(""))
+    pages = contents.union(empty).toDF("file", "html")
+    if base_url is not None:
+        relative = F.regexp_replace("file", r"(?<![^/])index\.html\z", "")
+        return pages.select(F.concat(F.lit(f"{base_url.rstrip('/')}/"), relative).alias("url"), "html")
+    manifest = spark.read.json(f"{path}/{MANIFEST}", schema="file string, url string", mode="FAILFAST")
+    return pages.join(manifest, "file").select("url", "html")
+
+
+def _html_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.html").load(path)
+
+
+def _written(pages: DataFrame, staging: str) -> DataFrame:
+    """The rows with the relative ``file`` in place of ``html``; computing them writes ``<name>.html``.
+
+    Spark's writers cannot name files, so the tasks write them, each into a subfolder of its own. A file
+    gets its name only once complete, which makes a repeated or abandoned task harmless.
+    """
+    filesystem.make_folder(pages.sparkSession, staging)
+    uri = quote(re.sub("^s3[an]:", "s3:", staging), safe="/:@")
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        folder = f"{TaskContext.get().partitionId():06d}"
+        unfinished = f"{root}/{folder}/.{uuid.uuid4().hex}"
+        system.create_dir(f"{root}/{folder}")
+        for batch in batches:
+            files = [f"{folder}/{name}.html" for name in batch["name"]]
+            for file, html in zip(files, batch["html"]):
+                with system.open_output_stream(unfinished) as stream:
+                    stream.write(html.as_buffer())
+                system.move(unfinished, f"{root}/{file}")
+            yield batch.drop_columns("html").append_column("file", pa.array(files, pa.string()))
+
+    return pages.mapInArrow(write_files, pages.drop("html").schema.add("file", "string"))
