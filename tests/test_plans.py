@@ -1,14 +1,16 @@
 """The shapes of plans that matter on large data, and properties that every query shares."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, runs
 from tomegraph.operators import index, pagerank, search, spells
-from tomegraph.operators.graph import number_graph
+from tomegraph.operators.graph import gather, number_graph, partitioned_links
 from tomegraph.operators.skew import skew_join
 from tomegraph.plans import bestiary, creatures, inputs, pages, spell_documents, spell_graph
 from tomegraph.plans.catalog import all_queries
-from tomegraph.session import temporary_settings
+from tomegraph.scratch import checkpoint
+from tomegraph.session import HOT_KEY_ROWS, temporary_settings
 from tomegraph.sources.tables import read_table
 
 
@@ -59,6 +61,19 @@ def test_a_pagerank_step_adds_one_shuffle(spark, odd, plan_of):
     assert plan.count("ENSURE_REQUIREMENTS") == 2
 
 
+def test_with_a_hub_only_its_own_rank_is_shuffled_besides(spark):
+    edges = spark.range(900).selectExpr("if(id % 3 = 0, 0, id) AS src", "id AS dst")
+    with temporary_settings(spark, {HOT_KEY_ROWS: 10}), partitioned_links(edges, 900) as links:
+        messages = links.send(checkpoint(gather(links.rows, F.count("*").alias("n"))))
+        assert len(messages.collect()) == 900
+        assert _shuffled_rows(messages._jdf.queryExecution().executedPlan()) == 3
+
+
+def _shuffled_rows(node):
+    own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(_shuffled_rows(node.children().apply(n)) for n in range(node.children().size()))
+
+
 def test_top_pages_of_a_host_are_cut_before_the_shuffle(spark, odd, plan_of):
     plan = plan_of(pagerank.top_per_host(inputs.edges(spark, odd.folder).selectExpr("src AS id", "line_id AS rank")))
     assert "row_number(), 10, Partial" in plan

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -99,18 +100,40 @@ def with_self_links(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     return edges.where("src != dst").select("src", "dst").union(vertices.select("vertex", "vertex"))
 
 
-@dataclass(frozen=True)
 class Links:
-    """Edges that are partitioned by their source, sorted and cached. See ``partitioned_links``."""
+    """Edges that are partitioned by their source, sorted and cached. See ``partitioned_links``.
+
+    The edges of ``hubs`` lie apart, in slices. Only the few rows that a state has for hubs travel to those.
+    """
 
-    rows: DataFrame
-    hubs: HotKeys | None
+    def __init__(self, edges: DataFrame, partitions: int, hubs: HotKeys | None):
+        def laid_out(rows: DataFrame, *keys: str) -> DataFrame:
+            self._tables.append(rows.repartition(partitions, *keys).sortWithinPartitions(*keys).persist())
+            return self._tables[-1].hint("merge")
+
+        self._hubs, self._tables, self._states = hubs, [], deque()
+        self.rows = self._ordinary = laid_out(hubs.matching(edges, False) if hubs else edges, "vertex")
+        if hubs:
+            self._sliced = laid_out(hubs.split(hubs.matching(edges, True)), "vertex", SLICE)
+            self.rows = self._tables[0].unionByName(self._tables[1], allowMissingColumns=True)
 
     def send(self, state: DataFrame) -> DataFrame:
         """One row per edge whose source has a row in ``state``: ``vertex``, ``dst`` and the columns of both."""
-        if self.hubs is None:
-            return self.rows.join(state, "vertex")
-        return self.rows.join(self.hubs.replicate(state), ["vertex", SLICE])
+        if self._hubs is None:
+            return self._ordinary.join(state, "vertex")
+        # Both joins read the state, which is kept where it was computed until a checkpoint has followed.
+        self._states.append(state.persist())
+        if len(self._states) > STEPS_PER_CHECKPOINT:
+            self._states.popleft().unpersist()
+        # A lazy checkpoint stops the plan from doubling with each step. Only the last one of a block is written.
+        state = state.select("*").checkpoint(eager=False)
+        from_hubs = self._sliced.join(self._hubs.replicate(self._hubs.matching(state, True)), ["vertex", SLICE])
+        return self._ordinary.join(state, "vertex").unionByName(from_hubs.drop(SLICE))
+
+    def release(self) -> None:
+        """Drop everything that is cached."""
+        for cached in (*reversed(self._states), *self._tables):
+            cached.unpersist()
 
 
 @contextmanager
@@ -124,18 +147,17 @@ def partitioned_links(edges: DataFrame, n_edges: int, degrees: Saved | None = No
     spark = edges.sparkSession
     partitions = partitions_for(spark, n_edges)
     rows_per_slice = max(hot_key_rows(spark), n_edges // partitions // 4)
-    rows, keys, hubs = edges.withColumnRenamed("src", "vertex"), ["vertex"], None
+    hubs = None
     if n_edges > rows_per_slice:
         degrees = degrees or out_degrees(edges)
         if degrees.totals["largest"] > rows_per_slice:
-            hubs = HotKeys.among(degrees.rows.toDF("vertex", "count"), keys, rows_per_slice)
-            rows, keys = hubs.split(rows), ["vertex", SLICE]
+            hubs = HotKeys.among(degrees.rows.toDF("vertex", "count"), ["vertex"], rows_per_slice)
     with temporary_settings(spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
-        cached = rows.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+        links = Links(edges.withColumnRenamed("src", "vertex"), partitions, hubs)
         try:
-            yield Links(cached.hint("merge"), hubs)
+            yield links
         finally:
-            cached.unpersist()
+            links.release()
 
 
 def gather(messages: DataFrame, *aggregates: Column) -> DataFrame:

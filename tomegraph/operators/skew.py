@@ -47,6 +47,10 @@ class HotKeys:
         every_slice = F.expr("explode(sequence(0, _n_slices - 1))")
         return self._with_slice_count(rows).withColumn(SLICE, every_slice).drop("_n_slices")
 
+    def matching(self, rows: DataFrame, is_hot: bool) -> DataFrame:
+        """The rows of the heavy keys, or all the others."""
+        return self._with_slice_count(rows).where((F.col("_n_slices") > 1) == is_hot).drop("_n_slices")
+
     def _with_slice_count(self, rows: DataFrame) -> DataFrame:
         matched = rows.join(F.broadcast(self.slices), F.xxhash64(*self.keys) == F.col("_key_hash"), "left")
         return matched.drop("_key_hash").fillna({"_n_slices": 1})
