@@ -1,12 +1,13 @@
 """WARC records and their revisits. All records are made up for the tests."""
 
+import gzip
 import random
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
-from tomegraph.llm.warc import canonical_url, parse_records, resolve_revisits
+from tomegraph.llm.warc import canonical_url, parse_records, read_warc, resolve_revisits
 
 _NOT_MODIFIED = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not-modified"
 
@@ -86,5 +87,14 @@ def test_the_as_of_join_equals_brute_force_with_a_hot_url(spark, as_on_large_dat
     assert_same_rows(_resolved(spark, [_record(*visit) for visit in visits]).select("record_id", "response_id"), expected)
 
 
+def test_a_revisit_finds_its_response_in_another_file(spark, tmp_path):
+    body = _record("inner", "http://a.test/", 1, 200)
+    responses = [_record("other", "http://b.test/", 0, 200), _record("outer", "http://a.test/", 0, 200, body=body)]
+    (tmp_path / "first.warc.gz").write_bytes(b"".join(map(gzip.compress, responses)))
+    (tmp_path / "second.warc").write_bytes(_record("again", "http://a.test/", 2, 304))
+    resolved = resolve_revisits(read_warc(spark, str(tmp_path)))
+    assert_same_rows(resolved.select("record_id", "response_id", "payload"), [("again", "outer", body)])
+
+
 def test_no_records_give_no_rows(spark):
     assert _resolved(spark, []).collect() == []

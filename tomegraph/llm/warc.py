@@ -6,7 +6,14 @@ earlier response may supply it, and which headers are renewed, follows the cachi
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import gzip
+import io
+import re
+from collections.abc import Iterable, Iterator
+from itertools import takewhile
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tomegraph.functions.columns import holds, let, or_empty
@@ -24,6 +31,22 @@ _BLANK_LINE = "\r\n\r\n"
 _URL_PARTS = r"(?s)\A(?:([A-Za-z][A-Za-z0-9+.\-]*+://)(?:[^/?#]*@)?([^/?#]*+))?([^?#]*+)\??([^#]*+)"
 _DEFAULT_PORT = r"(?s)\A(http://.*):80\z|\A(https://.*):443\z"
 _PERIOD_SECONDS = 3600
+_BATCH_BYTES = 2**23
+
+
+def read_warc(spark: SparkSession, path: str) -> DataFrame:
+    """The records of plain or gzipped WARC files, with the columns of ``parse_records`` and their ``file``.
+
+    A task holds one file as it is stored, and unpacks it record by record. A damaged file fails the read.
+    """
+
+    def split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, content in (row for batch in batches for row in zip(*batch.columns)):
+            for records in _record_batches(content.as_buffer()):
+                yield pa.record_batch({"file": pa.repeat(file, len(records)), "record": pa.array(records, content.type)})
+
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    return parse_records(files.mapInArrow(split_files, "file string, record binary")).drop("record")
 
 
 def parse_records(raw: DataFrame, record_col: str = "record") -> DataFrame:
@@ -200,3 +223,21 @@ def _fields(head: Column) -> Column:
         return F.struct(F.substring_index(line, ":", 1).alias("name"), value.alias("value"))
 
     return F.transform(all_matches(F.regexp_replace(head, r"\r\n[ \t]++", " "), r"(?<=\n)[^:\s]++:[^\r\n]*+"), field)
+
+
+def _record_batches(content: pa.Buffer) -> Iterator[list[bytes]]:
+    """Part records by their declared lengths, since a payload may hold anything, even other records."""
+    stream = io.BufferedReader(pa.BufferReader(content))
+    stream = gzip.open(stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream
+    records, n_bytes = [], 0
+    for version in filter(bytes.strip, stream):
+        head = b"".join([version, *takewhile(bytes.strip, stream), b"\r\n"])
+        length = re.search(rb"(?im)^content-length:[ \t]*(\d+)", head)
+        if not (length and version.startswith(b"WARC/")):
+            raise ValueError(f"This is not the start of a WARC record: {head[:80]!r}")
+        records.append(head + stream.read(int(length[1])))
+        n_bytes += len(records[-1])
+        if n_bytes >= _BATCH_BYTES:
+            yield records
+            records, n_bytes = [], 0
+    yield records
