@@ -39,7 +39,7 @@ def test_unconfirmed_toxic_documents_are_found_and_odd_rows_stay(spark, frame):
     odd = [(None, None), (None, "harmless"), (-1, ""), (-1, ""), (-2, plain.prose("long", 100_000))]
     docs = frame(_corpus(1500) + odd, "id", "toxic")
     confirmed = spark.range(0, 1500, 20).selectExpr("explode(array(id, id, NULL)) AS doc_id")
-    kept = drop_toxic(docs, train_toxicity(docs, confirmed, prior=0.2, max_unlabelled=1000))
+    kept = drop_toxic(docs, train_toxicity(docs, confirmed, prior=0.2, shard_documents=800))
     assert kept.columns == docs.columns
     ids = [row.doc_id for row in kept.select("doc_id").collect()]
     missed = set(ids) & set(range(0, 1500, 5))

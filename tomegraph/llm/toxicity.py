@@ -4,8 +4,9 @@ Moderation confirms some toxic documents but vouches for no others. The risk on
 estimated as that on all text less the toxic share of it, and kept from going negative, which it would as
 soon as the model overfits (Kiryo and others, 2017).
 
-The model is linear in words and word beginnings. Spark picks those that are telling, and numpy fits their
-weights on a bounded sample.
+The model is linear in words and word beginnings. Those that are telling are picked by counts over the whole
+corpus. The corpus is then dealt into shards; each task fits a classifier to the confirmed documents and one
+shard of unlabelled ones, and the weights are averaged.
 """
 
 from __future__ import annotations
@@ -13,18 +14,22 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tomegraph.llm.batches import GOLDEN, SPLIT_AT_PUNCTUATION, bounded_slices, find_words, run_starts
+from tomegraph.llm.batches import GOLDEN, SPLIT_AT_PUNCTUATION, bounded_slices, find_words, offsets_of, run_starts
 from tomegraph.llm.frames import column, settle, text_bytes
+from tomegraph.scratch import Saved
 
+_COUNTS = "feature long, presence double"
 _PREFIX_BYTES = (4, 5, 6, 7)
 _ROW_BITS = 20
-_FILTER_SIZE = 2**18
+_FILTER_SIZE = 2**19
+_CANDIDATES_PER_FEATURE = 16
 _LEAST_LIFT = 3.0
 _LEAST_EVIDENCE = 0.3
 _TYPICAL_WORDS = 200
@@ -62,45 +67,34 @@ def train_toxicity(
     prior: float,
     *,
     max_confirmed: int = 10_000,
-    max_unlabelled: int = 30_000,
-    max_features: int = 2048,
+    max_features: int = 4096,
+    shard_documents: int = 50_000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
     """Fit a model to ``docs``, of which those with an id in ``confirmed`` are known to be toxic.
 
-    ``prior`` is the toxic share of all documents. The fit uses at most ``max_confirmed`` confirmed documents
-    and ``max_unlabelled`` of all documents, chosen by the hash of their id. Only their values in at most
-    ``max_features`` features leave the executors.
+    ``prior`` is the toxic share of all documents. The fit uses at most ``max_confirmed`` confirmed documents,
+    chosen by the hash of their id, and every document as unlabelled text, in shards of about
+    ``shard_documents``. The model has at most ``max_features`` weights.
 
-    Rows without an id are not learnt from, rows that share one count once, and so do equal texts. Null and
-    empty texts have no features, long ones count whole, and other columns are ignored. Without confirmed
-    documents, or with a prior of 0, the model scores everything near 0.
+    A confirmed id that repeats counts once, with its greatest text, and a null one not at all. Null and empty
+    texts have no features, long ones count whole, and other columns are ignored. Without confirmed documents,
+    or with a prior of 0, the model scores everything near 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share from 0 to 1.")
     texts = docs.select(column(id_col).alias("id"), text_bytes(text_col).alias("text"))
-    ids = texts.select("id").dropna().distinct()
-
-    def sampled(candidates: DataFrame, n: int, is_toxic: bool) -> DataFrame:
-        chosen = candidates.orderBy(F.xxhash64("id"), "id").limit(n)
-        return chosen.select("id", F.lit(is_toxic).alias("toxic"), F.lit(not is_toxic).alias("unlabelled"))
-
-    toxic_ids = ids.join(confirmed.select(column(id_col).alias("id")).distinct(), "id")
-    chosen = sampled(toxic_ids, max_confirmed, True).union(sampled(ids, max_unlabelled, False))
-    roles = [F.max(name).alias(name) for name in ("toxic", "unlabelled")]
-    by_id = texts.join(F.broadcast(chosen), "id").groupBy("id").agg(F.max("text").alias("text"), *roles)
-    sample = settle(
-        by_id.groupBy("text").agg(F.min("id").alias("id"), *roles),
-        n_toxic=F.count_if("toxic"),
-        n_unlabelled=F.count_if("unlabelled"),
-    )
-    if prior and all(sample.totals.values()):
-        features = _telling_features(sample.rows, prior, max_features, **sample.totals)
-        model = _fit(_design(sample.rows, features), features, prior)
-    else:
-        model = ToxicityModel(np.empty(0, np.int64), np.empty(0), -30.0)
-    sample.discard()
+    toxic_ids = texts.select("id").distinct().join(confirmed.select(column(id_col).alias("id")).distinct(), "id")
+    chosen = F.broadcast(toxic_ids.orderBy(F.xxhash64("id"), "id").limit(max_confirmed))
+    toxic = settle(texts.join(chosen, "id").groupBy("id").agg(F.max("text").alias("text")))
+    model = ToxicityModel(np.empty(0, np.int64), np.empty(0), -30.0)
+    if prior and toxic.n_rows:
+        n_docs = texts.count()
+        features = _telling_features(toxic, texts, n_docs, prior, max_features)
+        parameters = _fit_shards(toxic.rows, texts, math.ceil(n_docs / shard_documents), features, prior)
+        model = ToxicityModel(features, parameters[:-1], float(parameters[-1]))
+    toxic.discard()
     return model
 
 
@@ -109,72 +103,101 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, te
     return docs.where(model.score(text_col) < threshold)
 
 
-def _telling_features(sample: DataFrame, prior: float, most: int, n_toxic: int, n_unlabelled: int) -> np.ndarray:
-    """The features that are much denser in toxic documents than in all, those with the best evidence first."""
+def _telling_features(toxic: Saved, texts: DataFrame, n_docs: int, prior: float, most: int) -> np.ndarray:
+    """Of the commonest features of toxic documents, those best shown to be much denser there than in all."""
+    counts = toxic.rows.mapInArrow(_count_all, _COUNTS).groupBy("feature").agg(F.sum("presence").alias("toxic"))
+    commonest = counts.where("toxic > 1").orderBy(F.desc("toxic"), "feature").limit(most * _CANDIDATES_PER_FEATURE)
+    candidates, toxic_counts = (values.to_numpy() for values in commonest.toArrow().sort_by("feature").columns)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in bounded_slices(batch["text"], 2**22)):
-            rows, features, densities = _occurrences(part["text"])
-            starts, presence = run_starts(features), np.minimum(2 * densities / _GREATEST_DENSITY, 1)
-            roles = {name: np.array(part[name])[rows] * presence for name in ("toxic", "unlabelled")}
-            yield pa.record_batch({"feature": features[starts]} | {k: np.add.reduceat(v, starts) for k, v in roles.items()})
-
-    partial_counts = sample.mapInArrow(count, "feature long, toxic double, unlabelled double")
-    counts = partial_counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("all"))
+    seen = texts.select("text").mapInArrow(partial(_count_known, known=candidates), _COUNTS)
+    all_counts = seen.groupBy("feature").sum("presence").toArrow().sort_by("feature")[1].to_numpy()
     # By Chernoff's bound, chance alone gives a feature this much evidence with probability exp(-evidence) at most.
-    in_toxic, in_all = F.col("toxic") / (n_toxic + 0.5), (F.col("all") + 0.5) / (n_unlabelled + 1)
-    evidence = n_toxic * (in_toxic * F.log(in_toxic / in_all) + (1 - in_toxic) * F.log((1 - in_toxic) / (1 - in_all)))
-    is_lifted = in_toxic / in_all >= min(_LEAST_LIFT, prior**-0.5)
-    is_telling = is_lifted & (evidence >= _LEAST_EVIDENCE * math.log(n_unlabelled))
-    best = counts.where("toxic > 1").where(is_telling).orderBy(evidence.desc(), "feature").limit(most)
-    return np.sort(np.array([row.feature for row in best.collect()], np.int64))
+    in_toxic, in_all = toxic_counts / (toxic.n_rows + 0.5), (all_counts + 0.5) / (n_docs + 1)
+    lift, lift_of_absence = in_toxic / in_all, (1 - in_toxic) / (1 - in_all)
+    evidence = toxic.n_rows * (in_toxic * np.log(lift) + (1 - in_toxic) * np.log(lift_of_absence))
+    is_telling = (lift >= min(_LEAST_LIFT, prior**-0.5)) & (evidence >= _LEAST_EVIDENCE * math.log(n_docs))
+    return np.sort(candidates[is_telling][np.argsort(-evidence[is_telling], kind="stable")[:most]])
+
+
+def _count_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts in (batch["text"][rows] for batch in batches for rows in bounded_slices(batch["text"], 2**21)):
+        _, features, densities = _occurrences(texts)
+        starts = run_starts(features)
+        yield pa.record_batch({"feature": features[starts], "presence": np.add.reduceat(_presence(densities), starts)})
+
+
+def _count_known(batches: Iterable[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
+    totals = np.zeros(len(known))
+    for texts in (batch["text"][rows] for batch in batches for rows in bounded_slices(batch["text"])):
+        _, slots, densities = _feature_values(texts, known)
+        totals += np.bincount(slots, _presence(densities), len(known))
+    yield pa.record_batch({"feature": known, "presence": totals})
+
+
+def _presence(densities: np.ndarray) -> np.ndarray:
+    """From 0 to 1, in steps whose sums are exact in any order."""
+    return np.ceil(np.minimum(2 * densities / _GREATEST_DENSITY, 1) * 1024) / 1024
+
+
+def _fit_shards(toxic: DataFrame, texts: DataFrame, n_shards: int, features: np.ndarray, prior: float) -> np.ndarray:
+    """The mean weights and, last, the mean bias of one classifier per shard."""
+    positives = texts.sparkSession.sparkContext.broadcast(_design(toxic, features).toArrow().sort_by("key"))
+
+    def fit_shard(shard: pa.Table) -> pa.Table:
+        parameters = _fit(positives.value, shard.sort_by("key"), len(features), prior)
+        return pa.table({"slot": np.arange(len(parameters)), "weight": parameters})
+
+    unlabelled = _design(texts, features).distinct().withColumn("shard", F.pmod("key", F.lit(n_shards)))
+    shards = unlabelled.repartition(n_shards, "shard").groupBy("shard")
+    fitted = shards.applyInArrow(fit_shard, "slot long, weight double")
+    means = fitted.groupBy("slot").agg(F.avg(F.col("weight").cast("decimal(18, 12)")).cast("double"))
+    return means.toArrow().sort_by("slot")[1].to_numpy()
 
 
-def _design(sample: DataFrame, features: np.ndarray) -> pa.Table:
-    """Each sampled document's roles, and the ``slots`` and ``values`` of the features that it has."""
+def _design(texts: DataFrame, features: np.ndarray) -> DataFrame:
+    """Each document's random ``key``, and the ``slots`` and ``values`` of the features that it has."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in bounded_slices(batch["text"])):
             rows, *entries = _feature_values(part["text"], features)
-            offsets = np.searchsorted(rows, np.arange(len(part) + 1))
-            slots, values = (pa.ListArray.from_arrays(offsets, entry) for entry in entries)
-            yield part.select(["id", "toxic", "unlabelled"]).append_column("slots", slots).append_column("values", values)
+            offsets, order = offsets_of(np.bincount(rows, minlength=len(part))), np.argsort(rows, kind="stable")
+            slots, values = (pa.ListArray.from_arrays(offsets, entry[order]) for entry in entries)
+            yield pa.record_batch({"key": part["key"], "slots": slots, "values": values})
 
-    schema = "id long, toxic boolean, unlabelled boolean, slots array<long>, values array<double>"
-    return sample.withColumn("id", F.xxhash64("id")).mapInArrow(describe, schema).toArrow().sort_by("id")
+    keyed = texts.select(F.xxhash64("id", "text").alias("key"), "text")
+    return keyed.mapInArrow(describe, "key long, slots array<long>, values array<double>")
 
 
-def _fit(design: pa.Table, features: np.ndarray, prior: float) -> ToxicityModel:
+def _fit(toxic: pa.Table, unlabelled: pa.Table, n_features: int, prior: float) -> np.ndarray:
     """Minimise the non-negative risk under the sigmoid loss with Adam. No word can make a text less toxic."""
-    slots, values = (design[name].combine_chunks() for name in ("slots", "values"))
-    rows, slots, values = slots.value_parent_indices().to_numpy(), slots.flatten().to_numpy(), values.flatten().to_numpy()
-    toxic, unlabelled = (design[name].to_numpy().astype(float) for name in ("toxic", "unlabelled"))
-    as_toxic = prior * toxic / toxic.sum()
-    as_clean = unlabelled / unlabelled.sum() - as_toxic
+    slots, values = (pa.concat_arrays(toxic[name].chunks + unlabelled[name].chunks) for name in ("slots", "values"))
+    is_toxic = np.arange(len(slots)) < len(toxic)
+    rows, slots, values = map(np.asarray, (slots.value_parent_indices(), slots.values, values.values))
+    as_toxic = prior * is_toxic / len(toxic)
+    as_clean = ~is_toxic / len(unlabelled) - as_toxic
 
-    parameters = np.zeros(len(features) + 1)
+    parameters = np.zeros(n_features + 1)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        scores = _sigmoid(np.bincount(rows, parameters[slots] * values, len(design)) + parameters[-1])
+        scores = _sigmoid(np.bincount(rows, parameters[slots] * values, len(is_toxic)) + parameters[-1])
         # A negative estimate of the risk on clean text is impossible, and is stepped back from.
         shares = as_clean - as_toxic if as_clean @ scores >= 0 else -as_clean
         slopes = shares * scores * (1 - scores)
-        by_weight = np.bincount(slots, slopes[rows] * values, len(features)) + _WEIGHT_DECAY * parameters[:-1]
+        by_weight = np.bincount(slots, slopes[rows] * values, n_features) + _WEIGHT_DECAY * parameters[:-1]
         gradient = np.append(by_weight, slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         parameters -= _LEARNING_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-12)
         parameters[:-1] = parameters[:-1].clip(0)
-    return ToxicityModel(features, parameters[:-1], float(parameters[-1]))
+    return parameters
 
 
 def _feature_values(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, slot in ``known`` and density of each feature found, ordered by row."""
+    """The row, slot in ``known`` and density of each feature found."""
     may_be_known = np.zeros(_FILTER_SIZE, bool)
     may_be_known[known % _FILTER_SIZE] = True
     rows, features, densities = _occurrences(texts, may_be_known)
     slots = np.searchsorted(known, features)
     found = np.flatnonzero(np.append(known, -1)[slots] == features)
-    found = found[np.argsort(rows[found], kind="stable")]
     return rows[found], slots[found], densities[found]
 
 
