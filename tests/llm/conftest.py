@@ -68,7 +68,8 @@ def frame(spark):
     """Build documents from ids and texts, with further columns that hold their own name."""
 
     def build(rows, *extra):
-        table = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], "string")}
+        ids, texts = [row[0] for row in rows], [row[1] for row in rows]
+        table = {"doc_id": pa.array(ids, "int64"), "text": pa.array(texts, "string")}
         table |= {name: pa.array([name] * len(rows), "string") for name in extra}
         return spark.createDataFrame(pa.table(table)).coalesce(2)
 

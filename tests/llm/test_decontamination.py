@@ -13,8 +13,8 @@ from tomegraph.llm.queries import benchmark_contamination
 def test_query_equals_brute_force(spark, corpus, texts):
     items = [(row["item_id"], row["text"]) for row in corpus.rows("benchmark")]
     expected = [
-        (doc_id, n_words, len(hit), len(found), plain.sha256(",".join(found).encode()), 20 * len(hit) >= max(n_words, 1))
-        for doc_id, (n_words, hit, found) in zip(texts, plain.contamination(texts.values(), items))
+        (doc_id, n, len(hit), len(found), plain.sha256(",".join(found).encode()), 20 * len(hit) >= max(n, 1))
+        for doc_id, (n, hit, found) in zip(texts, plain.contamination(texts.values(), items))
     ]
     assert any(row[-1] for row in expected) and any(row[2] and not row[-1] for row in expected)
     assert_same_rows(benchmark_contamination(spark, corpus.folder), expected)
@@ -35,7 +35,8 @@ def test_seeds_find_exactly_the_windows_in_texts_full_of_near_misses(spark, fram
 
 
 def test_spans_point_into_the_original_text_and_other_columns_pass(spark, frame):
-    benchmark = spark.createDataFrame([("q", "who guards the gate", "a red dragon")], "item_id string, question string, answer string")
+    items = [("q", "who guards the gate", "a red dragon")]
+    benchmark = spark.createDataFrame(items, "item_id string, question string, answer string")
     text = "\U0001f409 é… WHO guards -- the Gate? Not a red wyrm; A red\ndragon."
     docs = frame([(1, text), (1, text), (None, "the gate a red"), (2, None)], "found", "Spans", "row")
     options = {"item_text_cols": ["question", "answer"]}

@@ -35,7 +35,8 @@ def _detections(text):
 
     def is_suppressed(start, end, number, priority):
         return any(
-            rank > priority or rank == priority and left <= start and end <= right and (left - right, n) < (start - end, number)
+            rank > priority
+            or (rank == priority and left <= start and end <= right and (left - right, n) < (start - end, number))
             for left, right, n, rank in found
             if left < end and start < right
         )

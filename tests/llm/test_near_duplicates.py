@@ -63,5 +63,6 @@ def test_crowded_buckets_of_borderline_documents_lose_no_link(spark, frame, monk
 def test_dropping_keeps_one_of_each_group_odd_rows_and_other_columns(frame):
     text = plain.prose("text", 200)
     kept = [(1, text), (None, text), (None, text), (4, None), (5, None), (6, " "), (7, "b")]
-    docs = frame([*kept, (1, text), (2, f"{text} more"), (3, text.replace(" ", "\n")), (7, "a")], "copy_id", "kept", "place")
+    copies = [(1, text), (2, f"{text} more"), (3, text.replace(" ", "\n")), (7, "a")]
+    docs = frame(kept + copies, "copy_id", "kept", "place")
     assert_same_rows(near_duplicates.drop_near_duplicates(docs), [(*row, "copy_id", "kept", "place") for row in kept])

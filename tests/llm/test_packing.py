@@ -27,7 +27,7 @@ def ids_of():
 def test_remembered_words_give_the_ids_of_the_tokenizer(name, monkeypatch):
     definition = Path(tokenizer_file()).with_name(name).read_text("utf-8")
     tokenizer, encoder, pick = Tokenizer.from_str(definition), tokens.Encoder(definition), random.Random(1)
-    parts = [*"    \n\t\r\x00\x1c\x85\u00a0\u2003\u3000aé×字\U0001f409.'1", "the", "'s", "<|endoftext|>"]
+    parts = [*"    \n\t\r\x00\x1c\x85\u00a0\u2003\u3000aé×字\U0001f409.,'1Z@[", "the", "'s", "<|endoftext|>"]
     monkeypatch.setattr(tokens, "_KNOWN_WORDS", 500)
     for _ in range(3):
         texts = ["".join(pick.choices(parts, k=pick.randrange(14))) for _ in range(1500)]
@@ -52,7 +52,8 @@ def test_every_id_lies_in_one_piece_and_sequences_are_best_fit(spark, corpus, te
     for doc_id, text in texts.items():
         ids = np.array(ids_of(text), "<u4")
         cuts = [(start, ids[start : start + 1024]) for start in range(0, len(ids), 1024)]
-        assert [row[1:5] for row in by_document[doc_id]] == [(n, len(cut), zlib.crc32(cut), len(ids)) for n, cut in cuts]
+        expected = [(start, len(cut), zlib.crc32(cut), len(ids)) for start, cut in cuts]
+        assert [row[1:5] for row in by_document[doc_id]] == expected
     sequences = plain.grouped(rows, "sequence_id", "offset").values()
     for pieces in sequences:
         assert [row.offset for row in pieces] == [0, *accumulate(row.length for row in pieces)][:-1]
@@ -62,7 +63,8 @@ def test_every_id_lies_in_one_piece_and_sequences_are_best_fit(spark, corpus, te
 
 def test_assembled_sequences_give_back_every_row_from_several_pools(frame, ids_of):
     rows = [(n % 3 or None, plain.prose(n % 40, n % 40)) for n in range(120)] + [(1, None)]
-    pieces = packing.cut_documents(frame(rows, "length"), tokenizer_file(), 50).selectExpr("*", "1 AS piece", "2 AS Offset")
+    cut = packing.cut_documents(frame(rows, "length"), tokenizer_file(), 50)
+    pieces = cut.selectExpr("*", "1 AS piece", "2 AS Offset")
     placed = packing.best_fit_decreasing(pieces, 50, pool_pieces=60)
     found = Counter()
     for sequence in packing.assemble_sequences(placed, 50, pad_id=70_000).collect():

@@ -31,7 +31,8 @@ def test_each_rule_catches_its_kind_of_junk(frame):
         "...\r\n".join(lines): ["ellipsis_line_ratio"],
         " ".join(lines + lines[:3]): ["repeat_word_ratio"],
     }
-    assert_same_rows(apply_quality_rules(frame(list(enumerate(expected)))).select("text", "failed_rules"), expected.items())
+    result = apply_quality_rules(frame(list(enumerate(expected))))
+    assert_same_rows(result.select("text", "failed_rules"), expected.items())
 
 
 def test_own_thresholds_odd_rows_and_clashing_columns(frame):

@@ -13,7 +13,8 @@ from tomegraph.llm.queries import document_shards
 def test_every_document_gets_one_slot_in_shards_of_near_equal_size(spark, corpus, texts):
     rows = document_shards(spark, corpus.folder).collect()
     encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
-    assert sorted(row[:4] for row in rows) == sorted((n, len(b) + 1, zlib.crc32(b), "bytes") for n, b in encoded.items())
+    expected = [(doc_id, len(data) + 1, zlib.crc32(data), "bytes") for doc_id, data in encoded.items()]
+    assert sorted(row[:4] for row in rows) == sorted(expected)
     share, largest = sum(row.size for row in rows) / 8, max(row.size for row in rows)
     for shard, own in plain.grouped(rows, "shard", "slot").items():
         assert 0 <= shard < 8 and [row.slot for row in own] == list(range(len(own)))
@@ -23,7 +24,7 @@ def test_every_document_gets_one_slot_in_shards_of_near_equal_size(spark, corpus
 @pytest.mark.parametrize("samples_per_range", [32, 2], ids=["good sample", "overfull ranges"])
 def test_shards_follow_the_keys_and_a_hot_key_is_parted(spark, monkeypatch, samples_per_range):
     records = spark.range(0, 9000, 1, 3).selectExpr(
-        "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 50 != 1 THEN concat(char(97 + id % 26), 'é', id % 700) END AS `a.key`",
+        "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 50 != 1 THEN char(97 + id % 26) || 'é' || id % 700 END AS `a.key`",
         "CASE WHEN id % 100 = 5 THEN NULL WHEN id % 26 < 4 THEN 200 ELSE id % 20 - 1 END AS weight",
         "'old' AS Shard",
         "id AS part",

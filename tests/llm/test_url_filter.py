@@ -4,7 +4,6 @@ import random
 import re
 
 import numpy as np
-import pytest
 
 from tests.llm import plain
 from tests.support import assert_same_rows

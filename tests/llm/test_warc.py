@@ -16,12 +16,14 @@ def _record(record_id, url, minute, status, *headers, body=b"", fields=()):
     block = "\r\n".join([f"HTTP/1.1 {status} Text", *headers, "\r\n"]).encode() + body if status else b""
     date = "never" if minute is None else f"{(datetime(2025, 3, 1) + timedelta(minutes=minute)).isoformat()}Z"
     kind = ["WARC-Type: revisit", _NOT_MODIFIED] if status in (304, None) else ["warc-type: response"]
-    lines = ["WARC/1.1", *kind, f"WARC-Record-ID: <{record_id}>", f"WARC-Target-URI: {url}", f"WARC-Date: {date}", *fields]
+    naming = f"WARC-Record-ID: <{record_id}>", f"WARC-Target-URI: {url}", f"WARC-Date: {date}"
+    lines = ["WARC/1.1", *kind, *naming, *fields]
     return "\r\n".join([*lines, f"Content-Length: {len(block)}", "\r\n"]).encode() + block + b"\r\n\r\n"
 
 
 def _resolved(spark, records):
-    raw = spark.createDataFrame([(record, "old", "old") for record in records], "record binary, url string, Status string")
+    rows = [(record, "old", "old") for record in records]
+    raw = spark.createDataFrame(rows, "record binary, url string, Status string")
     return resolve_revisits(parse_records(raw.coalesce(2)))
 
 
@@ -41,6 +43,7 @@ def test_validators_headers_and_odd_records(spark):
     body = b"\xff\x00\r\n\r\n" * 200_000
     stored = 'ETag: "1"', "Content-Length: 7", "Set-Cookie: a", "set-cookie: b", "X-Note: long\r\n\tline", "X-Hop: old"
     fresh = 'etag: W/"1"', "Content-Length: 0", "SET-COOKIE: c", "Connection: close, X-Hop", "X-Hop: new"
+    dated = "Last-Modified: then"
     records = [
         _record("full", "http://a.test", 0, 200, *stored, body=body),
         _record("error", "http://a.test/", 1, 500),
@@ -52,9 +55,9 @@ def test_validators_headers_and_odd_records(spark):
         _record("same instant", "http://a.test/", 0, 304),
         _record("no date", "http://a.test/", None, 304),
         _record("no url", "", 5, 304),
-        *[_record(name, "http://b.test/", 0, 200, "Last-Modified: then", fields=["WARC-Payload-Digest: sha1:A"]) for name in "xyy"],
-        _record("same date", "http://b.test/", 1, 304, "Last-Modified: then"),
-        _record("other digest", "http://b.test/", 1, 304, "Last-Modified: then", fields=["WARC-Payload-Digest: sha1:B"]),
+        *[_record(name, "http://b.test/", 0, 200, dated, fields=["WARC-Payload-Digest: sha1:A"]) for name in "xyy"],
+        _record("same date", "http://b.test/", 1, 304, dated),
+        _record("other digest", "http://b.test/", 1, 304, dated, fields=["WARC-Payload-Digest: sha1:B"]),
         *[None, b"", b"\xff junk"],
     ]
     rows = _resolved(spark, records).collect()
@@ -73,18 +76,20 @@ def test_validators_headers_and_odd_records(spark):
 
 
 def test_the_as_of_join_equals_brute_force_with_a_hot_url(spark, as_on_large_data):
-    pick = random.Random(6)
+    pick, statuses = random.Random(6), [200, *[304] * 6]
     visits = [
-        (f"{n:03d}", f"http://{n % 3 and pick.randrange(30)}.test/", 20 * pick.randrange(60), pick.choice([200, *[304] * 6]))
+        (f"{n:03d}", f"http://{n % 3 and pick.randrange(30)}.test/", 20 * pick.randrange(60), pick.choice(statuses))
         for n in range(900)
     ]
 
     def latest(url, minute):
-        earlier = [(when, name) for name, where, when, status in visits if (where, status) == (url, 200) and when < minute]
+        stored = [(when, name) for name, where, when, status in visits if (where, status) == (url, 200)]
+        earlier = [response for response in stored if response[0] < minute]
         return max(earlier, default=[None])[-1]
 
     expected = [(name, latest(url, minute)) for name, url, minute, status in visits if status == 304]
-    assert_same_rows(_resolved(spark, [_record(*visit) for visit in visits]).select("record_id", "response_id"), expected)
+    resolved = _resolved(spark, [_record(*visit) for visit in visits])
+    assert_same_rows(resolved.select("record_id", "response_id"), expected)
 
 
 def test_a_revisit_finds_its_response_in_another_file(spark, tmp_path):

@@ -119,7 +119,8 @@ def _automaton(items: Iterable[tuple[str | None, bytes]], window: int) -> ahocor
             seeds[words][(), (), 0].add(item_id)
     automaton = ahocorasick.Automaton()
     for seed, surroundings in seeds.items():
-        automaton.add_word(_normalised(seed), (len(seed), [(*key, frozenset(ids)) for key, ids in surroundings.items()]))
+        places = [(*around, frozenset(item_ids)) for around, item_ids in surroundings.items()]
+        automaton.add_word(_normalised(seed), (len(seed), places))
     automaton.make_automaton()
     return automaton
 

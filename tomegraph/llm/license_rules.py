@@ -2,7 +2,7 @@
 
 A pattern is matched against whole words of the normalised text: lower case, without punctuation, one space
 between words. So "GPL-2.0" reads ``gpl 2 0``. In a pattern, ``<v>`` is an optional word for "version" and
-``<license>`` is either spelling. Every match must contain all of the rule's keywords.
+``<license>`` is either spelling. Every match must contain all of the rule's lower-case keywords.
 """
 
 from __future__ import annotations

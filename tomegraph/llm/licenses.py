@@ -14,6 +14,7 @@ from tomegraph.llm.frames import column, with_fields
 from tomegraph.llm.license_rules import RULES, Rule
 
 _RULE = "struct<rule:int,label:string,priority:int,confidence:double,keywords:array<string>,pattern:string>"
+_WHOLE_WORDS = "(?<![^ ])(?:%s)(?![^ ])"
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, *, text_col: str = "text") -> DataFrame:
@@ -31,10 +32,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, *, text_col: s
     Null and empty texts have no words and no licenses. Long texts are scanned whole. Each row is judged by
     itself, so repeated rows get equal results, and no rows give no rows.
     """
-    whole_words = [rule._asdict() | {"rule": n, "pattern": f"(?<![^ ])(?:{rule.pattern})(?![^ ])"} for n, rule in enumerate(rules)]
-    gated = [rule | {"keywords": [word.lower() for word in rule["keywords"]]} for rule in whole_words]
-    table = constant(gated, f"array<{_RULE}>")
-    keywords = constant(sorted({word for rule in gated for word in rule["keywords"]}), "array<string>")
+    entries = [rule._asdict() | {"rule": n, "pattern": _WHOLE_WORDS % rule.pattern} for n, rule in enumerate(rules)]
+    table = constant(entries, f"array<{_RULE}>")
+    keywords = constant(sorted({word for rule in rules for word in rule.keywords}), "array<string>")
     text = F.coalesce(column(text_col), F.lit(""))
 
     def admitted(present: Column) -> Column:

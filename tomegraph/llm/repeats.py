@@ -215,7 +215,8 @@ def _anchored(texts: DataFrame, length: int, with_bytes: bool) -> DataFrame:
                 if with_bytes:
                     n_bytes = sizes + length - 1
                     found["anchor"] = np.int32(anchors)
-                    found["bytes"] = binary_array(data[ranges(starts, n_bytes)], offsets_of(n_bytes), batch["bytes"].type)
+                    pieces = data[ranges(starts, n_bytes)]
+                    found["bytes"] = binary_array(pieces, offsets_of(n_bytes), batch["bytes"].type)
                 yield pa.record_batch(found)
 
     return texts.mapInArrow(cut, "key long, id long, start int, end int" + ", anchor int, bytes binary" * with_bytes)
@@ -311,7 +312,10 @@ def _whole_characters(data: Column, spans: Column) -> Column:
             moved = F.when(is_inside, moved).otherwise(nearer)
         return moved
 
-    return F.transform(spans, lambda span: F.struct(edge(span.start, -1).alias("start"), edge(span.end, 1).alias("end")))
+    def widened(span: Column) -> Column:
+        return F.struct(edge(span.start, -1).alias("start"), edge(span.end, 1).alias("end"))
+
+    return F.transform(spans, widened)
 
 
 def _joined(data: Column, spans: Column) -> Column:

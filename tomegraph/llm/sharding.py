@@ -42,7 +42,8 @@ def assign_shards(
     may stay empty. No rows give no rows.
     """
     key_columns = [column(name).alias(f"k{n}") for n, name in enumerate(keys)]
-    if not all(isinstance(field.dataType, (T.IntegralType, T.StringType)) for field in records.select(key_columns).schema):
+    key_types = [field.dataType for field in records.select(key_columns).schema]
+    if not all(isinstance(kind, (T.IntegralType, T.StringType)) for kind in key_types):
         raise TypeError("Shard keys must be integers or strings.")
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -89,8 +89,8 @@ def propagate(edges: DataFrame, seeds: DataFrame, iterations: int = 20, damping:
     proper = edges.where("src != dst").selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
     directed = settle(proper.distinct())
     degrees = settle_groups(directed.rows.groupBy("src", "forward").count())
-    passed = F.lit(damping) / F.col("count")
-    weighted = join_groups(directed.rows, degrees, ["src", "forward"]).select("src", "dst", "forward", passed, F.lit(0.0))
+    counted = join_groups(directed.rows, degrees, ["src", "forward"])
+    weighted = counted.select("src", "dst", "forward", F.lit(damping) / F.col("count"), F.lit(0.0))
     restarts = seeds.select("host", "host", "is_trusted", F.lit(0.0), F.lit(1 - damping))
     restarts = restarts.toDF("src", "dst", "forward", "passed", "given").dropna().distinct()
     flows = settle(restarts.union(weighted))
@@ -113,7 +113,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, iterations: int = 20, damping:
 def seed_hosts(
     pages: DataFrame, rules: Sequence[UrlRule], blocked_terms: Collection[str] = BLOCKED_TERMS, *, url_col: str = "url"
 ) -> DataFrame:
-    """``host`` and ``is_trusted`` for hosts whose name has a blocked term, or most of whose pages the rules agree on."""
+    """``host`` and ``is_trusted`` where the name has a blocked term, or the rules agree on most of the pages."""
     urls = pages.select(url_host(column(url_col)).alias("host"), url_path(column(url_col)).alias("path"))
     ruled = urls.select("host", _fitting_rule(F.col("host"), F.col("path"), rules).verdict.alias("verdict"))
     hosts = ruled.groupBy("host").agg(
@@ -157,7 +157,8 @@ def _fitting_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("A rule's verdict is 'allow' or 'block'.")
     longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    table = constant([rule._asdict() for rule in longest_first], "array<struct<verdict:string,host:string,path:string>>")
+    entries = [rule._asdict() for rule in longest_first]
+    table = constant(entries, "array<struct<verdict:string,host:string,path:string>>")
 
     def fits(rule: Column) -> Column:
         return F.concat(F.lit("."), host).endswith(F.concat(F.lit("."), rule.host)) & path.startswith(rule.path)

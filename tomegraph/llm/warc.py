@@ -10,6 +10,7 @@ import gzip
 import io
 import re
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import takewhile
 
 import pyarrow as pa
@@ -43,7 +44,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     def split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file, content in (row for batch in batches for row in zip(*batch.columns)):
             for records in _record_batches(content.as_buffer()):
-                yield pa.record_batch({"file": pa.repeat(file, len(records)), "record": pa.array(records, content.type)})
+                columns = [pa.repeat(file, len(records)), pa.array(records, content.type)]
+                yield pa.record_batch(columns, ["file", "record"])
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return parse_records(files.mapInArrow(split_files, "file string, record binary")).drop("record")
@@ -156,12 +158,13 @@ def merge_headers(stored: Column, fresh: Column) -> Column:
     barred = F.concat(constant(PROTECTED_HEADERS, "array<string>"), per_connection)
 
     def without(headers: Column, names: Column) -> Column:
-        return let(names, lambda bound: F.filter(or_empty(headers), lambda h: ~F.array_contains(bound, F.lower(h["name"]))))
+        return F.filter(or_empty(headers), lambda field: ~F.array_contains(names, F.lower(field["name"])))
 
     def merged(renewed: Column) -> Column:
-        return F.concat(without(stored, F.transform(renewed, lambda field: F.lower(field["name"]))), renewed)
+        replaced = F.transform(renewed, lambda field: F.lower(field["name"]))
+        return F.concat(let(replaced, partial(without, stored)), renewed)
 
-    return let(without(fresh, barred), merged)
+    return let(let(barred, partial(without, fresh)), merged)
 
 
 def _latest_earlier_responses(visits: DataFrame) -> DataFrame:
@@ -176,7 +179,8 @@ def _latest_earlier_responses(visits: DataFrame) -> DataFrame:
     moments = moments.withColumn("period", F.floor(F.col("warc_date").cast("timestamp").cast("long") / _PERIOD_SECONDS))
 
     def latest_before(order: str, *keys: str) -> Column:
-        return F.max("responded").over(Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max("responded").over(earlier)
 
     periods = moments.groupBy("url", "period").agg(F.max("responded").alias("responded"))
     carried = periods.select("url", "period", latest_before("period", "url").alias("carried"))
@@ -194,7 +198,8 @@ def _one_per_moment(responses: DataFrame) -> DataFrame:
 def _outcome(response: Column) -> Column:
     def agree(name: str) -> Column:
         # A not-modified answer compares entity tags weakly.
-        own, stored = (F.regexp_replace(header(side, name), r"\AW/", "") for side in (F.col("headers"), response.headers))
+        sides = F.col("headers"), response.headers
+        own, stored = (F.regexp_replace(header(side, name), r"\AW/", "") for side in sides)
         return own == stored
 
     same_digest = F.upper("payload_digest") == F.upper(response.payload_digest)
