@@ -46,7 +46,8 @@ class Tables:
 def data_folder(scale):
     """The folder of delivered tables at a scale such as ``sf0.01``."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytest.ExitCode.USAGE_ERROR)
+        message = "Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1."
+        pytest.exit(message, pytest.ExitCode.USAGE_ERROR)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -169,7 +169,7 @@ def test_effects(check):
 
 
 def test_only_whole_json_objects_are_documents(spark):
-    good = ["{}", ' {"a": {"b": 1, "b": 2}}\r\n', '{"title": "a", "title": "b"}', '{"school": {"value": 1, "value": 2}}']
+    good = ["{}", ' {"a": {"b": 1, "b": 2}}\r\n', '{"title": "a", "title": "b"}', '{"school": {"a": 1, "a": 2}}']
     bad = ["{}{}", "{},{}", "{}]", "{}}", '{},"a":1', '{"a": NaN}', '{"a":"b"}],"more":[{"a":"q"}', "{}]}"]
     bad += ['{"a": 1,}', '{"a": "\t"}', "[{}]", '"{}"', "1", '""']
     docs = spark.createDataFrame([(doc,) for doc in good + bad], "doc string")
@@ -182,7 +182,8 @@ def test_no_valid_object_is_too_large_or_too_deep(spark, odd):
     docs = [row["doc"] for row in odd.rows("spell_docs") if (row["doc"] or "").startswith('{"')]
 
     def parsed(texts):
-        return parse_documents(spark.createDataFrame([(text,) for text in texts], "doc string").coalesce(1)).drop("doc").collect()
+        rows = spark.createDataFrame([(text,) for text in texts], "doc string").coalesce(1)
+        return parse_documents(rows).drop("doc").collect()
 
     assert parsed(f"{{{extra}, {doc[1:]}" for extra in extras for doc in docs) == parsed(docs) * len(extras)
     (long,) = parsed([json.dumps({"title": "Long", "description": ["x" * 21_000_000]})])

@@ -86,14 +86,16 @@ def test_each_file_of_a_folder_is_read_in_its_own_layout(spark, tmp_path):
     (folder / "a.json").write_text(json.dumps(records[:200], indent=1))
     (folder / "b.json").write_text("\n".join(map(json.dumps, records[200:])))
     assert index.build_index(spark, str(folder), str(tmp_path / "index"), page_size=200).report["n_records"] == 300
-    pages = sorted((line["page"], line["n_pages"], len(line["Liste des créatures"])) for line in _json_lines(tmp_path / "index"))
+    lines = _json_lines(tmp_path / "index")
+    pages = sorted((line["page"], line["n_pages"], len(line["Liste des créatures"])) for line in lines)
     assert pages == [(0, 2, 200), (1, 2, 100)]
 
 
 def test_a_list_on_the_first_line_and_a_spliced_line_are_only_bad_lines(spark, tmp_path):
     # The two bad lines are made up for the test.
     entries = [{"Sort": f"s{n}", "Liste des créatures": ["Imp"]} for n in range(50)]
-    lines = ["[1,2]", *map(json.dumps, entries[:20]), '{"Sort":"b"}],"more":[{"Sort":"q"}', *map(json.dumps, entries[20:])]
+    lines = ["[1,2]", *map(json.dumps, entries)]
+    lines.insert(21, '{"Sort":"b"}],"more":[{"Sort":"q"}')
     (folder := tmp_path / "index").mkdir()
     for name, own in {"a": lines[:10], "b": lines[10:15], "c": lines[15:]}.items():
         (folder / name).write_text("\n".join(own))
@@ -194,8 +196,10 @@ def test_stored_documents_hold_a_string_or_a_list(spark, odd, tmp_path):
 
 
 def test_joined_titles_concatenate_in_order_however_many_pieces_they_take(spark, tmp_path):
-    search.write_titles(save(spark.range(91).selectExpr("id AS doc_id", "string(id) AS title")), str(tmp_path / "out"), 30)
-    assert len(parts(tmp_path / "out")) == 4 and "".join(parts(tmp_path / "out")) == " | ".join(map(str, range(91))) + "\n"
+    matches = save(spark.range(91).selectExpr("id AS doc_id", "string(id) AS title"))
+    search.write_titles(matches, str(tmp_path / "out"), 30)
+    pieces = parts(tmp_path / "out")
+    assert len(pieces) == 4 and "".join(pieces) == " | ".join(map(str, range(91))) + "\n"
 
 
 def test_documents_are_searched_straight_from_json_lines(spark, odd, tmp_path):
@@ -226,7 +230,7 @@ def test_late_low_ids_are_merged_once(spark, tmp_path):
     for ids in ([10, 20, 30], [15, 20, 25, 40]):
         docs = [(doc_id, '{"title": "Fly"}', day(28 if doc_id == 15 else 1)) for doc_id in ids]
         rows = spark.createDataFrame(docs, SCHEMAS["spell_docs"]).coalesce(1)
-        merged = collection.upsert_documents(rows, str(tmp_path / "titles"), str(tmp_path / "quarantine"), batches=1).rows
+        merged = collection.upsert_documents(rows, f"{tmp_path}/titles", f"{tmp_path}/quarantine", batches=1).rows
     assert_same_rows(merged, [("Fly", 15, None, 6)])
 
 
@@ -270,7 +274,8 @@ def test_a_mirrored_site_with_other_markup_runs_through_to_its_records(spark, tm
     for name, html in files.items():
         (tmp_path / "site" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "site" / name).write_text(html, "utf-8")
-    rules = SiteRules("/magie/", "liste", "texte", "TEXTE", "/betes/", "/f/", "modele", "Voir", "fille", "nom", "fp", "sort")
+    spell_rules = "/magie/", "liste", "texte", "TEXTE"
+    rules = SiteRules(*spell_rules, "/betes/", "/f/", "modele", "Voir", "fille", "nom", "fp", "sort")
     folders = (str(tmp_path / name) for name in ("site", "site", "spells", "creatures"))
     records = sites.extract_saved_sites(spark, *folders, "https://m.example", "https://m.example/", rules).rows
     expected = [("https://m.example/magie/vol é.html", "Vol", ["Envol"]), ("https://m.example/vide/", None, [])]

@@ -17,7 +17,6 @@ from tomegraph.operators.grouping import group_lists
 from tomegraph.operators.ordering import number_rows
 from tomegraph.operators.repertoires import Repertoires
 from tomegraph.operators.skew import skew_join
-from tomegraph.scratch import save
 from tomegraph.session import HOT_KEY_ROWS, temporary_settings
 
 _SMALL_WEB = ["AC", "AB", "BC", "CA", "DC"]
@@ -193,7 +192,8 @@ def test_pages_are_bounded_and_concatenate_to_the_list_of_a_key_with_a_third_of_
 
 def test_ranks_tie_by_their_distance_wherever_they_lie(spark):
     ranks = [("a", 1.0000005005000252), ("b", 1.0000005005002253), ("c", 1.00000051), ("d", 0.0)]
-    rows = spark.createDataFrame([(group, *rank) for group in (2, 4) for rank in ranks[:group]], "g int, id string, rank double")
+    grouped = [(group, *rank) for group in (2, 4) for rank in ranks[:group]]
+    rows = spark.createDataFrame(grouped, "g int, id string, rank double")
     assert_same_rows(pagerank.leaders(rows, "g", 2).drop("rank"), [(2, "a", 1), (2, "b", 2), (4, "c", 1), (4, "a", 2)])
 
 

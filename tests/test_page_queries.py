@@ -273,7 +273,8 @@ def test_rules_trial(result, tables, creature_site):
     expected = []
     for key, (name, *_, description, spells) in (stock | trial).items():
         change = "gained" if key not in stock else "lost" if key not in trial else "changed"
-        expected.append((*key, "same" if stock.get(key) == trial.get(key) else change, name, description or spells or []))
+        change = "same" if stock.get(key) == trial.get(key) else change
+        expected.append((*key, change, name, description or spells or []))
     assert_same_rows(result, expected)
 
 
@@ -283,5 +284,6 @@ def test_compendium(result, tables, creature_site):
     for name, _, link in sorted(plain.creatures(creature_site), key=lambda creature: creature[2]):
         for target in {plain.resolve(link, href).rstrip("/") for href in plain.spell_hrefs(creature_site[link])}:
             casters[target].append((name, link))
-    lists = [(url, spell["title"], casters[url.rstrip("/")]) for url, spell in plain.collection(tables.rows("spell_pages")).items()]
+    spells = plain.collection(tables.rows("spell_pages"))
+    lists = [(url, spell["title"], casters[url.rstrip("/")]) for url, spell in spells.items()]
     assert_same_rows(result, [(*row, len(row[2])) for row in lists])

@@ -35,7 +35,8 @@ def test_every_array_file_is_valid_and_order_is_kept(spark, tmp_path, one_line,
 
 
 def test_a_thousand_files_of_one_task_keep_their_order(spark, tmp_path):
-    json_files.write_json_arrays(json_files.as_json_texts(spark.range(0, 1010, 1, 1)), str(tmp_path / "out"), bytes_per_file=1)
+    texts = json_files.as_json_texts(spark.range(0, 1010, 1, 1))
+    json_files.write_json_arrays(texts, str(tmp_path / "out"), bytes_per_file=1)
     assert list(map(json.loads, parts(tmp_path / "out"))) == [[{"id": n}] for n in range(1010)]
 
 
@@ -46,7 +47,7 @@ def test_files_are_numbered_in_order_beyond_the_width_of_sparks_counters(spark,
     assert filesystem.number_files(spark, str(tmp_path), ".txt") == 4 and parts(tmp_path) == counters
 
 
-@pytest.mark.parametrize("content", ['[{"a": 1}] more', '[\n{"a": 1},\n{"a": 2}', '[{"a": 1}]\n{"a": 2}', '{"a": 1} more'])
+@pytest.mark.parametrize("content", ['[{"a": 1}] x', '[\n{"a": 1},\n{"a": 2}', '[{"a": 1}]\n{"a": 2}', '{"a": 1} x'])
 def test_damaged_records_fail_the_read(spark, tmp_path, content):
     (tmp_path / "records.json").write_text(content)
     with pytest.raises(PySparkException, match="one whole JSON array|Not a JSON object"):
@@ -54,7 +55,8 @@ def test_damaged_records_fail_the_read(spark, tmp_path, content):
 
 
 def test_inferred_fields_clash_with_nothing(spark):
-    rows = spark.range(1).select(F.col("id").alias("doc_id"), F.lit('{"doc":1,"doc_id":2,"Title":3,"title":4,"title_2":5}').alias("doc"))
+    text = '{"doc":1,"doc_id":2,"Title":3,"title":4,"title_2":5}'
+    rows = spark.range(1).toDF("doc_id").withColumn("doc", F.lit(text))
     parsed = scratch.save(json_files.parse_json_column(rows, "doc")).rows.first()
     assert parsed.asDict(True) == {"doc_id": 0, "doc": {"doc": 1, "doc_id": 2, "Title_3": 3, "title": 4, "title_2": 5}}
 

@@ -29,7 +29,7 @@ def folder(tmp_path_factory):
         tmp_path_factory.mktemp("worked"),
         spell_docs=[(n, doc, day(1)) for n, doc in enumerate(docs)],
         creatures=[(n, *record, day(1)) for n, record in enumerate(records)],
-        index_lines=[(n, f'{{"Sort": "{spell}", "Liste des créatures": {index[spell]}}}') for n, spell in enumerate(index)],
+        index_lines=enumerate(f'{{"Sort": "{spell}", "Liste des créatures": {index[spell]}}}' for spell in index),
         edge_lines=[(n, "x", line, day(1)) for n, line in enumerate(edges)],
     )
 
@@ -63,7 +63,10 @@ _EXPECTED = {
         ("x", 2, "h://x/a", 0.15, 0.15 / 0.49125),
         ("y", 1, "h://y/c", 0.15, 1.0),
     ],
-    links.pagerank_top_contributors: [("h://x/b", "h://y/c", 0.15, 0.225, 2), ("h://z/", "h://x/b", 0.34125, 0.41625, 2)],
+    links.pagerank_top_contributors: [
+        ("h://x/b", "h://y/c", 0.15, 0.225, 2),
+        ("h://z/", "h://x/b", 0.34125, 0.41625, 2),
+    ],
     links.pagerank_iteration_audit: [
         (1, 1.725, 1.5, 2.125, 0.85),
         (2, 0.64125, 1.5, 1.08375, 1.08375),

@@ -72,13 +72,14 @@ def object_of(readers: Mapping[str, Reader], keys: Mapping[str, str] | None = No
     shape = _struct_of_variants(dict.fromkeys(key for _, key, _ in fields))
 
     def of_struct(entry: Column) -> Column:
-        return F.when(entry.isNotNull(), F.struct(*(read.of_variant(entry[key]).alias(name) for name, key, read in fields)))
+        values = (read.of_variant(entry[key]).alias(name) for name, key, read in fields)
+        return F.when(entry.isNotNull(), F.struct(*values))
 
-    return Reader(
-        pa.struct({name: reader.kind for name, reader in readers.items()}),
-        lambda value: let(value.try_cast(shape), of_struct),
-        lambda value: {name: read.of_value(value.get(key)) for name, key, read in fields} if type(value) is dict else None,
-    )
+    def of_value(value: object) -> dict | None:
+        return {name: read.of_value(value.get(key)) for name, key, read in fields} if type(value) is dict else None
+
+    kind = pa.struct({name: reader.kind for name, reader in readers.items()})
+    return Reader(kind, lambda value: let(value.try_cast(shape), of_struct), of_value)
 
 
 def strings_of(*fields: str) -> Reader:
@@ -123,7 +124,7 @@ def read_objects(rows: DataFrame, text: str, readers: Mapping[str, Reader]) -> D
 
 def strict_decoder() -> json.JSONDecoder:
     """A decoder that refuses NaN and Infinity, and reads numbers of any length."""
-    return json.JSONDecoder(parse_int=lambda digits: int(digits) if len(digits) < 20 else float(digits), parse_constant=int)
+    return json.JSONDecoder(parse_int=lambda text: int(text) if len(text) < 20 else float(text), parse_constant=int)
 
 
 def decode_object(text: bytes) -> dict | None:

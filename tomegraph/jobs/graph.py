@@ -47,4 +47,5 @@ def export_graph_tables(
 def find_communities(creatures: DataFrame, tolerance: float = communities.TOLERANCE) -> Outcome:
     """Group spells and creatures into communities, and report after how many sweeps they settled."""
     found = communities.communities(creature_pairs(creatures).toDF("src", "dst"), tolerance)
-    return finished("find_communities", found.members, sweeps=found.sweeps, n_moved=found.n_moved, has_settled=found.has_settled)
+    report = {"sweeps": found.sweeps, "n_moved": found.n_moved, "has_settled": found.has_settled}
+    return finished("find_communities", found.members, **report)

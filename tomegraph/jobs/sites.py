@@ -37,7 +37,8 @@ def extract_saved_sites(
     loaded = load_collection(spark, f"{pages}/spells", collection, rules=rules)
     exported = export_creatures(spark, f"{pages}/bestiary", creatures, rules)
     filesystem.remove_own(spark, pages)
-    return finished("extract_saved_sites", sites.site_records(loaded.rows, exported.rows), **loaded.report, **exported.report)
+    records = sites.site_records(loaded.rows, exported.rows)
+    return finished("extract_saved_sites", records, **loaded.report, **exported.report)
 
 
 def try_site_rules(

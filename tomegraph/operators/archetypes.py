@@ -71,6 +71,8 @@ def _cluster_means(assigned: DataFrame) -> Saved:
         F.expr("sum(if(place = 0, count, 0)) AS n_first"),
     )
     clusters = totals.groupBy("cluster").agg(
-        F.sum("n_first").alias("size"), F.expr("map_from_entries(sort_array(collect_list(struct(school, total)))) AS totals")
+        F.sum("n_first").alias("size"),
+        F.expr("map_from_entries(sort_array(collect_list(struct(school, total)))) AS totals"),
     )
-    return save(clusters.selectExpr("cluster", "size", "transform_values(totals, (_, total) -> total / size) AS mean_profile"))
+    mean = "transform_values(totals, (_, total) -> total / size) AS mean_profile"
+    return save(clusters.selectExpr("cluster", "size", mean))

@@ -18,7 +18,7 @@ from tomegraph.operators.graph import (
     with_self_links,
 )
 from tomegraph.operators.skew import look_up, skew_join
-from tomegraph.scratch import Saved, checkpoint, checkpoint_with_totals, save
+from tomegraph.scratch import Saved, checkpoint_with_totals, save
 
 # Most graphs settle within this many blocks of steps; only longer paths are worth the cost of shortcuts.
 _BLOCKS_BEFORE_SHORTCUTS = 3
@@ -40,7 +40,8 @@ def breadth_first(edges: DataFrame, seeds: DataFrame, max_depth: int | None = No
     for depth in count(1) if max_depth is None else range(1, max_depth + 1):
         if not frontier.n_rows:
             break
-        targets = skew_join(edges, frontier.renamed("src", "depth"), "src").selectExpr("dst AS vertex", f"{depth} AS depth")
+        followed = skew_join(edges, frontier.renamed("src", "depth"), "src")
+        targets = followed.selectExpr("dst AS vertex", f"{depth} AS depth")
         # As an outer join, the test stays above the aggregate that takes the weight out of a popular target.
         compared = targets.distinct().join(visited().toDF("vertex", "earlier"), "vertex", "left")
         frontier = save(compared.where("earlier IS NULL").drop("earlier"))

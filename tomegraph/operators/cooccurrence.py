@@ -31,7 +31,10 @@ def frequent_pairs(known: Repertoires, min_support: int, tile_side: int = _TILE_
         chunks = save(_chunks(_mask_longest(holdings, known.sizes.rows, min_support, tile_side), partitions)).rows
         rows = _pairs_within(chunks, partitions).union(_pairs_between(chunks, partitions))
     pairs = rows.selectExpr("weight", "x", "explode(partners) AS y").selectExpr(
-        "least(x.token, y.token) AS a", "greatest(x.token, y.token) AS b", "weight", "bit_count(x.mask & y.mask) AS n_masked"
+        "least(x.token, y.token) AS a",
+        "greatest(x.token, y.token) AS b",
+        "weight",
+        "bit_count(x.mask & y.mask) AS n_masked",
     )
     counted = pairs.groupBy("a", "b").agg(F.expr("sum(weight) + max(n_masked) AS n_both"))
     return save(counted.where(f"n_both >= {min_support}"))

@@ -83,7 +83,8 @@ def _told_apart(vertices: Saved, shared: DataFrame) -> tuple[Saved, Saved]:
     """The vertices with distinct numbers in place of the ``shared`` ones, and ``id`` and ``moved`` number of those."""
     displacement = F.row_number().over(Window.partitionBy("vertex").orderBy("id")) - 1
     colliding = skew_join(vertices.rows, shared, "vertex").withColumn("displacement", displacement)
-    moved = save(colliding.selectExpr("id", "vertex + displacement AS moved", "displacement"), most=F.max("displacement"))
+    shifted = colliding.selectExpr("id", "vertex + displacement AS moved", "displacement")
+    moved = save(shifted, most=F.max("displacement"))
     if moved.totals["most"] >= 2**_COLLISION_BITS:
         raise ValueError(f"More than {2**_COLLISION_BITS} vertex ids share one hash.")
     renumbered = skew_join(vertices.rows, moved, "id", "left").withColumn("vertex", F.coalesce("moved", "vertex"))

@@ -55,6 +55,8 @@ def _with_pages(pairs: DataFrame, keys: Sequence[str], value: str, page_size: in
     numbered = number_rows(skew_join(pairs, long, keys).orderBy(*keys, value)).rows
     starts = numbered.groupBy(*keys).agg(F.min("position").alias("_start"))
     paged = skew_join(numbered, starts, keys).selectExpr(
-        *pairs.columns, f"int((position - _start) div {page_size}) AS page", f"int(ceil(_length / {page_size})) AS n_pages"
+        *pairs.columns,
+        f"int((position - _start) div {page_size}) AS page",
+        f"int(ceil(_length / {page_size})) AS n_pages",
     )
     return paged.unionByName(skew_join(pairs, long, keys, "left_anti").withColumns(only_page))

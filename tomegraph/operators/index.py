@@ -86,7 +86,8 @@ def index_drift(old: DataFrame, new: DataFrame) -> DataFrame:
 def merge_pairs(old: DataFrame, new: DataFrame, page_size: int = 0) -> DataFrame:
     """The index of both sides together, with the number of names per spell that only ``new`` gives."""
     added = F.expr("count_if(NOT is_old) AS n_added")
-    lists = group_lists(compare_pairs(old, new), ["spell"], "creature", "creatures", "_count", added, page_size=page_size)
+    pairs = compare_pairs(old, new)
+    lists = group_lists(pairs, ["spell"], "creature", "creatures", "_count", added, page_size=page_size)
     return lists.drop("_count")
 
 

@@ -51,11 +51,12 @@ def compendium(
     """
     creatures = build_creatures(bestiary_pages, rules, with_hrefs=True)
     targets = F.transform("spell_hrefs", lambda href: _without_last_slashes(urls.resolve(F.col("link"), href)))
-    pairs = creatures.select(F.explode(F.array_distinct(targets)).alias("target"), F.struct("link", "name").alias("caster"))
+    caster = F.struct("link", "name").alias("caster")
+    pairs = creatures.select(F.explode(F.array_distinct(targets)).alias("target"), caster)
     lists = group_lists(pairs, ["target"], "caster", "casters", "n_casters", page_size=page_size)
 
     spells = build_spells(spell_pages, rules).withColumn("target", _without_last_slashes(F.col("url")))
-    casters = F.transform(or_empty("casters"), lambda one: F.struct(one["name"].alias("name"), one["link"].alias("link")))
+    casters = or_empty(F.expr("transform(casters, caster -> struct(caster.name AS name, caster.link AS link))"))
     joined = spells.join(lists.hint("merge"), "target", "left").withColumn("casters", casters).drop("target")
     return joined.fillna({"n_casters": 0} | ({"page": 0, "n_pages": 1} if page_size else {}))
 

@@ -113,7 +113,8 @@ def extraction_gaps(pages: DataFrame, rules: SiteRules = STOCK_RULES) -> DataFra
 
 def compare_records(old: DataFrame, new: DataFrame) -> DataFrame:
     """``url``, ``change`` and ``record`` of each spell in either collection; the record is the newer of the two."""
-    before, after = (rows.select("url", F.struct(*SPELL_FIELDS).alias(side)) for side, rows in (("old", old), ("new", new)))
+    record = F.struct(*SPELL_FIELDS)
+    before, after = old.select("url", record.alias("old")), new.select("url", record.alias("new"))
     return before.join(after, "url", "full").selectExpr(
         "url",
         """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted'

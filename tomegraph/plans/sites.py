@@ -30,7 +30,8 @@ def saved_site_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = [new_folder(spark, name) for name in _FETCH_LOGS]
     for name, folder in zip(_FETCH_LOGS, folders):
         write_saved_site(current(read_table(spark, data_dir, name), "html"), folder)
-    return sites.extract_saved_sites(spark, *folders, new_folder(spark, "collection"), new_folder(spark, "creatures")).rows
+    outputs = new_folder(spark, "collection"), new_folder(spark, "creatures")
+    return sites.extract_saved_sites(spark, *folders, *outputs).rows
 
 
 def site_rules_trial(spark: SparkSession, data_dir: str, rules: SiteRules = LENIENT_RULES) -> DataFrame:

@@ -16,7 +16,8 @@ def scan_edge_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_id``, ``site`` and ``line`` of a Parquet table, or of text files, whose lines have no site."""
     if is_parquet(spark, path):
         return spark.read.schema(SCHEMAS["edge_lines"]).parquet(path).select("line_id", "site", "line")
-    return spark.read.text(path).selectExpr("monotonically_increasing_id() AS line_id", "string(NULL) AS site", "value AS line")
+    lines = spark.read.text(path)
+    return lines.selectExpr("monotonically_increasing_id() AS line_id", "string(NULL) AS site", "value AS line")
 
 
 def write_edge_lines(lines: DataFrame, path: str) -> None:

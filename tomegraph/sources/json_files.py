@@ -33,7 +33,9 @@ _ARRAY_END = re.compile(r"[ \t\r\n]*\][ \t\r\n]*\Z")
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether ``path``, or any file in it, is named as Parquet."""
-    return path.rstrip("/").endswith(".parquet") or any(f.endswith(".parquet") for f in spark.read.text(path).inputFiles())
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    return any(file.endswith(".parquet") for file in spark.read.text(path).inputFiles())
 
 
 def scan_json(spark: SparkSession, path: str, schema: str | None = None, layout: str | None = None) -> DataFrame:
@@ -71,7 +73,8 @@ def scan_json_texts(spark: SparkSession, path: str, layout: str | None = None, i
         lines, files = lines.where(~F.col("file").isin(bracketed)), files.where(F.col("file").isin(bracketed))
         layout = "lines" if not bracketed else None if has_others else "array"
     lines = lines.selectExpr("file", "split", "monotonically_increasing_id() AS offset", "value AS text")
-    elements = files.select("file", "split", F.posexplode(split_up(F.col("value").cast("binary"))).alias("offset", "text"))
+    pieces = F.posexplode(split_up(F.col("value").cast("binary")))
+    elements = files.select("file", "split", pieces.alias("offset", "text"))
     texts = {"lines": lines, "array": elements, None: lines.union(elements)}[layout]
     if not in_file_order:
         return texts.select(F.monotonically_increasing_id().alias("position"), "text")
@@ -112,7 +115,9 @@ def write_json_lines(records: DataFrame, path: str, single_file: bool = False) -
         (records.repartition(1) if single_file else records).write.json(staging, ignoreNullFields=False)
 
 
-def write_json_arrays(texts: DataFrame, path: str, one_line: bool = False, bytes_per_file: int = BYTES_PER_ARRAY) -> int:
+def write_json_arrays(
+    texts: DataFrame, path: str, one_line: bool = False, bytes_per_file: int = BYTES_PER_ARRAY
+) -> int:
     """Write the JSON values in column ``text`` to a new folder of array files, and return their number.
 
     Null texts are left out. A file has at most ``bytes_per_file``, unless its one value is larger. The files,

@@ -25,7 +25,7 @@ def write_page_files(pages: DataFrame, path: str) -> int:
 
 
 def write_saved_site(pages: DataFrame, path: str) -> None:
-    """Save the ``html`` of each distinct ``url`` as a file below a new folder, with a manifest of ``file`` and ``url``."""
+    """Save each distinct ``url``'s ``html`` as a file below a new folder, with a manifest of files and urls."""
     with filesystem.publishing(pages.sparkSession, path) as staging:
         files = _written(pages.selectExpr("sha2(url, 256) AS name", "url", "html"), staging)
         files.select("file", "url").write.json(f"{staging}/{MANIFEST}")
