@@ -1,6 +1,7 @@
 """A shared session, the sets of tables on which whole queries are checked, and the running of those queries."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import chdir
 
 import pytest
 
@@ -31,8 +32,10 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", _SETTINGS)
+def spark(tmp_path_factory):
+    # Started elsewhere, the Python workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", _SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     scratch.release(session)

@@ -1,3 +1,10 @@
 """Spark jobs that turn stored pages of tabletop-game sites into records, indexes and graphs."""
 
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with its tasks, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

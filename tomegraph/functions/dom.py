@@ -7,22 +7,17 @@ pages pass through Python. It only cuts out raw snippets; Spark expressions turn
 from __future__ import annotations
 
 import re
-import sys
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator
 from html import unescape
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tomegraph.functions.markup import ATTRIBUTES, COMMENT, RAW_TEXT_ELEMENT, attribute_pattern
 
-# Executors get this module along with the task, so they need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _TOKEN = re.compile(rf"(?ais)<(?:{RAW_TEXT_ELEMENT}|(/?)([a-z][^\s/>]*+){ATTRIBUTES}(>?)|{COMMENT})")
 _CLASS = re.compile(attribute_pattern("class"), re.ASCII)
 _DECIMAL_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")

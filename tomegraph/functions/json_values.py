@@ -11,22 +11,17 @@ on the fields asked for.
 from __future__ import annotations
 
 import json
-import sys
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tomegraph.functions.columns import let
 
-# Executors get this module along with the task, so they need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 WHITE_SPACE = " \t\r\n"
 

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,9 +16,6 @@ from tomegraph.operators.skew import skew_join
 from tomegraph.scratch import new_folder, save
 from tomegraph.sources import filesystem
 
-# Executors get this module along with the task, so they need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 LAYOUTS = ("lines", "array")
 
 # Whoever reads an array file has to hold all of it, so files are kept moderate.
