@@ -92,7 +92,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, text_col: str =
 
 def _scan(items: DataFrame, window: int, text: Column, earlier: Column) -> Column:
     """The findings of one automaton over ``items`` in ``text``, added to the ``earlier`` findings."""
-    shared = items.sparkSession.sparkContext.broadcast([tuple(item) for item in items.collect()])
+    shared = items.sparkSession.sparkContext.broadcast([(item.id, bytes(item.text)) for item in items.collect()])
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
