@@ -131,7 +131,7 @@ def _count_known(batches: Iterable[pa.RecordBatch], known: np.ndarray) -> Iterat
     for texts in (batch["text"][rows] for batch in batches for rows in bounded_slices(batch["text"])):
         _, slots, densities = _feature_values(texts, known)
         totals += np.bincount(slots, _presence(densities), len(known))
-    yield pa.record_batch({"feature": known, "presence": totals})
+    yield pa.record_batch({"feature": known, "presence": totals}).filter(totals > 0)
 
 
 def _presence(densities: np.ndarray) -> np.ndarray:
