@@ -57,3 +57,9 @@ def test_held_out_labels_do_not_reach_the_model(spark, frame):
 def test_without_confirmed_documents_nothing_is_toxic(frame):
     docs = frame(_corpus(10))
     assert drop_toxic(docs, train_toxicity(docs, docs.limit(0), prior=0.1)).count() == 10
+
+
+def test_labels_that_are_all_toxic_do_not_condemn_every_text(frame):
+    docs = frame([(n, "dolt") for n in range(1, 4)] + [(4, "harmless"), (5, None)])
+    model = toxicity_model(docs, docs.where("doc_id < 4").selectExpr("doc_id", "1 AS toxic"))
+    assert {4, 5} <= {row.doc_id for row in drop_toxic(docs, model).collect()}

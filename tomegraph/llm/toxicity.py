@@ -34,6 +34,7 @@ _LEAST_LIFT = 3.0
 _LEAST_EVIDENCE = 0.3
 _TYPICAL_WORDS = 200
 _GREATEST_DENSITY = 4
+_GREATEST_BIAS = -1.0
 _STEPS = 400
 _LEARNING_RATE = 0.1
 _WEIGHT_DECAY = 1e-4
@@ -169,7 +170,10 @@ def _design(texts: DataFrame, features: np.ndarray) -> DataFrame:
 
 
 def _fit(toxic: pa.Table, unlabelled: pa.Table, n_features: int, prior: float) -> np.ndarray:
-    """Minimise the non-negative risk under the sigmoid loss with Adam. No word can make a text less toxic."""
+    """Minimise the non-negative risk under the sigmoid loss with Adam.
+
+    No word can make a text less toxic, and a text without any telling one is clean whatever the prior.
+    """
     slots, values = (pa.concat_arrays(toxic[name].chunks + unlabelled[name].chunks) for name in ("slots", "values"))
     is_toxic = np.arange(len(slots)) < len(toxic)
     rows, slots, values = map(np.asarray, (slots.value_parent_indices(), slots.values, values.values))
@@ -187,7 +191,7 @@ def _fit(toxic: pa.Table, unlabelled: pa.Table, n_features: int, prior: float) -
         gradient = np.append(by_weight, slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         parameters -= _LEARNING_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-12)
-        parameters[:-1] = parameters[:-1].clip(0)
+        parameters = np.append(parameters[:-1].clip(0), min(parameters[-1], _GREATEST_BIAS))
     return parameters
 
 
