@@ -6,16 +6,16 @@ band of their signatures share a *bucket*. A bucket may be huge, so its pairs ar
 1. Each member is tested against the bucket's *leader* alone. That settles a group of copies in linear time.
 2. A bucket stays open only if its other members are still in different groups. Members that have too many
    shingles of their own to be similar to any other leave it.
-3. What remains is compared in bounded tiles, across groups only. Each group proposes its most promising
-   pairs first, and more in every pass, until all survivors are verified or have come into one group.
+3. What remains is compared in bounded tiles, across groups only. A tile verifies its survivors from the most
+   promising down, skips those that have meanwhile come into one group, and gives back only links that join two.
 
 So every candidate pair ends up pruned, ruled out by an exact bound, verified or connected through others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, lru_cache, partial
 from hashlib import blake2b
 
 import numpy as np
@@ -30,9 +30,9 @@ from tomegraph.operators.connectivity import connected_components
 from tomegraph.scratch import Saved
 from tomegraph.session import hot_key_rows
 
+# A tile holds two blocks of about this many documents, a long one counting once more for every so many shingles.
 _TILE_SIDE = 400
-_FIRST_QUOTA = 4
-_QUOTA_GROWTH = 32
+_SHINGLES_PER_PLACE = 2000
 
 
 def find_near_duplicates(
@@ -103,24 +103,18 @@ def _link_sets(sets: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
     followers = members.rows.where("id != leader")
 
     with_leader = followers.selectExpr("id AS src", "leader AS dst").distinct()
-    likely = _at_both_ends(with_leader, sets, "signature").mapInArrow(partial(_prune, scheme=scheme), with_leader.schema)
+    signed = _at_both_ends(with_leader, sets, "signature")
+    likely = signed.mapInArrow(partial(_prune, scheme=scheme), with_leader.schema)
     labels = _label_groups(_verified(likely, member_texts.rows, scheme))
 
-    waiting = _in_open_buckets(followers, labels)
-    if waiting is not None:
+    if (waiting := _in_open_buckets(followers.withColumn("places", F.lit(1)), labels)) is not None:
         profiles = _profiles(member_texts.rows.join(waiting.select("id").distinct(), "id"), sets, scheme)
         has_hope = scheme.reaches_threshold(F.col("common"), F.col("size"), F.greatest("smallest", "common"))
-        hopeful = settle(waiting.join(profiles.rows, "id").where(has_hope).select("bucket", "band", "id", "smallest"))
-        quota = _FIRST_QUOTA
-        while (waiting := _in_open_buckets(hopeful.rows, labels)) is not None:
-            proposals = _proposals(waiting.join(profiles.rows, "id"), scheme, quota)
-            if proposals.n_rows:
-                links = _verified(proposals.rows.select("src", "dst"), member_texts.rows, scheme)
-                labels = _label_groups(links.union(labels))
-            proposals.discard()
-            if not proposals.totals["has_more"]:
-                break
-            quota *= _QUOTA_GROWTH
+        remaining = waiting.join(profiles.rows, "id").where(has_hope)
+        hopeful = settle(remaining.selectExpr("bucket", "band", "id", f"1 + size div {_SHINGLES_PER_PLACE} AS places"))
+        if (waiting := _in_open_buckets(hopeful.rows, labels)) is not None:
+            described = waiting.join(profiles.rows.join(member_texts.rows, "id"), "id")
+            labels = _label_groups(_links_in_tiles(described, scheme).union(labels))
         profiles.discard()
         hopeful.discard()
     members.discard()
@@ -143,7 +137,7 @@ def _bucket_members(sets: DataFrame, scheme: Scheme) -> Saved:
 def _in_open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame | None:
     """The members of buckets that hold several groups, with the largest group of each; ``None`` if there are none."""
     labelled = _labelled(members, labels)
-    groups = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+    groups = labelled.groupBy("bucket", "label").agg(F.sum("places").alias("n"))
     totals = F.expr("max(struct(n, label)).label AS main"), F.max("n").alias("n_main"), F.sum("n").alias("count")
     buckets = settle_groups(groups.groupBy("bucket").agg(*totals).where("count > n_main"))
     return join_groups(labelled, buckets, ["bucket"]) if buckets.n_rows else None
@@ -163,31 +157,26 @@ def _profiles(texts: DataFrame, sets: DataFrame, scheme: Scheme) -> Saved:
     return settle(sets.join(n_private, "id").selectExpr("id", "size", "size - n AS common", "signature"))
 
 
-def _proposals(members: DataFrame, scheme: Scheme, quota: int) -> Saved:
-    """Deal each bucket into blocks and compare them two by two, but those of its largest group never with each other."""
+def _links_in_tiles(members: DataFrame, scheme: Scheme) -> DataFrame:
+    """Deal each bucket into blocks and compare them two by two, but never two of its largest group."""
     tiles = (
-        members.selectExpr("*", f"ceil((count - n_main) / {_TILE_SIDE}) AS minor", f"ceil(n_main / {_TILE_SIDE}) AS major")
+        members.selectExpr("*", f"ceil((count - n_main) / {_TILE_SIDE}) AS minor")
+        .selectExpr("*", f"ceil(n_main / {_TILE_SIDE}) AS major")
         .selectExpr("*", "if(label = main, minor + pmod(hash(id), major), pmod(hash(id), minor)) AS block")
         .selectExpr("*", "explode(sequence(0L, minor + if(label = main, 0, major) - 1)) AS other")
         .selectExpr("*", "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile")
-        .select("tile", "label", "id", "band", "block", "other", "size", "common", "signature")
+        .select("tile", "label", "id", "band", "block", "other", "size", "common", "signature", "text")
         .repartition("tile")
         .sortWithinPartitions("tile", "label", "id")
     )
-    pairs = tiles.mapInArrow(partial(_compare_tiles, scheme=scheme, quota=quota), "src long, dst long, has_more boolean")
-    return settle(pairs, has_more=F.max("has_more"))
+    return tiles.mapInArrow(partial(_link_tiles, scheme=scheme), "src long, dst long")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
     """The pairs whose full sets of shingles are similar."""
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = lru_cache(maxsize=4)(scheme.shingles)
-
-        def is_similar(text: pa.Scalar, other: pa.Scalar) -> bool:
-            left, right = shingles(text.as_py()), shingles(other.as_py())
-            return scheme.reaches_threshold(len(left & right), len(left), len(right))
-
+        is_similar = _exact_test(scheme)
         for batch in batches:
             verdicts = pa.array(map(is_similar, batch["src_text"], batch["dst_text"]), pa.bool_())
             yield batch.select(["src", "dst"]).filter(verdicts)
@@ -233,38 +222,64 @@ def _prune(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.Rec
         yield batch.select(["src", "dst"]).take(alive)
 
 
-def _compare_tiles(batches: Iterable[pa.RecordBatch], scheme: Scheme, quota: int) -> Iterator[pa.RecordBatch]:
-    """Each group's ``quota`` best surviving pairs in each tile, and whether any had to wait."""
-    names = "tile", "label", "id", "band", "block", "other", "size", "common"
+def _exact_test(scheme: Scheme) -> Callable[[pa.Scalar, pa.Scalar], bool]:
+    shingles = lru_cache(maxsize=4)(scheme.shingles)
+
+    def is_similar(text: pa.Scalar, other: pa.Scalar) -> bool:
+        left, right = shingles(text.as_py()), shingles(other.as_py())
+        return scheme.reaches_threshold(len(left & right), len(left), len(right))
+
+    return is_similar
+
+
+def _link_tiles(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.RecordBatch]:
     for rows in whole_groups(batches, "tile", _TILE_SIDE):
-        tile, label, ids, band, block, other, size, common = (rows[name].to_numpy() for name in names)
-        signatures = _matrix(rows["signature"])
-        group_sizes, tile_sizes = run_lengths(tile, label), run_lengths(tile)
-        group_ends = np.repeat(np.cumsum(group_sizes), group_sizes)
-        n_partners = np.repeat(np.cumsum(tile_sizes), tile_sizes) - group_ends
-        left, right = np.repeat(np.arange(len(rows)), n_partners), ranges(group_ends, n_partners)
-
-        is_possible = scheme.reaches_threshold(np.minimum(common[left], common[right]), size[left], size[right])
-        is_possible &= other[left] == block[right]
-        left, right = left[is_possible], right[is_possible]
-        alive, matches = scheme.survivors(signatures, left, right)
-        best_first = alive[np.argsort(-matches, kind="stable")]
-        left, right = left[best_first], right[best_first]
-        # A pair shares many buckets, and is left to that of its first band.
-        for earlier, values in enumerate(signatures.view(f"S{BAND_WIDTH}").T):
-            is_own = (band[left] <= earlier) | (values[left] != values[right])
-            left, right = left[is_own], right[is_own]
-
-        is_due = (_turns(group_ends[left]) < quota) | (_turns(group_ends[right]) < quota)
-        has_more = np.full(is_due.sum(), not is_due.all())
-        yield pa.record_batch({"src": ids[left[is_due]], "dst": ids[right[is_due]], "has_more": has_more})
-
-
-def _turns(groups: np.ndarray) -> np.ndarray:
-    """For each element, how many earlier ones are of the same group."""
-    order, turns = np.argsort(groups, kind="stable"), np.empty(len(groups), np.int64)
-    turns[order] = ranges(0, run_lengths(groups[order]))
-    return turns
+        links = np.array(list(_joining_links(rows, _surviving_pairs(rows, scheme), scheme)), np.int64).reshape(-1, 2)
+        yield pa.record_batch({"src": links[:, 0].copy(), "dst": links[:, 1].copy()})
+
+
+def _surviving_pairs(rows: pa.RecordBatch, scheme: Scheme) -> Iterator[tuple[int, int]]:
+    """The rows of different groups in a tile that neither bounds nor signatures rule out, the likeliest first."""
+    names = "tile", "label", "band", "block", "other", "size", "common"
+    tile, label, band, block, other, size, common = (rows[name].to_numpy() for name in names)
+    signatures = _matrix(rows["signature"])
+    group_sizes, tile_sizes = run_lengths(tile, label), run_lengths(tile)
+    group_ends = np.repeat(np.cumsum(group_sizes), group_sizes)
+    n_partners = np.repeat(np.cumsum(tile_sizes), tile_sizes) - group_ends
+    left, right = np.repeat(np.arange(len(rows)), n_partners), ranges(group_ends, n_partners)
+
+    is_possible = scheme.reaches_threshold(np.minimum(common[left], common[right]), size[left], size[right])
+    is_possible &= other[left] == block[right]
+    left, right = left[is_possible], right[is_possible]
+    alive, matches = scheme.survivors(signatures, left, right)
+    best_first = alive[np.argsort(-matches, kind="stable")]
+    left, right = left[best_first], right[best_first]
+    # A pair shares many buckets, and is left to that of its first band.
+    for earlier, values in enumerate(signatures.view(f"S{BAND_WIDTH}").T):
+        is_own = (band[left] <= earlier) | (values[left] != values[right])
+        left, right = left[is_own], right[is_own]
+    return zip(left.tolist(), right.tolist())
+
+
+def _joining_links(rows: pa.RecordBatch, pairs: Iterable[tuple[int, int]], scheme: Scheme) -> Iterator[tuple[int, int]]:
+    """Verify the pairs whose groups are still apart, and give the labels of the groups that each success joins."""
+    labels, texts, joined_to = rows["label"].to_pylist(), rows["text"], {}
+    hashes, is_similar = cache(lambda row: scheme.shingle_hashes(texts[row : row + 1])[0]), _exact_test(scheme)
+
+    def group(row: int) -> int:
+        while labels[row] in joined_to:
+            labels[row] = joined_to[labels[row]]
+        return labels[row]
+
+    for left, right in pairs:
+        low, high = sorted((group(left), group(right)))
+        if low != high:
+            # Most survivors are near misses, which all their hashes show at less cost than their words.
+            common = len(np.intersect1d(hashes(left), hashes(right), assume_unique=True))
+            is_close = scheme.reaches_threshold(common, len(hashes(left)), len(hashes(right)))
+            if is_close and is_similar(texts[left], texts[right]):
+                joined_to[high] = low
+                yield high, low
 
 
 def _join_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
