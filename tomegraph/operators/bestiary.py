@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tomegraph.functions import dom, markup, text
 from tomegraph.functions.columns import holds, or_empty
 from tomegraph.operators import connectivity
-from tomegraph.operators.pages import current, page_hrefs
+from tomegraph.operators.pages import current, page_hrefs, without_superseded
 from tomegraph.operators.skew import skew_join
 from tomegraph.scratch import Saved, save
 from tomegraph.site_rules import STOCK_RULES, SiteRules
@@ -77,11 +77,10 @@ def crawl_frontier(pages: DataFrame, max_depth: int | None = None, rules: SiteRu
 def build_creatures(pages: DataFrame, rules: SiteRules = STOCK_RULES, with_hrefs: bool = False) -> DataFrame:
     """``name``, ``spells`` and ``link`` of each creature page that the crawl reaches; ``spell_hrefs`` too if asked.
 
-    Parsing costs far more than moving a page, so superseded fetches are dropped first. The others are parsed
-    once; the walk itself only handles links.
+    Only current pages are parsed, and only once; the walk itself handles nothing but links.
     """
     fields = ["name", "spells", *["spell_hrefs"] * with_hrefs]
-    described = _with_index_links(with_creature_fields(current(pages, "html"), rules), rules)
+    described = _with_index_links(with_creature_fields(without_superseded(pages), rules), rules)
     site, reached = _crawl(described, rules, *fields)
     return site.where("NOT is_hub").join(reached, "url").selectExpr(*fields, "url AS link")
 

@@ -42,9 +42,9 @@ def breadth_first(edges: DataFrame, seeds: DataFrame, max_depth: int | None = No
             break
         followed = skew_join(edges, frontier.renamed("src", "depth"), "src")
         targets = followed.selectExpr("dst AS vertex", f"{depth} AS depth")
-        # As an outer join, the test stays above the aggregate that takes the weight out of a popular target.
-        compared = targets.distinct().join(visited().toDF("vertex", "earlier"), "vertex", "left")
-        frontier = save(compared.where("earlier IS NULL").drop("earlier"))
+        # One aggregate takes the weight out of a popular target and tells whether it was visited before.
+        nearest = targets.union(visited()).groupBy("vertex").agg(F.min("depth").alias("depth"))
+        frontier = save(nearest.where(F.col("depth") == depth))
         if len(levels) == _LEVELS_KEPT_APART:
             merged = save(visited())
             for level in levels:

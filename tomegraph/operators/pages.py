@@ -35,6 +35,15 @@ def current(pages: DataFrame, *columns: str) -> DataFrame:
     return (newest(fetched, ["url"], versions) if versions else fetched).select("url", *columns)
 
 
+def without_superseded(pages: DataFrame) -> DataFrame:
+    """Drop failed and outdated fetches ahead of a costly parse. They are found without moving any markup."""
+    if not _versions(pages):
+        return pages
+    fetched = pages.where("html IS NOT NULL").withColumn("_version", F.struct(*_versions(pages)))
+    latest = fetched.groupBy("url").agg(F.max("_version").alias("_version"))
+    return skew_join(fetched, latest, ["url", "_version"]).drop("_version")
+
+
 def fetch_history(fetches: DataFrame) -> DataFrame:
     """For each url, its current fetch and how many fetches, failures and different bodies it has had.
 
