@@ -44,11 +44,14 @@ def cut_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence needs room for at least one token.")
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text("utf-8")))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker keeps a broadcast value between tasks, and with it the words that the encoder has learnt.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
         for part in (batch[rows] for batch in batches for rows in bounded_slices(batch["text"], _ENCODE_BYTES)):
-            ids, offsets = encoder.value.encode(part["text"])
+            ids, offsets = shared.value["encoder"].encode(part["text"])
             ids, doc_tokens = np.insert(ids, offsets[1:], end_id).astype(ID_TYPE, copy=False), np.diff(offsets) + 1
             n_pieces = -(-doc_tokens // capacity)
             owners, starts = np.repeat(np.arange(len(part)), n_pieces), capacity * ranges(0, n_pieces)
@@ -93,7 +96,7 @@ def best_fit_decreasing(pieces: DataFrame, capacity: int = 1024, pool_pieces: in
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: ``token_ids`` padded to ``capacity``, ``n_tokens`` before padding, and piece ``offsets``."""
+    """One row per sequence: ``token_ids`` padded to ``capacity``, its real ``n_tokens``, and piece ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "token_ids")))
     joined = F.aggregate(pieces.token_ids, F.lit(b""), lambda before, piece: F.concat(before, piece))
     padded = F.rpad(joined, capacity * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
