@@ -20,7 +20,7 @@ from tomegraph.llm.tokens import Encoder
 
 ID_TYPE = np.dtype("<u4")
 
-_ENCODE_BYTES = 2**23
+_ENCODE_BYTES = 2**22
 
 
 def cut_documents(
@@ -59,6 +59,7 @@ def cut_documents(
             token_ids = binary_array(ids, ID_TYPE.itemsize * offsets_of(lengths), part["text"].type)
             columns = [part["id"].take(owners), starts, lengths, doc_tokens[owners], token_ids]
             yield pa.record_batch(columns, ["id", "start", "length", "doc_tokens", "token_ids"])
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(column(id_col).alias("id"), text_bytes(text_col).alias("text"))
     schema = f"id {texts.dtypes[0][1]}, start long, length long, doc_tokens long, token_ids binary"
