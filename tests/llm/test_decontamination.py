@@ -34,6 +34,14 @@ def test_seeds_find_exactly_the_windows_in_texts_full_of_near_misses(spark, fram
     assert actual == list(plain.contamination(docs, items, window))
 
 
+def test_the_opening_that_thousands_of_items_share_hits_only_with_its_question(spark, frame):
+    opening = "which of the following is the best"
+    items = [(n, f"{opening} way to tame beast {n} safely") for n in range(5000)]
+    docs = [(1, f"{opening} way to cook " * 20_000), (2, f"So: {items[77][1]}?")]
+    found = find_contamination(frame(docs), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(found.select("doc_id", "n_hit", "item_ids").collect()) == [(1, 0, []), (2, 13, ["77"])]
+
+
 def test_spans_point_into_the_original_text_and_other_columns_pass(spark, frame):
     items = [("q", "who guards the gate", "a red dragon")]
     benchmark = spark.createDataFrame(items, "item_id string, question string, answer string")

@@ -2,7 +2,8 @@
 
 The automaton does not hold every window of an item, which would take ``window`` times the memory. It holds
 the item cut into *seeds* of half a window, of which every window contains at least one. Where a seed is
-found, the words around it are compared with those around it in the item.
+found, the few windows around it are looked up. That costs the same however many items share the seed, as
+the questions of one template do.
 """
 
 from __future__ import annotations
@@ -11,8 +12,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import takewhile
-from operator import eq
+from functools import cache
 
 import ahocorasick
 import pyarrow as pa
@@ -96,50 +96,52 @@ def _scan(items: DataFrame, window: int, text: Column, earlier: Column) -> Colum
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        automaton = _automaton(shared.value, window)
+        matcher = _Matcher(shared.value, window)
         for texts, known in batches:
             rows = zip(texts, known.to_pylist())
-            yield pa.array([_findings(automaton, text.as_py(), before) for text, before in rows], _FINDINGS)
+            yield pa.array([_findings(matcher, text.as_py(), before) for text, before in rows], _FINDINGS)
 
     return scan(text, earlier)
 
 
-def _automaton(items: Iterable[tuple[str | None, bytes]], window: int) -> ahocorasick.Automaton:
-    """Map each seed to its length and its surroundings: words before, words after, how many must match, and items."""
-    width = (window + 1) // 2
-    reach = window - width
-    seeds = defaultdict(lambda: defaultdict(set))
-    for item_id, text in items:
-        words = tuple(_words(text))
-        if len(words) >= window:
+class _Matcher:
+    """The automaton over the seeds of some items, and the items that each window belongs to."""
+
+    def __init__(self, items: Iterable[tuple[str | None, bytes]], window: int):
+        self._automaton, owners, shared_set = ahocorasick.Automaton(), defaultdict(list), cache(frozenset)
+        for item_id, text in items:
+            if not (words := _words(text)):
+                continue
+            length = min(window, len(words))
+            width = (window + 1) // 2 if length == window else length
+            for start in range(len(words) - length + 1):
+                owners[b" ".join(words[start : start + length])].append(item_id)
             for start in range(0, len(words) - width + 1, width):
-                before, after = words[max(0, start - reach) : start], words[start + width : start + window]
-                seeds[words[start : start + width]][before, after, reach].add(item_id)
-        elif words:
-            seeds[words][(), (), 0].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for seed, surroundings in seeds.items():
-        places = [(*around, frozenset(item_ids)) for around, item_ids in surroundings.items()]
-        automaton.add_word(_normalised(seed), (len(seed), places))
-    automaton.make_automaton()
-    return automaton
-
-
-def _findings(automaton: ahocorasick.Automaton, text: bytes, earlier: dict | None) -> dict:
+                seed = _normalised(words[start : start + width])
+                _, lengths = self._automaton.get(seed, (width, frozenset()))
+                self._automaton.add_word(seed, (width, shared_set(lengths | {length})))
+        self._automaton.make_automaton()
+        self._owners = {passage: shared_set(tuple(item_ids)) for passage, item_ids in owners.items()}
+
+    def windows_in(self, words: list[bytes]) -> Iterator[tuple[int, int, frozenset]]:
+        """The first word, the end and the items of every window that occurs in ``words``."""
+        normalised = _normalised(words)
+        end = counted = 0
+        for last, (width, lengths) in self._automaton.iter(normalised) if self._owners else ():
+            end, counted = end + normalised.count(" ", counted, last), last
+            for length in lengths:
+                for first in range(max(0, end - length), min(end - width, len(words) - length) + 1):
+                    if item_ids := self._owners.get(b" ".join(words[first : first + length])):
+                        yield first, first + length, item_ids
+
+
+def _findings(matcher: _Matcher, text: bytes, earlier: dict | None) -> dict:
     words = _words(text)
-    normalised = _normalised(words)
     runs = [(span["first_word"], span["end_word"]) for span in earlier["spans"]] if earlier else []
     id_sets = {frozenset(earlier["item_ids"])} if earlier else set()
-    end = counted = 0
-    for last, (width, surroundings) in automaton.iter(normalised) if len(automaton) else ():
-        end, counted = end + normalised.count(" ", counted, last), last
-        start = end - width
-        for before, after, needed, item_ids in surroundings:
-            left = _shared_length(reversed(before), reversed(words[max(0, start - len(before)) : start]))
-            right = _shared_length(after, words[end : end + len(after)])
-            if left + right >= needed:
-                runs.append((start - left, end + right))
-                id_sets.add(item_ids)
+    for start, end, item_ids in matcher.windows_in(words):
+        runs.append((start, end))
+        id_sets.add(item_ids)
     return {"n_words": len(words), "item_ids": sorted(set().union(*id_sets) - {None}), "spans": _spans(runs, text)}
 
 
@@ -161,7 +163,3 @@ def _words(text: bytes) -> list[bytes]:
 
 def _normalised(words: Sequence[bytes]) -> str:
     return f" {b' '.join(words).decode('latin-1')} "
-
-
-def _shared_length(words: Iterable[bytes], others: Iterable[bytes]) -> int:
-    return sum(takewhile(bool, map(eq, words, others)))
