@@ -60,6 +60,34 @@ def test_crowded_buckets_of_borderline_documents_lose_no_link(spark, frame, monk
         assert_same_rows(near_duplicates.find_near_duplicates(frame(docs), 4), plain.near_duplicates(docs, 4))
 
 
+def _families(n_copies):
+    """Three families of near copies that are 74% alike, as (id, family, text). The last two texts join two of them."""
+    core, tails = plain.prose("core", 160), [plain.prose(f"tail {family}", 26).split() for family in range(3)]
+    members = [(family, [core, *tails[family], f"copy{n}"]) for family in range(3) for n in range(n_copies)]
+    members += [(family, [*tails[1 - family][:13], core, *tails[family]]) for family in range(2)]
+    return [(doc_id, family, " ".join(words)) for doc_id, (family, words) in enumerate(members)]
+
+
+def test_families_just_short_of_each_other_stay_apart_unless_two_members_join_them(frame, monkeypatch):
+    docs = [(doc_id, text) for doc_id, _, text in _families(40)]
+    expected = plain.near_duplicates(docs, 4)
+    assert {row[2] for row in expected} == {0, 80}
+    monkeypatch.setattr(near_duplicates, "_TILE_SIDE", 8)
+    assert_same_rows(near_duplicates.find_near_duplicates(frame(docs), 4), expected)
+
+
+def test_a_bucket_of_large_families_is_thinned_to_those_that_may_join_them(spark, monkeypatch):
+    rows, scheme = _families(40), Scheme.design(4, 0.8, 1e-6)
+    described = [(doc_id, family, len(plain.shingles(text, 4)), text.encode()) for doc_id, family, text in rows]
+    docs = spark.createDataFrame(described, "id long, label long, size long, text binary").coalesce(2)
+    members = docs.selectExpr("0L AS bucket", "id", "label", "size", "1 AS places", "false AS is_split")
+    monkeypatch.setattr(near_duplicates, "_TILE_SIDE", 8)
+    rivals, buckets = near_duplicates._uncrowded(members, docs.select("id", "text"), scheme)
+    (bucket,) = buckets.rows.collect()
+    assert (bucket.main, bucket.n_main, bucket["count"]) == (1, 41, 42)
+    assert {120, 121} <= {row.id for row in rivals.rows.collect() if row.bucket == bucket.bucket}
+
+
 def test_dropping_keeps_one_of_each_group_odd_rows_and_other_columns(frame):
     text = plain.prose("text", 200)
     kept = [(1, text), (None, text), (None, text), (4, None), (5, None), (6, " "), (7, "b")]

@@ -67,9 +67,9 @@ def settle(rows: DataFrame, **totals: Column) -> Saved:
         return save(rows, **totals)
 
 
-def settle_groups(groups: DataFrame) -> Saved:
+def settle_groups(groups: DataFrame, **totals: Column) -> Saved:
     """Write a table that has one row per key, with the key's ``count`` of members, for ``join_groups``."""
-    return settle(groups, largest=F.expr("nvl(max(count), 0)"))
+    return settle(groups, largest=F.expr("nvl(max(count), 0)"), **totals)
 
 
 def join_groups(

@@ -6,7 +6,9 @@ band of their signatures share a *bucket*. A bucket may be huge, so its pairs ar
 1. Each member is tested against the bucket's *leader* alone. That settles a group of copies in linear time.
 2. A bucket stays open only if its other members are still in different groups. Members that have too many
    shingles of their own to be similar to any other leave it.
-3. What remains is compared in bounded tiles, across groups only. A tile verifies its survivors from the most
+3. Where a large group meets many others, as two families of near copies do, it is split off with just those
+   that share enough with its pooled shingles. The others form a bucket of their own, which is treated alike.
+4. What remains is compared in bounded tiles, across groups only. A tile verifies its survivors from the most
    promising down, skips those that have meanwhile come into one group, and gives back only links that join two.
 
 So every candidate pair ends up pruned, ruled out by an exact bound, verified or connected through others.
@@ -20,19 +22,22 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tomegraph.llm.batches import bounded_slices, byte_view, offsets_of, ranges, run_lengths, whole_groups
 from tomegraph.llm.frames import column, join_groups, one_row_per_id, settle, settle_groups, text_bytes, unused_name
 from tomegraph.llm.minhash import BAND_WIDTH, Scheme
 from tomegraph.operators.connectivity import connected_components
+from tomegraph.operators.skew import skew_join
 from tomegraph.scratch import Saved
 from tomegraph.session import hot_key_rows
 
 # A tile holds two blocks of about this many documents, a long one counting once more for every so many shingles.
 _TILE_SIDE = 400
 _SHINGLES_PER_PLACE = 2000
+# Only a group with this share of its bucket is split off, so the number of splits is logarithmic.
+_LEAST_SPLIT_SHARE = 0.1
 
 
 def find_near_duplicates(
@@ -107,16 +112,21 @@ def _link_sets(sets: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
     likely = signed.mapInArrow(partial(_prune, scheme=scheme), with_leader.schema)
     labels = _label_groups(_verified(likely, member_texts.rows, scheme))
 
-    if (waiting := _in_open_buckets(followers.withColumn("places", F.lit(1)), labels)) is not None:
+    waiting = _labelled(followers.selectExpr("*", "1 AS places", "false AS is_split"), labels)
+    if (buckets := _open_buckets(waiting)).n_rows:
+        waiting = join_groups(waiting, buckets, ["bucket"])
         profiles = _profiles(member_texts.rows.join(waiting.select("id").distinct(), "id"), sets, scheme)
-        has_hope = scheme.reaches_threshold(F.col("common"), F.col("size"), F.greatest("smallest", "common"))
-        remaining = waiting.join(profiles.rows, "id").where(has_hope)
-        hopeful = settle(remaining.selectExpr("bucket", "band", "id", f"1 + size div {_SHINGLES_PER_PLACE} AS places"))
-        if (waiting := _in_open_buckets(hopeful.rows, labels)) is not None:
+        remaining = waiting.join(profiles.rows, "id").where(_has_hope(scheme))
+        places = f"1 + size div {_SHINGLES_PER_PLACE} AS places"
+        hopeful = remaining.selectExpr("bucket", "band", "id", "label", "size", "is_split", places)
+        rivals, contested = _uncrowded(hopeful, member_texts.rows, scheme)
+        if contested.n_rows:
+            waiting = join_groups(rivals.rows.drop("size"), contested, ["bucket"])
             described = waiting.join(profiles.rows.join(member_texts.rows, "id"), "id")
             labels = _label_groups(_links_in_tiles(described, scheme).union(labels))
-        profiles.discard()
-        hopeful.discard()
+        for table in (profiles, rivals, contested):
+            table.discard()
+    buckets.discard()
     members.discard()
     member_texts.discard()
     return labels
@@ -134,36 +144,92 @@ def _bucket_members(sets: DataFrame, scheme: Scheme) -> Saved:
     return members
 
 
-def _in_open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame | None:
-    """The members of buckets that hold several groups, with the largest group of each; ``None`` if there are none."""
-    labelled = _labelled(members, labels)
-    groups = labelled.groupBy("bucket", "label").agg(F.sum("places").alias("n"))
+def _open_buckets(members: DataFrame) -> Saved:
+    """The buckets that hold several groups, the ``main`` group of each, and whether that is worth splitting off."""
+    groups = members.groupBy("bucket", "is_split", "label").agg(F.sum("places").alias("n"))
     totals = F.expr("max(struct(n, label)).label AS main"), F.max("n").alias("n_main"), F.sum("n").alias("count")
-    buckets = settle_groups(groups.groupBy("bucket").agg(*totals).where("count > n_main"))
-    return join_groups(labelled, buckets, ["bucket"]) if buckets.n_rows else None
+    buckets = groups.groupBy("bucket", "is_split").agg(*totals).where("count > n_main")
+    is_large = F.expr(f"least(n_main, count - n_main) > {_TILE_SIDE} AND n_main >= {_LEAST_SPLIT_SHARE} * count")
+    judged = buckets.withColumn("is_crowded", is_large & ~F.col("is_split")).drop("is_split")
+    return settle_groups(judged, n_crowded=F.count_if("is_crowded"))
+
+
+def _uncrowded(members: DataFrame, texts: DataFrame, scheme: Scheme) -> tuple[Saved, Saved]:
+    """The members and their open buckets, once all crowded ones have been split."""
+    current = settle(members)
+    while (buckets := _open_buckets(current.rows)).totals["n_crowded"]:
+        placed = settle(join_groups(current.rows, buckets, ["bucket"]))
+        crowd = placed.rows.where("is_crowded")
+        near, others = _near_main(crowd, texts, scheme), crowd.where("label != main")
+        split_off = crowd.where("label = main").unionByName(others.join(near.rows, ["id", "main"]))
+        dealt = (
+            placed.rows.where("NOT is_crowded")
+            .unionByName(split_off.withColumn("is_split", F.lit(True)))
+            .unionByName(others.withColumn("bucket", F.xxhash64("bucket", "main")))
+        )
+        previous, current = current, settle(dealt.select(members.columns))
+        for table in (previous, buckets, placed, near):
+            table.discard()
+    return current, buckets
+
+
+def _near_main(crowd: DataFrame, texts: DataFrame, scheme: Scheme) -> Saved:
+    """``id`` and ``main`` where a document shares enough with all of that group to be similar to one in it.
+
+    A member can share only those pooled shingles whose ``smallest`` holder is no larger than itself.
+    """
+    meetings = settle(crowd.select("id", "size", "label", "main").distinct().join(texts, "id"))
 
+    def shingles(condition: str) -> DataFrame:
+        return _shingle_rows(meetings.rows.where(condition), scheme, "id", "size", "main")
+
+    pooled = settle(shingles("label = main").groupBy("main", "shingle").agg(F.min("size").alias("smallest")))
+    shared = skew_join(shingles("label != main"), pooled, ["main", "shingle"])
+    common = F.sum("count").over(Window.partitionBy("id", "main").orderBy("smallest"))
+    bounds = shared.groupBy("id", "main", "size", "smallest").count().withColumn("common", common)
+    near = settle(bounds.where(_has_hope(scheme)).select("id", "main").distinct())
+    meetings.discard()
+    pooled.discard()
+    return near
+
+
+def _has_hope(scheme: Scheme) -> Column:
+    """Whether ``common`` shingles can make a set of ``size`` similar to one of at least ``smallest``."""
+    return scheme.reaches_threshold(F.col("common"), F.col("size"), F.greatest("smallest", "common"))
 
-def _profiles(texts: DataFrame, sets: DataFrame, scheme: Scheme) -> Saved:
-    """Size and signature of ``texts``, and how many of a text's shingles are ``common`` to it and any other."""
 
-    def shingle_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingle_rows(texts: DataFrame, scheme: Scheme, *carried: str) -> DataFrame:
+    """One row for each distinct ``shingle`` of each text, with the integer columns ``carried``."""
+
+    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in bounded_slices(batch["text"])):
             hashes, sizes = scheme.shingle_hashes(part["text"])
-            yield pa.record_batch({"shingle": hashes.view(np.int64), "id": np.repeat(part["id"].to_numpy(), sizes)})
+            repeated = {name: np.repeat(part[name].to_numpy(), sizes) for name in carried}
+            yield pa.record_batch({"shingle": hashes.view(np.int64), **repeated})
+
+    schema = ", ".join(f"{name} long" for name in ("shingle", *carried))
+    return texts.select("text", *carried).mapInArrow(explode, schema)
 
-    owners = texts.mapInArrow(shingle_rows, "shingle long, id long").groupBy("shingle")
+
+def _profiles(texts: DataFrame, sets: DataFrame, scheme: Scheme) -> Saved:
+    """Size and signature of ``texts``, and how many of a text's shingles are ``common`` to it and any other."""
+    owners = _shingle_rows(texts, scheme, "id").groupBy("shingle")
     private = owners.agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1").select("id", "n")
     n_private = private.union(texts.select("id", F.lit(0))).groupBy("id").agg(F.sum("n").alias("n"))
     return settle(sets.join(n_private, "id").selectExpr("id", "size", "size - n AS common", "signature"))
 
 
 def _links_in_tiles(members: DataFrame, scheme: Scheme) -> DataFrame:
-    """Deal each bucket into blocks and compare them two by two, but never two of its largest group."""
+    """Deal each bucket into blocks and compare them two by two, but never two of its largest group.
+
+    In a bucket that was split off, the other blocks meet only that group; they meet each other elsewhere.
+    """
     tiles = (
         members.selectExpr("*", f"ceil((count - n_main) / {_TILE_SIDE}) AS minor")
         .selectExpr("*", f"ceil(n_main / {_TILE_SIDE}) AS major")
         .selectExpr("*", "if(label = main, minor + pmod(hash(id), major), pmod(hash(id), minor)) AS block")
-        .selectExpr("*", "explode(sequence(0L, minor + if(label = main, 0, major) - 1)) AS other")
+        .selectExpr("*", "if(is_split AND label != main, minor, 0) AS first_other")
+        .selectExpr("*", "explode(sequence(first_other, minor + if(label = main, 0, major) - 1)) AS other")
         .selectExpr("*", "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile")
         .select("tile", "label", "id", "band", "block", "other", "size", "common", "signature", "text")
         .repartition("tile")
