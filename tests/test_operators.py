@@ -17,6 +17,7 @@ from tomegraph.operators.grouping import group_lists
 from tomegraph.operators.ordering import number_rows
 from tomegraph.operators.repertoires import Repertoires
 from tomegraph.operators.skew import skew_join
+from tomegraph.scratch import save
 from tomegraph.session import HOT_KEY_ROWS, temporary_settings
 
 _SMALL_WEB = ["AC", "AB", "BC", "CA", "DC"]
@@ -126,10 +127,18 @@ def test_core_peels_a_long_tail(spark):
 @pytest.mark.parametrize("max_depth", [0, 2])
 def test_breadth_first_stops_at_a_given_depth(spark, max_depth):
     seeds = spark.range(1).selectExpr("'0' AS vertex")
-    reached = connectivity.breadth_first(_edges(spark, pairwise(range(9))), seeds, max_depth)
+    reached = connectivity.breadth_first(save(_edges(spark, pairwise(range(9)))), seeds, max_depth)
     assert_same_rows(reached, [(str(n), n) for n in range(max_depth + 1)])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_breadth_first_finds_least_depths_past_shortcuts_and_cycles(spark, broadcast_limit):
+    edges = save(_edges(spark, [*pairwise(range(10)), (0, 2), (7, 1), (8, 0), (9, 9), (10, 0)]))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        reached = connectivity.breadth_first(edges, spark.range(1).selectExpr("'0' AS vertex"))
+        assert_same_rows(reached, [(str(n), n - (n > 1)) for n in range(10)])
+
+
 @pytest.fixture(scope="module")
 def repertoires(spark):
     pick = random.Random(11)

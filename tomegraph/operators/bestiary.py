@@ -113,7 +113,7 @@ def _crawl(
     hubs = site.where("is_hub").select("url", "children")
     seeds = site.selectExpr("explode(index_links) AS vertex").where(seed_verdict(F.col("vertex"), rules) == "seed")
     links = _links_between(hubs)
-    walked = connectivity.breadth_first(links.rows, seeds, max_depth).toDF("url", "depth")
+    walked = connectivity.breadth_first(links, seeds, max_depth).toDF("url", "depth")
     children = hubs.join(walked, "url").selectExpr("explode(children)", "depth + 1")
     reached = walked.union(children).groupBy("url").agg(F.min("depth").alias("depth"))
     return site, reached if max_depth is None else reached.where(f"depth <= {max_depth}")

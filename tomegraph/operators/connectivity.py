@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 from itertools import count
 
@@ -19,38 +20,47 @@ from tomegraph.operators.graph import (
 )
 from tomegraph.operators.skew import look_up, skew_join
 from tomegraph.scratch import Saved, checkpoint_with_totals, save
+from tomegraph.session import broadcast_limit
 
 # Most graphs settle within this many blocks of steps; only longer paths are worth the cost of shortcuts.
 _BLOCKS_BEFORE_SHORTCUTS = 3
 _LEVELS_KEPT_APART = 16
+_LEVELS_PER_WALK = 6
 _DRAINING_STEPS = 3
 
 
-def breadth_first(edges: DataFrame, seeds: DataFrame, max_depth: int | None = None) -> DataFrame:
+def breadth_first(edges: Saved, seeds: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Every ``vertex`` that ``edges`` (``src``, ``dst``) lead to from ``seeds``, with its least ``depth``.
 
-    A level joins only its frontier to the edges, which should be cheap to read, and keeps what is not yet visited.
+    A level joins only its frontier to the edges, and keeps what is not yet visited. Edges that measure within
+    the broadcast threshold are followed for several levels before anything is written.
     """
+    is_small = edges.n_bytes <= broadcast_limit(seeds.sparkSession)
     frontier = save(seeds.selectExpr("vertex", "0 AS depth").distinct())
-    levels = [frontier]
+    levels, depth = [frontier], 0
 
     def visited() -> DataFrame:
         return reduce(DataFrame.union, (level.rows for level in levels))
 
-    for depth in count(1) if max_depth is None else range(1, max_depth + 1):
-        if not frontier.n_rows:
-            break
-        followed = skew_join(edges, frontier.renamed("src", "depth"), "src")
-        targets = followed.selectExpr("dst AS vertex", f"{depth} AS depth")
+    while frontier.n_rows and (max_depth is None or depth < max_depth):
+        if is_small:
+            n_levels = _LEVELS_PER_WALK if max_depth is None else min(_LEVELS_PER_WALK, max_depth - depth)
+            targets = _walk(F.broadcast(edges.rows), frontier.rows, n_levels)
+        else:
+            followed = skew_join(edges.rows, frontier.renamed("src", "depth"), "src")
+            n_levels, targets = 1, followed.selectExpr("dst AS vertex", "depth + 1 AS depth")
         # One aggregate takes the weight out of a popular target and tells whether it was visited before.
         nearest = targets.union(visited()).groupBy("vertex").agg(F.min("depth").alias("depth"))
-        frontier = save(nearest.where(F.col("depth") == depth))
+        is_outermost = F.col("depth") == depth + n_levels
+        found = save(nearest.where(F.col("depth") > depth), n_outermost=F.count_if(is_outermost))
+        frontier = replace(found, rows=found.rows.where(is_outermost), n_rows=found.totals["n_outermost"])
+        depth += n_levels
         if len(levels) == _LEVELS_KEPT_APART:
             merged = save(visited())
             for level in levels:
                 level.discard()
             levels = [merged]
-        levels.append(frontier)
+        levels.append(found)
     return visited()
 
 
@@ -82,7 +92,7 @@ def closed_groups(edges: DataFrame) -> DataFrame:
     graph = number_graph(edges)
     # Whatever reaches a dead end is in no closed group. A few steps back from those rule out most of a web graph.
     dead_ends = graph.vertices.rows.where("is_sink")
-    draining = breadth_first(_reversed(graph.edges.rows), dead_ends, _DRAINING_STEPS)
+    draining = breadth_first(replace(graph.edges, rows=_reversed(graph.edges.rows)), dead_ends, _DRAINING_STEPS)
     remaining = save(skew_join(graph.edges.rows, draining.selectExpr("vertex AS src"), "src", "left_anti"))
 
     roots = _least_upstream(_reversed(remaining.rows), remaining.n_rows)
@@ -125,6 +135,18 @@ def name_groups(members: DataFrame, *totals: Column) -> DataFrame:
     return skew_join(members, groups, "label")
 
 
+def _walk(edges: DataFrame, frontier: DataFrame, n_levels: int) -> DataFrame:
+    """``vertex`` and ``depth``, with repeats, of all that lies within ``n_levels`` of the frontier."""
+    reached = frontier.withColumn("is_new", F.lit(True))
+    for level in range(n_levels):
+        if level:
+            reached = reached.groupBy("vertex").agg(F.min("depth").alias("depth"), F.bool_and("is_new").alias("is_new"))
+        followed = reached.join(edges, F.expr("if(is_new, vertex, NULL) = src"), "left")
+        both_ends = followed.selectExpr("stack(2, vertex, depth, false, dst, depth + 1, true)")
+        reached = both_ends.toDF("vertex", "depth", "is_new").where("vertex IS NOT NULL")
+    return reached.drop("is_new")
+
+
 def _spread_least(links: Links, state: DataFrame) -> tuple[DataFrame, bool]:
     """Pass the least ``label`` along the links for one block of steps; also tell whether it has settled."""
     least = F.expr("min(label) AS label")
