@@ -7,6 +7,10 @@ instead of vanishing, so that losses can be counted.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,17 +28,39 @@ _EFFECT = r"<b>([\w\s+?]+)</b>\s(?:([\w\s()+?]+)|(<a.*?>(\w+)</a>([\w\s()+?]+)))
 _BARE_LINK_EFFECT = r"<b>(\w+)</b>\s(<a.*?>(\w+)</a>)"
 
 
-def _all(fragment: Column, pattern: str, group: int) -> Column:
-    """The group of every match; the empty string where it took no part."""
-    return F.regexp_extract_all(fragment, F.lit(pattern.replace(r"\s", WHITE_SPACE)), group)
+class _Matches(NamedTuple):
+    """A fragment in ``pieces``: for each match the text before it and its groups, and then the rest."""
+
+    pieces: Column
+    n_groups: int
+
+    def last(self, group: int) -> Column:
+        """The group of the last match; the empty string if it took no part, or if nothing matches."""
+        return _or_blank(F.try_element_at(self.pieces, F.lit(group - self.n_groups - 2)))
+
+    def filled(self, group: int) -> Column:
+        """The indexes of the pieces that are this group and not empty."""
 
+        def index_if_filled(piece: Column, index: Column) -> Column:
+            return F.when((index % (self.n_groups + 1) == group) & (piece != ""), index)
 
-def _last_or_empty(values: Column) -> Column:
-    return F.coalesce(F.try_element_at(values, F.lit(-1)), F.lit(""))
+        return F.array_compact(F.transform(self.pieces, index_if_filled))
 
+    def at(self, index: Column) -> Column:
+        """The piece of this index; the empty string if there is none."""
+        return _or_blank(F.get(self.pieces, index))
 
-def _last(fragment: Column, pattern: str, group: int) -> Column:
-    return _last_or_empty(_all(fragment, pattern, group))
+
+def _matched(fragment: Column, pattern: str, read: Callable[[_Matches], Column], separator: str = ";") -> Column:
+    """``read`` all groups of all matches from one pass. The ``separator`` must be one that the fragment was cut at."""
+    n_groups = re.compile(pattern).groups
+    marks = separator.join(["", *(f"${group + 1}" for group in range(n_groups)), ""])
+    marked = F.regexp_replace(fragment, pattern.replace(r"\s", WHITE_SPACE), marks)
+    return let(F.split(marked, separator), lambda pieces: read(_Matches(pieces, n_groups)))
+
+
+def _or_blank(text: Column) -> Column:
+    return F.coalesce(text, F.lit(""))
 
 
 def _header_piece(paragraphs: Column, index: int) -> Column:
@@ -43,47 +69,52 @@ def _header_piece(paragraphs: Column, index: int) -> Column:
 
 def school(paragraphs: Column) -> Column:
     """``struct<type, value, link, speciality>``; four empty strings if the school cannot be read."""
+    fragment = _header_piece(paragraphs, 0)
 
-    def read(fragment: Column) -> Column:
-        label = _last(fragment, _SCHOOL, 1)
-        qualifier = F.when(fragment.contains("(<a"), _last(fragment, _SCHOOL, 5)).otherwise(_last(fragment, _SCHOOL, 4))
+    def read(found: _Matches) -> Column:
+        label = found.last(1)
+        qualifier = F.when(fragment.contains("(<a"), found.last(5)).otherwise(found.last(4))
         return F.struct(
             label.alias("type"),
-            _last(fragment, _SCHOOL, 3).alias("value"),
-            _last(fragment, _SCHOOL, 2).alias("link"),
+            found.last(3).alias("value"),
+            found.last(2).alias("link"),
             let(qualifier, lambda word: F.when((word != "") | (label == ""), word)).alias("speciality"),
         )
 
-    return let(_header_piece(paragraphs, 0), read)
+    return _matched(fragment, _SCHOOL, read)
 
 
 def class_levels(paragraphs: Column) -> Column:
     """``array<struct<class, level>>``, where ``sorcerer/wizard 3`` gives two entries."""
 
-    def entries(match: Column) -> Column:
-        level = _last(match, _CLASS_LEVEL, 3).try_cast("int")
-        names = F.array_prepend(F.array_remove(_all(match, _CLASS_LEVEL, 2), ""), _last(match, _CLASS_LEVEL, 1))
-        return F.transform(names, lambda name: F.struct(name.alias("class"), level.alias("level")))
+    def entries(found: _Matches) -> Column:
+        def around(second_name: Column) -> Column:
+            level = found.at(second_name + 1).try_cast("int")
+            names = F.array_prepend(F.array_remove(F.array(found.at(second_name)), ""), found.at(second_name - 1))
+            return F.transform(names, lambda name: F.struct(name.alias("class"), level.alias("level")))
 
-    def read(fragment: Column) -> Column:
-        slash_pairs = F.filter(_all(fragment, _CLASS_LEVEL, 0), lambda match: _last(match, _CLASS_LEVEL, 2) != "")
-        return let(F.coalesce(F.get(slash_pairs, 0), _last(fragment, _CLASS_LEVEL, 0)), entries)
+        # The first match that has two names counts, or else the last match.
+        return let(F.coalesce(F.get(found.filled(2), 0), F.size(found.pieces) - 3), around)
 
-    return or_empty(F.flatten(F.transform(F.split(_header_piece(paragraphs, 1), ","), read)))
+    fragments = F.split(_header_piece(paragraphs, 1), ",")
+    return or_empty(F.flatten(F.transform(fragments, lambda fragment: _matched(fragment, _CLASS_LEVEL, entries))))
 
 
 def casting(paragraphs: Column) -> Column:
     """``array<struct<type, value, items>>``, null without the paragraph. A line with a comma is a list."""
 
     def read(line: Column) -> Column:
-        label = _last(line, _CASTING, 1)
-        is_list = line.contains(",") & (label != "")
-        items = F.transform(F.split(F.split_part(line, F.lit("</b>"), F.lit(2)), ","), strip)
-        return F.struct(
-            label.alias("type"),
-            F.when(~is_list, _last(line, _CASTING, 2)).alias("value"),
-            F.when(is_list, items).alias("items"),
-        )
+        def entry(found: _Matches) -> Column:
+            label = found.last(1)
+            is_list = line.contains(",") & (label != "")
+            items = F.transform(F.split(F.split_part(line, F.lit("</b>"), F.lit(2)), ","), strip)
+            return F.struct(
+                label.alias("type"),
+                F.when(~is_list, found.last(2)).alias("value"),
+                F.when(is_list, items).alias("items"),
+            )
+
+        return _matched(line, _CASTING, entry, "<br>")
 
     return F.transform(F.split(F.get(paragraphs, _CASTING_PARAGRAPH), "<br>"), read)
 
@@ -94,14 +125,15 @@ def effects(paragraphs: Column) -> Column:
     def entry(label: Column, value: Column, link: Column) -> Column:
         return F.struct(label.alias("type"), value.alias("value"), link.alias("link"))
 
+    def with_text(found: _Matches) -> Column:
+        label, link = found.last(1), found.at(F.array_max(found.filled(3)))
+        return F.when(label != "", entry(label, F.concat(*map(found.last, (2, 4, 5))), link))
+
+    def bare_link(found: _Matches) -> Column:
+        return entry(*map(found.last, (1, 3, 2)))
+
     def read(fragment: Column) -> Column:
-        value = F.concat(*(_last(fragment, _EFFECT, group) for group in (2, 4, 5)))
-        link = _last_or_empty(F.array_remove(_all(fragment, _EFFECT, 3), ""))
-        bare_link = entry(*(_last(fragment, _BARE_LINK_EFFECT, group) for group in (1, 3, 2)))
-        return let(
-            _last(fragment, _EFFECT, 1),
-            lambda label: F.when(label != "", entry(label, value, link)).otherwise(bare_link),
-        )
+        return F.coalesce(_matched(fragment, _EFFECT, with_text), _matched(fragment, _BARE_LINK_EFFECT, bare_link))
 
     return or_empty(F.transform(F.split(F.get(paragraphs, _EFFECT_PARAGRAPH), "<br>|;"), read))
 
