@@ -158,11 +158,12 @@ def test_pair_counts_are_exact_with_masked_and_tiled_repertoires(repertoires, ti
     assert_same_rows(cooccurrence.frequent_pairs(known, 3, tile_side).rows, expected)
 
 
-def test_similarity_is_exact_on_both_sides_of_the_list_limit(repertoires):
+@pytest.mark.parametrize("longest_list", [0, 7])
+def test_similarity_is_exact_on_both_sides_of_the_list_limit(repertoires, longest_list):
     owned, known = repertoires
     couples = [(a, b, len(owned[a] & owned[b]), len(owned[a] | owned[b])) for a, b in combinations(sorted(owned), 2)]
     expected = [(a, b, n, either, n / either) for a, b, n, either in couples if n >= 5 and 10 * n >= 7 * either]
-    assert_same_rows(similarity.similar_creatures(known, longest_list=7), expected)
+    assert_same_rows(similarity.similar_creatures(known, longest_list=longest_list), expected)
 
 
 def test_keys_one_edit_apart(spark):

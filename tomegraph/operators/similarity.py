@@ -6,14 +6,16 @@ for near duplicate detection" (2008). Throughout, side ``a`` of a couple is the
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tomegraph.operators.ordering import number_rows
 from tomegraph.operators.repertoires import Repertoires
 from tomegraph.operators.skew import look_up, skew_join
-from tomegraph.scratch import save
+from tomegraph.scratch import Saved, save
 
 _LONGEST_LIST = 20_000
 _CREATURES_PER_SLICE = 1_000
@@ -26,15 +28,15 @@ def similar_creatures(
     """Creatures that share at least ``min_shared`` spells and ``min_jaccard`` of what either has.
 
     Two such repertoires must meet in one of the rarest few spells of each, so popular spells seldom bring
-    creatures together. Repertoires above ``longest_list`` are never gathered, and are compared row by row.
+    creatures together. Repertoires above ``longest_list`` pass the same filters, but are never gathered.
     """
-    holdings, partitions = known.holdings.rows, known.pairing_partitions
+    filters = _Filters(min_shared, min_jaccard, known.pairing_partitions)
     if known.largest <= longest_list:
-        overlaps = _overlaps_of_lists(holdings, partitions, min_shared, min_jaccard)
+        overlaps = _overlaps_of_lists(known.holdings.rows, filters)
     else:
-        sized = save(skew_join(holdings, known.sizes, "link")).rows
-        listed = _overlaps_of_lists(sized.where(f"size <= {longest_list}"), partitions, min_shared, min_jaccard)
-        overlaps = listed.unionByName(_overlaps_of_rows(sized, longest_list, min_jaccard))
+        sized = save(skew_join(known.holdings.rows, known.sizes, "link").select("link", "size", "token")).rows
+        listed = _overlaps_of_lists(sized.where(f"size <= {longest_list}"), filters)
+        overlaps = listed.unionByName(_overlaps_of_rows(sized, filters, longest_list))
     couples = overlaps.selectExpr(
         "least(link_a, link_b) AS link_a",
         "greatest(link_a, link_b) AS link_b",
@@ -50,38 +52,56 @@ def _ceiling(factor: Fraction, value: str) -> str:
     return f"(({factor.numerator} * ({value}) + {factor.denominator - 1}) DIV {factor.denominator})"
 
 
-def _overlaps_of_lists(holdings: DataFrame, partitions: int, min_shared: int, min_jaccard: Fraction) -> DataFrame:
-    """Candidate couples with their sizes and ``n_shared``."""
-    contents = F.expr("sort_array(collect_list(token)) AS tokens"), F.expr("count(*) AS size")
-    saved = save(holdings.groupBy("link").agg(*contents).where(f"size >= {min_shared}"))
+@dataclass(frozen=True)
+class _Filters:
+    """The exact bounds by which most couples are ruled out before their spells are counted."""
 
-    def prefixes(side: str, share_in_common: Fraction) -> DataFrame:
-        length = f"int(size - greatest({min_shared}, {_ceiling(share_in_common, 'size')}) + 1)"
-        renamed = (f"{name} AS {name}_{side}" for name in ("link", "size"))
-        return saved.rows.selectExpr(*renamed, f"posexplode(slice(tokens, 1, {length})) AS (place_{side}, token)")
+    min_shared: int
+    min_jaccard: Fraction
+    partitions: int
 
-    share_of_both_sizes = min_jaccard / (1 + min_jaccard)
-    larger = prefixes("a", min_jaccard).repartition(partitions, "link_a", "token")
-    meetings = skew_join(larger, prefixes("b", 2 * share_of_both_sizes), "token", rows_per_slice=_CREATURES_PER_SLICE)
-    enough_left = f"least(size_a - place_a, size_b - place_b) >= {_ceiling(share_of_both_sizes, 'size_a + size_b')}"
-    # The lists join only the distinct couples, so a couple moves them once however often it meets.
-    couples = save(meetings.where(f"{_A_IS_LARGER} AND {enough_left}").select("link_a", "link_b").distinct()).rows
-    return look_up(couples, saved, "link_a", "link_b").selectExpr(
-        "link_a",
-        "link_b",
-        "link_a_size AS size_a",
-        "link_b_size AS size_b",
-        "explode(array(size(array_intersect(link_a_tokens, link_b_tokens)))) AS n_shared",
-    )
+    def prefix_length(self, share_in_common: Fraction) -> str:
+        """SQL for how many of its rarest spells a repertoire of ``size`` cannot all keep to itself."""
+        return f"(size - greatest({self.min_shared}, {_ceiling(share_in_common, 'size')}) + 1)"
+
+    def couples(self, larger: DataFrame, smaller: DataFrame) -> Saved:
+        """The distinct couples that pass, with their sizes. Both sides have each ``token`` at its ``place``."""
+
+        def prefixes(placed: DataFrame, side: str, share_in_common: Fraction) -> DataFrame:
+            renamed = (f"{name} AS {name}_{side}" for name in ("link", "size", "place"))
+            return placed.where(f"place < {self.prefix_length(share_in_common)}").selectExpr(*renamed, "token")
 
+        share_of_both = self.min_jaccard / (1 + self.min_jaccard)
+        probes = prefixes(larger, "a", self.min_jaccard).repartition(self.partitions, "link_a", "token")
+        indexed = prefixes(smaller, "b", 2 * share_of_both)
+        meetings = skew_join(probes, indexed, "token", rows_per_slice=_CREATURES_PER_SLICE)
+        enough_left = f"least(size_a - place_a, size_b - place_b) >= {_ceiling(share_of_both, 'size_a + size_b')}"
+        passing = meetings.where(f"{_A_IS_LARGER} AND {enough_left}")
+        return save(passing.select("link_a", "link_b", "size_a", "size_b").distinct())
 
-def _overlaps_of_rows(sized: DataFrame, longest_list: int, min_jaccard: Fraction) -> DataFrame:
-    """The same for couples whose larger side is above ``longest_list``; the other side is then huge too."""
 
-    def side(name: str, condition: str) -> DataFrame:
-        return sized.where(condition).selectExpr("token", f"link AS link_{name}", f"size AS size_{name}")
+def _overlaps_of_lists(holdings: DataFrame, filters: _Filters) -> DataFrame:
+    """Candidate couples with their sizes and ``n_shared``."""
+    contents = F.expr("sort_array(collect_list(token)) AS tokens"), F.expr("count(*) AS size")
+    saved = save(holdings.groupBy("link").agg(*contents).where(f"size >= {filters.min_shared}"))
+    rarest = f"slice(tokens, 1, int({filters.prefix_length(filters.min_jaccard)}))"
+    placed = saved.rows.selectExpr("link", "size", f"posexplode({rarest}) AS (place, token)")
+    # The lists join only the distinct couples, so a couple moves them once however often it meets.
+    couples = filters.couples(placed, placed).rows
+    n_shared = "explode(array(size(array_intersect(link_a_tokens, link_b_tokens)))) AS n_shared"
+    return look_up(couples, saved, "link_a", "link_b").selectExpr(*couples.columns, n_shared)
 
-    larger, smaller = side("a", f"size > {longest_list}"), side("b", f"size > {int(min_jaccard * longest_list)}")
-    meetings = skew_join(larger, smaller, "token", rows_per_slice=_CREATURES_PER_SLICE)
-    comparable = meetings.where(f"{_A_IS_LARGER} AND size_b >= {_ceiling(min_jaccard, 'size_a')}")
-    return comparable.groupBy("link_a", "link_b", "size_a", "size_b").agg(F.count("*").alias("n_shared"))
+
+def _overlaps_of_rows(sized: DataFrame, filters: _Filters, longest_list: int) -> DataFrame:
+    """The same for couples whose larger side is above ``longest_list``; the other side is then huge too.
+
+    Places come from a range sort, which spreads even a single repertoire over all tasks.
+    """
+    huge = sized.where(f"size > {int(filters.min_jaccard * longest_list)}")
+    numbered = number_rows(huge.orderBy("link", "token")).rows
+    starts = numbered.groupBy("link").agg(F.min("position").alias("start"))
+    placed = skew_join(numbered, starts, "link").withColumn("place", F.expr("position - start"))
+    couples = filters.couples(placed.where(f"size > {longest_list}"), placed)
+    offered = skew_join(huge.selectExpr("link AS link_a", "token"), couples, "link_a")
+    shared = offered.join(huge.selectExpr("link AS link_b", "token").hint("merge"), ["link_b", "token"])
+    return shared.groupBy(couples.rows.columns).agg(F.count("*").alias("n_shared"))
