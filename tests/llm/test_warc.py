@@ -2,12 +2,15 @@
 
 import gzip
 import random
+import zlib
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from tomegraph.llm.warc import canonical_url, parse_records, read_warc, resolve_revisits
+from tomegraph.session import temporary_settings
 
 _NOT_MODIFIED = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not-modified"
 
@@ -103,3 +106,22 @@ def test_a_revisit_finds_its_response_in_another_file(spark, tmp_path):
 
 def test_no_records_give_no_rows(spark):
     assert _resolved(spark, []).collect() == []
+
+
+def test_gzipped_files_stream_with_every_byte_of_their_payloads(spark, tmp_path):
+    pick = random.Random(4)
+    parts = [b"\r\n", b"\r", b"\r\n\r\n", b"\xef\xbb\xbf", b"\xff\x00", _record("inner", "http://a.test/", 0, 200)]
+    bodies = [b"".join(pick.choices(parts, k=n % 6)) for n in range(6000)] + [pick.randbytes(2**24), b"\r\n\r\n"]
+    records = [_record(n, "http://a.test/", 0, 200, body=body) for n, body in enumerate(bodies)]
+    for name, own in (("a.warc.gz", records[:10]), ("b.warc.gz", records[10:]), ("empty.warc.gz", [b""])):
+        (tmp_path / name).write_bytes(b"".join(gzip.compress(record, 1) for record in own))
+    read = read_warc(spark, str(tmp_path)).select("record_id", F.crc32("payload"), "is_truncated")
+    with temporary_settings(spark, {"spark.sql.sources.binaryFile.maxLength": 100}):
+        assert_same_rows(read, [(str(n), zlib.crc32(body), False) for n, body in enumerate(bodies)])
+
+
+def test_a_gzipped_file_that_is_cut_short_fails_the_read(spark, tmp_path):
+    record = _record("cut", "http://a.test/", 0, 200, body=random.Random(5).randbytes(9999))
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record)[:-999])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_warc(spark, str(tmp_path)).collect()

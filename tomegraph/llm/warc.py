@@ -11,7 +11,8 @@ import io
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import takewhile
+from itertools import groupby, takewhile
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -38,17 +39,22 @@ _BATCH_BYTES = 2**23
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of plain or gzipped WARC files, with the columns of ``parse_records`` and their ``file``.
 
-    A task holds one file as it is stored, and unpacks it record by record. A damaged file fails the read.
+    Files named ``.gz``, as crawls are published, stream through their task and may be of any size. Any other
+    file is held whole as it is stored, which Spark refuses beyond 2 GB. A damaged file fails the read.
     """
 
     def split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, content in (row for batch in batches for row in zip(*batch.columns)):
-            for records in _record_batches(content.as_buffer()):
-                columns = [pa.repeat(file, len(records)), pa.array(records, content.type)]
-                yield pa.record_batch(columns, ["file", "record"])
+        rows = ((file, piece.type, piece.as_py()) for batch in batches for file, piece in zip(*batch.columns))
+        for (file, kind), pieces in groupby(rows, itemgetter(0, 1)):
+            for records in _record_batches(io.BufferedReader(_Concatenation(map(itemgetter(2), pieces)))):
+                yield pa.record_batch([pa.repeat(file, len(records)), pa.array(records, kind)], ["file", "record"])
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return parse_records(files.mapInArrow(split_files, "file string, record binary")).drop("record")
+    file = F.col("_metadata.file_path")
+    # Spark never splits a gzipped file, so its pieces reach one task in order.
+    between_blank_lines = spark.read.text(path, lineSep=_BLANK_LINE).where(file.endswith(".gz"))
+    streamed = between_blank_lines.select(file, F.concat(F.lit(_BLANK_LINE), "value").cast("binary").alias("piece"))
+    whole = spark.read.format("binaryFile").load(path).where(~file.endswith(".gz")).select(file, "content")
+    return parse_records(streamed.union(whole).mapInArrow(split_files, "file string, record binary")).drop("record")
 
 
 def parse_records(raw: DataFrame, record_col: str = "record") -> DataFrame:
@@ -230,9 +236,24 @@ def _fields(head: Column) -> Column:
     return F.transform(all_matches(F.regexp_replace(head, r"\r\n[ \t]++", " "), r"(?<=\n)[^:\s]++:[^\r\n]*+"), field)
 
 
-def _record_batches(content: pa.Buffer) -> Iterator[list[bytes]]:
+class _Concatenation(io.RawIOBase):
+    """Pieces of bytes as one stream, of which only the current piece is held."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces, self._current = filter(None, pieces), io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        if n_read := self._current.readinto(target):
+            return n_read
+        self._current = io.BytesIO(next(self._pieces, b""))
+        return self._current.readinto(target)
+
+
+def _record_batches(stream: io.BufferedReader) -> Iterator[list[bytes]]:
     """Part records by their declared lengths, since a payload may hold anything, even other records."""
-    stream = io.BufferedReader(pa.BufferReader(content))
     stream = gzip.open(stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream
     records, n_bytes = [], 0
     for version in filter(bytes.strip, stream):
