@@ -63,3 +63,10 @@ def test_labels_that_are_all_toxic_do_not_condemn_every_text(frame):
     docs = frame([(n, "dolt") for n in range(1, 4)] + [(4, "harmless"), (5, None)])
     model = toxicity_model(docs, docs.where("doc_id < 4").selectExpr("doc_id", "1 AS toxic"))
     assert {4, 5} <= {row.doc_id for row in drop_toxic(docs, model).collect()}
+
+
+def test_a_label_that_is_repeated_counts_once(spark, frame):
+    docs, labels = frame(_corpus(500)), spark.range(500).selectExpr("id AS doc_id", "int(id % 5 = 0) AS toxic")
+    repeats = labels.where("doc_id IN (5, 10, 15)").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200))))
+    model, other = toxicity_model(docs, labels), toxicity_model(docs, labels.union(repeats.drop("copy")))
+    assert len(model.weights) and np.array_equal(model.weights, other.weights) and model.bias == other.bias

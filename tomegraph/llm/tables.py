@@ -34,7 +34,10 @@ def is_held_out() -> Column:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from what is not held out. Labels of 0 serve only to estimate the toxic share; null ones are ignored."""
-    usable = labels.where(~is_held_out())
-    prior = usable.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
-    return train_toxicity(docs.where(~is_held_out()), usable.where("toxic = 1"), prior)
+    """Learn from what is not held out. Labels of 0 serve only to estimate the toxic share; null ones are ignored.
+
+    A document that is labelled several times counts once, as toxic if any of its labels says so.
+    """
+    usable = labels.where(~is_held_out()).groupBy("doc_id").agg(F.bool_or(F.col("toxic") == 1).alias("is_toxic"))
+    prior = usable.agg(F.avg(F.col("is_toxic").cast("int"))).first()[0] or 0.0
+    return train_toxicity(docs.where(~is_held_out()), usable.where("is_toxic"), prior)
