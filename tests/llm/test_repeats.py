@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm import plain
 from tests.support import assert_same_rows
 from tomegraph.llm.queries import repeated_passages
-from tomegraph.llm.repeats import cut_repeats, remove_repeats
+from tomegraph.llm.repeats import _anchored, cut_repeats, remove_repeats
 from tomegraph.llm.suffix_array import adjacent_common_prefixes, suffix_array
 
 
@@ -48,6 +48,27 @@ def test_crowded_anchors_are_split_without_losing_a_match(frame, length):
     assert_same_rows(result, [(doc_id, *found) for doc_id, found in plain.repeats(docs, length).items()])
 
 
+@pytest.mark.parametrize("length", [20, 100])
+def test_periodic_runs_with_flaws_equal_brute_force(frame, length):
+    pick = random.Random(length)
+    units = ["".join(pick.choices("ab-", k=period)) for period in (1, 1, 2, 3, 7, 12, 33, 68, 70, 101)]
+
+    def run():
+        return (pick.choice(units) * 600)[: pick.randrange(600)] + pick.choice(["", "x", "é"])
+
+    docs = [(n, "".join(run() for _ in range(pick.randint(1, 5)))) for n in pick.sample(range(1000), 150)]
+    docs += [(1000, "=" * 70_000), (1001, "+" * (length + 1)), (1002, "*" * (length + 2))]
+    result = remove_repeats(frame(docs), length).select("doc_id", "removed_spans", "kept_bytes")
+    assert_same_rows(result, [(doc_id, *found) for doc_id, found in plain.repeats(docs, length).items()])
+
+
+@pytest.mark.parametrize("with_bytes", [False, True])
+def test_a_long_run_sends_only_a_few_fragments(frame, with_bytes):
+    docs = frame([(1, " " * 10**6), (2, "ha " * 10**5)])
+    texts = docs.selectExpr("doc_id AS id", "binary(text) AS bytes", "0 AS start")
+    assert _anchored(texts, 100, with_bytes).count() < 100
+
+
 def test_cutting_keeps_whole_characters_odd_rows_and_other_columns(frame):
     passage = plain.prose("passage", 40)
     rows = [(1, f"é{passage}é"), (2, f"x©{passage}èy"), (3, passage), (None, passage), (4, None), (5, ""), (6, "a")]

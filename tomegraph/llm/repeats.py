@@ -7,7 +7,8 @@ so it is dealt out over many small ones in a way that brings all equal windows i
    anchor and form a *fragment*. Only anchor hashes are shuffled at first; where one occurs a single time,
    its windows are first occurrences and their bytes never move.
 2. The other fragments are cut out. Of identical ones only the earliest travels on, which takes the weight
-   out of much-copied text. An anchor that is still crowded is lengthened until it is not.
+   out of much-copied text. Padding, rules and other runs of a short period send only their beginning. An
+   anchor that is still crowded is lengthened until it is not.
 3. Blocks of whole anchors are suffix-sorted. Equal windows become neighbours with a common prefix of
    ``min_length``, and the earliest of them is a first occurrence.
 4. A byte stays if all windows over it are first occurrences.
@@ -209,7 +210,9 @@ def _anchored(texts: DataFrame, length: int, with_bytes: bool) -> DataFrame:
         for batch in batches:
             data, offsets = byte_view(batch["bytes"])
             ids, shifts = batch["id"].to_numpy(), batch["start"].to_numpy() - offsets[:-1]
-            for keys, owners, starts, sizes, anchors in _anchored_runs(data, offsets, length):
+            for runs in _anchored_runs(data, offsets, length):
+                is_spare = _echoes(data, *runs[:4], length) if with_bytes else _beyond_second(runs[0])
+                keys, owners, starts, sizes, anchors = (values[~is_spare] for values in runs)
                 first = starts + shifts[owners]
                 found = {"key": keys, "id": ids[owners], "start": np.int32(first), "end": np.int32(first + sizes)}
                 if with_bytes:
@@ -246,6 +249,29 @@ def _anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterat
         base += cuts[-1]
 
 
+def _beyond_second(keys: np.ndarray) -> np.ndarray:
+    """Which keys follow two equal ones, which already show that the anchor repeats."""
+    is_beyond = np.zeros(len(keys), bool)
+    is_beyond[2:] = (keys[2:] == keys[1:-1]) & (keys[2:] == keys[:-2])
+    return is_beyond
+
+
+def _echoes(
+    data: np.ndarray, keys: np.ndarray, owners: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int
+) -> np.ndarray:
+    """Which fragments also stand where the one before them starts, and so hold no first occurrence."""
+    is_echo = np.zeros(len(keys), bool)
+    suspects = np.flatnonzero((keys[1:] == keys[:-1]) & (owners[1:] == owners[:-1])) + 1
+    periods = starts[suspects] - starts[suspects - 1]
+    for period in np.unique(periods):
+        own = suspects[periods == period]
+        begins, ends = starts[own], starts[own] + sizes[own] + length - 1
+        low, high = begins[0], ends[-1]
+        n_changes = offsets_of(data[low:high] != data[low - period : high - period])
+        is_echo[own] = n_changes[begins - low] == n_changes[ends - low]
+    return is_echo
+
+
 def _substring_hashes(data: np.ndarray, longest: int) -> np.ndarray:
     """A hash of each substring whose width is eight bytes, doubled as often as stays within ``longest``."""
     hashes, width = eight_bytes(data) * GOLDEN, 8
