@@ -76,18 +76,43 @@ def test_families_just_short_of_each_other_stay_apart_unless_two_members_join_th
     assert_same_rows(near_duplicates.find_near_duplicates(frame(docs), 4), expected)
 
 
-def test_a_bucket_of_large_families_is_thinned_to_those_that_may_join_them(spark, monkeypatch):
-    rows, scheme = _families(40), Scheme.design(4, 0.8, 1e-6)
-    described = [(doc_id, family, len(plain.shingles(text, 4)), text.encode()) for doc_id, family, text in rows]
-    docs = spark.createDataFrame(described, "id long, label long, size long, text binary").coalesce(2)
+def _described(spark, rows):
+    described = [(doc_id, label, len(plain.shingles(text, 4)), text.encode()) for doc_id, label, text in rows]
+    return spark.createDataFrame(described, "id long, label long, size long, text binary").coalesce(2)
+
+
+def _uncrowded(docs):
     members = docs.selectExpr("0L AS bucket", "id", "label", "size", "1 AS places", "false AS is_split")
+    return near_duplicates._uncrowded(members, docs.select("id", "text"), Scheme.design(4, 0.8, 1e-6))
+
+
+def test_a_bucket_of_large_families_is_thinned_to_those_that_may_join_them(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_TILE_SIDE", 8)
-    rivals, buckets = near_duplicates._uncrowded(members, docs.select("id", "text"), scheme)
+    rivals, buckets = _uncrowded(_described(spark, _families(40)))
     (bucket,) = buckets.rows.collect()
     assert (bucket.main, bucket.n_main, bucket["count"]) == (1, 41, 42)
     assert {120, 121} <= {row.id for row in rivals.rows.collect() if row.bucket == bucket.bucket}
 
 
+def test_pages_that_share_boilerplate_meet_only_their_own_recrawl(spark):
+    boilerplate = plain.prose("boilerplate", 80)
+    pages = [(n, n, f"{boilerplate} {plain.prose(n // 2, 20)} visit{n % 2}") for n in range(2000)]
+    rivals, buckets = _uncrowded(_described(spark, pages))
+    bucket_of = {row.id: row.bucket for row in rivals.rows.collect()}
+    assert all(bucket_of[n] == bucket_of[n + 1] for n in range(0, 2000, 2))
+    assert [row["count"] for row in buckets.rows.collect()] == [2] * 1000
+
+
+def test_sets_exactly_at_the_threshold_are_in_one_circle(spark):
+    def text(pair, start, n_shingles):
+        return " ".join(f"{pair}w{place}" for place in range(start, start + n_shingles + 3))
+
+    shapes = [((0, 100), (0, 80)), ((0, 90), (10, 90)), ((0, 85), (5, 95)), ((0, 5), (1, 4)), ((0, 100), (0, 79))]
+    rows = [(2 * n + side, 0, text(n, *shape)) for n, pair in enumerate(shapes) for side, shape in enumerate(pair)]
+    circles = near_duplicates._circles(_described(spark, rows), Scheme.design(4, 0.8, 1e-6))
+    assert_same_rows(circles, [(doc_id, doc_id - doc_id % 2) for doc_id in range(8)])
+
+
 def test_dropping_keeps_one_of_each_group_odd_rows_and_other_columns(frame):
     text = plain.prose("text", 200)
     kept = [(1, text), (None, text), (None, text), (4, None), (5, None), (6, " "), (7, "b")]

@@ -6,9 +6,11 @@ band of their signatures share a *bucket*. A bucket may be huge, so its pairs ar
 1. Each member is tested against the bucket's *leader* alone. That settles a group of copies in linear time.
 2. A bucket stays open only if its other members are still in different groups. Members that have too many
    shingles of their own to be similar to any other leave it.
-3. Where a large group meets many others, as two families of near copies do, it is split off with just those
+3. A bucket of very many groups, such as the pages that share a site's boilerplate, is parted into *circles*:
+   documents that their rarest shingles connect. Similar documents are always in one circle.
+4. Where a large group meets many others, as two families of near copies do, it is split off with just those
    that share enough with its pooled shingles. The others form a bucket of their own, which is treated alike.
-4. What remains is compared in bounded tiles, across groups only. A tile verifies its survivors from the most
+5. What remains is compared in bounded tiles, across groups only. A tile verifies its survivors from the most
    promising down, skips those that have meanwhile come into one group, and gives back only links that join two.
 
 So every candidate pair ends up pruned, ruled out by an exact bound, verified or connected through others.
@@ -38,6 +40,8 @@ _TILE_SIDE = 400
 _SHINGLES_PER_PLACE = 2000
 # Only a group with this share of its bucket is split off, so the number of splits is logarithmic.
 _LEAST_SPLIT_SHARE = 0.1
+# Up to this many blocks of groups, tiling a bucket costs less than ranking the shingles of its members.
+_BLOCKS_WITHOUT_CIRCLES = 4
 
 
 def find_near_duplicates(
@@ -145,19 +149,25 @@ def _bucket_members(sets: DataFrame, scheme: Scheme) -> Saved:
 
 
 def _open_buckets(members: DataFrame) -> Saved:
-    """The buckets that hold several groups, the ``main`` group of each, and whether that is worth splitting off."""
+    """The buckets that hold several groups, the ``main`` group of each, and whether parting or splitting pays."""
     groups = members.groupBy("bucket", "is_split", "label").agg(F.sum("places").alias("n"))
     totals = F.expr("max(struct(n, label)).label AS main"), F.max("n").alias("n_main"), F.sum("n").alias("count")
-    buckets = groups.groupBy("bucket", "is_split").agg(*totals).where("count > n_main")
+    is_diverse = F.expr(f"count(*) > {_BLOCKS_WITHOUT_CIRCLES * _TILE_SIDE} AS is_diverse")
+    buckets = groups.groupBy("bucket", "is_split").agg(*totals, is_diverse).where("count > n_main")
     is_large = F.expr(f"least(n_main, count - n_main) > {_TILE_SIDE} AND n_main >= {_LEAST_SPLIT_SHARE} * count")
     judged = buckets.withColumn("is_crowded", is_large & ~F.col("is_split")).drop("is_split")
-    return settle_groups(judged, n_crowded=F.count_if("is_crowded"))
+    return settle_groups(judged, n_crowded=F.count_if("is_crowded"), n_diverse=F.count_if("is_diverse"))
 
 
 def _uncrowded(members: DataFrame, texts: DataFrame, scheme: Scheme) -> tuple[Saved, Saved]:
-    """The members and their open buckets, once all crowded ones have been split."""
+    """The members and their open buckets, once the diverse ones have been parted and all crowded ones split."""
     current = settle(members)
-    while (buckets := _open_buckets(current.rows)).totals["n_crowded"]:
+    if (buckets := _open_buckets(current.rows)).totals["n_diverse"]:
+        parted = _parted(current.rows, buckets, texts, scheme)
+        current.discard()
+        buckets.discard()
+        current, buckets = parted, _open_buckets(parted.rows)
+    while buckets.totals["n_crowded"]:
         placed = settle(join_groups(current.rows, buckets, ["bucket"]))
         crowd = placed.rows.where("is_crowded")
         near, others = _near_main(crowd, texts, scheme), crowd.where("label != main")
@@ -170,9 +180,42 @@ def _uncrowded(members: DataFrame, texts: DataFrame, scheme: Scheme) -> tuple[Sa
         previous, current = current, settle(dealt.select(members.columns))
         for table in (previous, buckets, placed, near):
             table.discard()
+        buckets = _open_buckets(current.rows)
     return current, buckets
 
 
+def _parted(members: DataFrame, buckets: Saved, texts: DataFrame, scheme: Scheme) -> Saved:
+    """The members of ``buckets``, with a bucket for each circle in place of a diverse one."""
+    placed = join_groups(members, buckets, ["bucket"])
+    crowd = placed.where("is_diverse").select("id", "size").distinct().join(texts, "id")
+    circled = placed.join(_circles(crowd, scheme).withColumnRenamed("label", "circle"), "id", "left")
+    bucket = F.expr("if(is_diverse, xxhash64(bucket, 'circle', nvl(circle, id)), bucket)")
+    return settle(circled.withColumn("bucket", bucket).select(members.columns))
+
+
+def _circles(texts: DataFrame, scheme: Scheme) -> DataFrame:
+    """``id`` and ``label`` of the documents that are connected by shingles that could be their rarest shared one.
+
+    Two sets have nothing in ``common`` before that shingle, which bounds how late it can stand in each, and more
+    tightly in the smaller (Xiao and others, 2008). Its holders are tied to the first of them, never paired.
+    """
+    shingles = settle(_shingle_rows(texts, scheme, "id", "size"))
+    holders = settle_groups(shingles.rows.groupBy("shingle").count().where("count > 1"))
+    from_commonest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "shingle"))
+    ranked = join_groups(shingles.rows, holders, ["shingle"]).withColumn("common", from_commonest)
+    common, size = F.col("common"), F.col("size")
+    suits_smaller = scheme.reaches_threshold(common, size, size).alias("suits_smaller")
+    rarest = settle(ranked.where(scheme.reaches_threshold(common, size, common)).select("shingle", "id", suits_smaller))
+
+    totals = F.count("*").alias("count"), F.min("id").alias("dst"), F.bool_or("suits_smaller").alias("connects")
+    ties = settle_groups(rarest.rows.groupBy("shingle").agg(*totals).where("connects AND count > 1"))
+    links = join_groups(rarest.rows, ties, ["shingle"]).where("id != dst").selectExpr("id AS src", "dst")
+    circles = _label_groups(links.distinct())
+    for table in (shingles, holders, rarest, ties):
+        table.discard()
+    return circles
+
+
 def _near_main(crowd: DataFrame, texts: DataFrame, scheme: Scheme) -> Saved:
     """``id`` and ``main`` where a document shares enough with all of that group to be similar to one in it.
 
