@@ -17,6 +17,7 @@ from tomegraph.operators.grouping import group_lists
 from tomegraph.operators.ordering import number_rows
 from tomegraph.operators.repertoires import Repertoires
 from tomegraph.operators.skew import skew_join
+from tomegraph.operators.suggestions import suggest_spells
 from tomegraph.scratch import save
 from tomegraph.session import HOT_KEY_ROWS, temporary_settings
 
@@ -217,3 +218,12 @@ def test_profiles_over_thousands_of_schools_are_clustered(spark):
     profiles = spark.range(0, 1500, 1, 1).selectExpr("string(id) AS link", schools, "1L AS n_spells", "0.5D AS share")
     found = cluster_profiles(profiles, k=2)
     assert found.iterations > 0 and sum(row.size for row in found.clusters.collect()) == found.members.count() == 1500
+
+
+def test_each_of_a_family_is_suggested_the_one_spell_it_lacks_of_a_long_repertoire(spark):
+    members = [(size, n) for size in (100, 400) for n in range(20)]
+    holdings = [(f"{size}/{n}", f"{size}:{spell}") for size, n in members for spell in range(size) if spell != n]
+    holdings += [(f"other/{n}", f"popular:{spell}") for n in range(30) for spell in range(12)]
+    known = Repertoires.of(save(spark.createDataFrame(holdings, "link string, spell string")).rows)
+    best = suggest_spells(known).where("position = 1 AND link NOT LIKE 'other/%'").select("link", "spell")
+    assert_same_rows(best, [(f"{size}/{n}", f"{size}:{n}") for size, n in members])

@@ -17,7 +17,6 @@ _UNIT = 1e-9
 _MIN_SUPPORT = 2
 _SMOOTHING_HOLDERS = 5
 _TELLING_SPELLS = 10
-_RULES_PER_SPELL = 50
 _STRETCH = 10_000
 
 
@@ -39,10 +38,11 @@ def suggest_spells(known: Repertoires, n: int = 10, min_confidence: float = 0.1)
     """``link``, ``position`` and ``spell``: the ``n`` best spells that each creature lacks.
 
     A creature's rarest shared spells tell most about its kind, and place it in that many neighbourhoods.
-    The model is each neighbourhood's commonest spells, counted over its members' whole repertoires, as far
-    as two members and ``min_confidence`` of them have these. A candidate scores the summed confidence of
-    the creature's neighbourhoods. Where they give too few candidates, the most popular spells fill the list.
-    So the work is linear in the holdings, however long the repertoires that creatures share.
+    The model is every spell that two members and ``min_confidence`` of a neighbourhood have, counted over
+    their whole repertoires. A candidate scores the summed confidence of the creature's neighbourhoods.
+    Where they give too few candidates, the most popular spells fill the list. A neighbourhood casts at most
+    ``1 / min_confidence`` votes for each holding of its members, so the work is linear in the holdings,
+    however long the repertoires that creatures share.
     """
     holdings = known.holdings.rows.select("link", "token")
     shared = known.holdings.rows.where(f"n_holders > {_MIN_SUPPORT}").select("link", "token")
@@ -58,8 +58,7 @@ def _rules(holdings: DataFrame, memberships: Saved, min_confidence: float) -> Da
     pairs = save(together.groupBy("token", "candidate").count().where(f"count >= {_MIN_SUPPORT}")).rows
     n_members = memberships.rows.groupBy("token").agg(F.count("*").alias("n_members"))
     confidence = f"count / (n_members + {_SMOOTHING_HOLDERS})"
-    commonest = top_per_group(pairs, ["token"], [F.desc("count"), F.desc("candidate")], _RULES_PER_SPELL)
-    confident = commonest.join(n_members, "token").where(f"{confidence} >= {min_confidence}D")
+    confident = pairs.join(n_members, "token").where(f"{confidence} >= {min_confidence}D")
     return confident.selectExpr("token", "candidate", f"bigint({confidence} / {_UNIT}) AS score")
 
 
