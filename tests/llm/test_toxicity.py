@@ -70,3 +70,11 @@ def test_a_label_that_is_repeated_counts_once(spark, frame):
     repeats = labels.where("doc_id IN (5, 10, 15)").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200))))
     model, other = toxicity_model(docs, labels), toxicity_model(docs, labels.union(repeats.drop("copy")))
     assert len(model.weights) and np.array_equal(model.weights, other.weights) and model.bias == other.bias
+
+
+def test_a_rare_insult_is_learnt_behind_any_number_of_commoner_words(frame):
+    ordinary = " ".join(f"w{n} w{n}" for n in range(50))
+    docs = frame([(n, ordinary + " dolt dolt" * (n < 20)) for n in range(400)])
+    model = train_toxicity(docs, docs.where("doc_id < 30"), prior=0.075, max_features=2)
+    assert len(model.features) == 2
+    assert {row.doc_id for row in drop_toxic(docs, model).collect()} == set(range(20, 400))

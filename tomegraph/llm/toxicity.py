@@ -29,7 +29,6 @@ _COUNTS = "feature long, presence double"
 _PREFIX_BYTES = (4, 5, 6, 7)
 _ROW_BITS = 20
 _FILTER_SIZE = 2**19
-_CANDIDATES_PER_FEATURE = 16
 _LEAST_LIFT = 3.0
 _LEAST_EVIDENCE = 0.3
 _TYPICAL_WORDS = 200
@@ -105,34 +104,34 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, te
 
 
 def _telling_features(toxic: Saved, texts: DataFrame, n_docs: int, prior: float, most: int) -> np.ndarray:
-    """Of the commonest features of toxic documents, those best shown to be much denser there than in all."""
-    counts = toxic.rows.mapInArrow(_count_all, _COUNTS).groupBy("feature").agg(F.sum("presence").alias("toxic"))
-    commonest = counts.where("toxic > 1").orderBy(F.desc("toxic"), "feature").limit(most * _CANDIDATES_PER_FEATURE)
-    candidates, toxic_counts = (values.to_numpy() for values in commonest.toArrow().sort_by("feature").columns)
+    """Of all features that recur in toxic documents, those best shown to be much denser there than in all."""
+    candidates = settle(_count_features(toxic.rows, "toxic").where("toxic > 1"))
+    # A filter of fixed size spares the shuffle of most other features, and lets every candidate through.
+    wanted = np.zeros(_FILTER_SIZE, bool)
+    wanted[candidates.rows.select(F.col("feature") % _FILTER_SIZE).distinct().toArrow()[0].to_numpy()] = True
+    counts = candidates.rows.join(_count_features(texts, "overall", wanted), "feature")
 
-    seen = texts.select("text").mapInArrow(partial(_count_known, known=candidates), _COUNTS)
-    all_counts = seen.groupBy("feature").sum("presence").toArrow().sort_by("feature")[1].to_numpy()
     # By Chernoff's bound, chance alone gives a feature this much evidence with probability exp(-evidence) at most.
-    in_toxic, in_all = toxic_counts / (toxic.n_rows + 0.5), (all_counts + 0.5) / (n_docs + 1)
+    in_toxic, in_all = F.col("toxic") / (toxic.n_rows + 0.5), (F.col("overall") + 0.5) / (n_docs + 1)
     lift, lift_of_absence = in_toxic / in_all, (1 - in_toxic) / (1 - in_all)
-    evidence = toxic.n_rows * (in_toxic * np.log(lift) + (1 - in_toxic) * np.log(lift_of_absence))
+    evidence = toxic.n_rows * (in_toxic * F.log(lift) + (1 - in_toxic) * F.log(lift_of_absence))
     is_telling = (lift >= min(_LEAST_LIFT, prior**-0.5)) & (evidence >= _LEAST_EVIDENCE * math.log(n_docs))
-    return np.sort(candidates[is_telling][np.argsort(-evidence[is_telling], kind="stable")[:most]])
+    best = counts.where(is_telling).orderBy(evidence.desc(), "feature").limit(most).select("feature").toArrow()
+    candidates.discard()
+    return np.sort(best["feature"].to_numpy())
 
 
-def _count_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in (batch["text"][rows] for batch in batches for rows in bounded_slices(batch["text"], 2**21)):
-        _, features, densities = _occurrences(texts)
-        starts = run_starts(features)
-        yield pa.record_batch({"feature": features[starts], "presence": np.add.reduceat(_presence(densities), starts)})
+def _count_features(texts: DataFrame, name: str, wanted: np.ndarray | None = None) -> DataFrame:
+    """Each ``feature`` and, as ``name``, its presence summed over the texts."""
+    seen = texts.select("text").mapInArrow(partial(_count_batches, wanted=wanted), _COUNTS)
+    return seen.groupBy("feature").agg(F.sum("presence").alias(name))
 
 
-def _count_known(batches: Iterable[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(len(known))
-    for texts in (batch["text"][rows] for batch in batches for rows in bounded_slices(batch["text"])):
-        _, slots, densities = _feature_values(texts, known)
-        totals += np.bincount(slots, _presence(densities), len(known))
-    yield pa.record_batch({"feature": known, "presence": totals}).filter(totals > 0)
+def _count_batches(batches: Iterable[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    for texts in (batch["text"][rows] for batch in batches for rows in bounded_slices(batch["text"], 2**_ROW_BITS)):
+        _, features, densities = _occurrences(texts, wanted)
+        starts = run_starts(features)
+        yield pa.record_batch({"feature": features[starts], "presence": np.add.reduceat(_presence(densities), starts)})
 
 
 def _presence(densities: np.ndarray) -> np.ndarray:
