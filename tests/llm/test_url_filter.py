@@ -67,3 +67,16 @@ def test_linking_to_a_blocked_host_costs_standing_but_being_linked_from_it_does_
     result = filter_urls(rows, link_edges(rows).union(mirror_edges(rows)), rules, iterations=5)
     assert result.columns == ["url", "html", "standing", "host", "path", "rule", "verdict", "trust", "distrust"]
     assert_same_rows(result.select("url", "verdict"), [(row[0], verdict) for row, verdict in pages.items()] * 2)
+
+
+def test_feeders_of_a_blocked_host_are_judged_alike_however_many_they_are(spark):
+    sizes = (1, 3, 6, 100)
+    feeders = [(f"feeder{n}.of{size}.test", f"casino.of{size}.test") for size in sizes for n in range(size)]
+    vouched = [(f"press.of{size}.test", f"casino.of{size}.test") for size in sizes]
+    vouching = [(f"of{size}.library.test", f"press.of{size}.test") for size in sizes]
+    edges = spark.createDataFrame(feeders + vouched + vouching, "src string, dst string").coalesce(2)
+    verdicts = {host: "block" for edge in feeders for host in edge}
+    verdicts |= {host: "allow" for edge in vouching for host in edge}
+    pages = spark.createDataFrame([(f"http://{host}/",) for host in verdicts], "url string").coalesce(2)
+    result = filter_urls(pages, edges, [UrlRule("allow", "library.test")], iterations=3)
+    assert_same_rows(result.select("host", "verdict"), list(verdicts.items()))

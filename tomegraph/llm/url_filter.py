@@ -27,6 +27,8 @@ BLOCKED_TERMS = ("adult", "ads", "bets", "betting", "casino", "phishing", "pills
 _HOST_AND_PATH = "://([^/?#]*+)([^?#]*+)"
 _LINKED_HOST = r"(?i)\A\s*+(?:https?:)?//([^/?#\s]*+)"
 _MIRROR_PREFIX = r"\A(?:www\d*|m|mobile|amp|blog)\.(?=[^.]++\.)"
+# Standings that differ by less than this share are equal but for rounding.
+_TIE = 1e-12
 
 
 class UrlRule(NamedTuple):
@@ -51,6 +53,7 @@ def filter_urls(
     """Judge each url by the longest rule that fits it, or else by its host's standing in ``edges``.
 
     A host is blocked if its distrust reaches ``min_distrust`` and exceeds its trust; see ``propagate``.
+    A link to a blocked seed costs a host the same, however many other hosts link to that seed.
     ``seeds`` defaults to ``seed_hosts``. These columns are added, replacing any of the same name: ``host``,
     ``path``, ``rule`` (null if none fits), ``verdict``, ``trust`` and ``distrust``.
 
@@ -58,7 +61,7 @@ def filter_urls(
     Of equally long rules the earlier wins. Repeated rows get equal results, and no rows give no rows.
     """
     seeds = seed_hosts(pages, rules, url_col=url_col) if seeds is None else seeds
-    standings = propagate(edges, seeds, iterations, damping)
+    standings = propagate(edges, seeds, iterations, damping, distrust_per_link=True)
 
     host, standing = unused_name(pages, "url_host"), unused_name(pages, "standing")
     by_host = standings.select(F.col("host").alias(host), F.struct("trust", "distrust").alias(standing))
@@ -66,7 +69,7 @@ def filter_urls(
 
     def judged(rule: Column) -> Column:
         trust, distrust = (F.coalesce(F.col(standing)[name], F.lit(0.0)) for name in ("trust", "distrust"))
-        by_links = F.when((distrust >= min_distrust) & (distrust > trust), "block").otherwise("allow")
+        by_links = F.when((distrust >= min_distrust) & (distrust > trust * (1 + _TIE)), "block").otherwise("allow")
         return F.struct(
             F.col(host).alias("host"),
             url_path(column(url_col)).alias("path"),
@@ -80,11 +83,15 @@ def filter_urls(
     return with_fields(joined, let(fitting, judged)).drop(host, standing)
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def propagate(
+    edges: DataFrame, seeds: DataFrame, iterations: int = 20, damping: float = 0.85, *, distrust_per_link: bool = False
+) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` of every host that either reaches over ``edges`` (``src``, ``dst``).
 
     ``seeds`` has ``host`` and ``is_trusted``. Each step gives a seed ``1 - damping`` of its own kind, so values
-    do not depend on the number of hosts. Null ends, self-links and repeats are ignored.
+    do not depend on the number of hosts. With ``distrust_per_link`` a blocked seed gets that much for each host
+    that links to it, so their shares do not shrink with their number. Null ends, self-links and repeats are
+    ignored.
     """
     proper = edges.where("src != dst").selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
     directed = settle(proper.distinct())
@@ -93,6 +100,9 @@ def propagate(edges: DataFrame, seeds: DataFrame, iterations: int = 20, damping:
     weighted = counted.select("src", "dst", "forward", F.lit(damping) / F.col("count"), F.lit(0.0))
     restarts = seeds.select("host", "host", "is_trusted", F.lit(0.0), F.lit(1 - damping))
     restarts = restarts.toDF("src", "dst", "forward", "passed", "given").dropna().distinct()
+    if distrust_per_link:
+        fed = restarts.join(degrees.rows.where("NOT forward"), ["src", "forward"], "left")
+        restarts = fed.selectExpr("src", "dst", "forward", "passed", "given * nvl(count, 1) AS given")
     flows = settle(restarts.union(weighted))
 
     sums = (
