@@ -9,10 +9,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm import plain
-from tomegraph.llm import packing, tokens
+from tomegraph.llm import packing, queries, tokens
 from tomegraph.llm.queries import packed_pieces
 from tomegraph.llm.tables import tokenizer_file
 
@@ -75,3 +76,13 @@ def test_assembled_sequences_give_back_every_row_from_several_pools(frame, ids_o
     assert found == Counter(tuple(ids[start : start + 50]) for ids in whole for start in range(0, len(ids), 50))
     with pytest.raises(ValueError, match="length from 1 to 49"):
         packing.best_fit_decreasing(placed, 49)
+
+
+def test_checksums_are_of_the_ids_that_arrive_in_the_sequences(spark, corpus, texts, ids_of, monkeypatch):
+    def keeping_first_id(pieces):
+        # The damage is made up for the test.
+        return packing.best_fit_decreasing(pieces).withColumn("token_ids", F.substring("token_ids", 1, 4))
+
+    monkeypatch.setattr(queries, "best_fit_decreasing", keeping_first_id)
+    found = {row.doc_id: row.ids_crc32 for row in packed_pieces(spark, corpus.folder).where("start = 0").collect()}
+    assert found == {doc_id: zlib.crc32(np.array(ids_of(text)[:1], "<u4")) for doc_id, text in texts.items()}

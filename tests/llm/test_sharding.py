@@ -4,9 +4,10 @@ import zlib
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import plain
-from tomegraph.llm import sharding
+from tomegraph.llm import queries, sharding
 from tomegraph.llm.queries import document_shards
 
 
@@ -45,3 +46,14 @@ def test_shards_are_written_in_slot_order(spark, tmp_path):
     sharding.write_shards(sharding.assign_shards(records, ["key"], "size", 2), str(tmp_path / "out"))
     written = [pq.read_table(tmp_path / "out" / f"shard={shard}")["key"].to_pylist() for shard in range(2)]
     assert written == [list(range(50)), list(range(50, 100))]
+
+
+def test_checksums_are_of_the_texts_that_arrive_in_the_shards(spark, corpus, texts, monkeypatch):
+    def marking(*args, **options):
+        # The damage is made up for the test.
+        return sharding.assign_shards(*args, **options).withColumn("text", F.concat_ws("", "text", F.lit("!")))
+
+    monkeypatch.setattr(queries, "assign_shards", marking)
+    found = {row.doc_id: (row.size, row.text_crc32) for row in document_shards(spark, corpus.folder).collect()}
+    marked = {doc_id: (text or "").encode() + b"!" for doc_id, text in texts.items()}
+    assert found == {doc_id: (len(data) + 1, zlib.crc32(data)) for doc_id, data in marked.items()}

@@ -67,9 +67,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in one of eight shards of nearly equal size. Equal texts lie side by side."""
     data = text_bytes("text")
-    digests = (F.length(data).cast("long") + 1).alias("size"), F.crc32(data).alias("text_crc32")
-    records = _documents(spark, data_dir).select("doc_id", *digests, F.xxhash64(data).alias("content"))
-    return assign_shards(records, ["content", "doc_id"], "size", n_shards=8).selectExpr(
+    size = (F.length(data).cast("long") + 1).alias("size")
+    records = _documents(spark, data_dir).select("doc_id", "text", size, F.xxhash64(data).alias("content"))
+    sharded = assign_shards(records, ["content", "doc_id"], "size", n_shards=8)
+    return sharded.select("doc_id", size, F.crc32(data).alias("text_crc32"), "shard", "slot").selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 
@@ -101,8 +102,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
     pieces = cut_documents(spread(_documents(spark, data_dir)), tokenizer_file())
-    digests = pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens")
-    return best_fit_decreasing(digests)
+    return best_fit_decreasing(pieces).select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
