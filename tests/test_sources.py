@@ -155,3 +155,24 @@ def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
             assert all(str(tmp_path) in file for file in scratch.save(spark.range(3)).rows.inputFiles())
             scratch.release(spark)
     assert [path.name for path in tmp_path.iterdir()] == ["someone-elses"]
+
+
+def _mirror(folder):
+    pages = {"a.html": "", "b.html": "b", "é 1%/c+d%20.html": "", "only/empty/e.html": "", "f.html/_g=1.html": ""}
+    others = dict.fromkeys(["notes.txt", ".hidden.html", "_draft.html", "_drafts/h.html", "only/.cache/i.html"], "")
+    for name, html in (pages | others).items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(html)
+    return [(f"https://a.example/{name}", html) for name, html in pages.items()]
+
+
+def test_empty_pages_of_a_mirror_are_found_without_collecting_file_names(spark, tmp_path, monkeypatch):
+    pages = _mirror(tmp_path)
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", lambda scan: pytest.fail("File names were collected."))
+    assert_same_rows(scan_saved_site(spark, str(tmp_path), "https://a.example"), pages)
+
+
+def test_empty_pages_are_found_in_a_store_that_only_spark_can_open(spark, tmp_path):
+    pages = _mirror(tmp_path / "site")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mirrors.link./saved", tmp_path.as_uri())
+    assert_same_rows(scan_saved_site(spark, "viewfs://mirrors/saved/site", "https://a.example"), pages)

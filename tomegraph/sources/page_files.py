@@ -8,15 +8,19 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tomegraph.scratch import save
 from tomegraph.sources import filesystem
 
 MANIFEST = "manifest.jsonl"
 
+# Names of files and folders that Spark's readers pass over.
+_HIDDEN = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
+
 
 def write_page_files(pages: DataFrame, path: str) -> int:
     """Save each non-empty ``html`` as ``<page_id>.html`` below a new folder, and return their number."""
@@ -47,13 +51,18 @@ def scan_saved_site(spark: SparkSession, path: str, base_url: str | None = None)
     With ``base_url`` the folder is a mirror: a file's url is that base and its relative path, less any last
     ``index.html``. Otherwise the JSON Lines of ``manifest.jsonl`` give the ``url`` of each relative ``file``,
     and other files are no pages.
+
+    Tasks find the empty files. Only on a store that Arrow cannot open is Spark's list of names fetched instead.
     """
     files, root = _html_files(spark, path), filesystem.qualify(spark, path).rstrip("/")
     contents = files.select(F.substr("path", F.lit(len(root) + 2)).alias("file"), F.col("content").cast("string"))
-    # Spark lists empty files but does not read them. Its list is no larger here than it is in its own planner.
-    listed = spark.createDataFrame(pa.table({"file": pa.array(filesystem.relative_inputs(files, path), pa.string())}))
-    empty = listed.join(contents.select("file"), "file", "left_anti").withColumn("content", F.lit(""))
-    pages = contents.union(empty).toDF("file", "html")
+    # Spark lists empty files but does not read them.
+    if _arrow_can_open(root):
+        empty = _empty_html_files(spark, root)
+    else:
+        listed = pa.table({"file": pa.array(filesystem.relative_inputs(files, path), pa.string())})
+        empty = spark.createDataFrame(listed).join(contents.select("file"), "file", "left_anti")
+    pages = contents.union(empty.withColumn("content", F.lit(""))).toDF("file", "html")
     if base_url is not None:
         relative = F.regexp_replace("file", r"(?<![^/])index\.html\z", "")
         return pages.select(F.concat(F.lit(f"{base_url.rstrip('/')}/"), relative).alias("url"), "html")
@@ -65,6 +74,44 @@ def _html_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.html").load(path)
 
 
+def _empty_html_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative ``file`` of each empty page. The folders of each depth are shared out among tasks to list."""
+    uri, hidden = _arrow_uri(folder), _HIDDEN
+    schema = pa.schema({"file": pa.string(), "is_folder": pa.bool_()})
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        for parent in (name for batch in batches for name in batch["file"].to_pylist()):
+            listing = system.get_file_info(FileSelector(f"{root}/{parent}"))
+            entries = [entry for entry in listing if not hidden.fullmatch(entry.base_name)]
+            names = [f"{entry.base_name}/" for entry in entries if entry.type == FileType.Directory]
+            names += [entry.base_name for entry in entries if entry.is_file and not entry.size]
+            if found := [parent + name for name in names if name.endswith(("/", ".html"))]:
+                yield pa.record_batch([found, [name.endswith("/") for name in found]], schema=schema)
+
+    folders, n_folders = spark.range(1, numPartitions=1).selectExpr("'' AS file"), 1
+    empty = folders.limit(0)
+    while n_folders:
+        shared_out = folders.repartition(min(n_folders, spark.sparkContext.defaultParallelism))
+        listed = shared_out.mapInArrow(list_folders, "file string, is_folder boolean")
+        level = save(listed, n_folders=F.count_if("is_folder"))
+        folders, n_folders = level.rows.where("is_folder").select("file"), level.totals["n_folders"]
+        empty = empty.union(level.rows.where("NOT is_folder").select("file"))
+    return empty
+
+
+def _arrow_uri(path: str) -> str:
+    return quote(re.sub("^s3[an]:", "s3:", path), safe="/:@")
+
+
+def _arrow_can_open(folder: str) -> bool:
+    try:
+        system, root = FileSystem.from_uri(_arrow_uri(folder))
+        return system.get_file_info(root).type == FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
+
+
 def _written(pages: DataFrame, staging: str) -> DataFrame:
     """The rows with the relative ``file`` in place of ``html``; computing them writes ``<name>.html``.
 
@@ -72,7 +119,7 @@ def _written(pages: DataFrame, staging: str) -> DataFrame:
     gets its name only once complete, which makes a repeated or abandoned task harmless.
     """
     filesystem.make_folder(pages.sparkSession, staging)
-    uri = quote(re.sub("^s3[an]:", "s3:", staging), safe="/:@")
+    uri = _arrow_uri(staging)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
