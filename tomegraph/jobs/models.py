@@ -35,14 +35,14 @@ def classify_schools(docs: DataFrame, test_every: int = 5) -> Outcome:
 
 def suggest_spells(creatures: DataFrame, n: int = 10) -> Outcome:
     """Suggest ``n`` spells to each creature, and report how often a spell hidden from the model is among them."""
-    holdings = save(suggestions.hold_out_spells(creatures), n_hidden=F.count_if("is_hidden"))
-    known = Repertoires.of(holdings.rows.where("NOT is_hidden").select("link", "spell"))
-    hidden = holdings.rows.where("is_hidden").selectExpr("link", "spell AS hidden_spell")
+    held_out = suggestions.hold_out_spells(creatures)
+    known = Repertoires.of(held_out.visible.withColumnRenamed("creature", "link"))
+    best = suggestions.suggest_spells(known, n).withColumnRenamed("link", "creature")
     suggested = save(
-        suggestions.suggest_spells(known, n).join(hidden, "link", "left"),
+        best.join(held_out.creatures.rows, "creature").select("link", "position", "spell", "hidden_spell"),
         n_recovered=F.expr("count_if(spell = hidden_spell)"),
     )
-    n_hidden = holdings.totals["n_hidden"]
+    n_hidden = held_out.creatures.totals["n_hidden"]
     recovered = suggested.totals["n_recovered"] / n_hidden if n_hidden else None
     return finished("suggest_spells", suggested.rows, n_hidden=n_hidden, share_recovered=recovered)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tomegraph.operators.ordering import number_rows
 from tomegraph.operators.repertoires import Repertoires, distinct_holdings
 from tomegraph.operators.skew import skew_join
 from tomegraph.scratch import Saved, save
+from tomegraph.session import partitions_for
 
 # Scores are whole multiples of this unit, because a sum of doubles would depend on the partitioning.
 _UNIT = 1e-9
@@ -20,18 +23,33 @@ _TELLING_SPELLS = 10
 _STRETCH = 10_000
 
 
-def hold_out_spells(creatures: DataFrame, min_spells: int = 4) -> DataFrame:
-    """The distinct ``link`` and ``spell``, where one spell ``is_hidden`` for each creature that has enough.
+class HeldOut(NamedTuple):
+    """Repertoires without their hidden spells, in which a number stands for each link.
+
+    ``visible`` has the distinct ``creature`` and ``spell``; ``creatures`` has ``creature``, its ``link`` and its
+    ``hidden_spell``, with the total ``n_hidden``.
+    """
+
+    visible: DataFrame
+    creatures: Saved
+
+
+def hold_out_spells(creatures: DataFrame, min_spells: int = 4) -> HeldOut:
+    """Hide one spell of each creature that has enough, and number the creatures, so that learning moves no urls.
 
     It is the one at the creature's greatest ``record_id`` modulo its number of spells, in sorted order.
     Rows are numbered by a global sort, since a window per creature would put a huge one in one task.
     """
     ordered = number_rows(distinct_holdings(creatures).orderBy("link", "spell")).rows
-    spans = ordered.groupBy("link").agg(F.min("position").alias("start"), F.count("*").alias("size"))
+    spans = ordered.groupBy("link").agg(F.min("position").alias("creature"), F.count("*").alias("size"))
     newest_records = creatures.groupBy("link").agg(F.max("record_id").alias("record_id"))
-    eligible = spans.where(f"size >= {min_spells}").join(newest_records, "link")
-    hidden = eligible.selectExpr("start + pmod(record_id, size) AS position", "true AS is_hidden")
-    return ordered.join(hidden, "position", "left").selectExpr("link", "spell", "is_hidden IS TRUE AS is_hidden")
+    hidden_at = f"if(size >= {min_spells}, creature + pmod(record_id, size), NULL) AS hidden_at"
+    numbers = save(spans.join(newest_records, "link").selectExpr("link", "creature", hidden_at))
+    marked = skew_join(ordered, numbers, "link", "left")
+    holdings = save(marked.selectExpr("creature", "spell", "position <=> hidden_at AS is_hidden")).rows
+    hidden = holdings.where("is_hidden").selectExpr("creature", "spell AS hidden_spell")
+    named = save(numbers.rows.drop("hidden_at").join(hidden, "creature", "left"), n_hidden=F.count("hidden_spell"))
+    return HeldOut(holdings.where("NOT is_hidden").drop("is_hidden"), named)
 
 
 def suggest_spells(known: Repertoires, n: int = 10, min_confidence: float = 0.1) -> DataFrame:
@@ -47,25 +65,29 @@ def suggest_spells(known: Repertoires, n: int = 10, min_confidence: float = 0.1)
     holdings = known.holdings.rows.select("link", "token")
     shared = known.holdings.rows.where(f"n_holders > {_MIN_SUPPORT}").select("link", "token")
     memberships = save(top_per_group(shared, ["link"], ["token"], _TELLING_SPELLS).drop("position"))
-    votes = skew_join(memberships.rows, _rules(holdings, memberships, min_confidence), "token")
-    by_rules = save(_best_except(votes.selectExpr("link", "candidate AS token", "score"), holdings, n)).rows
+    rules = _rules(holdings, memberships, min_confidence)
+    votes = skew_join(memberships.rows, rules, "token").selectExpr("link", "candidate AS token", "score")
+    by_rules = save(_best_except(votes, holdings, n, rules.totals["n_votes"] + known.holdings.n_rows)).rows
     suggested = by_rules.unionByName(_fill_with_popular(known, by_rules, n))
     return skew_join(suggested, known.spells, "token").select("link", "position", "spell")
 
 
-def _rules(holdings: DataFrame, memberships: Saved, min_confidence: float) -> DataFrame:
+def _rules(holdings: DataFrame, memberships: Saved, min_confidence: float) -> Saved:
+    """``token``, ``candidate`` and ``score``, with the total ``n_votes`` that they give to the members."""
     together = skew_join(holdings.toDF("link", "candidate"), memberships, "link").where("candidate != token")
     pairs = save(together.groupBy("token", "candidate").count().where(f"count >= {_MIN_SUPPORT}")).rows
     n_members = memberships.rows.groupBy("token").agg(F.count("*").alias("n_members"))
     confidence = f"count / (n_members + {_SMOOTHING_HOLDERS})"
     confident = pairs.join(n_members, "token").where(f"{confidence} >= {min_confidence}D")
-    return confident.selectExpr("token", "candidate", f"bigint({confidence} / {_UNIT}) AS score")
+    scored = confident.selectExpr("token", "candidate", f"bigint({confidence} / {_UNIT}) AS score", "n_members")
+    return save(scored, n_votes=F.expr("nvl(sum(n_members), 0)"))
 
 
 def _fill_with_popular(known: Repertoires, found: DataFrame, n: int) -> DataFrame:
     """The rows that continue each list in ``found`` up to ``n``, for as long as there are spells."""
     lengths = found.groupBy("link").agg(F.max("position").alias("n_found"))
-    short = save(known.sizes.rows.join(lengths, "link", "left").fillna({"n_found": 0}).where(f"n_found < {n}"))
+    lists = known.sizes.rows.join(lengths, "link", "left").fillna({"n_found": 0})
+    short = save(lists.where(f"n_found < {n}"), n_ballots=F.expr(f"nvl(sum(2 * size + n_found + {n}), 0)"))
     ranking = number_rows(known.spells.rows.select("token").orderBy(F.desc("token"))).rows
     # Of the (size + n) most popular spells, at least n are not the creature's own. Long runs are shared out.
     stretches = short.rows.selectExpr("link", f"size + {n - 1} AS last").selectExpr(
@@ -75,16 +97,21 @@ def _fill_with_popular(known: Repertoires, found: DataFrame, n: int) -> DataFram
         "link", f"explode(sequence(first, least(first + {_STRETCH - 1}, last))) AS position"
     )
     leaders = ranking.select("position", "token").where(f"position < {known.largest + n}")
-    popular = skew_join(places, leaders, "position")
+    popular = skew_join(places, leaders, "position").selectExpr("link", "token", "0L AS score")
     taken = known.holdings.rows.select("link", "token").union(found.select("link", "token"))
-    best = _best_except(popular.selectExpr("link", "token", "0L AS score"), skew_join(taken, short, "link"), n)
+    best = _best_except(popular, skew_join(taken, short, "link"), n, short.totals["n_ballots"])
     continued = best.join(short.rows, "link").selectExpr("link", "position + n_found AS position", "token")
-    return continued.where(f"position <= {n}")
+    return save(continued.where(f"position <= {n}")).rows
 
 
-def _best_except(votes: DataFrame, taken: DataFrame, n: int) -> DataFrame:
-    """Each link's ``n`` tokens of the highest summed ``score``, the more popular first, except those ``taken``."""
-    ballots = votes.unionByName(taken.selectExpr("link", "token", "NULL AS score"))
+def _best_except(votes: DataFrame, taken: DataFrame, n: int, n_ballots: int) -> DataFrame:
+    """Each link's ``n`` tokens of the highest summed ``score``, the more popular first, except those ``taken``.
+
+    A task casts many times more votes than it reads rows, and would spill if it summed them. So the
+    ``n_ballots`` rows of both frames are first dealt out to as many tasks as they need.
+    """
+    cast = votes.unionByName(taken.selectExpr("link", "token", "NULL AS score"))
+    ballots = cast.repartition(partitions_for(votes.sparkSession, n_ballots), "link", "token")
     is_taken = F.expr("any(score IS NULL) AS is_taken")
     totals = ballots.groupBy("link", "token").agg(F.sum("score").alias("score"), is_taken)
     best = top_per_group(totals.where("NOT is_taken"), ["link"], [F.desc("score"), F.desc("token")], n)
