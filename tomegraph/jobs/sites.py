@@ -11,6 +11,7 @@ from tomegraph.jobs.corpus import ingest_saved_site, scan_pages
 from tomegraph.jobs.outcome import Outcome, finished
 from tomegraph.operators import sites
 from tomegraph.scratch import new_folder, save
+from tomegraph.session import SMALL_BATCHES, temporary_settings
 from tomegraph.site_rules import STOCK_RULES, SiteRules
 from tomegraph.sources import filesystem
 from tomegraph.sources.json_files import read_written_json, write_json_lines
@@ -45,10 +46,10 @@ def try_site_rules(
     spark: SparkSession, spell_pages: str, bestiary_pages: str, rules: SiteRules, stock: SiteRules = STOCK_RULES
 ) -> Outcome:
     """Show which spell and creature records other ``rules`` would gain, lose or change. Nothing is published."""
-    compared = save(
-        sites.compare_rules(scan_pages(spark, spell_pages), scan_pages(spark, bestiary_pages), rules, stock),
-        **{f"n_{change}": F.count_if(F.col("change") == change) for change in ("gained", "lost", "changed", "same")},
-    )
+    totals = {f"n_{change}": F.count_if(F.col("change") == change) for change in ("gained", "lost", "changed", "same")}
+    with temporary_settings(spark, SMALL_BATCHES):
+        pages = scan_pages(spark, spell_pages), scan_pages(spark, bestiary_pages)
+        compared = save(sites.compare_rules(*pages, rules, stock), **totals)
     return finished("try_site_rules", compared.rows, **compared.totals)
 
 
