@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,15 @@ def test_assembled_sequences_give_back_every_row_from_several_pools(frame, ids_o
         packing.best_fit_decreasing(placed, 49)
 
 
+def test_pieces_wait_on_disk_in_much_less_room_than_their_ids(spark):
+    # The ids are made up for the test: drawn evenly from a vocabulary, which compresses worse than any text.
+    ids = np.random.default_rng(1).integers(50_000, size=(200, 1024)).astype(packing.ID_TYPE)
+    pieces = spark.createDataFrame([(1024, own.tobytes()) for own in ids], "length long, token_ids binary")
+    placed = packing.best_fit_decreasing(pieces.coalesce(1))
+    assert sorted(row.token_ids for row in placed.collect()) == sorted(own.tobytes() for own in ids)
+    assert 0 < sum(Path(urlparse(file).path).stat().st_size for file in placed.inputFiles()) < 0.7 * ids.nbytes
+
+
 def test_checksums_are_of_the_ids_that_arrive_in_the_sequences(spark, corpus, texts, ids_of, monkeypatch):
     def keeping_first_id(pieces):
         # The damage is made up for the test.
